@@ -8,7 +8,7 @@ neither row order nor partitioning, and a retried task draws the same rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,8 +28,9 @@ from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.workspace import persisted
 from shelfcast.spec import PanelSpec
 
-# Rows that go down all trees together; few enough for the arrays to stay in the processor's cache.
-_ROWS_PER_DESCENT = 256
+# Rows that are scored by all trees together; few enough for the arrays to stay in the processor's cache.
+_ROWS_PER_CHUNK = 128
+_MAX_TABULATED_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -71,15 +72,45 @@ class _Forest(NamedTuple):
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """For each row of ``points`` a score between 0 and 1, higher if it is more isolated."""
-        roots, mean_depths = np.arange(len(self.inputs[0])), np.empty(len(points))
-        for start in range(0, len(points), _ROWS_PER_DESCENT):
-            chunk = points[start : start + _ROWS_PER_DESCENT]
-            values, row_start = chunk.ravel(), np.arange(0, chunk.size, chunk.shape[1])[:, None]
-            node = roots
-            for inputs, cuts in zip(self.inputs, self.cuts):
-                node = 2 * node + (values.take(row_start + inputs.take(node)) > cuts.take(node))
-            mean_depths[start : start + len(chunk)] = self.depths.take(node).mean(axis=1)
-        return np.exp2(-mean_depths)
+        trees = np.arange(len(self.cuts[0]))
+        return _score_in_chunks(points, lambda chunk: self.descend(chunk, trees))
+
+    def descend(self, points: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The depth at which each of ``trees`` (columns) isolates each of ``points`` (rows)."""
+        values, row_start = points.ravel(), np.arange(0, points.size, points.shape[1])[:, None]
+        node = trees
+        for inputs, cuts in zip(self.inputs, self.cuts):
+            node = 2 * node + (values.take(row_start + inputs.take(node)) > cuts.take(node))
+        return self.depths.take(node)
+
+    def bulk_scorer(self, n_inputs: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function equal to ``score`` that pays off on many rows.
+
+        A tree's cuts divide the inputs into a grid, and all points of a cell have the same depth. With
+        few inputs the grids are small enough to tabulate, and one lookup replaces each descent.
+        """
+        n_trees = len(self.cuts[0])
+        inputs, cuts = (np.hstack([level.reshape(n_trees, -1) for level in part]) for part in self[:2])
+        grids = [
+            [np.union1d(cuts[tree][inputs[tree] == axis], [np.inf]) for axis in range(n_inputs)]
+            for tree in range(n_trees)
+        ]
+        sizes = [math.prod(map(len, grid)) for grid in grids]
+        if sum(sizes) > _MAX_TABULATED_CELLS:
+            return self.score
+        corners = (np.stack(np.meshgrid(*grid, indexing="ij"), axis=-1).reshape(-1, n_inputs) for grid in grids)
+        table = np.concatenate([self.descend(points, np.array([tree]))[:, 0] for tree, points in enumerate(corners)])
+        first_cells, edges, steps = np.cumsum([0, *sizes[:-1]]), [], []
+        for axis in range(n_inputs):
+            edges.append(np.unique(np.concatenate([grid[axis] for grid in grids])))
+            in_cells = [grid[axis].searchsorted(edges[-1]) * math.prod(map(len, grid[axis + 1 :])) for grid in grids]
+            steps.append(np.column_stack(in_cells).astype(np.int32))
+
+        def look_up(chunk: np.ndarray) -> np.ndarray:
+            moves = (step[edge.searchsorted(values)] for step, edge, values in zip(steps, edges, chunk.T))
+            return table.take(first_cells + sum(moves))
+
+        return lambda points: _score_in_chunks(points, look_up)
 
 
 @dataclass(frozen=True)
@@ -153,10 +184,17 @@ def _as_numbers(inputs: Sequence[str]) -> list[Column]:
 
 
 def _score(forest: _Forest, inputs: Sequence[str]) -> Column:
-    def score_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(forest.score(np.column_stack([column.to_numpy() for column in columns])))
+    def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = forest.bulk_scorer(len(inputs))
+        for points in batches:
+            yield pa.array(score(points.flatten().to_numpy().reshape(-1, len(inputs))))
 
-    return F.arrow_udf(score_batch, "double").asNondeterministic()(*_as_numbers(inputs))
+    return F.arrow_udf(score_batches, "double").asNondeterministic()(F.array(*_as_numbers(inputs)))
+
+
+def _score_in_chunks(points: np.ndarray, depths_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    chunks = np.array_split(points, len(points) // _ROWS_PER_CHUNK + 1)
+    return np.exp2(-np.concatenate([depths_of(chunk).mean(axis=1) for chunk in chunks]))
 
 
 def _drawn(draw: Column, share: float) -> Column:
@@ -185,7 +223,8 @@ def _grow_on_sample(points: DataFrame, inputs: Sequence[str], settings: Isolatio
         return pd.DataFrame([{"tree": key[0], **tree.as_lists()}])
 
     schema = "tree INT, inputs ARRAY<ARRAY<INT>>, cuts ARRAY<ARRAY<DOUBLE>>, depths ARRAY<DOUBLE>"
-    trees = dealt.groupBy("_tree").applyInPandas(grow_tree, schema).collect()
+    n_tasks = min(settings.trees, points.sparkSession.sparkContext.defaultParallelism)
+    trees = dealt.repartition(n_tasks, "_tree").groupBy("_tree").applyInPandas(grow_tree, schema).collect()
     return _Forest.from_parts(sorted(trees, key=lambda tree: tree["tree"]))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import any_of
 from shelfcast.operators.history_features import add_history_features
+from shelfcast.operators.panel import Span
 from shelfcast.spec import SALES, PanelSpec
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -32,8 +33,8 @@ def diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return paired.select(*key, change.alias("change_type"), *values).where(F.isnotnull("change_type"))
 
 
-def stale_features(saved: DataFrame, panel: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
-    """The changes that bring saved history features up to date with ``panel``.
+def stale_features(saved: DataFrame, panel: DataFrame, dates: Span, spec: PanelSpec = SALES) -> DataFrame:
+    """The changes that bring saved history features up to date with ``panel``, which lies within ``dates``.
 
     A weighted mean remembers everything, so a series is stale from its first changed day on. Those rows
     come back recomputed, and rows that left the panel come back as deletes. ``panel`` is read twice.
@@ -43,7 +44,7 @@ def stale_features(saved: DataFrame, panel: DataFrame, spec: PanelSpec = SALES)
     first_changes = changes.groupBy(*spec.keys).agg(F.min(spec.time).alias("_first_change"))
     changed_series = panel.join(first_changes.hint("shuffle_hash"), list(spec.keys))
     changed_series = changed_series.select(*panel.columns, "_first_change")
-    recomputed = add_history_features(changed_series, spec, F.col("_first_change")).drop("_first_change")
+    recomputed = add_history_features(changed_series, dates, spec, F.col("_first_change")).drop("_first_change")
     return recomputed.withColumn("change_type", F.lit(UPDATE)).unionByName(
         changes.where(is_delete()), allowMissingColumns=True
     )

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_features
 from shelfcast.functions.metrics import has_log
-from shelfcast.functions.values import all_present
+from shelfcast.functions.values import all_present, named
 from shelfcast.operators.anomaly import AnomalyModel
-from shelfcast.operators.encoding import UNSEEN, add_codes, fit_codes, use_codes
+from shelfcast.operators.encoding import UNSEEN, add_codes, use_codes
 from shelfcast.operators.enrich import STORE_COLUMNS, oil_by_day, with_holiday, with_oil_price, with_store
 from shelfcast.operators.history_features import (
     ROLLING_WINDOWS,
     add_history_features,
-    add_oil_lag,
     add_rolling_stats,
-    default_lags,
+    history_columns,
+    lags,
+    oil_lag,
     planned_day_features,
     warm_up_days,
 )
@@ -39,11 +40,6 @@ class Fitted:
     anomalies: AnomalyModel
 
 
-def with_age(panel: DataFrame) -> DataFrame:
-    """Add ``age``, the number of days since the series' first row."""
-    return panel.withColumn("age", F.row_number().over(SALES.timeline()) - 1)
-
-
 def anomaly_inputs(panel: DataFrame) -> DataFrame:
     """Each panel row's key and ``ANOMALY_INPUTS``: recent level, volatility and promotions, nulls as 0."""
     rows = add_rolling_stats(panel, windows=[7]).select(*SALES.row_key, *ANOMALY_INPUTS)
@@ -55,9 +51,17 @@ def complete_rows(aged_panel: DataFrame) -> DataFrame:
     return aged_panel.where((F.col("age") >= warm_up_days()) & all_present(aged_panel.columns)).drop("age")
 
 
-def fit_category_codes(aged_panel: DataFrame) -> DataFrame:
-    """The codes of ``CATEGORY_COLUMNS``, from the rows that the model will see."""
-    return fit_codes(complete_rows(aged_panel), CATEGORY_COLUMNS)
+def surviving_categories(panel: DataFrame) -> DataFrame:
+    """Rows that hold just the values of ``CATEGORY_COLUMNS`` that occur in the ``complete_rows`` of a panel.
+
+    A value survives if its last row in some series does, so the panel is aggregated and never sorted.
+    """
+    groups = dict.fromkeys((*SALES.keys, *CATEGORY_COLUMNS))
+    spells = panel.groupBy(*groups, all_present(panel.columns).alias("complete")).agg(
+        F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    aged = spells.withColumn("age", F.datediff("last", F.min("first").over(Window.partitionBy(*SALES.keys))))
+    return complete_rows(aged).where("complete").select(*CATEGORY_COLUMNS)
 
 
 def attrition(aged_panel: DataFrame) -> DataFrame:
@@ -83,17 +87,15 @@ def feature_table(panel: DataFrame, span: Span, fitted: Fitted, n_tasks: int) ->
 
     Each series lies in one of ``n_tasks`` partitions, in date order.
     """
-    rows = with_age(panel.repartition(n_tasks, *SALES.keys))
-    rows = rows.withColumn("_complete_from", F.date_add("date", warm_up_days() - F.col("age")))
-    rows = add_history_features(add_oil_lag(rows), wanted_from=F.col("_complete_from"))
-    derived = [name for name in rows.columns if name not in (*panel.columns, "age", "_complete_from")]
-    rows = add_codes(rows.where(all_present(panel.columns)), fitted.codes, CATEGORY_COLUMNS)
-    # Spark drops this step unless a list of codes was too large to broadcast and scattered the series.
-    rows = rows.repartition(n_tasks, *SALES.keys).sortWithinPartitions(*SALES.keys, "date")
-    dated = date_features("date", span.first)
-    rows = use_codes(fitted.anomalies.transform(rows, ANOMALY_FLAG), CATEGORY_COLUMNS).withColumns(dated)
-    oil_lag, *history = derived
-    return rows.select(*panel.columns, *dated, *history, oil_lag, ANOMALY_FLAG)
+    # The codes are joined first: a list that is too large to broadcast would otherwise scatter the series.
+    rows = add_codes(panel.withColumn("_complete", all_present(panel.columns)), fitted.codes, CATEGORY_COLUMNS)
+    rows = use_codes(rows, [name for name in CATEGORY_COLUMNS if name != "family"])
+    warmed_up = F.date_add(F.min("date").over(SALES.whole_series()), warm_up_days())
+    rows = rows.repartition(n_tasks, *SALES.keys).withColumns({**oil_lag(), "_warmed_up": warmed_up})
+    rows = add_history_features(rows, span, wanted_from=F.col("_warmed_up")).where("_complete")
+    return fitted.anomalies.transform(use_codes(rows, ["family"]), ANOMALY_FLAG).select(
+        *panel.columns, *named(date_features("date", span.first)), *history_columns(), *oil_lag(), ANOMALY_FLAG
+    )
 
 
 def encode_plans(plans: DataFrame, stores: DataFrame, events: DataFrame, codes: DataFrame) -> DataFrame:
@@ -120,12 +122,12 @@ def planned_feature_table(
         F.date_add("date", SALES.horizon).alias("date"), F.col("oil_price").alias(f"oil_lag_{SALES.horizon}")
     )
     rows = lookup(with_oil_price(rows, oil, span), oil_lags, ["date"], span.n_days)
-    lags, recent_mean = [f"sales_lag_{days}" for days in default_lags()], f"sales_roll_mean_{max(ROLLING_WINDOWS)}"
+    recent_mean = f"sales_roll_mean_{max(ROLLING_WINDOWS)}"
     rows = fitted.anomalies.transform(rows, ANOMALY_FLAG).withColumns(
         {
             "family_name": F.col("family"),
             "cluster": F.coalesce("cluster", F.lit(int(UNSEEN))),
-            **{name: F.coalesce(name, recent_mean) for name in lags},
+            **{name: F.coalesce(name, recent_mean) for name in lags()},
             **date_features("date", span.first),
         }
     )

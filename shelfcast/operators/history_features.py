@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import named
 from shelfcast.operators.panel import Span
 from shelfcast.spec import SALES, PanelSpec
 
@@ -20,8 +22,8 @@ LAG_OFFSETS = (0, 7, 14, 23, 30, 349)
 ROLLING_WINDOWS = (7, 14, 28)
 EWMA_SPANS = (7, 28)
 
-# The weight to which a value decays over one block of ``add_weighted_means``.
-_BLOCK_DECAY = 1e-150
+# Weights in ``weighted_means`` stay above this, which leaves room in a double for all the history that matters.
+_LEAST_WEIGHT = 1e-250
 
 
 def default_lags(spec: PanelSpec = SALES) -> list[int]:
@@ -54,15 +56,47 @@ def lagged(column: str, days: int, spec: PanelSpec = SALES) -> Column:
     return F.lag(column, days).over(spec.timeline())
 
 
-def add_lags(panel: DataFrame, spec: PanelSpec = SALES, lags: Sequence[int] | None = None) -> DataFrame:
-    """Add ``<target>_lag_<n>`` for each of ``lags``, by default the standard ones."""
-    lags = default_lags(spec) if lags is None else lags
-    return panel.withColumns({f"{spec.target}_lag_{days}": lagged(spec.target, days, spec) for days in lags})
+def lags(spec: PanelSpec = SALES, days: Sequence[int] | None = None) -> dict[str, Column]:
+    """``<target>_lag_<n>`` for each ``n`` of ``days``, by default the standard lags."""
+    days = default_lags(spec) if days is None else days
+    return {f"{spec.target}_lag_{n}": lagged(spec.target, n, spec) for n in days}
 
 
-def add_oil_lag(panel: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
-    """Add ``oil_lag_<horizon>``, the newest oil price that is known when the row is forecast."""
-    return panel.withColumn(f"oil_lag_{spec.horizon}", lagged("oil_price", spec.horizon, spec))
+def oil_lag(spec: PanelSpec = SALES) -> dict[str, Column]:
+    """``oil_lag_<horizon>``, the newest oil price that is known when the row is forecast."""
+    return {f"oil_lag_{spec.horizon}": lagged("oil_price", spec.horizon, spec)}
+
+
+def decay(span: int) -> float:
+    """The share of its weight that a value keeps from one day to the next."""
+    if span < 2:
+        raise ValueError("the span of a weighted mean must be at least 2 days")
+    return 1 - 2 / (span + 1)
+
+
+def weighted_means(dates: Span, spec: PanelSpec = SALES, spans: Sequence[int] = EWMA_SPANS) -> dict[str, Column]:
+    """``<target>_ewma_<span>``: the exponentially weighted mean of all values that are at least a horizon old.
+
+    The mean is a ratio of two sums, so any day may be the one that has weight 1. With a fixed day both
+    become running sums, and no recursion is needed. One such day serves some five years of rows before
+    the weights get too small for a double, so a longer panel gets several.
+
+    Args:
+        dates: Days that include those of all rows.
+    """
+    day, value = F.col(spec.time), F.col(spec.target)
+    age = F.datediff(F.lit(dates.last), day)
+    known = spec.timeline().rowsBetween(Window.unboundedPreceding, -spec.horizon)
+    columns = {}
+    for span in spans:
+        rate, means = math.log(decay(span)), []
+        for anchor in reversed(range(0, max(dates.n_days, 1), int(math.log(_LEAST_WEIGHT) / rate))):
+            decayed_days = age - anchor - spec.horizon
+            weight = F.when((decayed_days >= 0) & value.isNotNull(), F.exp(decayed_days * rate))
+            mean = F.try_divide(F.sum(value * weight).over(known), F.sum(weight).over(known))
+            means.append(F.when(age >= anchor, mean))
+        columns[f"{spec.target}_ewma_{span}"] = F.coalesce(*means)
+    return columns
 
 
 def add_rolling_stats(
@@ -71,74 +105,60 @@ def add_rolling_stats(
     """Add the mean and sample deviation of the last ``k`` days that ended a horizon ago, for each ``k``.
 
     Partial windows count. The mean of no values is null; the deviation of fewer than two is 0.
+
+    Spark goes through a sliding frame anew for every row. So only one short frame slides here, a week
+    for the standard windows, and longer windows pool the moments of the weeks they consist of.
     """
-    columns = {}
+    unit, timeline = math.gcd(*windows), spec.timeline()
+    frame = timeline.rowsBetween(1 - spec.horizon - unit, -spec.horizon)
+    n, variance = F.count(spec.target).over(frame).cast("double"), F.var_pop(spec.target).over(frame)
+    # Summing equal values and dividing can miss them by a trace, which pooling would take for spread.
+    mean = F.when(variance == 0, F.max(spec.target).over(frame)).otherwise(F.avg(spec.target).over(frame))
+    latest = _Moments(n, F.coalesce(mean, F.lit(0.0)), F.coalesce(n * variance, F.lit(0.0)))
+
+    names = [[f"_{field}_{part}" for field in _Moments._fields] for part in range(max(windows) // unit)]
+    earlier = {
+        name: F.lag(source, part * unit, 0.0).over(timeline)
+        for part in range(1, len(names))
+        for name, source in zip(names[part], names[0])
+    }
+    parts, columns = [_Moments(*map(F.col, part)) for part in names], {}
     for days in windows:
-        frame = spec.timeline().rowsBetween(1 - spec.horizon - days, -spec.horizon)
-        deviation = F.stddev_samp(spec.target).over(frame)
-        columns[f"{spec.target}_roll_mean_{days}"] = F.avg(spec.target).over(frame)
-        columns[f"{spec.target}_roll_std_{days}"] = F.coalesce(deviation, F.lit(0.0))
-    return panel.withColumns(columns)
-
-
-def decay(span: int) -> float:
-    """The share of its weight that a value keeps from one day to the next."""
-    if span < 2:
-        raise ValueError("the span of a weighted mean must be at least 2 days")
-    return 1 - 2 / (span + 1)
+        n, mean, squares = _pool(parts[: days // unit])
+        columns[f"{spec.target}_roll_mean_{days}"] = F.when(n > 0, mean)
+        columns[f"{spec.target}_roll_std_{days}"] = F.when(n > 1, F.sqrt(squares / (n - 1))).otherwise(0.0)
+    return panel.withColumns(dict(zip(names[0], latest))).withColumns(earlier).select(*panel.columns, *named(columns))
 
 
-def add_weighted_means(panel: DataFrame, spec: PanelSpec = SALES, spans: Sequence[int] = EWMA_SPANS) -> DataFrame:
-    """Add ``<target>_ewma_<span>``: the exponentially weighted mean of all values at least a horizon old.
+class _Moments(NamedTuple):
+    """The number of some values, their mean, and the sum of their squared distances from it."""
 
-    The mean is a ratio of two sums, so any day may serve as the one that has weight 1. With a fixed
-    day both become running sums, and no recursion is needed. Weights relative to one day would leave
-    the range of a double on a long series, so time is cut into blocks, each weighted from its own
-    last day, and a block takes over the sums of the block before. Anything older than that weighs
-    less than ``_BLOCK_DECAY``, far below what a double resolves.
-    """
-    block_days = int(math.log(_BLOCK_DECAY) / math.log(decay(min(spans))))
-    day = F.unix_date(spec.time)
-    days_to_block_end = F.pmod(-day, F.lit(block_days))
-    # These three windows sort by a prefix of the same columns, so one sort serves them all.
-    timeline = Window.partitionBy(*spec.keys).orderBy("_block_end", spec.time)
-    block_before = Window.partitionBy(*spec.keys).orderBy("_block_end").rangeBetween(-block_days, -1)
-    block_so_far = (
-        Window.partitionBy(*spec.keys, "_block_end")
-        .orderBy(spec.time)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    n: Column
+    mean: Column
+    squares: Column
 
-    def weighted_sum(term: Column, span: int) -> Column:
-        carried = F.coalesce(F.sum(term).over(block_before), F.lit(0.0)) * decay(span) ** block_days
-        return F.coalesce(F.sum(term).over(block_so_far), F.lit(0.0)) + carried
 
-    value, weights, means = F.col("_value"), {}, {}
-    for span in spans:
-        weight = F.col(f"_weight_{span}")
-        weights[f"_weight_{span}"] = F.when(value.isNotNull(), F.exp(days_to_block_end * math.log(decay(span))))
-        means[f"{spec.target}_ewma_{span}"] = F.try_divide(
-            weighted_sum(value * weight, span), weighted_sum(weight, span)
-        )
-    return (
-        panel.withColumn("_block_end", day + days_to_block_end)
-        .withColumn("_value", F.lag(spec.target, spec.horizon).over(timeline))
-        .withColumns(weights)
-        .withColumns(means)
-        .drop("_block_end", "_value", *weights)
-    )
+def _pool(parts: Sequence[_Moments]) -> _Moments:
+    """The moments of the values of all ``parts`` together, worked out relative to the first part's mean."""
+    first, *others = parts
+    if not others:
+        return first
+    n = sum((part.n for part in others), first.n)
+    shift = sum(part.n * (part.mean - first.mean) for part in others)
+    squares = sum((part.squares + part.n * (part.mean - first.mean) ** 2 for part in others), first.squares)
+    return _Moments(n, first.mean + shift / n, F.greatest(squares - shift * shift / n, F.lit(0.0)))
 
 
 def add_history_features(
-    panel: DataFrame, spec: PanelSpec = SALES, wanted_from: Column | None = None
+    panel: DataFrame, dates: Span, spec: PanelSpec = SALES, wanted_from: Column | None = None
 ) -> DataFrame:
-    """Add ``history_columns``.
+    """Add ``history_columns`` to a panel whose rows lie within ``dates``.
 
     Args:
         wanted_from: A date, the same for all rows of a series. Earlier rows feed the features but are
             not returned, which spares their rolling windows, the costliest part.
     """
-    rows = add_lags(add_weighted_means(panel, spec), spec)
+    rows = panel.withColumns(lags(spec) | weighted_means(dates, spec))
     if wanted_from is None:
         rows = add_rolling_stats(rows, spec)
     else:
@@ -161,7 +181,7 @@ def planned_day_features(panel: DataFrame, plans: DataFrame, span: Span, spec: P
         *spec.keys,
         F.when(F.col("step") == 0, F.col(spec.target)).alias(spec.target),
     )
-    features = add_history_features(continued, spec, F.lit(future.first)).drop(spec.target)
+    features = add_history_features(continued, Span(span.first, future.last), spec, F.lit(future.first))
     planned = plans.where(future.holds(spec.time)).join(features.hint("merge"), spec.row_key, "left")
     return planned.select(
         *spec.row_key,

@@ -23,10 +23,16 @@ class KeyFaults(NamedTuple):
 
 
 def key_faults(sales: DataFrame) -> KeyFaults:
-    """Count the faulty keys of a sales export. Only the key columns are read."""
-    has_key, n = all_present(SALES.row_key), F.col("count")
-    per_key = sales.groupBy(*SALES.row_key).count()
-    totals = per_key.agg(F.sum(F.when(~has_key, n)), F.sum(F.when(has_key, n - 1))).first()
+    """Count the faulty keys of a sales export, exactly.
+
+    The days of a series are gathered as the bits of 64-day words, so far fewer rows are shuffled than read.
+    """
+    day, has_key = F.unix_date("date"), all_present([*SALES.keys, "word"])
+    words = sales.groupBy(*SALES.keys, F.shiftright(day, 6).alias("word")).agg(
+        F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, unix_date(date) & 63)")).alias("days")
+    )
+    repeats = F.col("n") - F.bit_count("days")
+    totals = words.agg(F.sum(F.when(~has_key, F.col("n"))), F.sum(F.when(has_key, repeats))).first()
     return KeyFaults(*[total or 0 for total in totals])
 
 

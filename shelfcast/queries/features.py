@@ -8,7 +8,7 @@ from shelfcast.functions.dates import date_features
 from shelfcast.functions.values import named
 from shelfcast.operators import history_features
 from shelfcast.operators.anomaly import fit_anomaly_model
-from shelfcast.operators.encoding import save_codes
+from shelfcast.operators.encoding import fit_codes, save_codes
 from shelfcast.operators.enrich import enriched_panel, with_oil_price, with_store_by_series
 from shelfcast.operators.features import (
     ANOMALY_FLAG,
@@ -16,10 +16,10 @@ from shelfcast.operators.features import (
     CATEGORY_COLUMNS,
     anomaly_inputs,
     attrition,
+    complete_rows,
     encode_plans,
-    fit_category_codes,
 )
-from shelfcast.operators.history_features import add_lags, add_oil_lag, add_rolling_stats, add_weighted_means
+from shelfcast.operators.history_features import add_rolling_stats, lags, oil_lag, weighted_means
 from shelfcast.operators.versions import current_plans
 from shelfcast.plans import features
 from shelfcast.plans.prepare import load_context, load_history
@@ -27,8 +27,6 @@ from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import materialize, scratch_folder
 from shelfcast.spec import SALES
 
-_FIGURES = ("sales", "onpromotion")
-
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
     """The complete, encoded feature table for the forecast horizon, as saved."""
@@ -45,17 +43,18 @@ def horizon_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel row with its series' sales 16 to 365 days earlier and the oil price 16 days earlier."""
     history = load_history(spark, folder)
     priced = with_oil_price(history.panel(), read_table(spark, folder, "oil_quotes"), history.span)
-    return add_oil_lag(add_lags(priced)).drop(*_FIGURES, "oil_price")
+    return priced.select(*SALES.row_key, *named(lags() | oil_lag()))
 
 
 def rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel row with the mean and deviation of the 7, 14 and 28 days that ended a horizon earlier."""
-    return add_rolling_stats(load_history(spark, folder).panel()).drop(*_FIGURES)
+    return add_rolling_stats(load_history(spark, folder).panel()).drop("sales", "onpromotion")
 
 
 def ewma_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel row with two exponentially weighted means of all its series' sales a horizon old or more."""
-    return add_weighted_means(load_history(spark, folder).panel()).drop(*_FIGURES)
+    history = load_history(spark, folder)
+    return history.panel().select(*SALES.row_key, *named(weighted_means(history.span)))
 
 
 def anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def feature_attrition(spark: SparkSession, folder: str) -> DataFrame:
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The ordinal code and row count of every value of the feature table's six text columns."""
     panel = enriched_panel(load_history(spark, folder), *load_context(spark, folder), with_age=True)
-    return fit_category_codes(panel)
+    return fit_codes(complete_rows(panel), CATEGORY_COLUMNS)
 
 
 def encode_planned_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,51 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans.prepare import load_context
-from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.sources.workspace import scratch_folder
-from shelfcast.streaming import feed
-from shelfcast.streaming.uploads import monthly_intake
+from shelfcast.streaming.catalog import open_stream
 
 
 def stream_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current sales of each store, family and day that the feed has reported."""
-    return feed.current_sales(_messages(spark, folder), scratch_folder(spark)).catch_up()
+    return open_stream(spark, "current_sales", folder, scratch_folder(spark)).catch_up()
 
 
 def stream_csv_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals per store from the uploaded sales files, with resent lines counted once."""
-    return monthly_intake(stream_table(spark, folder, "sales_uploads"), scratch_folder(spark)).catch_up()
+    return open_stream(spark, "monthly_intake", folder, scratch_folder(spark)).catch_up()
 
 
 def stream_enrich_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed message with its store's attributes, the last known oil price and the day's holiday."""
-    context = load_context(spark, folder)
-    return feed.enriched_feed(_messages(spark, folder), *context, scratch_folder(spark)).catch_up()
+    return open_stream(spark, "enriched_feed", folder, scratch_folder(spark)).catch_up()
 
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The chain's totals for each date that the feed has reported, after corrections."""
-    return feed.current_totals(_messages(spark, folder), scratch_folder(spark)).catch_up()
+    return open_stream(spark, "current_totals", folder, scratch_folder(spark)).catch_up()
 
 
 def stream_series_state(spark: SparkSession, folder: str) -> DataFrame:
     """The latest level, weekly statistics and weighted means of every series that has reported."""
-    sales = read_table(spark, folder, "daily_sales")
-    return feed.series_state(_messages(spark, folder), sales, scratch_folder(spark)).catch_up()
+    return open_stream(spark, "series_state", folder, scratch_folder(spark)).catch_up()
 
 
 def stream_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Each submitted model's error per date, against the sales that the feed has reported."""
-    forecasts = read_table(spark, folder, "planner_forecasts")
-    return feed.forecast_errors(_messages(spark, folder), forecasts, scratch_folder(spark)).catch_up()
+    return open_stream(spark, "forecast_errors", folder, scratch_folder(spark)).catch_up()
 
 
 def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The feed messages whose sales lie outside the historical fences of their series."""
-    sales = read_table(spark, folder, "daily_sales")
-    return feed.outlier_alerts(_messages(spark, folder), sales, scratch_folder(spark)).catch_up()
-
-
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "sales_feed")
+    return open_stream(spark, "outlier_alerts", folder, scratch_folder(spark)).catch_up()

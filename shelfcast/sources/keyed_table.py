@@ -18,6 +18,11 @@ _STAGED_ROWS = "_upsert/rows"
 _STAGED_PERIODS = "_upsert/periods.json"
 
 
+def was_saved(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table that was once written to its end, in the layout of a ``KeyedTable``."""
+    return exists(spark, f"{path}/_SUCCESS") and not holds_any(spark, path, ".parquet")
+
+
 def has_unfinished_upsert(spark: SparkSession, path: str) -> bool:
     """Whether an upsert into the table at ``path`` stopped while it was replacing partitions."""
     return bool(read_json(spark, f"{path}/{_STAGED_PERIODS}"))
@@ -41,10 +46,6 @@ class KeyedTable:
     key: Sequence[str]
     dated_by: str | None = None
 
-    def is_saved(self) -> bool:
-        """Whether the path holds a table that was written to its end, and in this partitioned layout."""
-        return exists(self.spark, f"{self.path}/_SUCCESS") and not holds_any(self.spark, self.path, ".parquet")
-
     def read(self) -> DataFrame:
         """All rows; none if nothing has been saved yet."""
         return self._stored().drop(PERIOD)

@@ -23,5 +23,8 @@ EXPORT_NAMES = {
     "planned_days": "test.csv",
 }
 
+# Tables whose fields may run over several lines.
+FREE_TEXT_TABLES = ("holiday_events", "sales_uploads")
+
 # Position of a row in its source file. A CSV file that lacks the column is numbered while it is read.
 SOURCE_ORDER = "src_order"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.errors import InputError
 from shelfcast.sources.files import exists, is_folder
-from shelfcast.sources.schemas import EXPORT_NAMES, SCHEMAS, SOURCE_ORDER
+from shelfcast.sources.schemas import EXPORT_NAMES, FREE_TEXT_TABLES, SCHEMAS, SOURCE_ORDER
 
 # Stored types that are converted to the declared type without complaint.
 _CONVERTIBLE = {
@@ -29,9 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     candidates = [f"{name}.parquet", f"{name}.csv", *([EXPORT_NAMES[name]] if name in EXPORT_NAMES else [])]
     for file_name in candidates:
         path = f"{folder}/{file_name}"
-        if exists(spark, path):
-            read = read_parquet if file_name.endswith(".parquet") else read_csv
-            return read(spark, path, SCHEMAS[name])
+        if not exists(spark, path):
+            continue
+        if file_name.endswith(".parquet"):
+            return read_parquet(spark, path, SCHEMAS[name])
+        return read_csv(spark, path, SCHEMAS[name], line_breaks=name in FREE_TEXT_TABLES)
     raise InputError(f"table {name} is missing: {folder} holds none of {', '.join(candidates)}")
 
 
@@ -42,14 +44,17 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _conform(stored, declared, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = False) -> DataFrame:
     """The columns that ``schema`` declares, from headed CSV, matched by header name and not by position.
 
     A value that does not fit its type fails the read, as do files whose headers disagree. Files of
-    doubtful quality belong in ``sources.uploads``, which sets bad lines aside.
+    doubtful quality belong in ``sources.uploads``, which sets bad lines aside. Empty fields are null.
+
+    Args:
+        line_breaks: Allow line breaks inside quoted fields. A file is then read by a single task.
     """
     declared = StructType.fromDDL(schema)
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST", nanValue="NaN")
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=line_breaks)
     in_file_order = StructType()
     for name in reader.csv(path).columns:
         in_file_order.add(name, declared[name].dataType if name in declared.names else "string")
