@@ -141,9 +141,12 @@ def _smooth_cycles(smoother: _Loess, detrended: np.ndarray, period: int) -> np.n
 
 
 def _bisquare_weights(residual: np.ndarray) -> np.ndarray | None:
-    size = np.abs(residual)
-    scale = 6 * np.median(size)
-    return (1 - np.minimum(size / scale, 1) ** 2) ** 2 if scale > 0 else None
+    """As in the published procedure, sizes within a thousandth of either end of the scale snap to it."""
+    scale = 6 * np.median(np.abs(residual))
+    if not scale > 0:
+        return None
+    size = np.abs(residual) / scale
+    return np.where(size <= 0.001, 1, np.where(size <= 0.999, (1 - size * size) ** 2, 0))
 
 
 def _or_else(values: np.ndarray, fallback: np.ndarray) -> np.ndarray:

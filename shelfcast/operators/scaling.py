@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Give each row the summary of its group, which is computed once and measured before the join."""
+    """Left-join one row per group to ``rows``. The summary is computed once and measured before the join."""
     summary = materialize(summary)
     return lookup(rows, summary, on, summary.count())
 

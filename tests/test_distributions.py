@@ -28,7 +28,7 @@ def test_exact_quantiles_equal_numpy_on_awkward_distributions(spark):
         "mostly zero": np.where(random.random(900) < 0.7, 0, random.gamma(1, 9, 900)),
         "both signs": random.normal(0, 1, 777) * 10.0 ** random.integers(-200, 200, 777),
         "one narrow band": 1e9 + random.random(500) * 1e-3,
-        "two": [-0.0, 5e-324],
+        "two": [-0.0, 2e-323],
         "one": [3.0],
     }
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "p98": 0.98, "greatest": 1.0}

@@ -47,8 +47,10 @@ def weekly_stl(y: np.ndarray, seasonal_span: int, trend_span: int, inner: int, o
                 low = np.array([low[start : start + length].mean() for start in range(len(low) - length + 1)])
             season = cycles[7:-7] - loess(low, 9, np.ones(n))
             trend = loess(y - season, trend_span, robustness)
-        misses = np.abs(y - trend - season)
-        robustness = np.clip(1 - (misses / (6 * np.median(misses))) ** 2, 0, None) ** 2 if outer else robustness
+        if outer:
+            misses = np.abs(y - trend - season)
+            sizes = misses / (6 * np.median(misses))
+            robustness = np.select([sizes <= 0.001, sizes <= 0.999], [1, (1 - sizes**2) ** 2])
     return trend, season
 
 
