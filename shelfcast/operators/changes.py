@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import any_of
 from shelfcast.operators.history_features import add_history_features
 from shelfcast.operators.panel import Span
+from shelfcast.sources.workspace import materialize
 from shelfcast.spec import SALES, PanelSpec
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -40,7 +41,7 @@ def stale_features(saved: DataFrame, panel: DataFrame, dates: Span, spec: PanelS
     come back recomputed, and rows that left the panel come back as deletes. ``panel`` is read twice.
     """
     panel = panel.select(*spec.row_key, spec.target)
-    changes = diff(saved, panel, spec.row_key)
+    changes = materialize(diff(saved, panel, spec.row_key))
     first_changes = changes.groupBy(*spec.keys).agg(F.min(spec.time).alias("_first_change"))
     changed_series = panel.join(first_changes.hint("shuffle_hash"), list(spec.keys))
     changed_series = changed_series.select(*panel.columns, "_first_change")
