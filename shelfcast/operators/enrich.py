@@ -13,15 +13,6 @@ from shelfcast.spec import SALES
 
 STORE_COLUMNS = ("city", "state", "store_type", "cluster")
 HOLIDAY_COLUMNS = ("holiday_type", "locale", "is_holiday", "is_national")
-PANEL_COLUMNS = (
-    *SALES.row_key,
-    "sales",
-    "onpromotion",
-    *STORE_COLUMNS,
-    "oil_price",
-    *HOLIDAY_COLUMNS,
-    SALES.log_target,
-)
 
 # Ordinary days carry this text and not null, so that dropping incomplete rows keeps them.
 NO_HOLIDAY = "None"
@@ -115,16 +106,24 @@ def daily_calendar(span: Span, oil: DataFrame, events: DataFrame) -> DataFrame:
 def enriched_panel(
     history: SalesHistory, stores: DataFrame, oil: DataFrame, events: DataFrame, with_age: bool = False
 ) -> DataFrame:
-    """The panel with ``PANEL_COLUMNS``, still partitioned by series and in date order."""
-    panel = with_store_by_series(history.panel(with_age), history, stores)
-    panel = lookup(panel, daily_calendar(history.span, oil, events), ["date"], history.span.n_days)
-    logged = panel.withColumn(SALES.log_target, to_log_scale("sales"))
-    return logged.select(*PANEL_COLUMNS, *(["age"] if with_age else []))
+    """The panel with store attributes, oil price, holiday and log sales, still by series and in date order.
+
+    Any further measure of ``history`` or column of ``stores`` is kept, and so becomes an input of the model.
+    """
+    panel = history.panel(with_age)
+    rows = with_store_by_series(panel, history, stores)
+    rows = lookup(rows, daily_calendar(history.span, oil, events), ["date"], history.span.n_days)
+    return rows.select(*panel.columns, *_context_columns(stores))
 
 
 def enriched_messages(messages: DataFrame, stores: DataFrame, oil: DataFrame, events: DataFrame) -> DataFrame:
-    """Feed messages with ``msg_id`` and ``PANEL_COLUMNS``, priced by the last quote up to their date."""
-    rows = messages.withColumns({name: zero_if_missing(name) for name in ("sales", "onpromotion")})
-    rows = with_holiday(with_store(rows, stores), events)
+    """Feed messages with ``msg_id`` and the enriched panel's columns, priced by the last quote up to their date."""
+    rows = with_holiday(with_store(messages, stores), events)
     rows = with_oil_price(rows, oil, Span.of(usable_quotes(oil)))
-    return rows.withColumn(SALES.log_target, to_log_scale("sales")).select("msg_id", *PANEL_COLUMNS)
+    figures = {name: zero_if_missing(name) for name in ("sales", "onpromotion")}
+    return rows.withColumns(figures).select("msg_id", *SALES.row_key, *figures, *_context_columns(stores))
+
+
+def _context_columns(stores: DataFrame) -> list[Column | str]:
+    attributes = store_attributes(stores).drop("store_nbr").columns
+    return [*attributes, "oil_price", *HOLIDAY_COLUMNS, to_log_scale("sales").alias(SALES.log_target)]

@@ -87,11 +87,41 @@ def slice_series(
 
 @dataclass(frozen=True)
 class _Extent:
+    """What planning needs to know about an export. One scan of its key columns finds it all."""
+
     span: Span
     families: Members
     n_tasks: int
     has_hot_series: bool
 
+    @classmethod
+    def of(cls, rows: DataFrame, spec: PanelSpec) -> _Extent:
+        family, n = spec.keys[-1], F.col("n_rows")
+        buckets = rows.groupBy(family, F.pmod(F.xxhash64(*spec.keys), F.lit(_BUCKETS))).agg(
+            F.min(spec.time).alias("first"), F.max(spec.time).alias("last"), F.count("*").alias("n_rows")
+        )
+        totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum(n).alias("n_rows")]
+        others_mean = (F.sum(n) - F.max(n)) / F.greatest(F.count("*") - 1, F.lit(1))
+        per_family = buckets.groupBy(family).agg(
+            *totals, F.count("*").alias("n_buckets"), (F.max(n) - others_mean).alias("excess")
+        )
+        parts = per_family.limit(scaling.MAX_LISTED_MEMBERS + 1).collect()
+        listed = sorted(part[family] for part in parts)
+        if len(parts) > scaling.MAX_LISTED_MEMBERS:
+            overall = per_family.agg(*totals, F.sum("n_buckets").alias("n_buckets"), F.max("excess").alias("excess"))
+            listed, parts = None, overall.collect()
+
+        def each(name: str) -> list:
+            return [part[name] for part in parts]
+
+        span = Span.between(min(each("first"), default=None), max(each("last"), default=None))
+        # Each occupied bucket holds a series, so even a very sparse export is sized by its grid.
+        n_tasks = task_count(rows.sparkSession, max(sum(each("n_rows")), sum(each("n_buckets")) * span.n_days))
+        # A series is hot if it would add more than a tenth to the load of the task that gets it.
+        bearable = max(sum(each("n_rows")) / n_tasks / 10, 4 * span.n_days)
+        families = Members(rows.select(family).distinct(), listed)
+        return cls(span, families, n_tasks, has_hot_series=max(each("excess"), default=0) > bearable)
+
 
 class SalesHistory:
     """A raw export, with repeats, restatements and null keys, and the daily tables that follow from it.
@@ -171,33 +201,7 @@ class SalesHistory:
 
     @cached_property
     def _extent(self) -> _Extent:
-        """Everything that planning needs to know, from one scan of the key columns."""
-        family = self.spec.keys[-1]
-        buckets = self.rows.groupBy(family, F.pmod(F.xxhash64(*self.spec.keys), F.lit(_BUCKETS))).agg(
-            F.min(self.spec.time).alias("first"), F.max(self.spec.time).alias("last"), F.count("*").alias("n")
-        )
-        bounds = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")]
-        per_family = buckets.groupBy(family).agg(
-            *bounds, F.count("*").alias("n_buckets"), F.max("n").alias("fullest")
-        )
-        parts = per_family.limit(scaling.MAX_LISTED_MEMBERS + 1).collect()
-        listed = sorted(part[family] for part in parts)
-        if len(parts) > scaling.MAX_LISTED_MEMBERS:
-            overall = [F.sum("n_buckets").alias("n_buckets"), F.max("fullest").alias("fullest")]
-            listed, parts = None, per_family.agg(*bounds, *overall).collect()
-        families = Members(self.rows.select(family).distinct(), listed)
-        if not parts:
-            return _Extent(Span.between(None, None), families, n_tasks=1, has_hot_series=False)
-
-        span = Span(min(part["first"] for part in parts), max(part["last"] for part in parts))
-        n_rows, n_buckets = sum(part["n"] for part in parts), sum(part["n_buckets"] for part in parts)
-        # Each occupied bucket holds a series, so even a very sparse export is sized by its grid.
-        n_tasks = task_count(self.rows.sparkSession, max(n_rows, n_buckets * span.n_days))
-        fullest = max(part["fullest"] for part in parts)
-        usual = (n_rows - fullest) / max(n_buckets - 1, 1)
-        # A series is hot if it would add more than a tenth to the load of the task that gets it.
-        has_hot_series = fullest - usual > max(n_rows / n_tasks / 10, 4 * span.n_days)
-        return _Extent(span, families, n_tasks, has_hot_series)
+        return _Extent.of(self.rows, self.spec)
 
     def _shuffle_input(self) -> DataFrame:
         """The rows to bring together by series. With a hot series, repeats are first reduced where they lie."""

@@ -53,7 +53,7 @@ def input_faults(sales: DataFrame, stores: DataFrame, oil: DataFrame, events: Da
             day_with_many_holidays=F.count_if(F.col("n_events") > 1),
         ),
     ]
-    return reduce(lambda some, more: some.unionByName(more), checks)
+    return reduce(DataFrame.unionByName, checks)
 
 
 def _fact_faults(sales: DataFrame, stores: DataFrame) -> DataFrame:

@@ -13,15 +13,19 @@ from pyspark.sql.types import ArrayType
 from shelfcast.sources.workspace import materialize
 
 ROWS_PER_TASK = 2_000_000
+MAX_TASKS = 250_000
 MAX_BROADCAST_ROWS = 100_000
 MAX_LISTED_MEMBERS = 1_000
 SALTS = 256
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Partitions that give every core work and no task much more than ``ROWS_PER_TASK`` rows."""
+    """Partitions that give every core work and no task much more than ``ROWS_PER_TASK`` rows.
+
+    Beyond ``MAX_TASKS`` a shuffle falls into too many pieces, so tasks grow instead and their sorts spill.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(n_rows / (cores * ROWS_PER_TASK)))
+    return min(cores * max(1, math.ceil(n_rows / (cores * ROWS_PER_TASK))), MAX_TASKS)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int) -> DataFrame:

@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Write option that makes Spark leave a marker when it has finished, even where a cluster turns that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +28,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_marked_successful(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` got to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def mark_successful(spark: SparkSession, folder: str) -> None:
+    """Leave the marker of a finished write, which Spark omits when it replaces only some partitions."""
+    file_system, location = _locate(spark, f"{folder}/_SUCCESS")
+    file_system.createNewFile(location)
+
+
 def holds_any(spark: SparkSession, folder: str, suffix: str) -> bool:
     """Whether something directly inside ``folder`` has a name that ends in ``suffix``."""
     file_system, location = _locate(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.sources.files import exists, holds_any, read_json, write_json
+from shelfcast.sources.files import (
+    MARK_SUCCESS,
+    exists,
+    holds_any,
+    is_marked_successful,
+    mark_successful,
+    read_json,
+    write_json,
+)
 
 PERIOD = "period"
 
@@ -17,10 +26,12 @@ PERIOD = "period"
 _STAGED_ROWS = "_upsert/rows"
 _STAGED_PERIODS = "_upsert/periods.json"
 
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 def was_saved(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table that was once written to its end, in the layout of a ``KeyedTable``."""
-    return exists(spark, f"{path}/_SUCCESS") and not holds_any(spark, path, ".parquet")
+    return is_marked_successful(spark, path) and not holds_any(spark, path, ".parquet")
 
 
 def has_unfinished_upsert(spark: SparkSession, path: str) -> bool:
@@ -56,7 +67,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
+        writer = self._clustered(rows).write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
         writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -64,7 +75,9 @@ class KeyedTable:
         fresh = rows.distinct()
         if exists(self.spark, self.path):
             fresh = self._without(fresh, self.read_months_of(rows))
-        self._clustered(fresh).write.parquet(self.path, mode="append", partitionBy=PERIOD)
+        # Under the usual attempt number, this write would also commit what a killed one left behind.
+        writer = self._clustered(fresh).write.options(**MARK_SUCCESS).option(_ATTEMPT_NUMBER, 1 + secrets.randbits(30))
+        writer.parquet(self.path, mode="append", partitionBy=PERIOD)
 
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the saved rows whose keys occur in ``outdated``.
@@ -96,6 +109,7 @@ class KeyedTable:
         # A dynamic overwrite leaves alone a partition for which it has no rows.
         for emptied in set(periods) - set(self._periods_of(staged)):
             staged.drop(PERIOD).limit(0).write.parquet(f"{self.path}/{PERIOD}={emptied}", mode="overwrite")
+        mark_successful(self.spark, self.path)
         write_json(self.spark, f"{self.path}/{_STAGED_PERIODS}", [])
 
     def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -8,13 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
-from shelfcast.sources.files import exists
+from shelfcast.sources.files import MARK_SUCCESS, is_marked_successful
 from shelfcast.sources.keyed_table import PERIOD, has_unfinished_upsert
 
 log = logging.getLogger(__name__)
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 @dataclass(frozen=True)
 class Saved:
@@ -28,14 +26,14 @@ class Saved:
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return it as read back."""
-    writer = rows.write.options(partitionOverwriteMode="static", **_MARK_SUCCESS)
+    writer = rows.write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by headed RFC 4180 files, with text kept exactly as it is."""
-    rows.write.options(**_MARK_SUCCESS).csv(
+    rows.write.options(**MARK_SUCCESS).csv(
         path,
         mode="overwrite",
         header=True,
@@ -54,7 +52,7 @@ def report_saved(rows: DataFrame, path: str) -> Saved:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a result lies at ``path`` and the job that wrote it got to its end."""
-    return exists(spark, f"{path}/_SUCCESS") and not has_unfinished_upsert(spark, path)
+    return is_marked_successful(spark, path) and not has_unfinished_upsert(spark, path)
 
 
 def read_saved(spark: SparkSession, path: str, made_by: str) -> DataFrame:

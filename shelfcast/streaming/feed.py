@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from shelfcast.operators.outliers import outside_fences, series_fences
 from shelfcast.operators.panel import SalesHistory
 from shelfcast.operators.scoring import daily_errors
 from shelfcast.operators.summaries import daily_totals, latest_state
-from shelfcast.operators.versions import current_reports, current_submissions, with_finite_values
+from shelfcast.operators.versions import current_reports, current_submissions, keyed_submissions, with_finite_values
 from shelfcast.plans.refresh import set_unkeyed_aside
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import SCHEMAS
@@ -30,17 +30,17 @@ def current_sales(feed: DataFrame, folder: str) -> TableStream:
     schema = f"{_KEY}, msg_id BIGINT, sent_at TIMESTAMP_NTZ, {_FIGURES}, n_messages BIGINT"
     table = saved_table(feed, f"{folder}/current_sales", schema, SALES.row_key, "date")
 
-    def winners(messages: DataFrame) -> DataFrame:
+    def winners(messages: DataFrame, _: DataFrame) -> DataFrame:
         return current_reports(messages, F.count("*").alias("n_messages"))
 
-    return _recomputing(feed, folder, table, SALES.row_key, winners)
+    return _recomputing(feed, folder, table, winners)
 
 
 def current_totals(feed: DataFrame, folder: str) -> TableStream:
     """The chain's totals per date. A correction replaces the earlier message's share."""
     schema = f"date DATE, n_series BIGINT, {_FIGURES}, sales_log1p DOUBLE"
     table = saved_table(feed, f"{folder}/daily_totals", schema, ["date"], None)
-    return _recomputing(feed, folder, table, ["date"], lambda messages: daily_totals(current_reports(messages)))
+    return _recomputing(feed, folder, table, lambda messages, _: daily_totals(current_reports(messages)))
 
 
 def forecast_errors(feed: DataFrame, forecasts: DataFrame, folder: str) -> TableStream:
@@ -49,12 +49,11 @@ def forecast_errors(feed: DataFrame, forecasts: DataFrame, folder: str) -> Table
     # Rows are replaced by date, because a correction can leave a model without any pair on that date.
     table = saved_table(feed, f"{folder}/forecast_errors", schema, ["date"], None)
 
-    def scores(messages: DataFrame) -> DataFrame:
-        dates = messages.select(F.col("date").alias("ds")).distinct()
-        submissions = current_submissions(forecasts.join(dates, "ds", "left_semi"))
+    def scores(messages: DataFrame, dates: DataFrame) -> DataFrame:
+        submissions = current_submissions(_within(keyed_submissions(forecasts), dates))
         return daily_errors(current_reports(messages), submissions)
 
-    return _recomputing(feed, folder, table, ["date"], scores)
+    return _recomputing(feed, folder, table, scores)
 
 
 def series_state(feed: DataFrame, sales: DataFrame, folder: str) -> TableStream:
@@ -63,14 +62,12 @@ def series_state(feed: DataFrame, sales: DataFrame, folder: str) -> TableStream:
         "store_nbr BIGINT, family STRING, last_date DATE, n_days BIGINT, last_sales DOUBLE,"
         " mean_7 DOUBLE, std_7 DOUBLE, ewma_7 DOUBLE, ewma_28 DOUBLE"
     )
-    keys = list(SALES.keys)
-    table = saved_table(feed, f"{folder}/series_state", schema, keys, None)
+    table = saved_table(feed, f"{folder}/series_state", schema, list(SALES.keys), None)
 
-    def states(messages: DataFrame) -> DataFrame:
-        exported = sales.join(messages.select(*keys).distinct(), keys, "left_semi")
-        return latest_state(SalesHistory.with_feed(exported, messages))
+    def states(messages: DataFrame, series: DataFrame) -> DataFrame:
+        return latest_state(SalesHistory.with_feed(_within(sales, series), messages))
 
-    return _recomputing(feed, folder, table, keys, states)
+    return _recomputing(feed, folder, table, states)
 
 
 def enriched_feed(
@@ -107,16 +104,12 @@ def outlier_alerts(feed: DataFrame, sales: DataFrame, folder: str) -> TableStrea
 
 
 def _recomputing(
-    feed: DataFrame,
-    folder: str,
-    table: KeyedTable,
-    scope: Sequence[str],
-    compute: Callable[[DataFrame], DataFrame],
+    feed: DataFrame, folder: str, table: KeyedTable, compute: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> TableStream:
-    """Log each message once, then ``compute`` anew the rows of every ``scope`` that the batch touched.
+    """Log each message once, then replace the rows of every key of ``table`` that the batch touched.
 
-    Working from all messages of a scope, and not from differences, is what makes replays harmless and
-    keeps rounding errors from piling up.
+    ``compute`` gets all logged messages of those keys, and the keys. Working from these, and not from
+    differences, is what makes replays harmless and keeps rounding errors from piling up.
     """
     log = saved_table(feed, f"{folder}/messages", SCHEMAS["sales_feed"], ["msg_id"], "date")
 
@@ -124,8 +117,13 @@ def _recomputing(
         set_unkeyed_aside(batch, f"{folder}/unkeyed")
         arrived = batch.where(all_present(SALES.row_key))
         log.insert_new(arrived)
-        touched = arrived.select(*scope).distinct()
-        messages = log.read_months_of(arrived) if "date" in scope else log.read()
-        table.upsert(compute(messages.join(touched, list(scope), "left_semi")), outdated=touched)
+        touched = arrived.select(*table.key).distinct()
+        messages = log.read_months_of(arrived) if "date" in table.key else log.read()
+        table.upsert(compute(_within(messages, touched), touched), outdated=touched)
 
     return TableStream(feed, folder, table, apply)
+
+
+def _within(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct ``keys``. Dates are bounded by the calendar, and so are broadcast."""
+    return rows.join(F.broadcast(keys) if keys.columns == ["date"] else keys, keys.columns, "left_semi")

@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The tests run many tiny plans once, on which the optimising JIT compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,7 +40,7 @@ def sample_folder() -> str:
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
-    """Realistic tables with enough series to judge accuracy on."""
+    """Realistic tables with enough series to measure accuracy on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -42,7 +42,8 @@ def test_tabulated_scores_equal_those_of_descending_the_trees(cloud, model):
 
 
 def test_the_forest_ignores_row_order_and_survives_saving(spark, cloud, model, tmp_path):
-    fit_anomaly_model(cloud.repartition(3).sortWithinPartitions("y"), ["x", "y"], ["id"]).save(spark, f"{tmp_path}/forest")
+    reordered = cloud.repartition(3).sortWithinPartitions("y")
+    fit_anomaly_model(reordered, ["x", "y"], ["id"]).save(spark, f"{tmp_path}/forest")
     again = AnomalyModel.load(spark, f"{tmp_path}/forest")
     assert again.threshold == model.threshold
     assert_same_rows(again.transform(cloud, "flag"), model.transform(cloud, "flag"))
@@ -59,7 +60,8 @@ def test_panel_flags_mark_high_volatile_promoted_rows(spark, larger_folder):
     flags = features.anomaly_flags(spark, larger_folder)
     inputs = f"""
         WITH {PANEL}
-        SELECT date, store_nbr, family, coalesce(sales_roll_mean_7, 0) AS sales_roll_mean_7, sales_roll_std_7, onpromotion
+        SELECT date, store_nbr, family, coalesce(sales_roll_mean_7, 0) AS sales_roll_mean_7,
+               sales_roll_std_7, onpromotion
         FROM (SELECT *, {ROLLING} FROM panel {SERIES})"""
     assert_same_rows(flags.drop("score", "is_anomaly_profile"), run_sql(inputs, larger_folder))
     rows, columns = flags.toPandas(), ["sales_roll_mean_7", "sales_roll_std_7", "onpromotion"]
@@ -73,7 +75,8 @@ def test_panel_flags_mark_high_volatile_promoted_rows(spark, larger_folder):
 def test_both_methods_find_a_spike(spark):
     spiky = 100 + np.random.default_rng(2).normal(0, 2, 300)
     spiky[123] = 400
-    rows = compare_outliers(panel_of(spark, {"spiky": spiky, "one day": [1], "flat": [2] * 30}), SALES, also=()).collect()
+    panel = panel_of(spark, {"spiky": spiky, "one day": [1], "flat": [2] * 30})
+    rows = compare_outliers(panel, SALES, also=()).collect()
     verdicts = {(row.family, row.date): (row.outlier_residual_iqr, row.outlier_iso_forest) for row in rows}
     assert verdicts["spiky", day(123)] == (True, True)
     assert {verdict for (family, _), verdict in verdicts.items() if family != "spiky"} == {(False, False)}

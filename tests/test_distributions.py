@@ -69,15 +69,17 @@ def test_counts_outside_sketched_fences_are_exact(spark, messy_folder):
         sales = facts["sales"][facts["family"] == row.family]
         assert_within_rank_error(row.q1, sales, 0.25)
         assert_within_rank_error(row.q3, sales, 0.75)
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
-        assert (row.n, row.n_low, row.n_high) == (len(sales), sum(sales < row.lower_fence), sum(sales > row.upper_fence))
+        lower, upper = row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == (lower, upper)
+        assert (row.n, row.n_low, row.n_high) == (len(sales), sum(sales < lower), sum(sales > upper))
 
 
 def test_few_active_series_are_counted_exactly(spark, messy_folder):
     exact = f"""
         SELECT coalesce(month, 'all') AS period, count(*) AS n_rows, count(DISTINCT store_nbr) AS n_stores,
                count(DISTINCT (store_nbr, family)) AS n_series
-        FROM (SELECT *, strftime(date, '%Y-%m') AS month FROM daily_sales WHERE {KEYED} AND isfinite(sales) AND sales > 0)
+        FROM (SELECT *, strftime(date, '%Y-%m') AS month FROM daily_sales)
+        WHERE {KEYED} AND isfinite(sales) AND sales > 0
         GROUP BY ROLLUP (month)"""
     assert_same_rows(diagnostics.approx_active_series(spark, messy_folder), run_sql(exact, messy_folder))
     assert estimate_active_series(frame(spark, [], "daily_sales")).collect() == [("all", 0, 0, 0)]

@@ -45,7 +45,8 @@ def test_theta_is_close_to_an_exhaustive_search(spark):
     _, alpha, level = textbook.simple_smoothing(y)
     slope = np.polyfit(np.arange(200), y, 1)[0]
     expected = level + slope / 2 * (np.arange(16) + (1 - (1 - alpha) ** 200) / alpha)
-    np.testing.assert_allclose(by_family(forecast(panel_of(spark, {"a": y}), [THETA]), "theta")["a"], expected, atol=0.05)
+    found = by_family(forecast(panel_of(spark, {"a": y}), [THETA]), "theta")
+    np.testing.assert_allclose(found["a"], expected, atol=0.05)
 
 
 def test_fitted_models_follow_a_planted_trend_and_week(spark):
@@ -179,7 +180,8 @@ def test_best_model_is_the_first_with_the_least_score(spark, messy_folder):
     expected = f"""
         WITH {SIMPLE_FORECASTS}
         SELECT store_nbr, family, count(*) AS n, {RMSLE} FROM scored WHERE fold = 4 AND model = 'Naive' GROUP BY ALL"""
-    assert_same_rows(best.selectExpr("store_nbr", "family", "n", "rmsle_naive AS rmsle"), run_sql(expected, messy_folder))
+    naive = best.selectExpr("store_nbr", "family", "n", "rmsle_naive AS rmsle")
+    assert_same_rows(naive, run_sql(expected, messy_folder))
     for row in best.collect():
         scores = np.array([row[f"rmsle_{column}"] for column in COLUMNS])
         winner = np.flatnonzero(scores <= scores.min() + 1e-9)[0]

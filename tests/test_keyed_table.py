@@ -52,6 +52,13 @@ def test_insert_skips_saved_keys_and_copies(spark, table):
     assert content(table) == [*START, (MARCH, "b", 4)]
 
 
+def test_files_left_by_a_killed_insert_are_not_committed_by_the_next(spark, table):
+    rows = frame(spark, [(MARCH, "b", 4)], SCHEMA)
+    rows.write.parquet(f"{table.path}/_temporary/0/task_202401010000_0001_m_000000/period=2024-03")
+    table.insert_new(rows)
+    assert content(table) == [*START, (MARCH, "b", 4)]
+
+
 def test_a_stop_while_staging_leaves_the_table_as_it_was(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(keyed_table, "write_json", stop)

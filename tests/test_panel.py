@@ -35,9 +35,10 @@ def test_a_slice_includes_both_ends(spark):
 
 
 def test_other_column_names_and_a_single_key(spark):
-    rows = frame(spark, [("x", day(0), 1, 4), ("x", day(0), 2, 7), ("y", day(2), 3, 1)], "sku STRING, d DATE, v INT, q INT")
-    panel = SalesHistory(rows, PanelSpec(keys=("sku",), time="d", target="q"), version=["v"]).panel()
-    assert sorted(map(tuple, panel.collect())) == [(day(0), "x", 7), (day(1), "x", 0), (day(2), "x", 0), (day(2), "y", 1)]
+    rows = [("x", day(0), 1, 4), ("x", day(0), 2, 7), ("y", day(2), 3, 1)]
+    spec = PanelSpec(keys=("sku",), time="day", target="units")
+    history = SalesHistory(frame(spark, rows, "sku STRING, day DATE, load INT, units INT"), spec, version=["load"])
+    assert sorted(history.panel().collect()) == [(day(0), "x", 7), (day(1), "x", 0), (day(2), "x", 0), (day(2), "y", 1)]
 
 
 def test_calendar_ignores_earlier_quotes_and_takes_first_known_event_values(spark):
@@ -58,9 +59,17 @@ def test_calendar_ignores_earlier_quotes_and_takes_first_known_event_values(spar
     ]
 
 
+def test_further_store_columns_reach_the_panel(spark):
+    stores = frame(spark, [(1, "Oakby", "North", "corner", 1)], "stores").withColumn("floor_area", F.lit(80))
+    history = SalesHistory(frame(spark, SALES, "daily_sales"))
+    panel = enriched_panel(history, stores, frame(spark, [], "oil_quotes"), frame(spark, [], "holiday_events"))
+    assert set(panel.select("store_nbr", "floor_area", "oil_price").collect()) == {(1, 80, None), (2, None, None)}
+
+
 def test_key_faults_agree_with_the_full_check(spark, messy_folder):
     expected = dict(zip(*run_sql(panel_sql.VALIDATE_INPUTS, messy_folder).to_pydict().values()))
-    assert key_faults(read_table(spark, messy_folder, "daily_sales")) == (expected["null_key"], expected["repeated_key"])
+    faults = key_faults(read_table(spark, messy_folder, "daily_sales"))
+    assert faults == (expected["null_key"], expected["repeated_key"])
 
 
 def test_a_key_restated_very_often_is_reduced_before_the_shuffle(spark):
@@ -99,4 +108,5 @@ def test_panel_is_the_same_when_families_and_calendar_are_too_large_to_broadcast
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_alignment_is_the_same_when_the_models_are_too_many_to_list(spark, messy_folder):
-    assert_same_rows(forecasts.align_forecasts(spark, messy_folder), run_sql(forecasts_sql.ALIGN_FORECASTS, messy_folder))
+    aligned = forecasts.align_forecasts(spark, messy_folder)
+    assert_same_rows(aligned, run_sql(forecasts_sql.ALIGN_FORECASTS, messy_folder))

@@ -20,7 +20,8 @@ def weekly(n, seed=0, noise=1.0):
 
 def test_autocorrelation_by_hand(spark):
     result = autocorrelation(panel_of(spark, {"ramp": [1, 2, 3, 4, 5], "flat": [0.1] * 3}))
-    assert by_family(result, "acf", "lag_days") == {"ramp": pytest.approx([1, 0.4, -0.1, -0.4, -0.4]), "flat": [None] * 3}
+    correlations = by_family(result, "acf", "lag_days")
+    assert correlations == {"ramp": pytest.approx([1, 0.4, -0.1, -0.4, -0.4]), "flat": [None] * 3}
     assert by_family(result, "band", "lag_days")["ramp"][:3] == pytest.approx(1.96 * np.sqrt([0, 1 / 5, 1.32 / 5]))
 
 

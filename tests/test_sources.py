@@ -43,13 +43,15 @@ def test_timestamps_and_narrower_numbers_are_converted(spark, tmp_path):
 
 def test_csv_is_matched_by_header_and_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "holidays_events.csv").write_text(
-        'transferred,description,locale,type,date\nFalse,"two\nlines",Local,First,2024-01-02\nTrue,,,Second,2024-01-01\n'
+        "transferred,description,locale,type,date\n"
+        'False,"two\nlines",Local,First,2024-01-02\n'
+        "True,,,Second,2024-01-01\n"
     )
     events = read_table(spark, str(tmp_path), "holiday_events").orderBy("src_order").drop("src_order")
     assert events.collect() == [(day(1), "First", "Local", False), (day(0), "Second", None, True)]
 
 
-def test_panel_from_csv_equals_panel_from_parquet_and_replaces_earlier_output(spark, messy_folder, messy_built, tmp_path):
+def test_csv_gives_the_same_panel_and_earlier_output_is_replaced(spark, messy_folder, messy_built, tmp_path):
     for name in ("daily_sales", "stores", "oil_quotes", "holiday_events"):
         write_csv(with_finite_values(read_table(spark, messy_folder, name)), str(tmp_path / f"{name}.csv"))
     write_parquet(spark.range(3), str(tmp_path / "panel"))
