@@ -41,6 +41,22 @@ def from_log_scale(prediction: Column | str) -> Column:
     return F.expm1(floor_at_zero(prediction))
 
 
+def interpolate(lower: Column, upper: Column, position: Column) -> Column:
+    """The value at a fractional ``position`` of sorted values, from those at the whole positions around it."""
+    return lower + (upper - lower) * (position - F.floor(position))
+
+
+def stable_sum(value: Column | str) -> Column:
+    """A sum of doubles that does not depend on the order in which tasks finish.
+
+    Each number is cut into three ranges of bits, whose sums need no rounding for amounts of ordinary size.
+    That matters where a robust fit or a threshold could turn a last-digit difference into another verdict.
+    """
+    value = as_column(value)
+    high, low = (F.coalesce(finite(F.rint(value * scale)) / scale, value) for scale in (2.0**8, 2.0**36))
+    return F.sum(high) + F.nanvl(F.sum(low - high) + F.sum(value - low), F.lit(0.0))
+
+
 def series_label(keys: Iterable[str]) -> Column:
     """The keys of a series joined by underscores."""
     return F.concat_ws("_", *keys)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import as_column, named
+from shelfcast.functions.values import as_column, interpolate, named
 from shelfcast.operators.quantiles import exact_quantiles, value_counts
 from shelfcast.operators.scaling import join_summary
 from shelfcast.operators.series import DAYS, pack_series, packed, unpack_series
@@ -42,7 +42,7 @@ def with_array_fences(series: DataFrame, values: Column) -> DataFrame:
     def quantile(fraction: float) -> Column:
         position = (F.size(ordered) - 1) * fraction
         lower, upper = (F.get(ordered, bound(position).cast("int")) for bound in (F.floor, F.ceil))
-        return lower + (upper - lower) * (position - F.floor(position))
+        return interpolate(lower, upper, position)
 
     fenced = series.withColumn("_ordered", F.sort_array(values))
     return fenced.withColumns(fences(quantile(0.25), quantile(0.75))).drop("_ordered")

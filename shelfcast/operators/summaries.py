@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.functions.metrics import has_log
-from shelfcast.functions.values import named, one_row_each, to_log_scale
+from shelfcast.functions.values import named, one_row_each, stable_sum, to_log_scale
 from shelfcast.operators.history_features import EWMA_SPANS, decay
 from shelfcast.operators.outliers import daily_box_stats
 from shelfcast.operators.panel import SalesHistory, Span
@@ -26,9 +26,12 @@ def daily_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The last is a total of logarithms, not the logarithm of the total. Nulls count as 0.
     """
-    summed = {"sales": "sales", "onpromotion": "onpromotion", SALES.log_target: to_log_scale("sales")}
-    sums = {name: F.coalesce(F.sum(value), F.lit(0)) for name, value in summed.items()}
-    return rows.groupBy(*by, "date").agg(F.count("*").alias("n_series"), *named(sums))
+    sums = {
+        "sales": stable_sum("sales"),
+        "onpromotion": F.sum("onpromotion"),
+        SALES.log_target: F.sum(to_log_scale("sales")),
+    }
+    return rows.groupBy(*by, "date").agg(F.count("*").alias("n_series"), *named(sums)).fillna(0, list(sums))
 
 
 def with_seasons(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import run_together
 from shelfcast.operators.enrich import enriched_panel
 from shelfcast.operators.panel import SalesHistory
 from shelfcast.operators.quality import KeyFaults, key_faults
@@ -51,16 +52,18 @@ def prepare_panel(spark: SparkSession, raw_folder: str, panel_path: str, refresh
             This costs one more shuffle.
     """
     sales, context = read_table(spark, raw_folder, "daily_sales"), load_context(spark, raw_folder)
-    ignored = key_faults(sales)
-    if ignored.null_key or ignored.repeated_key:
-        log.warning("ignoring %d sales rows with a null key and %d with a repeated one", *ignored)
-    panel = enriched_panel(SalesHistory(sales), *context)
-    if refreshable:
+
+    def save_panel() -> DataFrame:
+        panel = enriched_panel(SalesHistory(sales), *context)
+        if not refreshable:
+            return write_parquet(panel, panel_path)
         table = daily_table(panel, panel_path)
         table.replace(panel)
-        saved = table.read()
-    else:
-        saved = write_parquet(panel, panel_path)
+        return table.read()
+
+    ignored, saved = run_together(spark, lambda: key_faults(sales), save_panel)
+    if any(ignored):
+        log.warning("ignored %d sales rows with a null key and %d with a repeated one", *ignored)
     return Prepared(report_saved(saved, panel_path), ignored)
 
 

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import stable_sum
+from shelfcast.operators import scaling
 from shelfcast.operators.imputation_trial import reconstruct, score_reconstruction
 from shelfcast.operators.outliers import box_stats, daily_box_stats, iqr_outliers
 from shelfcast.operators.panel import Span
@@ -22,7 +24,17 @@ def assert_within_rank_error(estimate, values, fraction):
     assert ordered[low - 1] <= estimate <= ordered[high - 1]
 
 
-def test_exact_quantiles_equal_numpy_on_awkward_distributions(spark):
+def test_totals_do_not_depend_on_the_order_of_summing(spark):
+    values = np.random.default_rng(3).gamma(0.5, 900, 3000).round(3)
+    rows = panel_of(spark, {"ordinary": values, "huge": [1.5e308, 1.0], "missing": [None]})
+    for n_tasks in (1, 7):
+        totals = rows.repartition(n_tasks, "date").groupBy("family").agg(stable_sum("sales"))
+        assert dict(totals.collect()) == {"ordinary": math.fsum(values), "huge": 1.5e308, "missing": None}
+
+
+@pytest.mark.parametrize("values_per_task", [scaling.ROWS_PER_TASK, 10])
+def test_exact_quantiles_equal_numpy_on_awkward_distributions(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", values_per_task)
     random = np.random.default_rng(4)
     series = {
         "mostly zero": np.where(random.random(900) < 0.7, 0, random.gamma(1, 9, 900)),

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,34 +23,51 @@ def _statements() -> dict[str, str]:
 SQL = _statements()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+QUERIES_BY_TABLES = {
+    "messy": SQL,
+    "realistic": SQL,
+    "empty": ["prepare_panel", "validate_inputs", "panel_extent", "naive_leaderboard", "stream_sales_upsert"],
+    "late start": ["calendar_features", "panel_extent", "series_activity", "naive_leaderboard"],
+}
+# The only series' first sale is restated to 0, so the panel starts after the first fact.
+LATE_START = [
+    (1, day(0), 1, "A", 9.0, 0),
+    (2, day(0), 1, "A", 0.0, 0),
+    (3, day(4), 1, "A", 2.0, 0),
+    (4, day(6), 1, "A", 3.0, 1),
+]
 
-def _check(spark, name, folder):
-    result = all_queries()[name](spark, folder)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
-    assert_same_rows(result, run_sql(SQL[name], folder))
 
+@pytest.fixture(scope="module")
+def folders(messy_folder, sample_folder, tmp_path_factory):
+    return {
+        "messy": messy_folder,
+        "realistic": sample_folder,
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+        "late start": write_tables(tmp_path_factory.mktemp("late"), daily_sales=LATE_START),
+    }
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_messy_tables(spark, messy_folder, name):
-    _check(spark, name, messy_folder)
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The plan and rows of every selected case, as futures. Small queries mostly plan, so several run at once."""
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_realistic_tables(spark, sample_folder, name):
-    _check(spark, name, sample_folder)
+    def run(tables, name):
+        result = all_queries()[name](spark, folders[tables])
+        return physical_plan(result), result.toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
 
 
 @pytest.mark.parametrize(
-    "name", ["prepare_panel", "validate_inputs", "panel_extent", "naive_leaderboard", "stream_sales_upsert"]
+    ("tables", "name"), [(tables, name) for tables, names in QUERIES_BY_TABLES.items() for name in names]
 )
-def test_on_empty_tables(spark, tmp_path, name):
-    _check(spark, name, write_tables(tmp_path))
-
-
-@pytest.mark.parametrize("name", ["calendar_features", "panel_extent", "series_activity", "naive_leaderboard"])
-def test_when_the_panel_starts_after_the_first_fact(spark, tmp_path, name):
-    sales = [(1, day(0), 1, "A", 9.0, 0), (2, day(0), 1, "A", 0.0, 0), (3, day(4), 1, "A", 2.0, 0)]
-    _check(spark, name, write_tables(tmp_path, daily_sales=[*sales, (4, day(6), 1, "A", 3.0, 1)]))
+def test_query(results, folders, tables, name):
+    plan, rows = results[tables, name].result()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_same_rows(rows, run_sql(SQL[name], folders[tables]))
 
 
 def test_feature_table(messy_built, messy_folder):
