@@ -85,6 +85,7 @@ def oil_by_day(oil: DataFrame, span: Span) -> DataFrame:
     """Each day of ``span`` with ``oil_price`` and ``oil_quoted``, using only quotes inside the span.
 
     A day without a quote takes the latest earlier one, and the days before the first quote take that.
+    The fill runs in one task, which holds one row per day whatever the size of the sales.
     """
     days = span.days(oil.sparkSession).join(usable_quotes(oil).where(span.holds()), "date", "left")
     filled = fill_forward_backward(days, SALES.by(), column="quote", output="oil_price")

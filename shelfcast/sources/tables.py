@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import InputError
 from shelfcast.sources.files import exists, is_folder
@@ -19,6 +19,9 @@ _CONVERTIBLE = {
     "timestamp_ntz": {"timestamp"},
 }
 
+# What other tools write in a CSV file for a missing number, date or truth value.
+_MISSING_WORDS = ("n/a", "na", "nan", "nat", "none", "null")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of raw table ``name``, from ``<name>.parquet`` or else from CSV.
@@ -54,14 +57,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Fa
         line_breaks: Allow line breaks inside quoted fields. A file is then read by a single task.
     """
     declared = StructType.fromDDL(schema)
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=line_breaks)
-    in_file_order = StructType()
-    for name in reader.csv(path).columns:
-        in_file_order.add(name, declared[name].dataType if name in declared.names else "string")
-    stored = reader.schema(in_file_order).csv(path)
+    stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=line_breaks)
+    typed = {field.name: _from_text(field, path) for field in declared if field.name in stored.columns}
     if SOURCE_ORDER in declared.names and SOURCE_ORDER not in stored.columns:
         stored = _number_in_file_order(stored)
-    return _conform(stored, declared, path)
+    return _conform(stored.withColumns(typed), declared, path)
 
 
 def stream_table(
@@ -86,6 +86,19 @@ def _check_types(stored: DataFrame, declared: StructType, path: str) -> None:
             raise InputError(f"column {field.name} of {path} has type {found[field.name]}, expected {wanted}")
 
 
+def _from_text(field: StructField, path: str) -> Column:
+    text, wanted = F.col(field.name), field.dataType.simpleString()
+    if wanted == "string":
+        return text
+    complaint = F.concat(F.lit(f"column {field.name} of {path} holds a value that is not a {wanted}: "), text)
+    return F.coalesce(
+        text.try_cast(wanted),
+        # Tools that have no missing integers write such a column as 3.0.
+        F.regexp_replace(text, r"\.0+$", "").try_cast(wanted),
+        F.when(~F.lower(text).isin(*_MISSING_WORDS), F.raise_error(complaint)),
+    )
+
+
 def _conform(stored: DataFrame, declared: StructType, path: str) -> DataFrame:
     missing = [name for name in declared.names if name not in stored.columns]
     if missing:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from shelfcast import InputError
 from shelfcast.operators.versions import with_finite_values
@@ -51,6 +52,17 @@ def test_csv_is_matched_by_header_and_numbered_in_file_order(spark, tmp_path):
     assert events.collect() == [(day(1), "First", "Local", False), (day(0), "Second", None, True)]
 
 
+def test_csv_takes_the_spellings_of_other_tools_and_names_a_bad_value(spark, tmp_path):
+    path = tmp_path / "train.csv"
+    path.write_text(f"{HEADER}\n1,2024-01-01 00:00:00,1,NA,nan,3.0\n2,2024-01-02,1,A,-inf,NA\n")
+    sales = with_finite_values(read_table(spark, str(tmp_path), "daily_sales"))
+    assert sales.collect() == [(1, day(0), 1, "NA", None, 3), (2, day(1), 1, "A", None, None)]
+
+    path.write_text(f"{HEADER}\n1,2024-01-01,1,A,1,2.5\n")
+    with pytest.raises(SparkRuntimeException, match="column onpromotion of .* not a bigint: 2.5"):
+        read_table(spark, str(tmp_path), "daily_sales").collect()
+
+
 def test_csv_gives_the_same_panel_and_earlier_output_is_replaced(spark, messy_folder, messy_built, tmp_path):
     for name in ("daily_sales", "stores", "oil_quotes", "holiday_events"):
         write_csv(with_finite_values(read_table(spark, messy_folder, name)), str(tmp_path / f"{name}.csv"))
