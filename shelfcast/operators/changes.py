@@ -13,7 +13,7 @@ from shelfcast.operators.panel import Span
 from shelfcast.sources.workspace import materialize
 from shelfcast.spec import SALES, PanelSpec
 
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
+INSERT, UPDATE, UPSERT, DELETE = "insert", "update", "upsert", "delete"
 
 
 def is_delete() -> Column:
@@ -38,7 +38,7 @@ def stale_features(saved: DataFrame, panel: DataFrame, dates: Span, spec: PanelS
     """The changes that bring saved history features up to date with ``panel``, which lies within ``dates``.
 
     A weighted mean remembers everything, so a series is stale from its first changed day on. Those rows
-    come back recomputed, and rows that left the panel come back as deletes. ``panel`` is read twice.
+    come back as upserts, and rows that left the panel come back as deletes. ``panel`` is read twice.
     """
     panel = panel.select(*spec.row_key, spec.target)
     changes = materialize(diff(saved, panel, spec.row_key))
@@ -46,6 +46,6 @@ def stale_features(saved: DataFrame, panel: DataFrame, dates: Span, spec: PanelS
     changed_series = panel.join(first_changes.hint("shuffle_hash"), list(spec.keys))
     changed_series = changed_series.select(*panel.columns, "_first_change")
     recomputed = add_history_features(changed_series, dates, spec, F.col("_first_change")).drop("_first_change")
-    return recomputed.withColumn("change_type", F.lit(UPDATE)).unionByName(
+    return recomputed.withColumn("change_type", F.lit(UPSERT)).unionByName(
         changes.where(is_delete()), allowMissingColumns=True
     )

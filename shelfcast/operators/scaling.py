@@ -28,6 +28,11 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return min(cores * max(1, math.ceil(n_rows / (cores * ROWS_PER_TASK))), MAX_TASKS)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count ``table`` and mark it for broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int) -> DataFrame:
     """Left-join ``table``, which has ``table_rows`` rows, to rows that may crowd on a few keys.
 

@@ -30,7 +30,8 @@ _NORMAL_90 = 1.6448536269514722
 # the whole series' towards that of the first days.
 _SEARCH_START = (-1.5, -4.0, -3.0, 0.0, 1.0)
 _SEARCH_STEPS = tuple(2.5 * 0.68**number for number in range(11))
-_SERIES_PER_SEARCH = 192
+# Pairs of series and form that are searched together; few enough for the arrays to stay in the processor's cache.
+_FITS_PER_SEARCH = 1024
 
 
 class Form(NamedTuple):
@@ -197,8 +198,7 @@ def _fit_family(batch: list[np.ndarray], forms: Sequence[Form], period: int) ->
         else:
             varying.append(index)
     varying.sort(key=lambda index: -len(batch[index]))
-    for start in range(0, len(varying), _SERIES_PER_SEARCH):
-        chunk = varying[start : start + _SERIES_PER_SEARCH]
+    for chunk in itertools.batched(varying, _FITS_PER_SEARCH // len(forms)):
         for index, fit in zip(chunk, _Search([batch[index] for index in chunk], forms, period).best_fits()):
             fits[index] = fit
     return fits

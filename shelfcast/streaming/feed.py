@@ -11,6 +11,7 @@ from shelfcast.functions.values import all_present
 from shelfcast.operators.enrich import enriched_messages
 from shelfcast.operators.outliers import outside_fences, series_fences
 from shelfcast.operators.panel import SalesHistory
+from shelfcast.operators.scaling import broadcast_if_small
 from shelfcast.operators.scoring import daily_errors
 from shelfcast.operators.summaries import daily_totals, latest_state
 from shelfcast.operators.versions import current_reports, current_submissions, keyed_submissions, with_finite_values
@@ -117,7 +118,7 @@ def _recomputing(
         set_unkeyed_aside(batch, f"{folder}/unkeyed")
         arrived = batch.where(all_present(SALES.row_key))
         log.insert_new(arrived)
-        touched = arrived.select(*table.key).distinct()
+        touched = broadcast_if_small(arrived.select(*table.key).distinct())
         messages = log.read_months_of(arrived) if "date" in table.key else log.read()
         table.upsert(compute(_within(messages, touched), touched), outdated=touched)
 
@@ -125,5 +126,4 @@ def _recomputing(
 
 
 def _within(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the distinct ``keys``. Dates are bounded by the calendar, and so are broadcast."""
-    return rows.join(F.broadcast(keys) if keys.columns == ["date"] else keys, keys.columns, "left_semi")
+    return rows.join(keys, keys.columns, "left_semi")

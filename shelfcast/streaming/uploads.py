@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.scaling import broadcast_if_small
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.uploads import SALES_COLUMNS, accepted_lines, parse_lines, rejected_lines
 from shelfcast.sources.workspace import persisted
@@ -40,7 +41,7 @@ def monthly_intake(uploads: DataFrame, folder: str) -> TableStream:
             quarantine.insert_new(rejected_lines(lines))
             arrived = accepted_lines(lines).drop("upload_id")
             accepted.insert_new(arrived)
-            touched = _with_month(arrived).select(*_STORE_MONTH).distinct()
+            touched = broadcast_if_small(_with_month(arrived).select(*_STORE_MONTH).distinct())
             saved = _with_month(accepted.read_months_of(arrived)).join(touched, _STORE_MONTH, "left_semi")
             totals.upsert(_monthly_totals(saved), outdated=touched)
 
