@@ -15,6 +15,7 @@ from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.workspace import materialize
 
 UNSEEN = -1.0
+CODES_SCHEMA = "column_name STRING, category STRING, code DOUBLE"
 
 
 def fit_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

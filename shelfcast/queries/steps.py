@@ -40,7 +40,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The facts, exported as headed CSV and read back by header name into the export's column order."""
     path = f"{scratch_folder(spark)}/facts.csv"
     write_csv(current_facts(read_table(spark, folder, "daily_sales")), path)
-    return read_csv(spark, path, SCHEMAS["daily_sales"], line_breaks=True)
+    return read_csv(spark, path, SCHEMAS["daily_sales"], line_breaks=True, empty_text=True)
 
 
 def coerce_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,12 +55,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return is_marked_successful(spark, path) and not has_unfinished_upsert(spark, path)
 
 
-def read_saved(spark: SparkSession, path: str, made_by: str) -> DataFrame:
+def read_saved(spark: SparkSession, path: str, made_by: str, schema: str | None = None) -> DataFrame:
     """The Parquet result that job ``made_by`` saved at ``path``.
 
+    Args:
+        schema: The columns as DDL. A partitioned table needs it if it may be empty, for then it has no files.
+
     Raises:
         InputError: The result is absent or only partly written.
     """
     if not is_complete(spark, path):
         raise InputError(f"no finished result lies at {path}; run {made_by} first")
-    return spark.read.parquet(path).drop(PERIOD)
+    return spark.read.load(path, "parquet", schema).drop(PERIOD)

@@ -20,7 +20,7 @@ _CONVERTIBLE = {
 }
 
 # What other tools write in a CSV file for a missing number, date or truth value.
-_MISSING_WORDS = ("n/a", "na", "nan", "nat", "none", "null")
+_MISSING_WORDS = ("", "n/a", "na", "nan", "nat", "none", "null")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,7 +47,9 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _conform(stored, declared, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, line_breaks: bool = False, empty_text: bool = False
+) -> DataFrame:
     """The columns that ``schema`` declares, from headed CSV, matched by header name and not by position.
 
     A value that does not fit its type fails the read, as do files whose headers disagree. Files of
@@ -55,9 +57,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Fa
 
     Args:
         line_breaks: Allow line breaks inside quoted fields. A file is then read by a single task.
+        empty_text: Take an empty field in quotes for empty text, which is how ``write_csv`` means it.
     """
     declared = StructType.fromDDL(schema)
-    stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=line_breaks)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    stored = reader.csv(path, multiLine=line_breaks, nullValue="\0" if empty_text else "")
     typed = {field.name: _from_text(field, path) for field in declared if field.name in stored.columns}
     if SOURCE_ORDER in declared.names and SOURCE_ORDER not in stored.columns:
         stored = _number_in_file_order(stored)

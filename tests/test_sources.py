@@ -11,12 +11,13 @@ from shelfcast import InputError
 from shelfcast.operators.versions import with_finite_values
 from shelfcast.plans.ingest import ingest_folder
 from shelfcast.plans.prepare import prepare_panel
+from shelfcast.queries.steps import csv_sink
 from shelfcast.sources.sinks import read_saved, write_csv, write_parquet
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.uploads import parse_lines
 from shelfcast.sources.workspace import scratch_folder, shared_folder
 from tests.messy_tables import HEADER
-from tests.support import arrow_table, assert_same_rows, day, frame
+from tests.support import arrow_table, assert_same_rows, day, frame, write_tables
 
 
 def test_missing_table(spark, tmp_path):
@@ -72,6 +73,12 @@ def test_csv_gives_the_same_panel_and_earlier_output_is_replaced(spark, messy_fo
     assert_same_rows(panel.rows, messy_built.panel.rows)
 
 
+def test_awkward_text_survives_a_csv_export(spark, tmp_path):
+    families = ["", " ", "a\nb", '\\"', "#", "null"]
+    sales = [(number, day(0), 1, family, None, 1) for number, family in enumerate(families)]
+    assert sorted(csv_sink(spark, write_tables(tmp_path, daily_sales=sales)).collect()) == sales
+
+
 def test_a_half_written_result_is_refused(spark, tmp_path):
     pq.write_table(arrow_table([(1,)], "id INT"), tmp_path / "part-0.parquet")
     with pytest.raises(InputError, match="run prepare_panel first"):
