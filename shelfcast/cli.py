@@ -51,6 +51,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Forecast the planned days from the panel and the features that the run command saved."""
     run = Run(spark, options.raw, options.output)
+    run.require("build_features")
     panel, features = run.result_path("prepare_panel"), run.result_path("build_features")
     settings = _boosting(options, options.trees)
     return forecast_planned_days(spark, options.raw, panel, features, f"{options.output}/forecasts", settings)
@@ -80,7 +81,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Catch up with the files that have arrived, or keep watching for new ones with --every."""
-    stream = open_stream(spark, options.name, options.raw, f"{options.output}/{options.name}")
+    stream = open_stream(spark, options.name, options.raw, f"{options.output}/{options.name}", options.files_per_batch)
     stream.start(options.every).awaitTermination()
     return stream.table.read()
 
@@ -121,7 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='interval between batches, such as "5 minutes"')
+    stream.add_argument("--files-per-batch", type=int, help="most new files that one batch takes")
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query.add_argument("--csv", action="store_true", help="also write headed CSV")
     return parser

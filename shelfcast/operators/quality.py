@@ -12,6 +12,7 @@ from shelfcast.functions.values import all_present, named
 from shelfcast.operators.enrich import daily_calendar
 from shelfcast.operators.panel import Span
 from shelfcast.operators.versions import current_facts
+from shelfcast.sources.workspace import materialize
 from shelfcast.spec import SALES
 
 
@@ -38,17 +39,16 @@ def key_faults(sales: DataFrame) -> KeyFaults:
 
 def input_faults(sales: DataFrame, stores: DataFrame, oil: DataFrame, events: DataFrame) -> DataFrame:
     """One row per ``check_name`` with ``n``, the number of rows or days that fail it."""
-    has_key = all_present(SALES.row_key)
-    keyed = sales.where(has_key)
-    fact_dates = keyed.select("date").distinct().withColumn("has_facts", F.lit(True))
-    days = daily_calendar(Span.of(keyed), oil, events).join(fact_dates, "date", "left")
+    # Rows without a full key are counted under a null date.
+    per_date = materialize(sales.groupBy(F.when(all_present(SALES.row_key), F.col("date")).alias("date")).count())
+    days = daily_calendar(Span.of(per_date), oil, events).join(per_date, "date", "left")
     checks = [
-        _tally(sales, null_key=F.count_if(~has_key)),
+        _tally(per_date.where(F.isnull("date")), null_key=F.sum("count")),
         _fact_faults(sales, stores),
         _tally(stores, incomplete_store=F.count_if(~all_present(stores.columns))),
         _tally(
             days,
-            day_without_facts=F.count_if(F.isnull("has_facts")),
+            day_without_facts=F.count_if(F.isnull("count")),
             day_without_oil=F.count_if(~F.col("oil_quoted")),
             day_with_many_holidays=F.count_if(F.col("n_events") > 1),
         ),

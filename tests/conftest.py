@@ -14,7 +14,7 @@ from tests.messy_tables import messy_tables
 from tests.support import write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = get_session(
         "local[*]",

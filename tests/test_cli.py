@@ -1,5 +1,7 @@
 """The commands that are not part of the five stages."""
 
+import pytest
+
 from shelfcast.cli import main
 from shelfcast.queries import panel_sql, streams_sql, updates_sql
 from shelfcast.sources.sinks import read_saved
@@ -24,6 +26,12 @@ def test_refresh_starts_from_the_export_and_can_be_repeated(spark, messy_folder,
     assert_same_rows(read_saved(spark, f"{tmp_path}/current_facts", "refresh").select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("table", ["panel", "features"])
+def test_refresh_reports_the_changes(messy_folder, tmp_path, capsys, table):
+    run("refresh", table, raw=messy_folder, output=tmp_path)
+    assert "delete" in capsys.readouterr().out
+
+
 def test_stream(spark, messy_folder, tmp_path):
     run("stream", "current_totals", raw=messy_folder, output=tmp_path)
     totals = read_saved(spark, f"{tmp_path}/current_totals/daily_totals", "stream")

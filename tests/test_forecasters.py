@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import PanelSpec, TooFewDates
 from shelfcast.operators.forecasters import AUTO_ETS, MSTL, NAIVE, SIMPLE_MODELS, THETA, backtest, forecast
-from shelfcast.operators.panel import Span
+from shelfcast.operators.history_features import add_history_features
+from shelfcast.operators.panel import SalesHistory, Span
 from shelfcast.operators.scoring import score_models
 from shelfcast.operators.smoothing import ets_report
 from shelfcast.operators.validation import Layout
@@ -119,6 +121,19 @@ def test_a_backtest_uses_no_value_of_its_fold_and_matches_by_date(spark):
     assert by_family(gappy, "naive")["a"] == [past[57]] * 14 + [None] * 2
 
 
+def test_features_and_forecasts_with_other_names_horizon_and_season(spark):
+    spec = PanelSpec(keys=("warehouse", "sku"), time="day", target="units", horizon=5, season=4)
+    rows = [("north", 7, day(number), 1, [10, 20, 30, 60][number % 4]) for number in range(40)]
+    shipments = frame(spark, rows, "warehouse STRING, sku INT, day DATE, loaded_at INT, units INT")
+    history = SalesHistory(shipments, spec, version=["loaded_at"])
+
+    latest = add_history_features(history.panel(), history.span, spec).where(F.col("day") == day(39)).first()
+    assert (latest.units_lag_5, latest.units_roll_mean_28) == (30, pytest.approx(30))
+    ahead = forecast(history.panel(), spec=spec).toPandas().sort_values("day")
+    for column in COLUMNS[1:]:
+        np.testing.assert_allclose(ahead[column], [10, 20, 30, 60, 10], atol=1e-6)
+
+
 def test_missing_and_negative_forecasts_score_as_zero(spark):
     rows = frame(spark, [(0.0, -2.0), (np.e - 1, None), (0.0, np.nan), (-1.0, 5.0)], "sales DOUBLE, guess DOUBLE")
     (score,) = score_models(rows, {"Guess": "guess"}).collect()
