@@ -13,7 +13,7 @@ from shelfcast.sources.tables import read_table
 from shelfcast.sources.uploads import parse_lines, rejected_lines
 from shelfcast.streaming.catalog import STREAMS, open_stream
 from tests.messy_tables import messy_tables
-from tests.support import arrow_table, assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, run_sql
 
 EXPECTED = {
     "current_sales": streams_sql.STREAM_SALES_UPSERT,
@@ -60,3 +60,19 @@ def test_a_stopped_and_resumed_stream_ends_like_one_batch(spark, messy_folder, t
     if name == "monthly_intake":
         rejected = rejected_lines(parse_lines(read_table(spark, messy_folder, streamed)))
         assert_same_rows(spark.read.parquet(f"{output}/quarantine").drop("period"), rejected)
+
+
+def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
+    messages = messy_tables()["sales_feed"]
+    deliver(tmp_path, "sales_feed", "first", messages[:30])
+    stream = open_stream(spark, "current_totals", str(tmp_path), str(tmp_path / "output"))
+    query = stream.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        frame(spark, messages[30:], "sales_feed").write.parquet(str(tmp_path / "sales_feed.parquet"), mode="append")
+        # The first wait can end with a look at the folder that began before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(stream.table.read(), run_sql(EXPECTED["current_totals"], messy_folder))
