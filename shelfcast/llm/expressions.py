@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,3 +34,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = lambda
 def total(values: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def integer_table(values: Iterable[int]) -> Column:
+    """A constant array of integers. It is sent as one string, since each literal costs a call to the JVM."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

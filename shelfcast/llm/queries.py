@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import secret_scan
 from shelfcast.llm.exact_dedup import stream_exact_duplicates
-from shelfcast.llm.tables import read_corpus_table
+from shelfcast.llm.near_dedup import Similarity, near_duplicates
+from shelfcast.llm.neighbours import nearest_neighbours
+from shelfcast.llm.packing import pack
+from shelfcast.llm.sentence_pieces import encode_pieces
+from shelfcast.llm.tables import read_corpus_table, tokenizer_file
+from shelfcast.llm.tokenizing import tokenize_pieces
 from shelfcast.sources.workspace import scratch_folder
 
+WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its exact copies, their number and the text's SHA-256."""
@@ -33,3 +40,26 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies, linked at 85% similarity of five-word shingles."""
+    return near_duplicates(read_corpus_table(spark, folder, "documents"), Similarity(threshold=0.85))
+
+
+def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = tokenize_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for each embedding whose id is divisible by 20."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, their number and whether they decode to its text."""
+    encoded = encode_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), "round_trip")
