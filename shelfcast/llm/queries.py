@@ -10,12 +10,19 @@ from shelfcast.llm.exact_dedup import stream_exact_duplicates
 from shelfcast.llm.near_dedup import Similarity, near_duplicates
 from shelfcast.llm.neighbours import nearest_neighbours
 from shelfcast.llm.packing import pack
+from shelfcast.llm.quality import QualityModel, fit_quality
 from shelfcast.llm.sentence_pieces import encode_pieces
 from shelfcast.llm.tables import read_corpus_table, tokenizer_file
 from shelfcast.llm.tokenizing import tokenize_pieces
+from shelfcast.llm.toxicity import fit_toxicity
+from shelfcast.llm.training import in_fold
 from shelfcast.sources.workspace import scratch_folder
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+# The least score at which a classifier's label is 1.
+SCORE_THRESHOLD = 0.3
+# The number of folds of the documents' ids, and the one whose labels are never learnt from.
+TOXICITY_HOLDOUT, QUALITY_HOLDOUT = (4, 2), (5, 0)
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +70,29 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, their number and whether they decode to its text."""
     encoded = encode_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), "round_trip")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of the fit."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = in_fold("doc_id", *TOXICITY_HOLDOUT)
+    model = fit_toxicity(docs, labels.where(~held_out).withColumnRenamed("toxic", "label"))
+    return _predictions(docs, held_out, model.score(F.col("text")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, and whether it was held out of the fit."""
+    score = quality_model(spark, folder).score(F.col("text"))
+    return _predictions(read_corpus_table(spark, folder, "documents"), in_fold("doc_id", *QUALITY_HOLDOUT), score)
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The classifier that trusts the documents labelled as good and takes all documents as unlabelled."""
+    learnt_from = ~in_fold("doc_id", *QUALITY_HOLDOUT)
+    docs, labels = (read_corpus_table(spark, folder, name).where(learnt_from) for name in ("documents", "labels"))
+    return fit_quality(docs, labels.where(F.col("quality") == 1))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
