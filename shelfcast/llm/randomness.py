@@ -43,7 +43,7 @@ def randomness_tests(token: Column) -> Column:
     """A struct of the p-values ``classes``, ``symbols``, ``runs`` and ``serial``; null without an encoding.
 
     The first two are the independent parts of the chi-squared test of alphabet uniformity: between the
-    classes of symbols, which tells even on short strings, and within them. ``token`` needs three symbols.
+    classes of symbols, which tells even on short strings, and within them. ``token`` has no padding.
     """
     alphabets = F.create_map(*[F.lit(part) for name, classes in ENCODINGS.items() for part in (name, list(classes))])
 

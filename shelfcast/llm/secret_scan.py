@@ -42,7 +42,7 @@ PLACEHOLDER = "[REDACTED]"
 
 # Below this length the battery cannot tell a key from a word.
 MIN_RANDOM_LENGTH = 20
-_CANDIDATE = Pattern(RANDOM, rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}+={{0,2}}")
+_CANDIDATE = Pattern(RANDOM, rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}+={{0,6}}")
 _LENGTH_CLASS_RATIO = 1.5
 # P-values are counted on a logarithmic grid, which bounds the table that the procedure sorts.
 _STEPS_PER_DECADE, _DECADES = 20, 20
@@ -75,7 +75,7 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", false_discovery_r
 
 
 def dismissal_thresholds(docs: DataFrame, text_column: str, false_discovery_rate: float) -> dict[int, float]:
-    """For each class of lengths, the greatest p-value at which Benjamini-Hochberg rejects randomness.
+    """For each class of lengths, the p-value up to which Benjamini-Hochberg rejects randomness.
 
     Every distinct candidate of the corpus is one hypothesis, however often it is copied.
     """
@@ -88,7 +88,7 @@ def dismissal_thresholds(docs: DataFrame, text_column: str, false_discovery_rate
     family = Window.partitionBy("lengths")
     share = F.sum("count").over(family.orderBy("level")) / F.sum("count").over(family)
     rejected = counts.withColumn("share", share).where(F.col("level") <= false_discovery_rate * F.col("share"))
-    return dict(rejected.groupBy("lengths").agg(F.max("level")).collect())
+    return dict(rejected.groupBy("lengths").agg(false_discovery_rate * F.max("share")).collect())
 
 
 def secret_spans(text: Column, thresholds: Mapping[int, float]) -> Column:
