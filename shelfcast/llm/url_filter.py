@@ -30,6 +30,8 @@ PUBLIC_SUFFIXES = (
 
 # A prior's strength, in pages: its limits, and its value where a level has no siblings to compare.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 2.0, 200.0, 10.0
+# In comparing siblings, more pages than this give a node no more say.
+_FULL_SAY = 20.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -181,26 +183,21 @@ class _Level:
 
 
 def _prior_strength(nodes: DataFrame, parent: Sequence[str]) -> float:
-    """The beta-binomial's alpha + beta, from the analysis-of-variance estimate of the intraclass correlation."""
-    n, k = F.col("n").cast("double"), F.col("k").cast("double")
-    families = nodes.where(n > 0).groupBy(*parent).agg(
-        F.count("*").alias("children"),
-        F.sum(n).alias("n"),
-        F.sum(k).alias("k"),
-        F.sum(n * n).alias("nn"),
-        F.sum(k * k / n).alias("kk"),
+    """The beta-binomial's alpha + beta: sampling noise over the variance of siblings' rates (Kleinman 1973)."""
+    rate, say = F.col("k") / F.col("n"), F.least("n", F.lit(_FULL_SAY))
+    all_say = F.sum(say)
+    families = nodes.where(F.col("n") > 0).groupBy(*parent).agg(
+        (F.sum(say * rate**2) - F.sum(say * rate) ** 2 / all_say).alias("scatter"),
+        (all_say - F.sum(say**2) / all_say).alias("per_variance"),
+        (F.sum(say / F.col("n")) - F.sum(say**2 / F.col("n")) / all_say).alias("per_noise"),
+        F.sum(say * rate * (1 - rate)).alias("within"),
+        F.sum(say - say / F.col("n")).alias("per_within"),
     )
-    between, within, siblings, spare, weight = families.agg(
-        F.sum(F.col("kk") - k * k / n),
-        F.sum(k - F.col("kk")),
-        F.sum(F.col("children") - 1),
-        F.sum(n - F.col("children")),
-        F.sum(n - F.col("nn") / n),
-    ).first()
-    if not siblings or spare <= 0:
+    scatter, per_variance, per_noise, within, per_within = families.agg(*map(F.sum, families.columns[len(parent) :])).first()
+    if scatter is None or min(per_variance, per_within) < 1e-6:
         return _DEFAULT_PRIOR
-    noise = within / spare
-    variance_of_rates = (between - siblings * noise) / weight
+    noise = within / per_within
+    variance_of_rates = (scatter - per_noise * noise) / per_variance
     if variance_of_rates <= 0:
         return _STRONGEST_PRIOR
     return min(max(noise / variance_of_rates, _WEAKEST_PRIOR), _STRONGEST_PRIOR)

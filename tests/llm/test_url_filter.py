@@ -37,8 +37,8 @@ def test_rules_and_odd_urls_without_outcomes(spark):
 
 
 def test_reputation_is_shared_with_siblings_but_needs_evidence(spark):
-    counts = {f"h{number}.spam.test": (17 + number % 4, 20) for number in range(8)}
-    counts |= {f"h{number}.site{number % 9}.test": (number % 4, 20) for number in range(45)}
+    counts = {f"h{number}.spam.test": (17 + number % 4, 20) for number in range(30)}
+    counts |= {f"h{number}.site{number % 9}.test": (number % 4, 20) for number in range(300)}
     counts |= {"unlucky.site0.test": (2, 2), "rotten.site1.test": (190, 200), "honest.spam.test": (2, 200)}
     verdicts = {
         "http://h0.spam.test/": BLOCK,
@@ -51,7 +51,7 @@ def test_reputation_is_shared_with_siblings_but_needs_evidence(spark):
         "http://unseen.example/": ALLOW,
     }
     urls = [*verdicts, *["http://h0.spam.test/"] * 600]
-    judged = filter_urls(frame(spark, enumerate(urls), PAGES), outcomes(spark, counts), RULES, confidence=0.7, max_bad_rate=0.45)
+    judged = filter_urls(frame(spark, enumerate(urls), PAGES), outcomes(spark, counts), RULES)
     assert [row.verdict for row in judged.orderBy("page_id").collect()] == [verdicts[url] for url in urls]
 
 
@@ -64,8 +64,10 @@ def test_prior_strength_and_hierarchy_are_recovered(spark):
     assert (rows["new.shop.co.uk"].alpha, rows["new.shop.co.uk"].beta) == pytest.approx((4, 16), rel=0.25)
 
 
-def test_lower_bound_matches_sampling(spark):
-    shapes = [(0.05, 3.0), (1.0, 1.0), (3.0, 20.0), (20.0, 1.0), (300.0, 500.0)]
-    bounds = frame(spark, shapes, "a DOUBLE, b DOUBLE").select(beta_lower_bound(F.col("a"), F.col("b"), 0.95))
-    sampled = [np.quantile(np.random.default_rng(0).beta(*shape, 100_000), 0.05) for shape in shapes]
-    assert [bound for (bound,) in bounds.collect()] == pytest.approx(sampled, abs=0.005)
+def test_lower_bound_matches_sampling_and_errs_low_on_tiny_shapes(spark):
+    shapes = [(1.0, 1.0), (0.5, 0.2), (0.05, 3.0), (3.0, 20.0), (20.0, 1.0), (300.0, 500.0)]
+    rows = frame(spark, shapes, "a DOUBLE, b DOUBLE").select(beta_lower_bound(F.col("a"), F.col("b"), 0.95))
+    bounds = np.array(rows.collect()).ravel()
+    sampled = np.array([np.quantile(np.random.default_rng(0).beta(*shape, 100_000), 0.05) for shape in shapes])
+    assert bounds[2:] == pytest.approx(sampled[2:], abs=0.005)
+    assert (bounds[:2] <= sampled[:2]).all() and bounds[:2] == pytest.approx(sampled[:2], abs=0.03)
