@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from shelfcast.operators.scaling import task_count
 from shelfcast.spec import SALES, PanelSpec
 
 DAYS = "days"
 
 
+def spread_series(saved: DataFrame, spec: PanelSpec = SALES) -> DataFrame:
+    """A saved table by series, over all cores. Spark would size the tasks by their bytes, which are few for a fit."""
+    return saved.repartition(task_count(saved.sparkSession, saved.count()), *spec.keys)
+
+
 def pack_series(rows: DataFrame, spec: PanelSpec = SALES, also: Sequence[str] = ()) -> DataFrame:
     """One row per series, with ``days``: its date, target and ``also`` columns as structs in date order."""
     days = F.sort_array(F.collect_list(F.struct(spec.time, spec.target, *also)))
