@@ -41,6 +41,16 @@ def components(values: Column, period: int, stl: Stl) -> Column:
     return fit_each(lambda batch: [_decompose(y, period, stl) for y in batch], result_type, values)
 
 
+def last_season_at_last_level(values: Column, period: int, stl: Stl) -> Column:
+    """The last period of the season plus the last seasonally adjusted value; null where ``components`` is."""
+
+    def fit(y: np.ndarray) -> np.ndarray | None:
+        parts = _decompose(y, period, stl)
+        return parts and (y[-1] - parts["seasonal"][-1]) + parts["seasonal"][-period:]
+
+    return fit_each(lambda batch: list(map(fit, batch)), "array<double>", values)
+
+
 def decompose(panel: DataFrame, spec: PanelSpec = SALES, stl: Stl = ROBUST) -> DataFrame:
     """Each row's target with its ``trend``, ``seasonal`` and ``residual`` parts, which add up to it."""
     series = with_components(pack_series(panel, spec), spec, stl)

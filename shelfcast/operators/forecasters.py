@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import one_row_each, series_label
-from shelfcast.operators.decomposition import PLAIN, components
+from shelfcast.operators.decomposition import PLAIN, last_season_at_last_level
 from shelfcast.operators.panel import Span
 from shelfcast.operators.series import DAYS, pack_series
 from shelfcast.operators.smoothing import auto_ets, theta
@@ -48,10 +48,7 @@ def seasonal_naive(history: Column, spec: PanelSpec) -> Column:
 
 def mstl(history: Column, spec: PanelSpec) -> Column:
     """The last seasonally adjusted value plus the last STL season, repeated; null under two seasons."""
-    seasonal = components(history, spec.season, PLAIN)["seasonal"]
-    adjusted = F.try_element_at(history, F.lit(-1)) - F.try_element_at(seasonal, F.lit(-1))
-    held = F.array_repeat(adjusted, spec.horizon)
-    return F.zip_with(held, _repeat_last_season(seasonal, spec), lambda level, season: level + season)
+    return _repeat_last_season(last_season_at_last_level(history, spec.season, PLAIN), spec)
 
 
 NAIVE = Forecaster("Naive", "naive", naive)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import decomposition, outliers, stationarity, summaries
 from shelfcast.operators.anomaly import compare_outliers
 from shelfcast.operators.autocorrelation import autocorrelation
+from shelfcast.operators.series import spread_series
 from shelfcast.operators.versions import current_facts
 from shelfcast.plans import diagnose
 from shelfcast.plans.prepare import load_history, prepare_panel
@@ -83,8 +84,9 @@ def residual_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_outlier_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily totals with the residual-based and the isolation-forest outlier flag."""
-    totals = summaries.daily_totals(_panel(spark, folder), by=["store_nbr"])
-    days = compare_outliers(totals, SALES.by("store_nbr"))
+    stores = SALES.by("store_nbr")
+    totals = materialize(summaries.daily_totals(_panel(spark, folder), by=stores.keys))
+    days = compare_outliers(spread_series(totals, stores), stores)
     return days.select("store_nbr", "date", "sales", "onpromotion", *_VERDICTS)
 
 
