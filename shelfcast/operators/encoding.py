@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.scaling import lookup
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.workspace import materialize
 
@@ -44,19 +45,15 @@ def fit_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def save_codes(codes: DataFrame, path: str) -> DataFrame:
-    """Save the codes with one folder per column and return them as read back.
-
-    Spark then knows each column's size. It broadcasts the small ones, and joins a large one with a
-    shuffle in which crowded values are split at run time.
-    """
+    """Save the codes with one folder per column and return them as read back."""
     return write_parquet(codes, path, "column_name")
 
 
 def add_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code`` for each of ``columns``; ``UNSEEN`` for a null or unknown value."""
-    coded = rows
+    coded, sizes = rows, dict(codes.groupBy("column_name").count().collect())
     for name in columns:
-        coded = coded.join(_codes_of(codes, name), name, "left")
+        coded = lookup(coded, _codes_of(codes, name), [name], sizes.get(name, 0))
     return coded.select(
         *rows.columns, *[F.coalesce(f"{name}_code", F.lit(UNSEEN)).alias(f"{name}_code") for name in columns]
     )
@@ -70,8 +67,8 @@ def use_codes(coded: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def decode(rows: DataFrame, codes: DataFrame, column: str) -> DataFrame:
     """Turn the codes in ``column`` back into their text."""
-    renamed = rows.withColumnRenamed(column, f"{column}_code")
-    return renamed.join(_codes_of(codes, column), f"{column}_code", "left").select(*rows.columns)
+    renamed, own = rows.withColumnRenamed(column, f"{column}_code"), _codes_of(codes, column)
+    return lookup(renamed, own, [f"{column}_code"], own.count()).select(*rows.columns)
 
 
 def _codes_of(codes: DataFrame, name: str) -> DataFrame:

@@ -25,11 +25,8 @@ def store_attributes(stores: DataFrame) -> DataFrame:
 
 
 def with_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the store's attributes, null if it is not listed.
-
-    Spark broadcasts the list while its files are small, and otherwise splits a crowded store at run time.
-    """
-    return rows.join(store_attributes(stores), "store_nbr", "left")
+    """Add the store's attributes, null if it is not listed."""
+    return lookup(rows, store_attributes(stores), ["store_nbr"], stores.count())
 
 
 def with_store_by_series(panel: DataFrame, history: SalesHistory, stores: DataFrame) -> DataFrame:
@@ -65,7 +62,11 @@ def holidays_by_date(events: DataFrame) -> DataFrame:
 
 def with_holiday(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``n_events`` and the holiday columns. A holiday marks all stores, whatever its locale."""
-    return rows.join(holidays_by_date(events), "date", "left").withColumns(
+    return _with_holiday_defaults(lookup(rows, holidays_by_date(events), ["date"], events.count()))
+
+
+def _with_holiday_defaults(joined: DataFrame) -> DataFrame:
+    return joined.withColumns(
         {
             "n_events": F.coalesce("n_events", F.lit(0)),
             "holiday_type": F.coalesce("holiday_type", F.lit(NO_HOLIDAY)),
@@ -101,7 +102,7 @@ def with_oil_price(rows: DataFrame, oil: DataFrame, span: Span) -> DataFrame:
 
 def daily_calendar(span: Span, oil: DataFrame, events: DataFrame) -> DataFrame:
     """Each day of ``span`` with its oil price and holiday."""
-    return with_holiday(oil_by_day(oil, span), events)
+    return _with_holiday_defaults(oil_by_day(oil, span).join(holidays_by_date(events), "date", "left"))
 
 
 def enriched_panel(
@@ -117,6 +118,12 @@ def enriched_panel(
     return rows.select(*panel.columns, *_context_columns(stores))
 
 
+def enriched_rows(rows: DataFrame, stores: DataFrame, calendar: DataFrame, span: Span) -> DataFrame:
+    """Some rows of a panel with the columns of ``enriched_panel``, from the ``daily_calendar`` of its ``span``."""
+    dated = lookup(with_store(rows, stores), calendar, ["date"], span.n_days)
+    return dated.select(*rows.columns, *_context_columns(stores))
+
+
 def enriched_messages(messages: DataFrame, stores: DataFrame, oil: DataFrame, events: DataFrame) -> DataFrame:
     """Feed messages with ``msg_id`` and the enriched panel's columns, priced by the last quote up to their date."""
     rows = with_holiday(with_store(messages, stores), events)

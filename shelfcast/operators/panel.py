@@ -34,6 +34,8 @@ from shelfcast.spec import SALES, PanelSpec
 
 # Rows are counted in this many hash buckets per family to find series that are restated very often.
 _BUCKETS = 1024
+# The number of stores is estimated from the smallest so many of their hashes.
+_SKETCH_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -97,32 +99,48 @@ class _Extent:
     @classmethod
     def of(cls, rows: DataFrame, spec: PanelSpec) -> _Extent:
         family, n = spec.keys[-1], F.col("n_rows")
-        buckets = rows.groupBy(family, F.pmod(F.xxhash64(*spec.keys), F.lit(_BUCKETS))).agg(
-            F.min(spec.time).alias("first"), F.max(spec.time).alias("last"), F.count("*").alias("n_rows")
+        store_hash = F.xxhash64(F.lit(0), *spec.keys[:-1])
+        buckets = rows.groupBy(family, F.pmod(store_hash, F.lit(_BUCKETS))).agg(
+            F.min(spec.time).alias("first"),
+            F.max(spec.time).alias("last"),
+            F.count("*").alias("n_rows"),
+            F.min(store_hash).alias("least_hash"),
         )
         totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum(n).alias("n_rows")]
         others_mean = (F.sum(n) - F.max(n)) / F.greatest(F.count("*") - 1, F.lit(1))
         per_family = buckets.groupBy(family).agg(
-            *totals, F.count("*").alias("n_buckets"), (F.max(n) - others_mean).alias("excess")
+            *totals,
+            F.lit(1).alias("n_families"),
+            (F.max(n) - others_mean).alias("excess"),
+            F.slice(F.sort_array(F.collect_list("least_hash")), 1, _SKETCH_SIZE).alias("least_hashes"),
         )
         parts = per_family.limit(scaling.MAX_LISTED_MEMBERS + 1).collect()
         listed = sorted(part[family] for part in parts)
+        n_stores = _estimate_distinct({hashed for part in parts for hashed in part.least_hashes})
         if len(parts) > scaling.MAX_LISTED_MEMBERS:
-            overall = per_family.agg(*totals, F.sum("n_buckets").alias("n_buckets"), F.max("excess").alias("excess"))
+            overall = per_family.agg(*totals, F.count("*").alias("n_families"), F.max("excess").alias("excess"))
             listed, parts = None, overall.collect()
 
         def each(name: str) -> list:
             return [part[name] for part in parts]
 
         span = Span.between(min(each("first"), default=None), max(each("last"), default=None))
-        # Each occupied bucket holds a series, so even a very sparse export is sized by its grid.
-        n_tasks = task_count(rows.sparkSession, max(sum(each("n_rows")), sum(each("n_buckets")) * span.n_days))
+        # Even a very sparse export is sized by its grid.
+        n_cells = n_stores * sum(each("n_families")) * span.n_days
+        n_tasks = task_count(rows.sparkSession, max(sum(each("n_rows")), n_cells))
         # A series is hot if it would add more than a tenth to the load of the task that gets it.
         bearable = max(sum(each("n_rows")) / n_tasks / 10, 4 * span.n_days)
         families = Members(rows.select(family).distinct(), listed)
         return cls(span, families, n_tasks, has_hot_series=max(each("excess"), default=0) > bearable)
 
 
+def _estimate_distinct(least_hashes: set[int]) -> int:
+    """About how many values there are, from the smallest of their signed 64-bit hashes."""
+    if len(least_hashes) < _SKETCH_SIZE:
+        return len(least_hashes)
+    return (_SKETCH_SIZE - 1) * 2**64 // (sorted(least_hashes)[_SKETCH_SIZE - 1] + 2**63)
+
+
 class SalesHistory:
     """A raw export, with repeats, restatements and null keys, and the daily tables that follow from it.
 
@@ -131,12 +149,19 @@ class SalesHistory:
         spec: The last key plays the part of the family: the grid pairs each of its values with each
             combination of the keys before it.
         version: Columns that order the rows of one series and day, oldest first.
+        unfilled: Measures such as a price, for which a missing figure stays null and does not become 0.
     """
 
-    def __init__(self, rows: DataFrame, spec: PanelSpec = SALES, version: Sequence[str] = EXPORT_VERSION):
+    def __init__(
+        self,
+        rows: DataFrame,
+        spec: PanelSpec = SALES,
+        version: Sequence[str] = EXPORT_VERSION,
+        unfilled: Sequence[str] = (),
+    ):
         self.spec = spec
         self.rows = with_finite_values(rows).where(all_present(spec.row_key))
-        self._version = list(version)
+        self._version, self._unfilled = list(version), unfilled
         self._measures = [name for name in rows.columns if name not in (*spec.row_key, *version)]
 
     @classmethod
@@ -237,7 +262,23 @@ class SalesHistory:
     def _stretch(self, runs: DataFrame, filler: Column, **extra: Column) -> DataFrame:
         """``_n_days`` rows per run: the first keeps its figures and the others get ``filler``."""
         offset = F.col("_offset")
-        figures = {name: F.coalesce(F.when(offset == 0, F.col(name)), filler) for name in self._measures}
+        figures = {name: F.when(offset == 0, F.col(name)) for name in self._measures}
+        figures |= {name: F.coalesce(own, filler) for name, own in figures.items() if name not in self._unfilled}
         days = runs.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_n_days") - 1)))
         day = F.date_add(self.spec.time, offset).alias(self.spec.time)
         return days.select(day, *self.spec.keys, *named(figures), *named(extra))
+
+
+class PartialHistory(SalesHistory):
+    """The export rows and feed messages of some ``series`` of a grid, which has the days of ``span``."""
+
+    def __init__(self, rows: DataFrame, series: DataFrame, n_series: int, span: Span):
+        super().__init__(rows, version=[name for name in COMBINED_VERSION if name in rows.columns])
+        self._series = series
+        families = Members(series.select(self.spec.keys[-1]).distinct(), None)
+        # Repeats are always reduced first, which for a part costs less than a scan for crowded series.
+        self._extent = _Extent(span, families, task_count(rows.sparkSession, n_series * span.n_days), True)
+
+    def series(self) -> DataFrame:
+        """The keys of this part of the grid."""
+        return self._series

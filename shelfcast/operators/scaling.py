@@ -15,6 +15,7 @@ from shelfcast.sources.workspace import materialize
 ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 250_000
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_LISTED_MEMBERS = 1_000
 SALTS = 256
 
@@ -33,6 +34,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, n_keys: int, how: str = "left_semi") -> DataFrame:
+    """The rows that match one of ``n_keys`` bare ``keys``. Up to ``MAX_BROADCAST_KEYS`` the rows do not move."""
+    return rows.join(F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys, keys.columns, how).select(*rows.columns)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int) -> DataFrame:
     """Left-join ``table``, which has ``table_rows`` rows, to rows that may crowd on a few keys.
 
