@@ -25,12 +25,13 @@ from shelfcast.operators.outliers import FENCE_SLACK, FENCES, outside_fences, wi
 from shelfcast.operators.quantiles import exact_quantiles, value_counts
 from shelfcast.operators.series import fit_each, pack_series, packed, unpack_series
 from shelfcast.sources.files import read_json, write_json
-from shelfcast.sources.workspace import persisted
+from shelfcast.sources.workspace import materialize
 from shelfcast.spec import PanelSpec
 
 # Rows that are scored by all trees together; few enough for the arrays to stay in the processor's cache.
 _ROWS_PER_CHUNK = 128
 _MAX_TABULATED_CELLS = 4_000_000
+_ISOLATION = ("score", "outlier_iso_forest")
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,10 @@ class AnomalyModel:
 
     def transform(self, rows: DataFrame, flag: str) -> DataFrame:
         """Add ``score`` and the 0/1 column ``flag``. Missing inputs count as 0."""
-        scored = rows.withColumn("score", _score(self.forest, self.inputs))
+        return self.flag_scored(rows.withColumn("score", _score(self.forest, self.inputs)), flag)
+
+    def flag_scored(self, scored: DataFrame, flag: str) -> DataFrame:
+        """Add the 0/1 column ``flag`` to rows that have their ``score``."""
         return scored.withColumn(flag, (F.col("score") > self.threshold).cast("int"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -143,12 +147,39 @@ def fit_anomaly_model(
     rows: DataFrame, inputs: Sequence[str], key: Sequence[str], settings: Isolation = Isolation()
 ) -> AnomalyModel:
     """Fit one forest to all ``rows``, which ``key`` tells apart, and find its exact threshold on them."""
-    points = rows.select(F.xxhash64(*key, F.lit(settings.seed)).alias("_draw"), *_as_numbers(inputs))
-    with persisted(points):
-        forest = _grow_on_sample(points, inputs, settings)
-        counts = value_counts(points.select(_score(forest, inputs).alias("score")), [], "score")
-    quantile = exact_quantiles(counts, [], {"threshold": 1 - settings.flagged_share}).first()
-    return AnomalyModel(tuple(inputs), forest, quantile["threshold"] if quantile else 1.0)
+    model, _ = fit_and_score(rows.select(*inputs), rows, rows.count(), inputs, key, settings)
+    return model
+
+
+def fit_and_score(
+    rows: DataFrame,
+    pool: DataFrame,
+    n_rows: int,
+    inputs: Sequence[str],
+    key: Sequence[str],
+    settings: Isolation = Isolation(),
+) -> tuple[AnomalyModel, DataFrame]:
+    """The model of ``fit_anomaly_model`` and a saved table of ``rows`` with their ``score``, each computed once.
+
+    Args:
+        pool: The key and inputs of at least those of the ``n_rows`` rows that are ``in_pool``.
+    """
+    points = pool.where(in_pool(key, n_rows, settings)).select(_draw(key, settings), *_as_numbers(inputs))
+    forest = _grow_on_pool(points, _pool_size(n_rows, settings), inputs, settings)
+    scored = materialize(rows.withColumn("score", _score(forest, inputs)))
+    quantile = exact_quantiles(value_counts(scored, [], "score"), [], {"threshold": 1 - settings.flagged_share}).first()
+    return AnomalyModel(tuple(inputs), forest, quantile["threshold"] if quantile else 1.0), scored
+
+
+def in_pool(key: Sequence[Column | str], n_rows: int, settings: Isolation = Isolation()) -> Column:
+    """Whether the row with this key, one of ``n_rows``, is among the few that the trees draw their samples from."""
+    return _drawn(_draw(key, settings), _pool_size(n_rows, settings) / max(n_rows, 1))
+
+
+def isolate_days(totals: DataFrame, inputs: Sequence[str], spec: PanelSpec, settings: Isolation = Isolation()) -> DataFrame:
+    """Each day's ``inputs``, the target first, with its ``score`` and ``outlier_iso_forest`` by a forest per series."""
+    series = _with_isolation(pack_series(totals, spec, inputs[1:]), inputs, settings)
+    return unpack_series(series, _ISOLATION)
 
 
 def compare_outliers(
@@ -163,13 +194,7 @@ def compare_outliers(
     ``outlier_residual_iqr`` tells whether ``stl_residual`` lies outside the fences of the series'
     residuals. ``outlier_iso_forest`` comes from a forest of the series' own, on the target and ``also``.
     """
-    inputs = [packed(name) for name in (spec.target, *also)]
-
-    def flag_batch(*columns: list[np.ndarray]) -> list[np.ndarray]:
-        return [_flag_series(np.column_stack(series), settings) for series in zip(*columns)]
-
-    series = pack_series(totals, spec, also)
-    series = series.withColumn("outlier_iso_forest", fit_each(flag_batch, "array<boolean>", *inputs))
+    series = _with_isolation(pack_series(totals, spec, also), (spec.target, *also), settings).drop("score")
     series = with_array_fences(with_components(series, spec), F.col("residual"))
     return (
         unpack_series(series, [*COMPONENTS, "outlier_iso_forest"])
@@ -179,6 +204,15 @@ def compare_outliers(
     )
 
 
+def _with_isolation(series: DataFrame, inputs: Sequence[str], settings: Isolation) -> DataFrame:
+    def isolate_batch(*columns: list[np.ndarray]) -> list[dict]:
+        return [dict(zip(_ISOLATION, _isolate_series(np.column_stack(days), settings))) for days in zip(*columns)]
+
+    result_type = "struct<score: array<double>, outlier_iso_forest: array<boolean>>"
+    isolated = series.withColumn("_isolation", fit_each(isolate_batch, result_type, *map(packed, inputs)))
+    return isolated.select(*series.columns, "_isolation.*")
+
+
 def _as_numbers(inputs: Sequence[str]) -> list[Column]:
     return [zero_if_missing(F.col(name).cast("double")).alias(name) for name in inputs]
 
@@ -202,19 +236,28 @@ def _drawn(draw: Column, share: float) -> Column:
     return F.lit(True) if share >= 1 else draw < int((2 * share - 1) * 2**63)
 
 
-def _grow_on_sample(points: DataFrame, inputs: Sequence[str], settings: Isolation) -> _Forest:
-    """Draw a pool that is large enough for all trees, deal it to the trees and grow each in a task."""
-    n_rows, size, seed = points.count(), settings.rows_per_tree, settings.seed
-    if n_rows == 0:
+def _draw(key: Sequence[Column | str], settings: Isolation) -> Column:
+    return F.xxhash64(*key, F.lit(settings.seed)).alias("_draw")
+
+
+def _hand_size(settings: Isolation) -> int:
+    """A tree is dealt more rows than it needs, so that chance never leaves it short."""
+    return 2 * settings.rows_per_tree + 100
+
+
+def _pool_size(n_rows: int, settings: Isolation) -> int:
+    return min(n_rows, max(settings.trees * settings.rows_per_tree, _hand_size(settings)))
+
+
+def _grow_on_pool(points: DataFrame, n_pool: int, inputs: Sequence[str], settings: Isolation) -> _Forest:
+    """Deal the pool to the trees and grow each in a task."""
+    size, seed = settings.rows_per_tree, settings.seed
+    if n_pool == 0:
         return _grow(np.zeros((1, 1, len(inputs))), np.random.default_rng(seed))
-    # A tree is dealt more rows than it needs, so that chance never leaves it short.
-    n_dealt = 2 * size + 100
-    n_pool = min(n_rows, max(settings.trees * size, n_dealt))
     dealt = (
-        points.where(_drawn(F.col("_draw"), n_pool / n_rows))
-        .withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
+        points.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
         .withColumn("_draw", F.xxhash64("_draw", "_tree"))
-        .where(_drawn(F.col("_draw"), n_dealt / n_pool))
+        .where(_drawn(F.col("_draw"), _hand_size(settings) / n_pool))
     )
 
     def grow_tree(key: tuple, hand: pd.DataFrame) -> pd.DataFrame:
@@ -228,13 +271,13 @@ def _grow_on_sample(points: DataFrame, inputs: Sequence[str], settings: Isolatio
     return _Forest.from_parts(sorted(trees, key=lambda tree: tree["tree"]))
 
 
-def _flag_series(points: np.ndarray, settings: Isolation) -> np.ndarray:
+def _isolate_series(points: np.ndarray, settings: Isolation) -> tuple[np.ndarray, np.ndarray]:
     if not len(points):
-        return np.zeros(0, bool)
+        return np.zeros(0), np.zeros(0, bool)
     random, points = np.random.default_rng(settings.seed), np.nan_to_num(points, posinf=0, neginf=0)
     hands = random.permuted(np.tile(np.arange(len(points)), (settings.trees, 1)), axis=1)
     scores = _grow(points[hands[:, : settings.rows_per_tree]], random).score(points)
-    return scores > np.quantile(scores, 1 - settings.flagged_share)
+    return scores, scores > np.quantile(scores, 1 - settings.flagged_share)
 
 
 def _grow(samples: np.ndarray, random: np.random.Generator) -> _Forest:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_features
 from shelfcast.functions.metrics import has_log
 from shelfcast.functions.values import all_present, named
-from shelfcast.operators.anomaly import AnomalyModel
+from shelfcast.operators.anomaly import AnomalyModel, in_pool
 from shelfcast.operators.encoding import UNSEEN, add_codes, use_codes
 from shelfcast.operators.enrich import STORE_COLUMNS, oil_by_day, with_holiday, with_oil_price, with_store
 from shelfcast.operators.history_features import (
@@ -46,6 +47,19 @@ def anomaly_inputs(panel: DataFrame) -> DataFrame:
     return rows.fillna(0, list(ANOMALY_INPUTS))
 
 
+def pooled_anomaly_inputs(panel: DataFrame, n_rows: int) -> DataFrame:
+    """``anomaly_inputs`` of only the rows that the forest draws from, in a panel of ``n_rows``.
+
+    Each row is sent to the drawn days whose week it belongs to, so the panel itself is not shuffled.
+    """
+    reached = [F.date_add("date", days) for days in (0, *range(SALES.horizon, SALES.horizon + 7))]
+    sent = panel.select(*SALES.row_key, "sales", "onpromotion", F.explode(F.array(*reached)).alias("drawn"))
+    weeks = sent.where(in_pool(["drawn", *SALES.keys], n_rows))
+    # A drawn day follows directly on the rows of its week.
+    rows = add_rolling_stats(weeks, replace(SALES.by(*SALES.keys, "drawn"), horizon=1), windows=[7])
+    return rows.where(F.col("date") == F.col("drawn")).select(*SALES.row_key, *ANOMALY_INPUTS)
+
+
 def complete_rows(aged_panel: DataFrame) -> DataFrame:
     """The rows that get a value for every feature: those past the warm-up that hold no null."""
     return aged_panel.where((F.col("age") >= warm_up_days()) & all_present(aged_panel.columns)).drop("age")
@@ -82,22 +96,42 @@ def attrition(aged_panel: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(panel: DataFrame, span: Span, fitted: Fitted, n_tasks: int) -> DataFrame:
-    """The complete, encoded feature rows of an enriched panel whose dates are ``span``.
+def windowed_rows(panel: DataFrame, span: Span, codes: DataFrame, n_tasks: int) -> DataFrame:
+    """Every row of an enriched panel with its ``ANOMALY_INPUTS``, each series in one of ``n_tasks`` partitions.
 
-    Each series lies in one of ``n_tasks`` partitions, in date order.
+    The complete rows, marked by ``_kept``, are also encoded and have their history features. The others
+    only count towards the anomaly threshold, so their further columns are null.
     """
     # The codes are joined first: a list that is too large to broadcast would otherwise scatter the series.
-    rows = add_codes(panel.withColumn("_complete", all_present(panel.columns)), fitted.codes, CATEGORY_COLUMNS)
+    rows = add_codes(panel.withColumn("_complete", all_present(panel.columns)), codes, CATEGORY_COLUMNS)
     rows = use_codes(rows, [name for name in CATEGORY_COLUMNS if name != "family"])
-    warmed_up = F.date_add(F.min("date").over(SALES.whole_series()), warm_up_days())
-    rows = rows.repartition(n_tasks, *SALES.keys).withColumns({**oil_lag(), "_warmed_up": warmed_up})
-    rows = add_history_features(rows, span, wanted_from=F.col("_warmed_up")).where("_complete")
-    return fitted.anomalies.transform(use_codes(rows, ["family"]), ANOMALY_FLAG).select(
-        *panel.columns, *named(date_features("date", span.first)), *history_columns(), *oil_lag(), ANOMALY_FLAG
+    kept = F.col("_complete") & (F.row_number().over(SALES.timeline()) > warm_up_days())
+    rows = add_history_features(rows.repartition(n_tasks, *SALES.keys).withColumns({**oil_lag(), "_kept": kept}), span)
+    further = [name for name in (*panel.columns, *history_columns(), *oil_lag()) if name not in ANOMALY_INPUTS]
+    if_kept = {name: F.when(F.col("_kept"), F.col(name)) for name in further}
+    return use_codes(rows, ["family"]).select("_kept", *ANOMALY_INPUTS, *named(if_kept))
+
+
+def feature_table(scored: DataFrame, panel_columns: list[str], origin: dt.date, anomalies: AnomalyModel) -> DataFrame:
+    """The complete feature rows, from ``windowed_rows`` with their anomaly ``score``."""
+    flagged = anomalies.flag_scored(scored.where("_kept"), ANOMALY_FLAG)
+    return flagged.select(
+        *panel_columns, *named(date_features("date", origin)), *history_columns(), *oil_lag(), ANOMALY_FLAG
     )
 
 
+def later_feature_rows(panel: DataFrame, span: Span, trained_on: Span, fitted: Fitted) -> DataFrame:
+    """The model's inputs for all rows of an enriched panel after ``trained_on``, with ``family_name``.
+
+    Nothing is refitted and no row is dropped, so inputs may be null.
+    """
+    first_day = F.lit(trained_on.following(1).first)
+    rows = add_history_features(panel.withColumns(oil_lag()), span, wanted_from=first_day)
+    rows = fitted.anomalies.transform(add_codes(rows, fitted.codes, CATEGORY_COLUMNS), ANOMALY_FLAG)
+    dated = rows.withColumns({"family_name": F.col("family"), **date_features("date", trained_on.first)})
+    return use_codes(dated, CATEGORY_COLUMNS)
+
+
 def encode_plans(plans: DataFrame, stores: DataFrame, events: DataFrame, codes: DataFrame) -> DataFrame:
     """Add each plan's store and holiday columns, and ``<column>_code`` for the ``CATEGORY_COLUMNS``."""
     return add_codes(with_holiday(with_store(plans, stores), events), codes, CATEGORY_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.dates import date_features
 from shelfcast.functions.values import named
 from shelfcast.operators import history_features
-from shelfcast.operators.anomaly import fit_anomaly_model
+from shelfcast.operators.anomaly import fit_and_score
 from shelfcast.operators.encoding import fit_codes, save_codes
 from shelfcast.operators.enrich import enriched_panel, with_oil_price, with_store_by_series
 from shelfcast.operators.features import (
@@ -60,7 +60,8 @@ def ewma_features(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel row's isolation score by recent level, volatility and promotions; the top 2% are flagged."""
     inputs = materialize(anomaly_inputs(load_history(spark, folder).panel()))
-    return fit_anomaly_model(inputs, ANOMALY_INPUTS, SALES.row_key).transform(inputs, ANOMALY_FLAG)
+    model, scored = fit_and_score(inputs, inputs, inputs.count(), ANOMALY_INPUTS, SALES.row_key)
+    return model.flag_scored(scored, ANOMALY_FLAG)
 
 
 def feature_attrition(spark: SparkSession, folder: str) -> DataFrame:
