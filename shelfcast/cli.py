@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
 from shelfcast.operators.boosting import CROSS_VALIDATION, FINAL, Boosting
-from shelfcast.plans import refresh
+from shelfcast.plans import cycles, refresh, saved_model
 from shelfcast.plans.forecast import forecast_planned_days
 from shelfcast.plans.ingest import ingest_folder
 from shelfcast.plans.prepare import prepare_panel
@@ -19,6 +19,7 @@ from shelfcast.plans.stages import STAGES, Run
 from shelfcast.queries.catalog import all_queries
 from shelfcast.session import get_session
 from shelfcast.sources.keyed_table import was_saved
+from shelfcast.sources.refreshable import RefreshableTable
 from shelfcast.sources.sinks import write_csv, write_parquet
 from shelfcast.streaming.catalog import STREAMS, open_stream
 
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the five stages in order and skip the finished ones, or run the one given by --stage."""
     cross_validation, final = _boosting(options, options.cv_trees), _boosting(options, options.trees)
-    run = Run(spark, options.raw, options.output, cross_validation, final)
+    run = Run(spark, options.raw, options.output, cross_validation, final, options.extra_columns)
     if options.stage is None:
         return run.resume()
     run.run_stage(options.stage)
@@ -57,6 +58,25 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return forecast_planned_days(spark, options.raw, panel, features, f"{options.output}/forecasts", settings)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit the boosted model on all features that the run command saved, and save it for the score command."""
+    run = Run(spark, options.raw, options.output)
+    run.require("build_features")
+    paths = run.result_path("prepare_panel"), run.result_path("build_features"), f"{options.output}/model"
+    model = saved_model.train_model(spark, *paths, _boosting(options, options.trees))
+    return model.importances(spark).orderBy("importance", ascending=False)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Predict the days that the feed has added with the model that the train command saved."""
+    return saved_model.score_feed(spark, options.raw, f"{options.output}/model", f"{options.output}/scored")
+
+
+def _cycles(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """For each week of the feed not yet done, update the panel and archive forecasts; then score all issues."""
+    return cycles.run_weekly_cycles(spark, options.raw, f"{options.output}/cycles")
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Type the lines of a folder of uploaded CSV files and count those that were set aside."""
     return ingest_folder(spark, options.raw, options.output).quarantine.groupBy("reason").count()
@@ -65,11 +85,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply the store feed to a saved table, which is first made from the export if it does not exist."""
     raw, path = options.raw, f"{options.output}/current_{options.table}"
-    is_new = not was_saved(spark, path)
     if options.table == "facts":
-        if is_new:
+        if not was_saved(spark, path):
             refresh.save_facts(spark, raw, path)
         return refresh.merge_feed(spark, raw, path, f"{path}_unkeyed").groupBy("outcome").count()
+    is_new = not RefreshableTable.lies_at(spark, path)
     if options.table == "panel":
         if is_new:
             prepare_panel(spark, raw, path, refreshable=True)
@@ -83,7 +103,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Catch up with the files that have arrived, or keep watching for new ones with --every."""
     stream = open_stream(spark, options.name, options.raw, f"{options.output}/{options.name}", options.files_per_batch)
     stream.start(options.every).awaitTermination()
-    return stream.table.read()
+    return stream.result()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -113,10 +133,13 @@ def _parser() -> argparse.ArgumentParser:
     run, forecast = add("run", _run), add("forecast", _forecast)
     run.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is finished")
     run.add_argument("--cv-trees", type=int, default=CROSS_VALIDATION.trees, help="trees in each validation fold")
-    for training in (run, forecast):
+    run.add_argument("--extra-columns", action="store_true", help="model further numeric sales and store columns")
+    for training in (run, forecast, add("train", _train)):
         training.add_argument("--trees", type=int, default=FINAL.trees, help="trees in the final model")
         training.add_argument("--depth", type=int, default=FINAL.depth, help="depth of each tree")
         training.add_argument("--rate", type=float, default=FINAL.rate, help="learning rate")
+    add("score", _score)
+    add("cycles", _cycles)
     add("ingest", _ingest)
     add("refresh", _refresh).add_argument("table", choices=("facts", "panel", "features"))
     stream = add("stream", _stream)

@@ -24,6 +24,7 @@ EWMA_SPANS = (7, 28)
 
 # Weights in ``weighted_means`` stay above this, which leaves room in a double for all the history that matters.
 _LEAST_WEIGHT = 1e-250
+_NEGLIGIBLE_WEIGHT = 1e-17
 
 
 def default_lags(spec: PanelSpec = SALES) -> list[int]:
@@ -36,6 +37,11 @@ def warm_up_days(spec: PanelSpec = SALES) -> int:
     return max(default_lags(spec))
 
 
+def memory_days(spec: PanelSpec = SALES) -> int:
+    """How far back a day's features reach. Older values weigh less in a weighted mean than a double can tell."""
+    return max(warm_up_days(spec), spec.horizon + math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay(max(EWMA_SPANS)))))
+
+
 def history_columns(spec: PanelSpec = SALES) -> list[str]:
     """The columns that ``add_history_features`` adds."""
     return [

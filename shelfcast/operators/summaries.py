@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.functions.metrics import has_log
 from shelfcast.functions.values import named, one_row_each, stable_sum, to_log_scale
-from shelfcast.operators.history_features import EWMA_SPANS, decay
 from shelfcast.operators.outliers import daily_box_stats
 from shelfcast.operators.panel import SalesHistory, Span
 from shelfcast.spec import SALES, PanelSpec
@@ -21,17 +20,35 @@ SEASONS = ("day_of_week", "month")
 _SKETCH_BITS = 14
 
 
-def daily_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per date and group of ``by``: ``n_series`` and the sums of sales, promotions and ln(1 + sales).
+def daily_totals(
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    spec: PanelSpec = SALES,
+    summed: Sequence[str] = ("onpromotion",),
+    averaged: Sequence[str] = (),
+) -> DataFrame:
+    """Per date and group of ``by``: ``n_series``, the sums of the target and of its logarithm, and further measures.
 
-    The last is a total of logarithms, not the logarithm of the total. Nulls count as 0.
+    The second is a total of logarithms, not the logarithm of the total. Nulls count as 0 in a sum.
+    Of ``summed`` and ``averaged``, only the columns that ``rows`` have are used.
     """
     sums = {
-        "sales": stable_sum("sales"),
-        "onpromotion": F.sum("onpromotion"),
-        SALES.log_target: F.sum(to_log_scale("sales")),
+        spec.target: stable_sum(spec.target),
+        **{name: F.sum(name) for name in summed if name in rows.columns},
+        spec.log_target: F.sum(to_log_scale(spec.target)),
     }
-    return rows.groupBy(*by, "date").agg(F.count("*").alias("n_series"), *named(sums)).fillna(0, list(sums))
+    means = {name: _stable_mean(name) for name in averaged if name in rows.columns}
+    return rows.groupBy(*by, spec.time).agg(F.count("*").alias("n_series"), *named(sums | means)).fillna(0, list(sums))
+
+
+def held_measures(rows: DataFrame, wanted: Sequence[str]) -> list[str]:
+    """Those of the ``wanted`` columns that ``rows`` have and that are not null throughout."""
+    return [name for name in wanted if name in rows.columns and not rows.where(F.isnotnull(name)).isEmpty()]
+
+
+def _stable_mean(name: str) -> Column:
+    """The mean of equal values is that value exactly, however many they are."""
+    return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.try_divide(stable_sum(name), F.count(name)))
 
 
 def with_seasons(rows: DataFrame) -> DataFrame:
@@ -149,33 +166,3 @@ def estimate_active_series(sales: DataFrame) -> DataFrame:
     )
     periods = months.select(F.date_format("month", "yyyy-MM").alias("period"), "n_rows", *counted).union(overall)
     return periods.withColumns({name: F.theta_sketch_estimate(name) for name in counted})
-
-
-def latest_state(history: SalesHistory) -> DataFrame:
-    """Where each series stands on its own last day: level, last week's mean and deviation, weighted means.
-
-    A series runs from its first positive sale, or its first fact if it has none. Days without a figure are 0.
-    """
-    spec = history.spec
-    day, value, age = F.col(spec.time), F.col(spec.target), F.col("age")
-    series = spec.whole_series()
-    days = history.reported_days().fillna(0, [spec.target]).select(
-        *spec.row_key,
-        value,
-        F.datediff(F.max(day).over(series), day).alias("age"),
-        F.coalesce(F.min(F.when(value > 0, day)).over(series), day).alias("start"),
-    )
-    last_season = F.when(age < spec.season, value)
-    weights = {span: F.pow(F.lit(decay(span)), age) for span in EWMA_SPANS}
-    return (
-        days.where(day >= F.col("start"))
-        .groupBy(*spec.keys)
-        .agg(
-            F.max(day).alias("last_date"),
-            F.count("*").alias("n_days"),
-            F.max_by(value, day).alias(f"last_{spec.target}"),
-            F.avg(last_season).alias(f"mean_{spec.season}"),
-            F.coalesce(F.stddev_samp(last_season), F.lit(0.0)).alias(f"std_{spec.season}"),
-            *[(F.sum(value * weight) / F.sum(weight)).alias(f"ewma_{span}") for span, weight in weights.items()],
-        )
-    )

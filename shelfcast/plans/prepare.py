@@ -8,17 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.concurrency import run_together
-from shelfcast.operators.enrich import enriched_panel
+from shelfcast.operators.enrich import daily_calendar, enriched_panel
 from shelfcast.operators.panel import SalesHistory
 from shelfcast.operators.quality import KeyFaults, key_faults
 from shelfcast.operators.validation import Layout, with_segment
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.refreshable import Coverage, RefreshableTable
 from shelfcast.sources.sinks import Saved, report_saved, write_parquet
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, undeclared
 from shelfcast.spec import SALES
 
 log = logging.getLogger(__name__)
 
+RAW_TABLES = ("daily_sales", "stores", "oil_quotes", "holiday_events")
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -35,31 +38,45 @@ def load_history(spark: SparkSession, raw_folder: str) -> SalesHistory:
 
 def load_context(spark: SparkSession, raw_folder: str) -> list[DataFrame]:
     """The store list, the oil quotes and the holiday events in ``raw_folder``, in that order."""
-    return [read_table(spark, raw_folder, name) for name in ("stores", "oil_quotes", "holiday_events")]
+    return [read_table(spark, raw_folder, name) for name in RAW_TABLES[1:]]
 
 
 def daily_table(rows: DataFrame, path: str) -> KeyedTable:
-    """The refreshable table at ``path`` that has the columns of ``rows`` and one row per series and day."""
+    """The table at ``path`` that has the columns of ``rows`` and one row per series and day."""
     return KeyedTable(rows.sparkSession, path, rows.schema, SALES.row_key, dated_by=SALES.time)
 
 
-def prepare_panel(spark: SparkSession, raw_folder: str, panel_path: str, refreshable: bool = False) -> Prepared:
+def prepare_panel(
+    spark: SparkSession, raw_folder: str, panel_path: str, refreshable: bool = False, extra_columns: bool = False
+) -> Prepared:
     """Build the enriched panel from the Parquet or CSV tables in ``raw_folder`` and save it.
 
     Args:
         panel_path: The folder to write to. Earlier output there is replaced.
         refreshable: Partition the panel by month so that ``refresh_panel`` can change it in place.
             This costs one more shuffle.
+        extra_columns: Keep further numeric columns of the sales and the stores, which then become model
+            inputs. A day without a sales row has none of them, so it does not reach the feature table.
     """
-    sales, context = read_table(spark, raw_folder, "daily_sales"), load_context(spark, raw_folder)
+    if refreshable and extra_columns:
+        raise InputError("a panel with extra columns cannot be refreshed, since the feed does not carry them")
+    tables = [read_table(spark, raw_folder, name, extra_columns and name in RAW_TABLES[:2]) for name in RAW_TABLES]
+    return prepare_tables(*tables, panel_path, refreshable)
+
+
+def prepare_tables(
+    sales: DataFrame, stores: DataFrame, oil: DataFrame, events: DataFrame, panel_path: str, refreshable: bool = False
+) -> Prepared:
+    """``prepare_panel`` for tables that are already read. All their further columns are kept."""
+    spark = sales.sparkSession
 
     def save_panel() -> DataFrame:
-        panel = enriched_panel(SalesHistory(sales), *context)
+        history = SalesHistory(sales, unfilled=undeclared(sales, "daily_sales"))
+        panel = enriched_panel(history, stores, oil, events)
         if not refreshable:
             return write_parquet(panel, panel_path)
-        table = daily_table(panel, panel_path)
-        table.replace(panel)
-        return table.read()
+        coverage = Coverage.of_calendar(history.span, daily_calendar(history.span, oil, events))
+        return RefreshableTable.create(panel, panel_path, coverage).rows.read()
 
     ignored, saved = run_together(spark, lambda: key_faults(sales), save_panel)
     if any(ignored):

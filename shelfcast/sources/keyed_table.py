@@ -1,7 +1,8 @@
-"""A Parquet table, partitioned by month, that takes inserts and upserts which are safe to repeat."""
+"""A Parquet table, partitioned by month or by hash, that takes inserts and upserts which are safe to repeat."""
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -43,12 +44,12 @@ def has_unfinished_upsert(spark: SparkSession, path: str) -> bool:
 class KeyedTable:
     """A saved table whose rows are changed by key, by one writer at a time.
 
-    A change reads and rewrites only the months it touches.
+    A change reads and rewrites only the partitions it touches.
 
     Attributes:
         key: Columns by which rows are matched. Two nulls match.
         dated_by: The date column that gives a row's month, the same for all versions of a key.
-            Without one the table is a single partition.
+        n_buckets: Without such a column, the table has this many partitions, by a hash of ``key[0]``.
     """
 
     spark: SparkSession
@@ -56,15 +57,21 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     dated_by: str | None = None
+    n_buckets: int = 1
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been saved yet."""
         return self._stored().drop(PERIOD)
 
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The saved rows of the months in which ``rows`` are dated. Other months are not opened."""
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The saved rows of the months or buckets that ``rows`` belong to. Others are not opened."""
         return self._read_periods(self._periods_of(rows))
 
+    def read_days(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The saved rows from ``first`` to ``last``. Other months are not opened."""
+        months = F.col(PERIOD).between(first.isoformat()[:7], last.isoformat()[:7])
+        return self._stored().where(months & F.col(self.dated_by).between(first, last)).drop(PERIOD)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         writer = self._clustered(rows).write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
@@ -74,7 +81,7 @@ class KeyedTable:
         """Append the rows whose key is not saved yet. Rows that share a key must be copies."""
         fresh = rows.distinct()
         if exists(self.spark, self.path):
-            fresh = self._without(fresh, self.read_months_of(rows))
+            fresh = self._without(fresh, self.read_partitions_of(rows))
         # Under the usual attempt number, this write would also commit what a killed one left behind.
         writer = self._clustered(fresh).write.options(**MARK_SUCCESS).option(_ATTEMPT_NUMBER, 1 + secrets.randbits(30))
         writer.parquet(self.path, mode="append", partitionBy=PERIOD)
@@ -130,13 +137,15 @@ class KeyedTable:
         return self._stored().where(F.col(PERIOD).isin(periods)).drop(PERIOD)
 
     def _period(self) -> Column:
-        return F.date_format(self.dated_by, "yyyy-MM") if self.dated_by else F.lit("all")
+        if self.dated_by:
+            return F.date_format(self.dated_by, "yyyy-MM")
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.n_buckets)).cast("string") if self.n_buckets > 1 else F.lit("all")
 
     def _periods_of(self, rows: DataFrame) -> list[str]:
-        """The calendar bounds this list: it has one entry per month."""
+        """This list is bounded: it has one entry per month or bucket."""
         return [period for (period,) in rows.select(self._period()).distinct().collect() if period]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each month into few files; a rebalance splits a large month over many tasks."""
         dated = rows.select(*self.schema.names, self._period().alias(PERIOD))
-        return dated.hint("rebalance", PERIOD) if self.dated_by else dated
+        return dated.hint("rebalance", PERIOD) if self.dated_by or self.n_buckets > 1 else dated

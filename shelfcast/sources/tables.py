@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, NumericType, StructField, StructType
 
 from shelfcast.errors import InputError
 from shelfcast.sources.files import exists, is_folder
@@ -23,23 +23,40 @@ _CONVERTIBLE = {
 _MISSING_WORDS = ("", "n/a", "na", "nan", "nat", "none", "null")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of raw table ``name``, from ``<name>.parquet`` or else from CSV.
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where raw table ``name`` lies: at ``<name>.parquet``, or else in CSV.
 
     Raises:
-        InputError: The table or one of its columns is missing, or a column has the wrong type.
+        InputError: The table is missing.
     """
     candidates = [f"{name}.parquet", f"{name}.csv", *([EXPORT_NAMES[name]] if name in EXPORT_NAMES else [])]
     for file_name in candidates:
-        path = f"{folder}/{file_name}"
-        if not exists(spark, path):
-            continue
-        if file_name.endswith(".parquet"):
-            return read_parquet(spark, path, SCHEMAS[name])
-        return read_csv(spark, path, SCHEMAS[name], line_breaks=name in FREE_TEXT_TABLES)
+        if exists(spark, f"{folder}/{file_name}"):
+            return f"{folder}/{file_name}"
     raise InputError(f"table {name} is missing: {folder} holds none of {', '.join(candidates)}")
 
 
+def read_table(spark: SparkSession, folder: str, name: str, extra_columns: bool = False) -> DataFrame:
+    """The declared columns of raw table ``name``, and with ``extra_columns`` its further numeric ones.
+
+    Raises:
+        InputError: The table or one of its columns is missing, or a column has the wrong type.
+    """
+    path, schema = table_path(spark, folder, name), SCHEMAS[name]
+    is_parquet = path.endswith(".parquet")
+    if extra_columns:
+        schema = ", ".join([schema, *_further_numbers(spark, path, is_parquet, StructType.fromDDL(schema))])
+    if is_parquet:
+        return read_parquet(spark, path, schema)
+    return read_csv(spark, path, schema, line_breaks=name in FREE_TEXT_TABLES)
+
+
+def undeclared(table: DataFrame, name: str) -> list[str]:
+    """The columns of ``table`` that raw table ``name`` does not declare."""
+    declared = StructType.fromDDL(SCHEMAS[name]).names
+    return [column for column in table.columns if column not in declared]
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns that the DDL string ``schema`` declares, from a Parquet file or folder."""
     stored, declared = spark.read.parquet(path), StructType.fromDDL(schema)
@@ -82,6 +99,16 @@ def stream_table(
     return reader.parquet(path if is_folder(spark, path) else f"{folder}/{{{name}.parquet}}")
 
 
+def _further_numbers(spark: SparkSession, path: str, is_parquet: bool, declared: StructType) -> list[str]:
+    """DDL for the numeric columns that are not ``declared``. A CSV file is read once to tell which they are."""
+    stored = spark.read.parquet(path) if is_parquet else spark.read.csv(path, header=True, escape='"', inferSchema=True)
+    return [
+        f"`{field.name}` {(field.dataType if is_parquet else DoubleType()).simpleString()}"
+        for field in stored.schema
+        if field.name not in declared.names and isinstance(field.dataType, NumericType)
+    ]
+
+
 def _check_types(stored: DataFrame, declared: StructType, path: str) -> None:
     found = dict(stored.dtypes)
     for field in declared:

@@ -6,12 +6,16 @@ neighbours with it. Spark's CSV reader offers neither, so lines are checked with
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.functions.values import all_present, any_of
-from shelfcast.sources.files import exists
+from shelfcast.sources.files import exists, hidden_files
+
+log = logging.getLogger(__name__)
 
 _INTEGER = r"-?[0-9]+"
 
@@ -34,9 +38,14 @@ REJECTION_REASONS = ("bad_header", "malformed", "missing_key", "bad_value")
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as an upload: ``upload_id`` (a hash of its path), ``file_name``, ``body``."""
+    """The files under ``folder`` as uploads: ``upload_id`` (a hash of the path), ``file_name`` and ``body``.
+
+    Spark cannot read names that start with ``_`` or ``.``. Such files are reported in a warning.
+    """
     if not exists(spark, folder):
         raise InputError(f"no upload folder lies at {folder}")
+    if skipped := hidden_files(spark, folder):
+        log.warning("skipped %d hidden file(s) in %s; rename them to have them read: %s", len(skipped), folder, skipped)
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     return files.select(

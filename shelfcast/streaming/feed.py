@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,19 +12,30 @@ from shelfcast.functions.values import all_present
 from shelfcast.operators.enrich import enriched_messages
 from shelfcast.operators.outliers import outside_fences, series_fences
 from shelfcast.operators.panel import SalesHistory
-from shelfcast.operators.scaling import broadcast_if_small
+from shelfcast.operators.scaling import broadcast_if_small, having_keys
 from shelfcast.operators.scoring import daily_errors
-from shelfcast.operators.summaries import daily_totals, latest_state
-from shelfcast.operators.versions import current_reports, current_submissions, keyed_submissions, with_finite_values
+from shelfcast.operators.series_state import CARRIED, STATE_SCHEMA, advance_states
+from shelfcast.operators.summaries import daily_totals
+from shelfcast.operators.versions import (
+    COMBINED_VERSION,
+    current_reports,
+    current_submissions,
+    keyed_submissions,
+    newest,
+    with_finite_values,
+)
 from shelfcast.plans.refresh import set_unkeyed_aside
+from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.sinks import is_complete, write_parquet
+from shelfcast.sources.workspace import materialize
 from shelfcast.spec import SALES
 from shelfcast.streaming.table_stream import TableStream, saved_table
 
 _KEY = "date DATE, store_nbr BIGINT, family STRING"
 _FIGURES = "sales DOUBLE, onpromotion BIGINT"
+_ROWS_PER_BUCKET, _MIN_BUCKETS, _MAX_BUCKETS = 50_000_000, 8, 4_096
 
 
 def current_sales(feed: DataFrame, folder: str) -> TableStream:
@@ -58,17 +70,34 @@ def forecast_errors(feed: DataFrame, forecasts: DataFrame, folder: str) -> Table
 
 
 def series_state(feed: DataFrame, sales: DataFrame, folder: str) -> TableStream:
-    """The ``latest_state`` of every series that has reported, from the export ``sales`` and the feed."""
-    schema = (
-        "store_nbr BIGINT, family STRING, last_date DATE, n_days BIGINT, last_sales DOUBLE,"
-        " mean_7 DOUBLE, std_7 DOUBLE, ewma_7 DOUBLE, ewma_28 DOUBLE"
-    )
-    table = saved_table(feed, f"{folder}/series_state", schema, list(SALES.keys), None)
+    """Where every series that has reported stands on its last day, from the export ``sales`` and the feed.
 
-    def states(messages: DataFrame, series: DataFrame) -> DataFrame:
-        return latest_state(SalesHistory.with_feed(_within(sales, series), messages))
+    The export is copied once, at the first start, into hash buckets of stores. A batch advances the saved
+    states by its new days. History is read only for series that are new, corrected or have never sold,
+    and only from their buckets. A replayed batch looks like a correction, so it changes nothing.
+    """
+    export = _bucketed_export(sales, f"{folder}/export")
+    log = saved_table(feed, f"{folder}/messages", SCHEMAS["sales_feed"], ["store_nbr", "msg_id"], None, export.n_buckets)
+    table = saved_table(feed, f"{folder}/series_state", STATE_SCHEMA, list(SALES.keys), None, export.n_buckets)
 
-    return _recomputing(feed, folder, table, states)
+    def apply(batch: DataFrame) -> None:
+        set_unkeyed_aside(batch, f"{folder}/unkeyed")
+        arrived = batch.where(all_present(SALES.row_key))
+        log.insert_new(arrived)
+        earliest = arrived.groupBy(*SALES.keys).agg(F.min("date").alias("earliest"))
+        touched = earliest.join(table.read_partitions_of(arrived), list(SALES.keys), "left")
+        goes_on = F.coalesce(F.col("has_sold") & (F.col("earliest") > F.col("last_date")), F.lit(False))
+        touched = materialize(touched.withColumn("goes_on", goes_on))
+        restarted = touched.where(~F.col("goes_on")).select(*SALES.keys)
+        rows = arrived.withColumn("id", F.lit(None).cast("bigint"))
+        if n_restarted := restarted.count():
+            for saved in (export, log):
+                history = having_keys(saved.read_partitions_of(restarted), restarted, n_restarted)
+                rows = rows.unionByName(history, allowMissingColumns=True)
+        facts = newest(with_finite_values(rows), SALES.row_key, COMBINED_VERSION)
+        table.upsert(advance_states(touched.where("goes_on"), facts), outdated=touched)
+
+    return TableStream(feed, folder, table, apply, CARRIED)
 
 
 def enriched_feed(
@@ -104,6 +133,18 @@ def outlier_alerts(feed: DataFrame, sales: DataFrame, folder: str) -> TableStrea
     return TableStream(alerts, folder, table, table.insert_new)
 
 
+def _bucketed_export(sales: DataFrame, path: str) -> KeyedTable:
+    """The export's keyed rows by hash of the store, saved unless an earlier start has done so."""
+    spark, record = sales.sparkSession, f"{path}.json"
+    saved_buckets = read_json(spark, record)
+    n_buckets = saved_buckets or min(max(math.ceil(sales.count() / _ROWS_PER_BUCKET), _MIN_BUCKETS), _MAX_BUCKETS)
+    export = saved_table(sales, path, f"id BIGINT, {_KEY}, sales DOUBLE", ["store_nbr", "id"], None, n_buckets)
+    if not saved_buckets:
+        export.replace(sales.where(all_present(SALES.row_key)))
+        write_json(spark, record, n_buckets)
+    return export
+
+
 def _recomputing(
     feed: DataFrame, folder: str, table: KeyedTable, compute: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> TableStream:
@@ -119,7 +160,7 @@ def _recomputing(
         arrived = batch.where(all_present(SALES.row_key))
         log.insert_new(arrived)
         touched = broadcast_if_small(arrived.select(*table.key).distinct())
-        messages = log.read_months_of(arrived) if "date" in table.key else log.read()
+        messages = log.read_partitions_of(arrived)
         table.upsert(compute(_within(messages, touched), touched), outdated=touched)
 
     return TableStream(feed, folder, table, apply)

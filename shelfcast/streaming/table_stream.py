@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.keyed_table import KeyedTable
 
 
-def saved_table(source: DataFrame, path: str, schema: str, key: list[str], dated_by: str | None) -> KeyedTable:
+def saved_table(
+    source: DataFrame, path: str, schema: str, key: list[str], dated_by: str | None, n_buckets: int = 1
+) -> KeyedTable:
     """The table at ``path`` with the columns of the DDL string ``schema``, in the session of ``source``."""
-    return KeyedTable(source.sparkSession, path, StructType.fromDDL(schema), key, dated_by)
+    return KeyedTable(source.sparkSession, path, StructType.fromDDL(schema), key, dated_by, n_buckets)
 
 
 @dataclass(frozen=True)
@@ -22,12 +24,14 @@ class TableStream:
     """Feeds the micro-batches of ``source`` to ``apply``, which changes ``table``.
 
     Progress is recorded in ``<folder>/checkpoint``, so a new start goes on where the last one ended.
+    The ``internal`` columns of the table serve only the next batch and are no part of the result.
     """
 
     source: DataFrame
     folder: str
     table: KeyedTable
     apply: Callable[[DataFrame], None]
+    internal: Sequence[str] = ()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"5 minutes"``, or else take what is there and stop."""
@@ -36,6 +40,10 @@ class TableStream:
         return writer.foreachBatch(lambda batch, _: self.apply(batch)).start()
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived and return the table."""
+        """Process everything that has arrived and return the ``result``."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        """The table as it stands."""
+        return self.table.read().drop(*self.internal)

@@ -18,6 +18,7 @@ def monthly_intake(uploads: DataFrame, folder: str) -> TableStream:
     """Totals per store and month over all accepted lines. A line that is sent again counts once.
 
     The lines themselves are kept in ``<folder>/accepted``, and rejected ones in ``<folder>/quarantine``.
+    A sum of promotions that does not fit 64 bits is null, so that no upload can stop the stream.
     """
     accepted = saved_table(uploads, f"{folder}/accepted", SCHEMAS["daily_sales"], list(SALES_COLUMNS), "date")
     quarantine = saved_table(
@@ -42,7 +43,7 @@ def monthly_intake(uploads: DataFrame, folder: str) -> TableStream:
             arrived = accepted_lines(lines).drop("upload_id")
             accepted.insert_new(arrived)
             touched = broadcast_if_small(_with_month(arrived).select(*_STORE_MONTH).distinct())
-            saved = _with_month(accepted.read_months_of(arrived)).join(touched, _STORE_MONTH, "left_semi")
+            saved = _with_month(accepted.read_partitions_of(arrived)).join(touched, _STORE_MONTH, "left_semi")
             totals.upsert(_monthly_totals(saved), outdated=touched)
 
     return TableStream(uploads, folder, totals, apply)
@@ -56,5 +57,5 @@ def _monthly_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_STORE_MONTH).agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.isnull("sales")).alias("n_missing_sales"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("sales", "onpromotion")],
+        *[F.try_sum(F.coalesce(name, F.lit(0))).alias(name) for name in ("sales", "onpromotion")],
     )
