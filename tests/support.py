@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.schemas import SCHEMAS
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 # A Monday.
 DAY_ZERO = dt.date(2024, 1, 1)
 
@@ -81,5 +85,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [column.null_count for column in left.columns] == [column.null_count for column in right.columns]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plan of every table that is written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+    assert not [operator for operator in UNSCALABLE_OPERATORS for plan in plans if operator in plan]
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -51,6 +51,13 @@ def test_theta_is_close_to_an_exhaustive_search(spark):
     np.testing.assert_allclose(found["a"], expected, atol=0.05)
 
 
+def test_theta_gives_back_a_pure_week_under_either_adjustment(spark):
+    weeks = {"multiplicative": 50 * np.resize(WEEK, 116), "additive": 50 * np.resize(WEEK, 116) - 50}
+    found = by_family(forecast(panel_of(spark, {name: y[:100] for name, y in weeks.items()}), [THETA]), "theta")
+    for name, y in weeks.items():
+        np.testing.assert_allclose(found[name], y[100:], atol=1e-6)
+
+
 def test_fitted_models_follow_a_planted_trend_and_week(spark):
     truth = (200 + 0.5 * np.arange(316)) * np.resize(WEEK, 316)
     noisy = truth + np.random.default_rng(3).normal(0, 3, 316)

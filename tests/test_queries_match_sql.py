@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast.queries.catalog import all_queries
 from shelfcast.queries.features_sql import FEATURES_WITHOUT_ANOMALY_FLAG
-from tests.support import assert_same_rows, day, physical_plan, run_sql, write_tables
+from tests.support import UNSCALABLE_OPERATORS, assert_same_rows, day, physical_plan, run_sql, write_tables
 
 
 def _statements() -> dict[str, str]:
@@ -21,7 +21,6 @@ def _statements() -> dict[str, str]:
 
 
 SQL = _statements()
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 QUERIES_BY_TABLES = {
     "messy": SQL,

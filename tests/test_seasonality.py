@@ -97,6 +97,13 @@ def test_unit_root_test_equals_separate_regressions(spark):
     assert rows["walk"][7:10] == pytest.approx([-3.447, -2.869, -2.571], abs=1e-3)
 
 
+def test_p_values_are_uniform_on_random_walks(spark):
+    walks = np.random.default_rng(6).normal(0, 1, (400, 150)).cumsum(axis=1)
+    p_values = adf_test(panel_of(spark, dict(zip(map(str, range(400)), walks)))).toPandas()["p_value"]
+    levels = [0.05, 0.25, 0.5, 0.75, 0.95]
+    assert [(p_values <= level).mean() for level in levels] == pytest.approx(levels, abs=0.06)
+
+
 def test_degenerate_series_get_no_unit_root_verdict(spark):
     series = {
         "short": [1, 5, None, 2],

@@ -6,18 +6,25 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from shelfcast import InputError
+from shelfcast.operators.boosting import Boosting
+from shelfcast.operators.summaries import daily_totals
 from shelfcast.operators.versions import with_finite_values
+from shelfcast.plans.diagnose import flag_unusual_days
+from shelfcast.plans.evaluate import describe_inputs
+from shelfcast.plans.features import build_features
 from shelfcast.plans.ingest import ingest_folder
 from shelfcast.plans.prepare import prepare_panel
 from shelfcast.queries.steps import csv_sink
+from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.sinks import read_saved, write_csv, write_parquet
 from shelfcast.sources.tables import read_table
-from shelfcast.sources.uploads import parse_lines
+from shelfcast.sources.uploads import parse_lines, read_upload_files
 from shelfcast.sources.workspace import scratch_folder, shared_folder
 from tests.messy_tables import HEADER
-from tests.support import arrow_table, assert_same_rows, day, frame, write_tables
+from tests.support import arrow_table, assert_same_rows, day, frame, panel_of, write_tables
 
 
 def test_missing_table(spark, tmp_path):
@@ -126,3 +133,32 @@ def test_a_folder_of_uploads_can_be_ingested_twice(spark, tmp_path):
         (2, "bad_header"),
         (3, "bad_value"),
     ]
+
+
+def test_hidden_uploads_are_reported(spark, tmp_path, caplog):
+    for name in ("seen.csv", "_draft.csv", ".old.csv"):
+        (tmp_path / name).write_text(HEADER)
+    assert read_upload_files(spark, str(tmp_path)).count() == 1
+    assert "['.old.csv', '_draft.csv']" in caplog.text
+
+
+def test_extra_numeric_columns_reach_the_model_on_request(spark, tmp_path):
+    folder = write_tables(tmp_path / "raw", stores=[(1, "Oakby", "North", "corner", 1)], oil_quotes=[(day(0), 50.0)])
+    prices = {number: 1 + number**2 % 11 for number in range(520) if number != 400}
+    sales = [(number, day(number), 1, "A", 100 / price, 0, price, "text") for number, price in prices.items()]
+    pq.write_table(arrow_table(sales, f"{SCHEMAS['daily_sales']}, price INT, note STRING"), f"{folder}/daily_sales.parquet")
+    assert "price" not in read_table(spark, folder, "daily_sales").columns
+
+    panel = prepare_panel(spark, folder, f"{tmp_path}/panel", extra_columns=True).panel
+    assert "note" not in panel.rows.columns
+    assert [row.date for row in panel.rows.where("price IS NULL").collect()] == [day(400)]
+    features = build_features(spark, panel.path, f"{tmp_path}/features").rows
+    inputs = describe_inputs(features.select(*panel.rows.columns), f"{tmp_path}/report", Boosting(trees=1, depth=2))
+    assert inputs.orderBy("importance").select("feature", "train_rows").collect()[-1] == ("price", 520 - 365 - 16 - 1)
+
+
+def test_diagnostics_use_the_measures_that_a_panel_has(spark):
+    panel = panel_of(spark, {"A": [1] * 99 + [50], "B": [2] * 100}).withColumn("oil_price", F.lit(None).cast("double"))
+    assert daily_totals(panel).columns == ["date", "n_series", "sales", "sales_log1p"]
+    (unusual,) = flag_unusual_days(panel).where("outlier_iso_forest").collect()
+    assert unusual[:4] == (day(99), 52, None, None)

@@ -1,5 +1,6 @@
 """Streams end in the same table whatever the batching, the order of arrival, redelivery and stops."""
 
+import datetime as dt
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,8 +13,8 @@ from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.uploads import parse_lines, rejected_lines
 from shelfcast.streaming.catalog import STREAMS, open_stream
-from tests.messy_tables import messy_tables
-from tests.support import arrow_table, assert_same_rows, frame, run_sql
+from tests.messy_tables import HEADER, messy_tables
+from tests.support import arrow_table, assert_same_rows, day, frame, run_sql, write_tables, written_plans
 
 EXPECTED = {
     "current_sales": streams_sql.STREAM_SALES_UPSERT,
@@ -76,3 +77,25 @@ def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
     finally:
         query.stop()
     assert_same_rows(stream.table.read(), run_sql(EXPECTED["current_totals"], messy_folder))
+
+
+def test_series_state_advances_without_the_export_and_follows_a_moved_first_sale(spark, tmp_path):
+    sales = [(number, day(number), 1, "A", float(number % 5), 0) for number in range(40)]
+    reports = [(40, 3.0), (43, 9.0), (1, 0.0)]
+    feed = [(number, dt.datetime(2024, 3, 1 + number), day(on), 1, "A", sold, 0) for number, (on, sold) in enumerate(reports)]
+    deliver(tmp_path, "daily_sales", "all", sales)
+    for number, message in enumerate(feed):
+        deliver(tmp_path, "sales_feed", f"night{number}", [message])
+        with written_plans() as plans:
+            state = open_stream(spark, "series_state", str(tmp_path), str(tmp_path / "output")).catch_up()
+        assert any("daily_sales" in plan for plan in plans) == (number == 0)
+        assert any("output/export" in plan for plan in plans) == (number != 1)
+        so_far = write_tables(tmp_path / f"whole{number}", daily_sales=sales, sales_feed=feed[: number + 1])
+        assert_same_rows(state, run_sql(EXPECTED["series_state"], so_far))
+
+
+def test_a_sum_that_overflows_does_not_stop_the_intake(spark, tmp_path):
+    lines = [f"{number},2024-01-01,1,A,2.5,{2**63 - 1}" for number in (1, 2)]
+    folder = write_tables(tmp_path / "raw", sales_uploads=[(1, "huge.csv", "\n".join([HEADER, *lines]))])
+    (totals,) = open_stream(spark, "monthly_intake", folder, str(tmp_path / "output")).catch_up().collect()
+    assert (totals.n_lines, totals.sales, totals.onpromotion) == (2, 5, None)
