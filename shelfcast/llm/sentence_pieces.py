@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfcast.errors import InputError
-from shelfcast.llm.tasks import Memo, per_worker, text_slices, utf8
+from shelfcast.llm.tasks import Memo, per_worker, room_for, text_slices, utf8
 
 MARK = "▁"
 
@@ -69,7 +69,8 @@ def encode_pieces(
             yield rows
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), utf8(F.col(text_column)).alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id bigint, ids array<int>" + (", round_trip boolean" if verify else ""))
+    schema = "doc_id bigint, ids array<int>" + (", round_trip boolean" if verify else "")
+    return texts.mapInArrow(encode_batches, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
@@ -102,7 +103,7 @@ class PieceModel:
         texts = [piece[_TEXT].decode() for piece in pieces]
         types = [piece.get(_TYPE, _NORMAL) for piece in pieces]
         normal = [number for number, kind in enumerate(types) if kind == _NORMAL]
-        self._scores = {texts[number]: struct.unpack("<f", pieces[number].get(_SCORE, bytes(4)))[0] for number in normal}
+        self._scores = {texts[n]: struct.unpack("<f", pieces[n].get(_SCORE, bytes(4)))[0] for n in normal}
         model_type = _setting(content, _TRAINER, _MODEL_TYPE, _UNIGRAM)
         spans_words = re.compile(f"[^{MARK}]{MARK}|.\n|\n.", re.DOTALL).search
         if model_type not in (_UNIGRAM, _BPE) or set(types) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
@@ -120,6 +121,7 @@ class PieceModel:
         self._endings = Memo(self._pieces_ending, _REMEMBERED_STEPS)
         self._transitions = Memo(self._survives_merging, _REMEMBERED_STEPS)
         self._words: dict[str, bytes] = {}
+        self._room_taken = 0
 
         self._surfaces = np.array(list(map(_surface, texts, types)), object)
         has_dummy_prefix = _setting(content, _NORMALIZER, _ADD_DUMMY_PREFIX, 1)
@@ -128,9 +130,10 @@ class PieceModel:
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
         split = [self._split_words(self._normalise(text)) for text in texts]
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
+        if self._room_taken > _REMEMBERED_WORDS:
+            self._words, self._room_taken = {}, 0
         new_words = set(filterfalse(self._words.__contains__, chain.from_iterable(split)))
+        self._room_taken += sum(map(room_for, new_words))
         self._words.update(self._walk_trie(sorted(new_words)))
         encoded = [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<i4") for words in split]
         return encoded if self._byte_ids else list(map(self._fuse_unknowns, encoded))

@@ -50,23 +50,36 @@ def signatures(sets: Sequence[np.ndarray], size: int = SIGNATURE_SIZE) -> np.nda
     """
     unset = np.iinfo(np.uint64).max
     least = np.full((len(sets), size), unset)
-    states = np.concatenate(sets)
-    owners = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(states))
-    shuffle_starts = np.arange(len(states)) * size
-    for rank in range(size):
-        if not len(states):
+    counts = np.array([len(elements) for elements in sets])
+    active = np.flatnonzero(counts)
+    states, signature_starts = np.concatenate(sets), np.repeat(active * size, counts[active])
+
+    def draw(rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each element's pick among the places from ``rank`` on, and its offer."""
+        bits = _mix(states + (rank + 1) * _STEP % 2**64)
+        picks = rank + (((bits & 0xFFFFFFFF) * (size - rank)) >> 32).view(np.int64)
+        return picks, (rank << _FRACTION_BITS) | (bits >> (64 - _FRACTION_BITS))
+
+    # The first pick is the slot itself. That settles large sets, which thus never need room for shuffles.
+    slots, offers = draw(0)
+    shuffles = shuffle_starts = None
+    for rank in range(1, size + 1):
+        np.minimum.at(least.reshape(-1), signature_starts + slots, offers)
+        unfinished = least[active].max(axis=1) == unset
+        if not unfinished.any():
             break
-        states += _STEP
-        draws = _mix(states)
-        picks = shuffle_starts + rank + (((draws & 0xFFFFFFFF) * (size - rank)) >> 32).view(np.int64)
+        going_on = slice(None) if unfinished.all() else np.repeat(unfinished, counts[active])
+        active, states, signature_starts = active[unfinished], states[going_on], signature_starts[going_on]
+        if shuffles is None:
+            shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(states))
+            shuffle_starts = np.arange(len(states)) * size
+            shuffles[shuffle_starts + slots[going_on]] = 0
+        else:
+            shuffle_starts = shuffle_starts[going_on]
+        picks, offers = draw(rank)
+        picks += shuffle_starts
         slots = shuffles[picks]
         shuffles[picks] = shuffles[shuffle_starts + rank]
-        offers = (rank << _FRACTION_BITS) | (draws >> (64 - _FRACTION_BITS))
-        np.minimum.at(least.reshape(-1), owners * size + slots, offers)
-        going_on = (least.max(axis=1) == unset)[owners]
-        if not going_on.all():
-            states, owners, shuffle_starts = states[going_on], owners[going_on], shuffle_starts[going_on]
     return least
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from typing import Any
 
 import numpy as np
@@ -14,24 +14,32 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
+_ORDINARY_WORD_LENGTH = 24
 
 
 class Memo(dict):
-    """The results of ``compute``, forgotten whenever there are ``limit`` of them.
+    """The results of ``compute``, forgotten whenever they take the room of ``limit`` ordinary words.
 
     Looking up a known key runs no Python code, which makes ``map(memo.__getitem__, words)`` fast.
     """
 
     def __init__(self, compute: Callable[[Any], Any], limit: int) -> None:
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._room_taken = compute, limit, 0
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self._limit:
+    def __missing__(self, key: Sized) -> Any:
+        if self._room_taken >= self._limit:
             self.clear()
+            self._room_taken = 0
+        self._room_taken += room_for(key)
         value = self[key] = self._compute(key)
         return value
 
 
+def room_for(word: Sized) -> int:
+    """As how many ordinary words one counts in memory. In a script without spaces, it may be a whole page."""
+    return 1 + len(word) // _ORDINARY_WORD_LENGTH
+
+
 def per_worker(spark: SparkSession, build: Callable[[bytes], Any], content: bytes) -> Callable[[], Any]:
     """Broadcast a model file's ``content``. The returned function builds the model once per Python worker."""
     shipped = spark.sparkContext.broadcast({"content": content})
