@@ -78,7 +78,8 @@ def nearest_neighbours(
     rows, asked = (_usable(side, id_column, vector_column) for side in (vectors, queries))
     index = _Index.build(rows, settings, confidence)
     probes = materialize(index.with_cells(asked).withColumn("query", F.monotonically_increasing_id()))
-    at_home = materialize(index.search(probes.withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)}), k))
+    first_probes = probes.withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)})
+    at_home = materialize(index.search(first_probes, k, first_shards_only=True))
 
     floors = at_home.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
     bounded = probes.join(floors, "query", "left").fillna({"floor": -math.inf})
@@ -101,9 +102,13 @@ class _Projection:
     max_norm: float
     stretch: float
 
+    @property
+    def width(self) -> int:
+        return len(self.matrix) - 1
+
     def vectors(self, lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
         lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-        return lists.flatten().to_numpy().astype(float).reshape(len(lists), len(self.matrix) - 1)
+        return lists.flatten().to_numpy().astype(float).reshape(len(lists), self.width)
 
     def of_rows(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.max_norm
@@ -137,7 +142,7 @@ class _Index:
         n_rows, width, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(_norm(F.col("vector")))).first()
         matrix = np.random.default_rng(settings.seed).standard_normal(((width or 1) + 1, settings.dimensions))
         projection = _Projection(matrix, max_norm or 1.0, chi_squared_quantile(confidence, settings.dimensions))
-        rows = _resized(rows, len(matrix) - 1)
+        rows = _resized(rows, projection.width)
 
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -151,14 +156,15 @@ class _Index:
         return cls(placed, projection, tree, _parts_per_cell(placed, tree, settings.shard_rows), settings)
 
     def with_cells(self, queries: DataFrame) -> DataFrame:
-        return _with_cells(_resized(queries, len(self.projection.matrix) - 1), self.projection, self.tree, as_queries=True)
+        """``queries`` with the ``cell`` that each lies in."""
+        return _with_cells(_resized(queries, self.projection.width), self.projection, self.tree, as_queries=True)
 
     def further_probes(self, queries: DataFrame) -> DataFrame:
         """Each query once for every shard, but the one searched first, in the cells that its ``floor`` leaves open."""
         projection, tree, occupied = self.projection, self.tree, self.n_shards > 0
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (whole.slice(at, _ROUTED_AT_ONCE) for whole in batches for at in range(0, len(whole), _ROUTED_AT_ONCE)):
+            for batch in _in_slices(batches, _ROUTED_AT_ONCE):
                 vectors = projection.vectors(batch["vector"])
                 reach = projection.reach(batch["floor"].to_numpy(), projection.best_scores(vectors))
                 near = (tree.gaps(projection.of_queries(vectors)) <= reach[:, None]) & occupied
@@ -169,16 +175,18 @@ class _Index:
         visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), _of_cell(self.n_shards) - 1)))
         return visits.where((F.col("cell") != F.col("home")) | (F.col("shard") > 0))
 
-    def search(self, probes: DataFrame, k: int) -> DataFrame:
+    def search(self, probes: DataFrame, k: int, first_shards_only: bool = False) -> DataFrame:
         """The best ``k`` rows that each probe finds at or above its ``floor`` in its ``cell`` and ``shard``."""
         projection = self.projection
         n_blocks = _parts_per_cell(probes, self.tree, self.settings.query_rows, "shard")
         asking = probes.withColumn("block", F.pmod(F.hash("query"), _of_cell(n_blocks)))
         shards = self.rows.where(_of_cell(n_blocks) > 0).select(
             "*",
-            F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), _of_cell(self.n_shards)).alias("shard"),
+            F.pmod(F.hash("id", "_metadata.row_index"), _of_cell(self.n_shards)).alias("shard"),
             F.explode(F.sequence(F.lit(0), _of_cell(n_blocks) - 1)).alias("block"),
         )
+        if first_shards_only:
+            shards = shards.where(F.col("shard") == 0)
 
         def search_tile(rows: pa.Table, queries: pa.Table) -> pa.Table:
             return _Search(projection, rows, queries, k).run()
@@ -246,6 +254,10 @@ class _Search:
         self._floors[changed] = np.maximum(self._floors[changed], self._top_scores[changed, -1])
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, n_rows) for batch in batches for start in range(0, len(batch), n_rows))
+
+
 def _grouped(keys: np.ndarray) -> dict[int, np.ndarray]:
     """The positions of each distinct key."""
     order = np.argsort(keys, kind="stable")
@@ -267,7 +279,8 @@ def _resized(rows: DataFrame, width: int) -> DataFrame:
     """Pad vectors to ``width``. Components beyond it meet only zeros and are cut."""
     vector = F.col("vector")
     zeros = F.array_repeat(F.lit(0), width).cast(rows.schema["vector"].dataType.simpleString())
-    return rows.withColumn("vector", F.when(F.size(vector) == width, vector).otherwise(F.slice(F.concat(vector, zeros), 1, width)))
+    resized = F.slice(F.concat(vector, zeros), 1, width)
+    return rows.withColumn("vector", F.when(F.size(vector) == width, vector).otherwise(resized))
 
 
 def _with_cells(rows: DataFrame, projection: _Projection, tree: KdTree, as_queries: bool) -> DataFrame:
