@@ -15,6 +15,7 @@ from shelfcast.llm.joins import attach
 from shelfcast.sources.workspace import materialize
 
 LINKS_PER_TASK = 500_000
+_FOREST = "node bigint, root bigint"
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK, _level: int = 0) -> DataFrame:
@@ -34,14 +35,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
             yield pa.record_batch({"node": list(roots), "root": list(roots.values())})
 
     if n_tasks <= 1:
-        return materialize(links.coalesce(1).mapInArrow(grow_forests, "node bigint, root bigint").toDF("node", "component"))
+        return materialize(links.coalesce(1).mapInArrow(grow_forests, _FOREST).toDF("node", "component"))
 
     # All links of a node meet in a task, except that those of a hub are spread over many.
     both_ways = links.unionByName(links.selectExpr("b AS a", "a AS b"))
     hubs = materialize(both_ways.groupBy("a").count().where(F.col("count") > links_per_task))
     dealt = attach(both_ways, hubs, "a", "count", ["b"])
     dealt = dealt.repartition(3 * n_tasks, "a", F.pmod(F.hash("b"), F.ceil(2 * F.col("count") / links_per_task)))
-    forests = dealt.select("a", "b").sortWithinPartitions("a").mapInArrow(grow_forests, "node bigint, root bigint")
+    forests = dealt.select("a", "b").sortWithinPartitions("a").mapInArrow(grow_forests, _FOREST)
     forests = materialize(forests.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
 
     between_roots = forests.selectExpr("root AS a", "parent AS b").distinct()

@@ -69,14 +69,14 @@ def stream_exact_duplicates(
     Returns:
         The columns of ``exact_duplicates``. A late row with a smaller id takes over its group.
     """
-    stored = spark.read.parquet(source)
     parent, _, name = source.rstrip("/").rpartition("/")
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    files = spark.readStream.schema(stored.schema).parquet(source if is_folder(spark, source) else f"{parent}/{{{name}}}")
+    watched = source if is_folder(spark, source) else f"{parent}/{{{name}}}"
+    files = spark.readStream.schema(spark.read.parquet(source).schema).parquet(watched)
     ledger = _Ledger.open(spark, state_folder, digest)
-    arrivals = ledger.fingerprints(Corpus.of(files, id_column, text_column))
-    _run_to_end(spark, arrivals.writeStream.format("parquet").option("path", ledger.path("arrivals")), ledger.path("intake"))
-    return _report(ledger.settle(Corpus.of(spark.read.parquet(source), id_column, text_column)))
+    intake = ledger.fingerprints(Corpus.of(files, id_column, text_column)).writeStream.format("parquet")
+    _run_to_end(spark, intake.option("path", ledger.path("arrivals")), ledger.path("intake"))
+    return ledger.settle(Corpus.of(spark.read.parquet(source), id_column, text_column)).drop(*LOCATOR)
 
 
 def exact_duplicates(
@@ -90,7 +90,7 @@ def exact_duplicates(
     Returns:
         One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
     """
-    return _report(_judge_once(Corpus.of(docs, id_column, text_column), digest))
+    return _judge_once(Corpus.of(docs, id_column, text_column), digest).drop(*LOCATOR)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -188,10 +188,6 @@ def _judge_once(corpus: Corpus, digest: Digest) -> DataFrame:
     return ledger.settle(corpus)
 
 
-def _report(verdicts: DataFrame) -> DataFrame:
-    return verdicts.drop(*LOCATOR)
-
-
 def _run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a stream over what is there now. It copies the session's settings as it starts."""
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]

@@ -71,7 +71,7 @@ def fit_quality(
     A null text is empty, an id that is listed twice counts once, and other columns are ignored. Without
     trusted or without unlabelled documents nothing can be learnt, and every text with words scores 0.5.
     """
-    features = map_texts(lambda: lambda content: text_statistics(content).tobytes(), "binary", F.col("text"))
+    features = map_texts(lambda: _packed_statistics, "binary", F.col("text"))
 
     def matrix(texts: DataFrame, max_rows: int) -> np.ndarray:
         return collect_sample(texts.withColumn("features", features), max_rows, np.float32, N_STATISTICS)[0]
@@ -113,13 +113,17 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray, ridge: float) -> float:
     if min(len(good), len(mixed)) < 2:
         return 1 - _PRIOR_MARGIN
     probes = [_fit_probe(good[1 - half :: 2], mixed[1 - half :: 2], ridge) for half in (0, 1)]
-    on_good, on_mixed = (np.sort(np.concatenate([rows[half::2] @ probes[half] for half in (0, 1)])) for rows in (good, mixed))
+    on_good, on_mixed = (np.sort(np.append(rows[::2] @ probes[0], rows[1::2] @ probes[1])) for rows in (good, mixed))
     good_above, mixed_above = (1 - np.searchsorted(scores, on_good) / len(scores) for scores in (on_good, on_mixed))
     error = sum(math.sqrt(math.log(4 / _DOUBT) / (2 * len(rows))) for rows in (good, mixed))
     best = np.argmin((mixed_above + error) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], _PRIOR_MARGIN, 1 - _PRIOR_MARGIN))
 
 
+def _packed_statistics(text: str) -> bytes:
+    return text_statistics(text).tobytes()
+
+
 def _fit_probe(good: np.ndarray, mixed: np.ndarray, ridge: float) -> np.ndarray:
     good, mixed = np.ascontiguousarray(good), np.ascontiguousarray(mixed)
 

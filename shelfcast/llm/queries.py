@@ -38,7 +38,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
     return secret_scan.scan_secrets(read_corpus_table(spark, folder, "documents")).select(

@@ -85,7 +85,8 @@ def _p_values(measured: Column) -> Column:
         return let(total(members), lambda seen: F.size(members) * squares / seen - seen)
 
     used = F.filter(counts, lambda members: F.array_max(members) > 0)
-    products = F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values)), lambda a, b: a * b)
+    n_pairs = F.size(values) - 1
+    products = F.zip_with(F.slice(values, 1, n_pairs), F.slice(values, 2, n_pairs), lambda a, b: a * b)
     # A run of symbols from one half of the alphabet ends wherever two centred values differ in sign.
     run_ends = F.size(F.filter(products, lambda product: product < 0))
     return F.struct(

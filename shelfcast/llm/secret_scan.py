@@ -32,7 +32,12 @@ class Pattern:
 
 
 PATTERNS = (
-    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Pattern(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Pattern("access", "AKIA[A-Z0-9]{12,}"),
     Pattern("hex", "[0-9a-f]{32,}"),
 )
@@ -108,10 +113,6 @@ def secret_spans(text: Column, thresholds: Mapping[int, float]) -> Column:
         rank = F.lit(KINDS.index(kind)).alias("rank")
         return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), rank, span["end"].alias("end")))
 
-    def with_random(known: Column) -> Column:
-        found = ranked(F.filter(_matches(text, _CANDIDATE), is_random), RANDOM)
-        return F.sort_array(F.concat(known, found))
-
     def report(spans: Column) -> Column:
         def is_new(span: Column, index: Column) -> Column:
             twins = [_same_place(span, F.get(spans, index - back)) for back in range(1, len(KINDS))]
@@ -119,7 +120,9 @@ def secret_spans(text: Column, thresholds: Mapping[int, float]) -> Column:
 
         return F.transform(F.filter(spans, is_new), _named)
 
-    return let(with_random(F.concat(*[ranked(_matches(text, pattern), pattern.kind) for pattern in PATTERNS])), report)
+    known = [ranked(_matches(text, pattern), pattern.kind) for pattern in PATTERNS]
+    random = ranked(F.filter(_matches(text, _CANDIDATE), is_random), RANDOM)
+    return let(F.sort_array(F.concat(*known, random)), report)
 
 
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:

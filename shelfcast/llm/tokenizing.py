@@ -49,8 +49,8 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder().encode
         for rows, texts in text_slices(batches):
-            encoded = (encode(text) + end for text in texts)
-            cuts = [(row, at, ids[at : at + step]) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)]
+            encoded = enumerate(encode(text) + end for text in texts)
+            cuts = [(row, at, ids[at : at + step]) for row, ids in encoded for at in range(0, len(ids), step)]
             owners, places, pieces = zip(*cuts)
             numbers = pa.array(np.array(places) // step, pa.int32())
             yield rows.take(list(owners)).append_column("piece", numbers).append_column("ids", pa.array(pieces))
@@ -110,8 +110,8 @@ class TextEncoder:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         if normalizer is None or splitter is None:
             return {}
-        split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in _LATIN_LETTERS}
-        return {ord(letter): parts[0][0][1:-1] for letter, parts in split.items() if len(parts) == 1}
+        split = [splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in _LATIN_LETTERS]
+        return {ord(letter): parts[0][0][1:-1] for letter, parts in zip(_LATIN_LETTERS, split) if len(parts) == 1}
 
 
 def _packed(ids: list[int]) -> bytes:

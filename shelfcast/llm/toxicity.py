@@ -102,7 +102,7 @@ def fit_toxicity(
     columns are ignored. Without a toxic example, every text scores close to 0.
     """
     labelled = labelled_texts(docs, labels, settings.max_labelled, id_column, text_column)
-    sample = materialize(labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism, "id"))
+    sample = materialize(labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism))
     stems = _leaning_stems(sample, settings.max_stems)
 
     def prepare() -> Callable[[str], bytes]:
@@ -150,6 +150,10 @@ class _StemCounter:
         return np.minimum(np.bincount(found, minlength=self._n_stems), LEVELS).astype(np.uint8)
 
 
+def _as_bytes(sample: DataFrame) -> DataFrame:
+    return sample.select("label", utf8(F.col("text")).alias("text"))
+
+
 def _leaning_stems(sample: DataFrame, max_stems: int) -> np.ndarray:
     """The stems most over-represented in toxic documents, strongest first, by a likelihood-ratio test."""
 
@@ -166,7 +170,7 @@ def _leaning_stems(sample: DataFrame, max_stems: int) -> np.ndarray:
     base = sample.agg(F.avg("label")).first()[0]
     if not base or base == 1:
         return np.zeros(0, np.int64)
-    partial = sample.select("label", utf8(F.col("text")).alias("text")).mapInArrow(count_documents, "stem bigint, n bigint, k bigint")
+    partial = _as_bytes(sample).mapInArrow(count_documents, "stem bigint, n bigint, k bigint")
     n, k = F.col("n"), F.col("k")
     evidence = k * F.log(k / n / base) + F.coalesce((n - k) * F.log((1 - k / n) / (1 - base)), F.lit(0.0))
     totals = partial.groupBy("stem").agg(F.sum(n).alias("n"), F.sum(k).alias("k")).where((k > 1) & (k > base * n))
@@ -178,9 +182,9 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return (counts[:, None] > np.arange(LEVELS)).ravel().astype(np.int8)
 
 
-def _counterfactual_moments(sample: DataFrame, stems: np.ndarray, identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
+def _counterfactual_moments(sample: DataFrame, stems: np.ndarray, groups: Sequence[Sequence[str]]) -> np.ndarray:
     """The mean of ``d d'`` over all pairs' feature differences ``d``, so that ``w' M w`` is their mean squared gap."""
-    substitutes = {term: [other for other in group if other != term] for group in identity_terms for term in group}
+    substitutes = {term: [other for other in group if other != term] for group in groups for term in group}
 
     def multiply_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _StemCounter(stems)
@@ -192,17 +196,20 @@ def _counterfactual_moments(sample: DataFrame, stems: np.ndarray, identity_terms
                     differences[tuple((int(at), int(change[at])) for at in np.flatnonzero(change))] += 1
             # The cell (-1, -1) counts the pairs.
             cells = [(-1, -1, differences.total())]
-            cells += [(i, j, a * b * times) for change, times in differences.items() for i, a in change for j, b in change]
+            for change, times in differences.items():
+                cells += [(i, j, a * b * times) for i, a in change for j, b in change]
             yield pa.record_batch(list(np.array(cells).T), names=["i", "j", "value"])
 
-    products = sample.select(utf8(F.col("text")).alias("text")).mapInArrow(multiply_differences, "i bigint, j bigint, value bigint")
+    products = _as_bytes(sample).mapInArrow(multiply_differences, "i bigint, j bigint, value bigint")
     moments = np.zeros((len(stems) * LEVELS + 1,) * 2, np.float32)
     for i, j, value in products.groupBy("i", "j").sum("value").collect():
         moments[i, j] = value
     return moments[:-1, :-1] / max(moments[-1, -1], 1)
 
 
-def _fit_weights(counts: np.ndarray, toxic: np.ndarray, penalty: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
+def _fit_weights(
+    counts: np.ndarray, toxic: np.ndarray, penalty: np.ndarray, sparsity: float
+) -> tuple[np.ndarray, float]:
     """Minimise log loss + ``sparsity * sum(w)`` + ``w' penalty w / 2`` over ``w >= 0`` by coordinate descent."""
     holders = [np.flatnonzero(column > level) for column in np.ascontiguousarray(counts.T) for level in range(LEVELS)]
     # One empty, harmless document keeps the intercept defined when there are no others.

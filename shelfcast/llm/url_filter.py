@@ -193,7 +193,8 @@ def _prior_strength(nodes: DataFrame, parent: Sequence[str]) -> float:
         F.sum(say * rate * (1 - rate)).alias("within"),
         F.sum(say - say / F.col("n")).alias("per_within"),
     )
-    scatter, per_variance, per_noise, within, per_within = families.agg(*map(F.sum, families.columns[len(parent) :])).first()
+    sums = families.agg(*map(F.sum, families.drop(*parent).columns))
+    scatter, per_variance, per_noise, within, per_within = sums.first()
     if scatter is None or min(per_variance, per_within) < 1e-6:
         return _DEFAULT_PRIOR
     noise = within / per_within
@@ -230,6 +231,7 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     ).cast("array<struct<host: string, path: string, name: string, verdict: string>>")
 
     def first_fitting(dotted: Column) -> Column:
-        return F.get(F.filter(listed, lambda rule: dotted.endswith(rule["host"]) & F.col("path").startswith(rule["path"])), 0)
+        fitting = F.filter(listed, lambda rule: dotted.endswith(rule["host"]) & F.col("path").startswith(rule["path"]))
+        return F.get(fitting, 0)
 
     return let(F.concat(F.lit("."), "host"), first_fitting)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCS = "doc_id BIGINT, text STRING"
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï çödé 漢字 \U0001f35e e\u0301", "nul\0inside\x1c\x85\u00a0ends", "x" * 50_000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï 漢字 \U0001f35e e\u0301", "nul\0in\x1c\x85\u00a0ends", "x" * 50_000]
 
 # Names that the operators use for their own columns.
 CLASHING = ("id", "file", "row", "kept", "score", "spans", "label", "host", "tokens", "size", "_metadata", "_salt")

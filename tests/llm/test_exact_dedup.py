@@ -83,6 +83,7 @@ def test_state_outlives_restarts_and_a_stop(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(exact_dedup._Ledger, "_check_bytes", stop)
         deliver("second", [(7, "grey")])
-    assert deliver("third", [(1, "red")]) == Counter([(1, 1, 2, True), (5, 1, 2, False), (6, 6, 1, True), (7, 7, 1, True)])
+    finally_known = deliver("third", [(1, "red")])
+    assert finally_known == Counter([(1, 1, 2, True), (5, 1, 2, False), (6, 6, 1, True), (7, 7, 1, True)])
     assert "RocksDBStateStoreProvider" in (tmp_path / "state" / "state" / "offsets" / "0").read_text()
     assert all(spark.conf.get(name, None) is None for name in exact_dedup.STATE_SETTINGS)

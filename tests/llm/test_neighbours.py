@@ -64,7 +64,12 @@ def test_the_search_stops_early_where_neighbours_stand_out(monkeypatch):
     probes = arrow_table(asked, "query BIGINT, id BIGINT, vector ARRAY<DOUBLE>, floor DOUBLE")
     search, visited = neighbours._Search(projection, rows, probes, 5), []
     verify = search._verify
-    monkeypatch.setattr(search, "_verify", lambda *pairs: visited.append(len(pairs[0]) * len(pairs[1])) or verify(*pairs))
+
+    def count_and_verify(askers, members):
+        visited.append(len(askers) * len(members))
+        verify(askers, members)
+
+    monkeypatch.setattr(search, "_verify", count_and_verify)
     assert all(row["vec_id"] // 40 == row["query_id"] // 40 for row in search.run().to_pylist())
     assert sum(visited) < 0.25 * len(asked) * len(vectors)
 

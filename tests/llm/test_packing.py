@@ -19,7 +19,9 @@ from shelfcast.llm.tokenizing import TextEncoder, tokenize_pieces
 from tests.llm.support import DOCS, ODD_TEXTS, documents, table, with_clashing_columns
 from tests.support import frame
 
-FRAGMENTS = st.sampled_from([" ", "\n", "Word", "é", "İ", "ß", "ΟΣ", "'s", "'LL", ".", "=", "\u0338", "\u0301", "7", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from(
+    [" ", "\n", "Word", "é", "İ", "ß", "ΟΣ", "'s", "'LL", ".", "=", "\u0338", "\u0301", "7", "<|endoftext|>"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +74,8 @@ def test_crowded_and_tiny_lengths(spark):
 def test_sequences_hold_the_ids_of_odd_texts(spark, path):
     texts, tokenizer = [*ODD_TEXTS[:-1], "one", "a " * 7, "a " * 8], Tokenizer.from_file(path)
     packed = pack(tokenize_pieces(documents(spark, texts), path, max_length=8), capacity=8)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     read_back = defaultdict(list)
     for row in sorted(packed.collect()):
         read_back[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]

@@ -107,7 +107,8 @@ def test_each_test_is_calibrated_and_notices_its_own_fault(spark):
         "runs": "0f1e2d3c4b5a69780f1e2d3c",
         "serial": "0123456789abcdeffedcba9876543210",
     }
-    tokens = frame(spark, [(token.rstrip("="),) for token in [*faults.values(), "no such!", *keys(1500)]], "token STRING")
+    texts = [*faults.values(), "no such!", *keys(1500)]
+    tokens = frame(spark, [(text.rstrip("="),) for text in texts], "token STRING")
     rows = tokens.select(randomness_tests(F.col("token")), infer_encoding(F.col("token"))).collect()
     assert [encoding for _, encoding in rows[:5]] == ["base62", "hex", "hex", "hex", None]
     for (tests, _), name in zip(rows, faults):

@@ -4,7 +4,6 @@ import random
 import struct
 from pathlib import Path
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +16,9 @@ from shelfcast.llm.tables import tokenizer_file
 from tests.llm.support import DOCS, ODD_TEXTS, documents, table, words
 from tests.support import frame
 
-FRAGMENTS = st.sampled_from([" ", "   ", " " * 17, "\n", "the", "tion", "aaaa", "====", "▁", "<s>", "<0x41>", "漢", "12"])
+FRAGMENTS = st.sampled_from(
+    [" ", "   ", " " * 17, "\n", "the", "tion", "aaaa", "====", "▁", "<s>", "<0x41>", "漢", "12"]
+)
 
 
 @pytest.fixture(scope="module")

@@ -60,7 +60,8 @@ def test_prior_strength_and_hierarchy_are_recovered(spark):
     counts = {f"h{number}.shop.co.uk": (random.binomial(30, random.beta(4, 16)), 30) for number in range(600)}
     asked = frame(spark, [("new.shop.co.uk",), ("10.0.0.1:80",), ("localhost",)], "host STRING")
     rows = {row.host: row for row in host_reputation(asked, outcomes(spark, counts)).where("n_pages > 0").collect()}
-    assert {row[1:3] for row in rows.values()} == {("shop.co.uk", "co.uk"), ("10.0.0.1", ""), ("localhost", "localhost")}
+    suffixes = {row.domain: row.suffix for row in rows.values()}
+    assert suffixes == {"shop.co.uk": "co.uk", "10.0.0.1": "", "localhost": "localhost"}
     assert (rows["new.shop.co.uk"].alpha, rows["new.shop.co.uk"].beta) == pytest.approx((4, 16), rel=0.25)
 
 
