@@ -176,7 +176,9 @@ def in_pool(key: Sequence[Column | str], n_rows: int, settings: Isolation = Isol
     return _drawn(_draw(key, settings), _pool_size(n_rows, settings) / max(n_rows, 1))
 
 
-def isolate_days(totals: DataFrame, inputs: Sequence[str], spec: PanelSpec, settings: Isolation = Isolation()) -> DataFrame:
+def isolate_days(
+    totals: DataFrame, inputs: Sequence[str], spec: PanelSpec, settings: Isolation = Isolation()
+) -> DataFrame:
     """Each day's ``inputs``, the target first, with its ``score`` and ``outlier_iso_forest`` by a forest per series."""
     series = _with_isolation(pack_series(totals, spec, inputs[1:]), inputs, settings)
     return unpack_series(series, _ISOLATION)

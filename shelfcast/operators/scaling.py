@@ -36,7 +36,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def having_keys(rows: DataFrame, keys: DataFrame, n_keys: int, how: str = "left_semi") -> DataFrame:
     """The rows that match one of ``n_keys`` bare ``keys``. Up to ``MAX_BROADCAST_KEYS`` the rows do not move."""
-    return rows.join(F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys, keys.columns, how).select(*rows.columns)
+    sized = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+    return rows.join(sized, keys.columns, how).select(*rows.columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int) -> DataFrame:

@@ -139,7 +139,8 @@ class KeyedTable:
     def _period(self) -> Column:
         if self.dated_by:
             return F.date_format(self.dated_by, "yyyy-MM")
-        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.n_buckets)).cast("string") if self.n_buckets > 1 else F.lit("all")
+        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(self.n_buckets))
+        return bucket.cast("string") if self.n_buckets > 1 else F.lit("all")
 
     def _periods_of(self, rows: DataFrame) -> list[str]:
         """This list is bounded: it has one entry per month or bucket."""

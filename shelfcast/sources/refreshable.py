@@ -65,7 +65,8 @@ class RefreshableTable:
         """Replace whatever lies at ``path`` by ``rows``, which have seen no message."""
         table = cls(KeyedTable(rows.sparkSession, path, rows.schema, SALES.row_key, SALES.time))
         table.rows.replace(rows)
-        write_json(rows.sparkSession, _record(path, 0, "applied"), {**_as_json(coverage), "schema": rows.schema.jsonValue()})
+        created = {**_as_json(coverage), "schema": rows.schema.jsonValue()}
+        write_json(rows.sparkSession, _record(path, 0, "applied"), created)
         return table
 
     @staticmethod

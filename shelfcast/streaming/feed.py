@@ -77,8 +77,9 @@ def series_state(feed: DataFrame, sales: DataFrame, folder: str) -> TableStream:
     and only from their buckets. A replayed batch looks like a correction, so it changes nothing.
     """
     export = _bucketed_export(sales, f"{folder}/export")
-    log = saved_table(feed, f"{folder}/messages", SCHEMAS["sales_feed"], ["store_nbr", "msg_id"], None, export.n_buckets)
-    table = saved_table(feed, f"{folder}/series_state", STATE_SCHEMA, list(SALES.keys), None, export.n_buckets)
+    n_buckets = export.n_buckets
+    log = saved_table(feed, f"{folder}/messages", SCHEMAS["sales_feed"], ["store_nbr", "msg_id"], None, n_buckets)
+    table = saved_table(feed, f"{folder}/series_state", STATE_SCHEMA, list(SALES.keys), None, n_buckets)
 
     def apply(batch: DataFrame) -> None:
         set_unkeyed_aside(batch, f"{folder}/unkeyed")

@@ -146,8 +146,11 @@ def test_extra_numeric_columns_reach_the_model_on_request(spark, tmp_path):
     folder = write_tables(tmp_path / "raw", stores=[(1, "Oakby", "North", "corner", 1)], oil_quotes=[(day(0), 50.0)])
     prices = {number: 1 + number**2 % 11 for number in range(520) if number != 400}
     sales = [(number, day(number), 1, "A", 100 / price, 0, price, "text") for number, price in prices.items()]
-    pq.write_table(arrow_table(sales, f"{SCHEMAS['daily_sales']}, price INT, note STRING"), f"{folder}/daily_sales.parquet")
+    wider = f"{SCHEMAS['daily_sales']}, price INT, note STRING"
+    pq.write_table(arrow_table(sales, wider), f"{folder}/daily_sales.parquet")
     assert "price" not in read_table(spark, folder, "daily_sales").columns
+    with pytest.raises(InputError, match="cannot be refreshed"):
+        prepare_panel(spark, folder, f"{tmp_path}/panel", refreshable=True, extra_columns=True)
 
     panel = prepare_panel(spark, folder, f"{tmp_path}/panel", extra_columns=True).panel
     assert "note" not in panel.rows.columns

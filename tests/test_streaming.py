@@ -82,7 +82,7 @@ def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
 def test_series_state_advances_without_the_export_and_follows_a_moved_first_sale(spark, tmp_path):
     sales = [(number, day(number), 1, "A", float(number % 5), 0) for number in range(40)]
     reports = [(40, 3.0), (43, 9.0), (1, 0.0)]
-    feed = [(number, dt.datetime(2024, 3, 1 + number), day(on), 1, "A", sold, 0) for number, (on, sold) in enumerate(reports)]
+    feed = [(n, dt.datetime(2024, 3, 1 + n), day(on), 1, "A", sold, 0) for n, (on, sold) in enumerate(reports)]
     deliver(tmp_path, "daily_sales", "all", sales)
     for number, message in enumerate(feed):
         deliver(tmp_path, "sales_feed", f"night{number}", [message])
