@@ -7,18 +7,20 @@ size, where a task verifies pairs that are not yet connected and returns one lin
 1. Each candidate follows its anchor, the most central node of its buckets. An anchor's followers are cut
    into blocks, and each block forms a tile with the anchor. That settles most buckets, and a huge group
    of near copies, with one shuffle of each text.
-2. A bucket that still spans several blocks and several components is settled exactly, by a tile for each
-   two of its blocks that differ in component. Only texts that resemble many others without linking to
-   them make this step grow faster than the input.
+2. A bucket that still spans several blocks and several components is open. From a crowded one, the nodes
+   go that have too many shingles of their own to reach the threshold with anyone in it. That takes one
+   count of shingles and clears out the pages that merely share a template or a passage.
+3. What is left is settled exactly, by a tile for each two blocks of a bucket that differ in component.
+   Only texts that narrowly miss many others make this step grow faster than the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ from shelfcast.sources.workspace import materialize
 _SHINGLES_PER_PLACE = 2_000
 # Verifying a text costs about as much as moving this many ordinary rows.
 _ROWS_PER_TEXT = 50
+# From this many nodes on, counting a bucket's shingles costs less than the comparisons that it may spare.
+_CROWDED_BUCKET = 8
+_THRESHOLD_SCALE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class Similarity:
     """When two documents are linked, and how many are verified together.
 
     Attributes:
-        threshold: The least Jaccard similarity of their shingle sets, compared as an exact fraction.
+        threshold: The least Jaccard similarity of their shingle sets, compared in whole numbers.
         shingle_words: Words per shingle.
         block_size: Documents per block. It bounds a task's memory and loses no link.
     """
@@ -53,6 +58,10 @@ class Similarity:
     shingle_words: int = 5
     block_size: int = 256
 
+    def reached_by(self, common: Any, both_sizes: Any) -> Any:
+        """Whether sets with ``common`` shingles and ``both_sizes`` together are linked. For arrays and columns."""
+        return common * _THRESHOLD_SCALE >= (both_sizes - common) * round(self.threshold * _THRESHOLD_SCALE)
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
@@ -112,7 +121,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     members = attach(entries, shared, "bucket", "count", ["node"], "inner")
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
     members = materialize(members.select("node", "bucket", centrality))
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("pivot"), F.count("*").alias("size"))
+    most_central = F.max(F.struct("centrality", "node")).alias("pivot")
+    pivots = members.groupBy("bucket").agg(most_central, F.count("*").alias("size"))
     followers = attach(members, materialize(pivots), "bucket", "size", ["node"]).groupBy("node", "centrality")
     followers = followers.agg(F.max("pivot")["node"].alias("anchor"), F.collect_list("bucket").alias("buckets"))
     return materialize(followers.join(nodes.select("node", "n_shingles", "first.file", "first.row"), "node"))
@@ -132,7 +142,9 @@ def _block(number: Column) -> Column:
     return F.xxhash64("family", number.cast("bigint"))
 
 
-def _link_around_anchors(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _link_around_anchors(
+    candidates: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
     """The candidates with their ``block``, and the components after verifying each block with its anchor."""
     blocks, families = _cut_into_blocks(candidates.withColumn("family", F.col("anchor")), similarity)
     anchors = blocks.join(families, F.col("node") == F.col("family"))
@@ -146,23 +158,18 @@ def _link_around_anchors(candidates: DataFrame, texts: DataFrame, similarity: Si
 def _link_open_buckets(blocks: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components after also verifying the candidates that no block has brought together."""
     known = blocks.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    entries = known.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    buckets = entries.groupBy("bucket").agg(
-        (_varies("block") & _varies("component")).alias("open"),
-        F.max(F.struct("centrality", "component"))["component"].alias("main"),
-        F.count("*").alias("size"),
-    )
-    open_buckets = materialize(buckets.where("open"))
-    if open_buckets.isEmpty():
+    entries = _in_open_buckets(known.withColumn("bucket", F.explode("buckets")).drop("buckets", "anchor"))
+    largest = entries.agg(F.max("size")).first()[0]
+    if not largest:
         return components
-
-    # Nodes outside their buckets' main component get blocks of their own, so that the many blocks inside
-    # it need not meet each other.
-    stray = F.col("component") != F.col("main")
-    pending = attach(entries, open_buckets, "bucket", "size", ["node"], "inner")
-    pending = pending.groupBy("node", "anchor", "component", "n_shingles", *LOCATOR).agg(
-        F.xxhash64("anchor", F.bool_and(stray)).alias("family"),
-        F.collect_list(F.struct("bucket", stray.alias("stray"))).alias("buckets"),
+    if largest >= _CROWDED_BUCKET:
+        entries = _in_open_buckets(_without_hopeless(entries, texts, similarity))
+
+    # Nodes outside the main component get blocks of their own, so that the many inside it need not meet.
+    main = F.max(F.struct("size", "main"))["main"]
+    pending = entries.groupBy("node", "component", "n_shingles", *LOCATOR).agg(
+        F.xxhash64(main, main == F.col("component")).alias("family"),
+        F.collect_list(F.struct("bucket", "main")).alias("buckets"),
     )
     reblocked, _ = _cut_into_blocks(materialize(pending), similarity)
     seats = materialize(_seats_across_blocks(reblocked.select("*", F.inline("buckets"))))
@@ -170,27 +177,62 @@ def _link_open_buckets(blocks: DataFrame, components: DataFrame, texts: DataFram
     return connected_components(links.unionByName(components.selectExpr("node AS a", "component AS b")))
 
 
+def _in_open_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of open buckets, with the bucket's ``size``, ``smallest`` set and ``main`` component."""
+    buckets = entries.groupBy("bucket").agg(
+        (_varies("block") & _varies("component")).alias("open"),
+        F.count("*").alias("size"),
+        F.min("n_shingles").alias("smallest"),
+        F.max(F.struct("centrality", "component"))["component"].alias("main"),
+    )
+    open_buckets = materialize(buckets.where("open").drop("open"))
+    bare = entries.drop("size", "smallest", "main")
+    return materialize(attach(bare, open_buckets, "bucket", "size", ["node"], "inner"))
+
+
 def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
+def _without_hopeless(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop a node from a crowded bucket if it could not be linked even by all the shingles that others hold too."""
+    n_words, crowded = similarity.shingle_words, F.col("size") >= _CROWDED_BUCKET
+
+    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, contents in text_slices(batches):
+            sets = [shingle_set(text, n_words) for text in contents]
+            shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            nodes = np.repeat(rows["node"].to_numpy(), [len(own) for own in sets])[first]
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "holders": holders})
+
+    members = entries.where(crowded).select("node", *LOCATOR).distinct().join(texts, list(LOCATOR))
+    members = members.select("node", utf8(F.col("text")).alias("text"))
+    counts = members.mapInArrow(count_shingles, "shingle bigint, node bigint, holders bigint")
+    totals = counts.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
+    private = totals.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
+    common = F.col("n_shingles") - F.coalesce("private", F.lit(0))
+    hopeful = similarity.reached_by(common, F.col("n_shingles") + F.greatest("smallest", common))
+    return materialize(entries.join(private, "node", "left").where(hopeful | ~crowded).drop("private"))
+
+
 def _seats_across_blocks(entries: DataFrame) -> DataFrame:
-    """Seat a bucket's nodes in a tile for each two of its blocks, a block with itself included, that hold a stray."""
-    cells = entries.groupBy("bucket", "block").agg(F.bool_or("stray").alias("stray"))
-    meetings = cells.join(cells.where("stray").selectExpr("bucket", "block AS other"), "bucket")
-    tiles = meetings.select(
-        "bucket",
-        F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-        (F.col("block") == F.col("other")).alias("alone"),
-        F.explode(F.array("block", "other")).alias("block"),
-    ).distinct()
-    side = F.when(F.col("alone"), F.col("node")).otherwise(F.col("block")).alias("side")
-    return entries.join(tiles, ["bucket", "block"]).select(*LOCATOR, "tile", side, "component").distinct()
+    """Seat each node in a tile with every block, its own included, that brings another component to its buckets."""
+    sole = F.when(~_varies("component"), F.min("component")).alias("sole")
+    cells = entries.groupBy("bucket", "main", "block").agg(sole)
+    strays = cells.where("NOT sole <=> main").selectExpr("bucket", "block AS other", "sole AS others_sole")
+    meetings = cells.join(strays, "bucket").where("coalesce(sole <> others_sole, true)")
+    both_ways = meetings.selectExpr("bucket", "stack(2, block, other, other, block) AS (block, other)")
+    partners = both_ways.groupBy("bucket", "block").agg(F.collect_set("other").alias("others"))
+    # Most of a node's buckets name the same blocks, so these are merged before they become rows.
+    nodes = entries.join(partners, ["bucket", "block"]).groupBy("node", "block", "component", *LOCATOR)
+    seats = nodes.agg(F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other"))
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    side = F.when(F.col("block") == F.col("other"), F.col("node")).otherwise(F.col("block"))
+    return seats.select(*LOCATOR, tile.alias("tile"), side.alias("side"), "component")
 
 
 def _verify(seats: DataFrame, n_seats: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` between the components of similar texts that have the same ``tile`` and differ in ``side``."""
-    threshold, n_words = Fraction(str(similarity.threshold)), similarity.shingle_words
 
     def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows, contents in text_slices(batches):
@@ -200,8 +242,8 @@ def _verify(seats: DataFrame, n_seats: int, texts: DataFrame, similarity: Simila
         links = []
         for _, tile in groupby(seated(batches), itemgetter(0)):
             _, sides, components, contents = zip(*tile)
-            sets = [shingle_set(text, n_words) for text in contents]
-            links.extend(_spanning_links(sets, np.array(sides), np.array(components), threshold))
+            sets = [shingle_set(text, similarity.shingle_words) for text in contents]
+            links.extend(_spanning_links(sets, np.array(sides), np.array(components), similarity))
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
     tiles = seats.join(texts, list(LOCATOR)).select("tile", "side", "component", utf8(F.col("text")).alias("text"))
@@ -210,9 +252,9 @@ def _verify(seats: DataFrame, n_seats: int, texts: DataFrame, similarity: Simila
 
 
 def _spanning_links(
-    sets: Sequence[np.ndarray], sides: np.ndarray, roots: np.ndarray, threshold: Fraction
+    sets: Sequence[np.ndarray], sides: np.ndarray, roots: np.ndarray, similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
-    """Merge the ``roots`` of sets that reach ``threshold``, yielding each merge."""
+    """Merge the ``roots`` of sets that are linked, yielding each merge."""
     sizes = np.array([len(shingles) for shingles in sets])
     _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # A shingle that only one set of the tile has is in no intersection.
@@ -220,11 +262,8 @@ def _spanning_links(
     n_shared = np.array([len(own) for own in shared])
     marked = np.zeros(len(holders), bool)
 
-    def reaches(common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
-
     for one in range(1, len(sets)):
-        possible = reaches(np.minimum(n_shared[:one], n_shared[one]), sizes[:one] + sizes[one])
+        possible = similarity.reached_by(np.minimum(n_shared[:one], n_shared[one]), sizes[:one] + sizes[one])
         others = np.flatnonzero(possible & (roots[:one] != roots[one]) & (sides[:one] != sides[one]))
         # A few sets are tried first, since one link spares all others of the same component.
         at_once = 4
@@ -233,7 +272,7 @@ def _spanning_links(
             tried, at_once = others[:at_once], at_once * 8
             hits = marked[np.concatenate([shared[other] for other in tried])]
             common = np.add.reduceat(hits, np.cumsum(n_shared[tried]) - n_shared[tried], dtype=np.int64)
-            for root in set(roots[tried[reaches(common, sizes[tried] + sizes[one])]].tolist()):
+            for root in set(roots[tried[similarity.reached_by(common, sizes[tried] + sizes[one])]].tolist()):
                 yield int(roots[one]), root
                 roots[roots == roots[one]] = root
             others = others[len(tried) :]
