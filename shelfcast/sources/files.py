@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,14 +12,6 @@ from pyspark.sql import SparkSession
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class FileEntry(NamedTuple):
-    """A file's full path, its size in bytes and when it was last changed."""
-
-    path: str
-    size: int
-    changed: int
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -54,22 +46,21 @@ def holds_any(spark: SparkSession, folder: str, suffix: str) -> bool:
     return any(entry.getPath().getName().endswith(suffix) for entry in file_system.listStatus(location))
 
 
-def list_files(spark: SparkSession, path: str) -> Iterator[FileEntry]:
-    """The file at ``path``, or all files under that folder."""
-    file_system, location = _locate(spark, path)
-    for entry in file_system.listStatus(location):
-        if entry.isDirectory():
-            yield from list_files(spark, entry.getPath().toString())
-        else:
-            yield FileEntry(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the names, sizes and times of change of all files under ``paths``. No content is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """The non-empty files under ``folder`` that Spark's readers skip, because a name starts with ``_`` or ``.``."""
-    file_system, location = _locate(spark, folder)
-    root = file_system.makeQualified(location).toString()
-    inside = [entry.path.removeprefix(root) for entry in list_files(spark, folder) if entry.size]
-    return sorted(path.lstrip("/") for path in inside if "/_" in path or "/." in path)
+    """What Spark's readers skip under ``folder`` because its name starts with ``_`` or ``.``, empty files aside."""
+    file_system, level = _locate(spark, folder)
+    hidden = []
+    while file_system.globStatus(level.suffix("/*")):
+        entries = file_system.globStatus(level.suffix("/[_.]*"))
+        hidden += [entry.getPath().toString() for entry in entries if entry.isDirectory() or entry.getLen()]
+        level = level.suffix("/*")
+    return sorted(hidden)
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

@@ -136,10 +136,11 @@ def test_a_folder_of_uploads_can_be_ingested_twice(spark, tmp_path):
 
 
 def test_hidden_uploads_are_reported(spark, tmp_path, caplog):
-    for name in ("seen.csv", "_draft.csv", ".old.csv"):
+    (tmp_path / "store").mkdir()
+    for name in ("seen.csv", "_draft.csv", "store/.old.csv"):
         (tmp_path / name).write_text(HEADER)
     assert read_upload_files(spark, str(tmp_path)).count() == 1
-    assert "['.old.csv', '_draft.csv']" in caplog.text
+    assert all(part in caplog.text for part in ("skipped 2 hidden", "/_draft.csv", "/store/.old.csv"))
 
 
 def test_extra_numeric_columns_reach_the_model_on_request(spark, tmp_path):
