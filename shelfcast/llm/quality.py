@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tasks import map_texts
+from shelfcast.llm.tasks import map_texts, use_small_batches
 from shelfcast.llm.text_statistics import N_STATISTICS, text_statistics
 from shelfcast.llm.training import collect_sample, labelled_texts, sigmoid
 
@@ -71,6 +71,7 @@ def fit_quality(
     A null text is empty, an id that is listed twice counts once, and other columns are ignored. Without
     trusted or without unlabelled documents nothing can be learnt, and every text with words scores 0.5.
     """
+    use_small_batches(docs.sparkSession)
     features = map_texts(lambda: _packed_statistics, "binary", F.col("text"))
 
     def matrix(texts: DataFrame, max_rows: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from shelfcast.llm.tasks import text_slices, utf8
+from shelfcast.llm.tasks import text_slices, use_small_batches, utf8
 
 SIGNATURE_SIZE = 256
 # The greatest chance that two sets exactly at the threshold share no band. More similar sets miss far less.
@@ -98,6 +98,7 @@ def band_keys(signed: np.ndarray, width: int) -> np.ndarray:
 
 def sketch(texts: DataFrame, threshold: float, n_words: int) -> DataFrame:
     """Replace ``text`` by ``n_shingles``, a 128-bit ``fingerprint`` of the whole set and the ``bands``."""
+    use_small_batches(texts.sparkSession)
     width = slots_per_band(threshold)
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,11 +15,13 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 _ORDINARY_WORD_LENGTH = 24
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Memo(dict):
-    """The results of ``compute``, forgotten whenever they take the room of ``limit`` ordinary words.
+    """The results of ``compute``, within the room of ``limit`` ordinary words.
 
+    When it is full, the latest third is forgotten. Words that came early are mostly the frequent ones.
     Looking up a known key runs no Python code, which makes ``map(memo.__getitem__, words)`` fast.
     """
 
@@ -27,11 +29,11 @@ class Memo(dict):
         self._compute, self._limit, self._room_taken = compute, limit, 0
 
     def __missing__(self, key: Sized) -> Any:
+        value = self._compute(key)
         if self._room_taken >= self._limit:
-            self.clear()
-            self._room_taken = 0
+            self._room_taken -= sum(room_for(self.popitem()[0]) for _ in range(len(self) // 3 + 1))
         self._room_taken += room_for(key)
-        value = self[key] = self._compute(key)
+        self[key] = value
         return value
 
 
@@ -40,6 +42,15 @@ def room_for(word: Sized) -> int:
     return 1 + len(word) // _ORDINARY_WORD_LENGTH
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the JVM's heap, and by default it may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def per_worker(spark: SparkSession, build: Callable[[bytes], Any], content: bytes) -> Callable[[], Any]:
     """Broadcast a model file's ``content``. The returned function builds the model once per Python worker."""
     shipped = spark.sparkContext.broadcast({"content": content})

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.tasks import Memo, per_worker, text_slices, utf8
+from shelfcast.llm.tasks import Memo, per_worker, text_slices, use_small_batches, utf8
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 340_000
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _PROBE = " It's  a\tprobe,\r\nof Éléphant-sized words... 12.5% (ßo) é camelCase 漢字 x y ".encode()
 
@@ -43,6 +43,7 @@ def tokenize_pieces(
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``,
         as little-endian unsigned 32-bit integers.
     """
+    use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_bytes())
     end, step = _packed([end_id]), max_length * ID_BYTES
 
@@ -102,8 +103,9 @@ class TextEncoder:
         if not plain:
             return self._encode_whole(word)
         letters, rest = plain.groups()
-        ids = _packed([token.id for token in self._tokenize(letters.translate(self._spellings))])
-        return ids + self._words[rest.encode()] if rest else ids
+        if rest:
+            return self._words[letters.encode()] + self._words[rest.encode()]
+        return _packed([token.id for token in self._tokenize(letters.translate(self._spellings))])
 
     def _spell_letters(self) -> dict[int, str]:
         """How each Latin letter inside a word reaches the model, as the tokenizer itself reports it."""

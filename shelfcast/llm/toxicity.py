@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.tasks import Memo, map_texts, text_slices, utf8
+from shelfcast.llm.tasks import Memo, map_texts, text_slices, use_small_batches, utf8
 from shelfcast.llm.training import collect_sample, labelled_texts, sigmoid
 from shelfcast.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ STEM_LENGTHS = range(3, 9)
 LEVELS = 3
 
 _WORDS, _SENTENCES = re.compile(r"\w+"), re.compile(r"[^.!?\n]+")
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 340_000
 _COUNTED_AT_ONCE = 4 << 20
 _SWEEPS, _FULL_SWEEP_EVERY = 120, 15
 
@@ -101,6 +101,7 @@ def fit_toxicity(
     Null labels do not count, an id that is labelled both ways is toxic, a null text is empty, and other
     columns are ignored. Without a toxic example, every text scores close to 0.
     """
+    use_small_batches(docs.sparkSession)
     labelled = labelled_texts(docs, labels, settings.max_labelled, id_column, text_column)
     sample = materialize(labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism))
     stems = _leaning_stems(sample, settings.max_stems)
