@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.llm.corpus import LOCATOR, Corpus, is_located_at, precedence
-from shelfcast.llm.joins import attach
+from shelfcast.llm.joins import attach, attach_salted
 from shelfcast.sources.files import exists, is_folder, read_json, write_json
 from shelfcast.sources.workspace import materialize, scratch_folder
 
@@ -176,7 +176,7 @@ class _Ledger:
         texts = corpus.fetch(grouped.join(collisions, "digest", "left_semi"))
         texts = texts.withColumn("text", normalised(F.col("text")))
         groups = texts.groupBy("text").agg(F.min(precedence()).alias("keeper"), F.count("*").alias("group_size"))
-        regrouped = attach(texts, materialize(groups), "text", "group_size", LOCATOR)
+        regrouped = attach_salted(texts, materialize(groups), "text", "group_size", LOCATOR)
         regrouped = regrouped.withColumn("digest", self.digest(F.col("text"))).drop("text")
         return grouped.join(collisions, "digest", "left_anti").unionByName(regrouped, allowMissingColumns=True)
 

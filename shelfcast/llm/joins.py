@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_GROUPS = 250_000
 ROWS_PER_SALT = 200
 MAX_SALTS = 4096
 MAX_SALTED_KEYS = 2000
@@ -15,7 +16,19 @@ MAX_SALTED_KEYS = 2000
 def attach(
     rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join to ``rows`` the one row that ``groups``, a saved table, has for their ``key``.
+    """Join to ``rows`` the one short row that ``groups``, a saved table, has for their ``key``.
+
+    Up to ``MAX_BROADCAST_GROUPS`` groups are broadcast, and more are joined by ``attach_salted``.
+    """
+    if groups.count() <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), key, how)
+    return attach_salted(rows, groups, key, size, spread_by, how)
+
+
+def attach_salted(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``attach`` for groups of any number and width.
 
     Column ``size`` of ``groups`` says how many rows share the key. The ``MAX_SALTED_KEYS`` most crowded
     keys are salted in proportion to it, so a key that is left whole has a negligible share of the rows.

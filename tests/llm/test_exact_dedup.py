@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import corpus, exact_dedup, queries, queries_sql
+from shelfcast.llm import exact_dedup, queries, queries_sql
 from shelfcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, stream_exact_duplicates
 from tests.llm.support import DOCS, run_sql, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, frame
@@ -56,8 +56,7 @@ def test_odd_rows_are_grouped_by_their_bytes_whatever_the_digest(spark, digest):
     )
 
 
-def test_dropping_keeps_all_columns_also_when_nothing_may_be_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_BITMAPS", 0)
+def test_dropping_keeps_all_columns_also_when_nothing_may_be_broadcast(spark, too_large_to_broadcast):
     docs = with_clashing_columns(frame(spark, ROWS, DOCS))
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes

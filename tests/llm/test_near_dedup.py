@@ -51,7 +51,7 @@ def test_query_matches_sql(spark, larger_folder):
     assert_same_rows(queries.near_duplicate_groups(spark, larger_folder), expected)
 
 
-def test_no_link_is_lost_between_small_blocks(spark):
+def test_no_link_is_lost_between_small_blocks(spark, too_large_to_broadcast):
     texts = made_up_texts()
     sets = list(map(shingles, texts))
     pairs = combinations(range(len(sets)), 2)

@@ -36,7 +36,7 @@ def test_rules_and_odd_urls_without_outcomes(spark):
     assert filter_urls(pages.limit(0), frame(spark, [], OUTCOMES)).collect() == []
 
 
-def test_reputation_is_shared_with_siblings_but_needs_evidence(spark):
+def test_reputation_is_shared_with_siblings_but_needs_evidence(spark, too_large_to_broadcast):
     counts = {f"h{number}.spam.test": (17 + number % 4, 20) for number in range(30)}
     counts |= {f"h{number}.site{number % 9}.test": (number % 4, 20) for number in range(300)}
     counts |= {"unlucky.site0.test": (2, 2), "rotten.site1.test": (190, 200), "honest.spam.test": (2, 200)}
