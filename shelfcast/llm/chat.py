@@ -4,8 +4,9 @@ A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Prefix sums of th
 conversation into spans of whole turns. Each window opens with the system turn and a little history, and
 only the first appearance of an assistant turn is under the loss mask.
 
-No task holds a whole conversation. Prefix sums run within segments of turn numbers and then over the
-segments' totals, and spans are chosen within sections of a few budgets' length.
+Spans are chosen within sections of a few budgets' length. Most conversations are a single section and
+are gathered in one shuffle. A longer one is sorted into ranges, with prefix sums within each range and then
+over the ranges' totals, so no task ever holds it whole.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import let, running
+from shelfcast.operators.scaling import having_keys, task_count
 from shelfcast.sources.workspace import materialize
 
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -23,8 +25,9 @@ SYSTEM, ASSISTANT = "system", "assistant"
 
 # Two markers, the role and two line breaks.
 TEMPLATE_TOKENS = 5
-TURNS_PER_SEGMENT = 1024
 WINDOWS_PER_SECTION = 32
+# Turns of equal number and role are ordered by this many characters, and beyond them by a hash.
+_COMPARED_CHARACTERS = 64
 
 
 def escape(text: Column) -> Column:
@@ -69,7 +72,14 @@ def format_chats(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
-    sections = _sections(_placed(turns, count_tokens), WINDOWS_PER_SECTION * budget, history)
+    rows, section_tokens = _escaped(turns, count_tokens), WINDOWS_PER_SECTION * budget
+    lengths = rows.groupBy("conv").agg(F.sum("tokens").alias("length"))
+    long = materialize(lengths.where(F.col("length") > section_tokens).select("conv"))
+    if n_long := long.count():
+        cut = _sections(_placed(having_keys(rows, long, n_long)), section_tokens, history)
+        sections = _gathered(having_keys(rows, long, n_long, "left_anti")).unionByName(cut)
+    else:
+        sections = _gathered(rows)
     room = budget - F.coalesce("system.tokens", F.lit(0))
     spans = sections.select("conv", "system", F.inline(_spans(F.col("turns"), room, history)))
 
@@ -105,43 +115,66 @@ def parse_turns(text: Column) -> Column:
 
 def loss_texts(text: Column, loss_spans: Column) -> Column:
     """The original texts under a window's loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substring(text, span["start"] + 1, span["end"] - span["start"])))
+    return F.transform(
+        loss_spans, lambda span: unescape(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
+    )
 
 
-def _placed(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Escaped turns with their ``position``, their first token's ``start`` and the conversation's ``length``."""
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    # A struct equals itself even around a null id. Unnumbered turns follow all others.
-    segment = F.coalesce(F.floor(F.col("turn") / TURNS_PER_SEGMENT), F.lit(2**63 - 1))
+def _escaped(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     rows = turns.select(
-        F.struct("conv_id").alias("conv"), segment.alias("segment"), "turn", role.alias("role"), text.alias("text")
+        # A struct equals itself even around a null id.
+        F.struct("conv_id").alias("conv"),
+        "turn",
+        F.url_encode(F.coalesce("role", F.lit(""))).alias("role"),
+        escape(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    tokens = count_tokens(F.col("escaped")).cast("bigint") + TEMPLATE_TOKENS
-    earlier_turns = _before(Window.partitionBy("conv", "segment").orderBy("turn", "role", "text"))
-    local = materialize(
-        rows.withColumn("escaped", escape(F.col("text")))
-        .withColumn("tokens", tokens)
-        .select(
-            "conv",
-            "segment",
-            F.count("*").over(earlier_turns).alias("position"),
-            F.coalesce(F.sum("tokens").over(earlier_turns), F.lit(0)).alias("start"),
-            "tokens",
-            F.url_encode("role").alias("role"),
-            F.col("escaped").alias("text"),
-        )
+    return rows.withColumn("tokens", count_tokens(F.col("text")).cast("bigint") + TEMPLATE_TOKENS)
+
+
+def _order() -> Column:
+    return F.struct(F.isnull("turn"), "turn", "role", F.left("text", F.lit(_COMPARED_CHARACTERS)), F.xxhash64("text"))
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Conversations that are a single section, in the form of ``_sections``."""
+    said = F.sort_array(F.collect_list(F.struct(_order().alias("order"), "tokens", "role", "text"))).alias("said")
+
+    def placed(end: Column, position: Column) -> Column:
+        own = [F.col("said")[position][name].alias(name) for name in ("tokens", "role", "text")]
+        start = end - F.col("said")[position]["tokens"]
+        return F.struct(position.cast("bigint").alias("position"), start.alias("start"), *own, F.lit(True).alias("new"))
+
+    conversations = rows.repartition("conv").groupBy("conv").agg(said)
+    turns = F.col("turns")
+    retained = (F.size(turns) > 1) & (turns[0]["role"] == SYSTEM)
+    return conversations.select("conv", F.transform(running(F.col("said.tokens")), placed).alias("turns")).select(
+        "conv",
+        F.when(retained, turns[0]).alias("system"),
+        F.slice(turns, 1 + retained.cast("int"), F.size(turns)).alias("turns"),
     )
-    totals = local.groupBy("conv", "segment").agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"))
-    earlier_segments = _before(Window.partitionBy("conv").orderBy("segment"))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, its first token's ``start`` and the conversation's ``length``."""
+    # The number spreads even identical turns. Range bounds come from a sample, so the ranges are saved too.
+    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange(task_count(rows.sparkSession, numbered.count()), "conv", _order(), "number")
+    ranged = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    totals = ranged.groupBy("conv", "range").agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"))
+    earlier_ranges = _before(Window.partitionBy("conv").orderBy("range"))
     offsets = totals.select(
         "conv",
-        "segment",
-        F.coalesce(F.sum("turns").over(earlier_segments), F.lit(0)).alias("turns_before"),
-        F.coalesce(F.sum("tokens").over(earlier_segments), F.lit(0)).alias("tokens_before"),
+        "range",
+        F.coalesce(F.sum("turns").over(earlier_ranges), F.lit(0)).alias("position"),
+        F.coalesce(F.sum("tokens").over(earlier_ranges), F.lit(0)).alias("start"),
         F.sum("tokens").over(Window.partitionBy("conv")).alias("length"),
     )
-    return local.join(offsets, ["conv", "segment"]).withColumns(
-        {"position": F.col("position") + F.col("turns_before"), "start": F.col("start") + F.col("tokens_before")}
+    earlier_turns = _before(Window.partitionBy("conv", "range").orderBy(_order()))
+    return ranged.join(offsets, ["conv", "range"]).withColumns(
+        {
+            "position": F.col("position") + F.count("*").over(earlier_turns),
+            "start": F.col("start") + F.coalesce(F.sum("tokens").over(earlier_turns), F.lit(0)),
+        }
     )
 
 
@@ -159,10 +192,9 @@ def _sections(placed: DataFrame, section_tokens: int, history: int) -> DataFrame
     turn = F.struct("position", "start", "tokens", "role", "text", (F.col("section") == home).alias("new"))
     # A system turn that is the whole conversation is formatted like any other turn.
     retained = is_system & (F.col("tokens") < F.col("length"))
-    return dealt.repartition("conv", "section").groupBy("conv", "section").agg(
-        F.get(F.collect_list(F.when(retained, turn)), 0).alias("system"),
-        F.sort_array(F.collect_list(F.when(~retained, turn))).alias("turns"),
-    )
+    sections = dealt.repartition("conv", "section").groupBy("conv", "section")
+    system = F.get(F.collect_list(F.when(retained, turn)), 0).alias("system")
+    return sections.agg(system, F.sort_array(F.collect_list(F.when(~retained, turn))).alias("turns")).drop("section")
 
 
 def _spans(turns: Column, room: Column, history: int) -> Column:
