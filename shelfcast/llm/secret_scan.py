@@ -20,7 +20,7 @@ from shelfcast.llm.randomness import randomness_p_value
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of secret: the group that ends a match of ``regex``, if it has ``min_length`` characters.
+    """A kind of secret: a match of ``regex`` whose value, the ``group`` that ends it, has ``min_length`` characters.
 
     Matches are leftmost and do not overlap, whether or not they turn out long enough.
     """
@@ -72,10 +72,11 @@ def scan_secrets(
 def redact_secrets(docs: DataFrame, text_column: str = "text", false_discovery_rate: float = 0.01) -> DataFrame:
     """``docs`` with ``PLACEHOLDER`` for each stretch of text that ``scan_secrets`` reports.
 
-    Texts without secrets, null ones included, and all other columns stay as they are.
+    An assignment loses only its value, so that the text still reads as one. Texts without secrets, null
+    ones included, and all other columns stay as they are.
     """
     text = F.col(text_column)
-    spans = secret_spans(text, dismissal_thresholds(docs, text_column, false_discovery_rate))
+    spans = secret_spans(text, dismissal_thresholds(docs, text_column, false_discovery_rate), values_only=True)
     return docs.withColumn(text_column, redact(text, spans))
 
 
@@ -96,11 +97,12 @@ def dismissal_thresholds(docs: DataFrame, text_column: str, false_discovery_rate
     return dict(rejected.groupBy("lengths").agg(false_discovery_rate * F.max("share")).collect())
 
 
-def secret_spans(text: Column, thresholds: Mapping[int, float]) -> Column:
+def secret_spans(text: Column, thresholds: Mapping[int, float], values_only: bool = False) -> Column:
     """The secrets in ``text`` as structs of ``kind``, ``start`` and ``end``, by start and then as in ``KINDS``.
 
     Positions are code points from 0, the end exclusive. Kinds may overlap, but a random string is left
-    out where a pattern has found exactly the same span.
+    out where a pattern has found exactly the same span. A pattern's span is its whole match, such as
+    ``name = value``, or with ``values_only`` the value alone.
     """
     text = F.coalesce(text, F.lit(""))
     by_class = F.lit([thresholds.get(lengths, 0.0) for lengths in range(max(thresholds, default=0) + 1)])
@@ -109,9 +111,12 @@ def secret_spans(text: Column, thresholds: Mapping[int, float]) -> Column:
         threshold = F.coalesce(F.get(by_class, _length_class(span["value"])), F.lit(0.0))
         return _may_be_key(span["value"]) & (_p_value(span["value"]) > threshold)
 
+    def start(span: Column) -> Column:
+        return span["end"] - F.length(span["value"]) if values_only else span["start"]
+
     def ranked(spans: Column, kind: str) -> Column:
         rank = F.lit(KINDS.index(kind)).alias("rank")
-        return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), rank, span["end"].alias("end")))
+        return F.transform(spans, lambda span: F.struct(start(span).alias("start"), rank, span["end"].alias("end")))
 
     def report(spans: Column) -> Column:
         def is_new(span: Column, index: Column) -> Column:
@@ -149,22 +154,22 @@ def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Colum
 
 
 def _matches(text: Column, pattern: Pattern) -> Column:
-    """``start``, ``end`` and ``value`` of a pattern's secrets.
+    """``start`` and ``end`` of a pattern's matches, and the ``value`` in which each ends.
 
     Spark reports no match positions, so they are running sums over the matches and the gaps between them.
     """
 
-    def locate(values: Column) -> Column:
-        whole = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else values
-        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(values))
-        ends = running(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(values, F.when(F.size(values) > 0, ends).otherwise(F.array()), span)
-        return F.filter(spans, lambda found: found["end"] - found["start"] >= pattern.min_length)
+    def locate(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+        spans = F.zip_with(matches, F.when(F.size(matches) > 0, ends).otherwise(F.array()), span)
+        return F.filter(spans, lambda found: F.length(found["value"]) >= pattern.min_length)
 
-    def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), value.alias("value"))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), locate)
 
 
 def _may_be_key(token: Column) -> Column:

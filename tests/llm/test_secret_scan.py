@@ -35,9 +35,9 @@ ORDINARY = [
 ]
 
 
-def base_spans(text):
+def base_spans(text, values_only=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(group if values_only else 0), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -80,12 +80,18 @@ def test_odd_texts_are_scanned_and_redacted(spark):
         text, spans = texts[row.doc_id], found[row.doc_id]
         assert [tuple(span) for span in spans if span.kind != "random"] == base_spans(text)
         letters = list(text or "")
-        for _, start, end in spans:
+        for _, start, end in base_spans(text, values_only=True) + [span for span in spans if span.kind == "random"]:
             letters[start:end] = "\1" * (end - start)
         assert row.text == (text and re.sub("\1+", PLACEHOLDER, "".join(letters)))
     assert scan_secrets(frame(spark, [], DOCS)).collect() == []
 
 
+def test_an_assignment_is_reported_whole_and_loses_only_its_value(spark):
+    docs = documents(spark, ['set Password = "made-up-1" here'])
+    assert scan_secrets(docs).first().spans == [("assign", 4, 25)]
+    assert redact_secrets(docs).first().text == f'set Password = "{PLACEHOLDER}" here'
+
+
 def test_keys_are_found_and_ordinary_strings_dismissed(spark):
     tokens = ORDINARY + keys(30)
     found = dict(scan_secrets(documents(spark, [f"see {token} here" for token in tokens])).collect())
