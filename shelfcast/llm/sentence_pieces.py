@@ -131,8 +131,9 @@ class PieceModel:
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
         split = [self._split_words(self._normalise(text)) for text in texts]
-        if self._room_taken > _REMEMBERED_WORDS:
-            self._words, self._room_taken = {}, 0
+        while self._room_taken > _REMEMBERED_WORDS:
+            # Words that came early are mostly the frequent ones, so only the latest are forgotten.
+            self._room_taken -= sum(room_for(self._words.popitem()[0]) for _ in range(len(self._words) // 8 + 1))
         new_words = set(filterfalse(self._words.__contains__, chain.from_iterable(split)))
         self._room_taken += sum(map(room_for, new_words))
         self._words.update(self._walk_trie(sorted(new_words)))
