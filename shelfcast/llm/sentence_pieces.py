@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding, by a Viterbi pass that words with a common prefix share.
 
-A task sorts the marked words that it has not met yet. In sorted order they are a depth-first walk of
-their trie, so the forward scores of a common prefix are computed once and each further character costs
-one step. Known words are looked up. Nothing is shuffled.
+A task sorts the distinct marked words of each block of texts. In sorted order they are a depth-first walk
+of their trie, so the forward scores of a common prefix are computed once and each further character costs
+one step. Nothing is shuffled.
 
 For a unigram model the forward score is the best sum of piece scores. A BPE model's scores are merge
 ranks, whose best sum is not its encoding. Its lattice instead forbids each transition between two pieces
@@ -12,10 +12,10 @@ that merging their joined text would not give back. Exactly one path survives, a
 
 from __future__ import annotations
 
+import math
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, filterfalse
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfcast.errors import InputError
-from shelfcast.llm.tasks import Memo, per_worker, room_for, text_slices, use_small_batches, utf8
+from shelfcast.llm.tasks import Memo, per_worker, text_blocks, use_small_batches, utf8
+from shelfcast.llm.words import encode_by_word, flat_bytes
 
 MARK = "▁"
 
@@ -37,10 +38,15 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY, _UNKNOWN_SURFACE = 10.0, " ⁇ "
 
-_REMEMBERED_WORDS, _REMEMBERED_STEPS = 600_000, 300_000
+# The more text a trie covers, the more words and prefixes repeat in it.
+_BLOCK_BYTES = 8 << 20
+_REMEMBERED_STEPS = 300_000
 
 # The end of the best path to a trie node: its forward score and its last piece.
 _Node = tuple[float, str]
+# A text at some point of its merging: its first and last symbol, and the score of its next merge.
+_Stage = tuple[str, str, float]
+_NO_MERGE = -math.inf
 
 
 def encode_pieces(
@@ -60,8 +66,8 @@ def encode_pieces(
     model = per_worker(docs.sparkSession, PieceModel, _checked(model_path))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, contents in text_slices(batches):
-            texts = [text.decode(errors="replace") for text in contents]
+        for rows, contents in text_blocks(batches, _BLOCK_BYTES):
+            texts = [text.as_py().decode(errors="replace") for text in contents]
             encoded = model().encode(texts)
             rows = rows.append_column("ids", pa.array(encoded, pa.list_(pa.int32())))
             if verify:
@@ -113,16 +119,16 @@ class PieceModel:
             raise InputError("the model has pieces that span words")
 
         self._normalise = SentencePieceProcessor(model_proto=content).normalize
-        self._split_words = re.compile(f"{MARK}*+[^{MARK}\n]+|{MARK}+|\n").findall
         self._extend = self._extend_by_merges if model_type == _BPE else self._extend_by_scores
         self._unknown_id, self._unknown_score = types.index(_UNKNOWN), min(self._scores.values()) - _UNKNOWN_PENALTY
         self._ids = {texts[number]: _packed(number) for number in normal}
         self._byte_ids = {int(texts[n][1:-1], 16): _packed(n) for n, kind in enumerate(types) if kind == _BYTE}
-        self._prefixes = {piece[:length] for piece in self._scores for length in range(len(piece) + 1)}
+        prefixes = {piece[:length] for piece in self._scores for length in range(len(piece))}
+        # One string object per piece, so that looking it up compares no characters.
+        self._prefixes = {text: text for text in (*prefixes, *self._scores)}
         self._endings = Memo(self._pieces_ending, _REMEMBERED_STEPS)
         self._transitions = Memo(self._survives_merging, _REMEMBERED_STEPS)
-        self._words: dict[str, bytes] = {}
-        self._room_taken = 0
+        self._stages = Memo(self._merging_stages, _REMEMBERED_STEPS)
 
         self._surfaces = np.array(list(map(_surface, texts, types)), object)
         has_dummy_prefix = _setting(content, _NORMALIZER, _ADD_DUMMY_PREFIX, 1)
@@ -130,14 +136,9 @@ class PieceModel:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [self._split_words(self._normalise(text)) for text in texts]
-        while self._room_taken > _REMEMBERED_WORDS:
-            # Words that came early are mostly the frequent ones, so only the latest are forgotten.
-            self._room_taken -= sum(room_for(self._words.popitem()[0]) for _ in range(len(self._words) // 8 + 1))
-        new_words = set(filterfalse(self._words.__contains__, chain.from_iterable(split)))
-        self._room_taken += sum(map(room_for, new_words))
-        self._words.update(self._walk_trie(sorted(new_words)))
-        encoded = [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<i4") for words in split]
+        marked = pa.array(map(self._normalise, texts), pa.large_binary())
+        bounds, packed = flat_bytes(encode_by_word(marked, _word_starts, self._walk_trie))
+        encoded = [packed[start:stop].view("<i4") for start, stop in zip(bounds, bounds[1:])]
         return encoded if self._byte_ids else list(map(self._fuse_unknowns, encoded))
 
     def decode(self, ids: np.ndarray) -> str:
@@ -148,54 +149,74 @@ class PieceModel:
             spelt = spelt[1:]
         return spelt.decode(errors="replace")
 
-    def _walk_trie(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode sorted ``words``. The stacks hold, for each depth, what is known of the current prefix."""
+    def _walk_trie(self, sorted_words: pa.LargeBinaryArray) -> Iterator[bytes]:
+        """The packed ids of each word. The stacks hold, for each depth, what is known of the current prefix."""
+        words = sorted_words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         endings, extend, ids = self._endings, self._extend, self._ids
-        path, contexts, previous = [(0.0, "")], [""], ""
-        for word in words:
-            depth = 0
-            for own, other in zip(word, previous):
-                if own != other:
-                    break
-                depth += 1
+        path, contexts = [(0.0, "")], [""]
+        for word, depth in zip(words, _shared_depths(words)):
             del path[depth + 1 :], contexts[depth + 1 :]
+            context = contexts[-1]
             for character in word[depth:]:
-                context, pieces = endings[contexts[-1] + character]
+                context, pieces = endings[context + character]
                 contexts.append(context)
                 path.append(extend(path, pieces))
-            backwards, depth, previous = [], len(word), word
+            backwards, depth = [], len(word)
             while depth:
                 piece = path[depth][1]
                 backwards.append(ids.get(piece) or self._spell_unknown(piece))
                 depth -= len(piece)
-            yield word, b"".join(reversed(backwards))
+            backwards.reverse()
+            yield b"".join(backwards)
 
     def _pieces_ending(self, text: str) -> tuple[str, list[str]]:
         """The longest end of ``text`` that a piece starts with, and the pieces that end it, longest first."""
         ends = [text[start:] for start in range(len(text) + 1)]
-        context = next(end for end in ends if end in self._prefixes)
-        return context, [end for end in ends if end in self._scores or len(end) == 1]
+        known = [self._prefixes[end] for end in ends if end in self._prefixes]
+        return known[0], [end for end in known if len(end) > 1 and end in self._scores] + [text[-1]]
 
     def _extend_by_scores(self, path: list[_Node], pieces: list[str]) -> _Node:
         options = [(path[-len(piece)][0] + self._scores.get(piece, self._unknown_score), piece) for piece in pieces]
         return max(options, key=lambda option: option[0])
 
     def _extend_by_merges(self, path: list[_Node], pieces: list[str]) -> _Node:
-        """One transition is always allowed, so the last candidate needs no test."""
-        for piece in pieces[:-1]:
-            if self._transitions[path[-len(piece)][1], piece]:
-                return 0.0, piece
-        return 0.0, pieces[-1]
+        """One transition is always allowed, so the last candidate, a single character, needs no test."""
+        for piece in pieces:
+            if len(piece) == 1 or self._transitions[path[-len(piece)][1], piece]:
+                break
+        return 0.0, piece
 
     def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        """Whether BPE turns the pair's text into that pair. The first piece is empty at a word's start."""
-        symbols = list("".join(pair))
+        """Whether BPE turns the pair's text into that pair. The first piece is empty at a word's start.
+
+        Both sides merge as they would alone until a merge across their border is the best, leftmost on a tie.
+        """
+        left, right = self._stages[pair[0]], self._stages[pair[1]]
+        if right[-1][0] != pair[1]:
+            return False
+        on_left = on_right = 0
+        while pair[0]:
+            (_, last, next_left), (first, _, next_right) = left[on_left], right[on_right]
+            across = self._scores.get(last + first, _NO_MERGE)
+            if across > next_left and across >= next_right:
+                return False
+            if next_left == next_right == _NO_MERGE:
+                break
+            if next_left >= next_right:
+                on_left += 1
+            else:
+                on_right += 1
+        return True
+
+    def _merging_stages(self, text: str) -> list[_Stage]:
+        symbols, stages = list(text) or [""], []
         while True:
-            joined = map(str.__add__, symbols, symbols[1:])
-            merges = [(-self._scores[piece], at) for at, piece in enumerate(joined) if piece in self._scores]
-            if not merges:
-                return symbols == list(filter(None, pair))
-            _, at = min(merges)
+            scores = [self._scores.get(joined, _NO_MERGE) for joined in map(str.__add__, symbols, symbols[1:])]
+            best = max(scores, default=_NO_MERGE)
+            stages.append((symbols[0], symbols[-1], best))
+            if best == _NO_MERGE:
+                return stages
+            at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
     def _spell_unknown(self, character: str) -> bytes:
@@ -207,6 +228,26 @@ class PieceModel:
         return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
 
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """A word starts with each run of marks, and a line break is a word of its own."""
+    lead, middle, tail = MARK.encode()
+    is_mark = np.zeros(len(content), bool)
+    is_mark[:-2] = (content[:-2] == lead) & (content[1:-1] == middle) & (content[2:] == tail)
+    is_mark[3:] &= ~is_mark[:-3]
+    is_break = content == ord("\n")
+    return is_mark | is_break | np.roll(is_break, 1)
+
+
+def _shared_depths(words: Sequence[str]) -> list[int]:
+    """How many characters each of the sorted, distinct ``words`` shares with the one before it."""
+    lengths = np.fromiter(map(len, words), np.int32, len(words))
+    starts = np.cumsum(lengths, dtype=np.int32) - lengths
+    characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    above = np.arange(len(characters), dtype=np.int32) - np.repeat(np.diff(starts, prepend=starts[:1]), lengths)
+    differing = np.flatnonzero((characters != characters[above]) | (above >= np.repeat(starts, lengths)))
+    return (differing[differing.searchsorted(starts)] - starts).tolist()
+
+
 def _checked(model_path: str) -> bytes:
     """The file's content, after making sure that tasks will be able to use it."""
     content = Path(model_path).read_bytes()

@@ -73,12 +73,28 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut batches into about ``max_bytes`` of column ``text``. Yields the other columns and the texts."""
-    for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
-        starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            rows = batch.slice(start, stop - start)
-            yield rows.drop_columns("text"), rows["text"].to_numpy(zero_copy_only=False)
+    for rows in _slices(batches, max_bytes):
+        yield rows.drop_columns("text"), rows["text"].to_numpy(zero_copy_only=False)
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut and join batches to about ``max_bytes`` each. Yields the other columns and column ``text``."""
+    held: list[pa.RecordBatch] = []
+    filled = 0
+
+    def release() -> tuple[pa.RecordBatch, pa.Array]:
+        rows = pa.concat_batches(held)
+        held.clear()
+        return rows.drop_columns("text"), rows["text"].cast(pa.large_binary())
+
+    for rows in _slices(batches, min(max_bytes, SLICE_BYTES)):
+        held.append(rows)
+        filled += rows.nbytes
+        if filled >= max_bytes:
+            filled = 0
+            yield release()
+    if held:
+        yield release()
 
 
 def map_texts(prepare: Callable[[], Callable[[str], Any]], result_type: str, text: Column) -> Column:
@@ -93,3 +109,11 @@ def map_texts(prepare: Callable[[], Callable[[str], Any]], result_type: str, tex
 
     # The results are repeatable. Declaring otherwise keeps Spark from computing them again for a filter.
     return F.arrow_udf(map_batches, spark_type).asNondeterministic()(utf8(text))
+
+
+def _slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
+        starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, stop - start)
