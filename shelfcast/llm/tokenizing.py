@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -14,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.tasks import Memo, per_worker, text_slices, use_small_batches, utf8
+from shelfcast.llm.tasks import per_worker, text_blocks, use_small_batches, utf8
+from shelfcast.llm.words import Remembered, cut_bytes, encode_by_word, flat_bytes
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 340_000
+_BLOCK_BYTES = 8 << 20
+_IS_SPACE, _IS_LETTER = (
+    np.isin(np.arange(256), list(members.encode())) for members in (string.whitespace, string.ascii_letters)
+)
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _PROBE = " It's  a\tprobe,\r\nof Éléphant-sized words... 12.5% (ßo) é camelCase 漢字 x y ".encode()
 
@@ -45,16 +50,18 @@ def tokenize_pieces(
     """
     use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_bytes())
-    end, step = _packed([end_id]), max_length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder().encode
-        for rows, texts in text_slices(batches):
-            encoded = enumerate(encode(text) + end for text in texts)
-            cuts = [(row, at, ids[at : at + step]) for row, ids in encoded for at in range(0, len(ids), step)]
-            owners, places, pieces = zip(*cuts)
-            numbers = pa.array(np.array(places) // step, pa.int32())
-            yield rows.take(list(owners)).append_column("piece", numbers).append_column("ids", pa.array(pieces))
+        for rows, texts in text_blocks(batches, _BLOCK_BYTES):
+            bounds, packed = flat_bytes(encoder().encode(texts))
+            ids = np.insert(packed.view("<u4"), bounds[1:] // ID_BYTES, end_id)
+            lengths = np.diff(bounds) // ID_BYTES + 1
+            n_pieces = -(-lengths // max_length)
+            owners = np.repeat(np.arange(len(rows)), n_pieces)
+            numbers = np.arange(len(owners)) - (np.cumsum(n_pieces) - n_pieces)[owners]
+            starts = (np.cumsum(lengths) - lengths)[owners] + numbers * max_length
+            pieces = cut_bytes(ids, np.append(starts, len(ids)) * ID_BYTES).cast(pa.binary())
+            yield rows.take(owners).append_column("piece", pa.array(numbers, pa.int32())).append_column("ids", pieces)
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), utf8(F.col(text_column)).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary").select(
@@ -73,7 +80,7 @@ class TextEncoder:
     gives other ids that way on a probe text gets whole texts instead, which is several times slower.
 
     Attributes:
-        encode: From a text's UTF-8 bytes to its packed ids.
+        by_word: Whether the tokenizer passed the probe.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -82,30 +89,30 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.encode = self._encode_whole
         self._spellings = self._spell_letters()
-        if self._spellings:
-            self._tokenize = self._tokenizer.model.tokenize
-            self._plain_word = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([!-@].*)?").fullmatch
-            self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
-            if self._encode_by_word(_PROBE) == self._encode_whole(_PROBE):
-                self.encode = self._encode_by_word
+        self._tokenize = self._tokenizer.model.tokenize
+        self.by_word = bool(self._spellings)
+        if self.by_word:
+            self._plain_word = re.compile(rf"\s*+([{''.join(map(chr, self._spellings))}]+)", re.ASCII).fullmatch
+            self._words = Remembered(self._encode_words)
+            self.by_word = self.encode(pa.array([_PROBE], pa.large_binary()))[0].as_py() == self._encode_whole(_PROBE)
+
+    def encode(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """From the UTF-8 bytes of texts to their packed ids."""
+        if self.by_word:
+            return encode_by_word(texts, _word_starts, self._words)
+        return pa.array(map(self._encode_whole, texts.to_pylist()), pa.large_binary())
 
     def _encode_whole(self, text: bytes) -> bytes:
         return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def _encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """Leading letters go straight to the model, which takes a third of the time of the full pipeline."""
-        plain = self._plain_word(word.decode(errors="replace"))
-        if not plain:
-            return self._encode_whole(word)
-        letters, rest = plain.groups()
-        if rest:
-            return self._words[letters.encode()] + self._words[rest.encode()]
-        return _packed([token.id for token in self._tokenize(letters.translate(self._spellings))])
+    def _encode_words(self, words: pa.LargeBinaryArray) -> Iterator[bytes]:
+        """A word of letters goes straight to the model, which takes a third of the time of the full pipeline."""
+        for word in words.to_numpy(zero_copy_only=False):
+            if plain := self._plain_word(word.decode(errors="replace")):
+                yield _packed([token.id for token in self._tokenize(plain[1].translate(self._spellings))])
+            else:
+                yield self._encode_whole(word)
 
     def _spell_letters(self) -> dict[int, str]:
         """How each Latin letter inside a word reaches the model, as the tokenizer itself reports it."""
@@ -116,5 +123,11 @@ class TextEncoder:
         return {ord(letter): parts[0][0][1:-1] for letter, parts in zip(_LATIN_LETTERS, split) if len(parts) == 1}
 
 
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """A word starts with each run of white space, and with the punctuation or digits that follow a letter."""
+    is_space, is_sign = _IS_SPACE[content], (content >= ord("!")) & (content <= ord("@"))
+    return (is_space & ~np.roll(is_space, 1)) | (is_sign & np.roll(_IS_LETTER[content], 1))
+
+
 def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()

@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Encode = Callable[[pa.LargeBinaryArray], Iterable[bytes]]
+
+# What Arrow spends on locating a word and its code.
+_OFFSET_BYTES = 16
+
 
 def encode_by_word(
-    texts: pa.LargeBinaryArray,
-    mark_starts: Callable[[np.ndarray], np.ndarray],
-    encode_sorted: Callable[[pa.LargeBinaryArray], Iterable[bytes]],
+    texts: pa.LargeBinaryArray, mark_starts: Callable[[np.ndarray], np.ndarray], encode_sorted: Encode
 ) -> pa.LargeBinaryArray:
     """For each text, the codes of its words end to end.
 
@@ -24,11 +27,34 @@ def encode_by_word(
     is_start = np.append(mark_starts(content), True)
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
-    words = _cut(content, starts).dictionary_encode()
+    words = cut_bytes(content, starts).dictionary_encode()
     order = pc.sort_indices(words.dictionary)
     codes = pa.array(encode_sorted(words.dictionary.take(order)), pa.large_binary())
     code_starts, coded = flat_bytes(codes.take(pc.sort_indices(order)).take(words.indices))
-    return _cut(coded, code_starts[starts.searchsorted(bounds)])
+    return cut_bytes(coded, code_starts[starts.searchsorted(bounds)])
+
+
+class Remembered:
+    """An ``encode_sorted`` that is spared the words of recent batches, within ``max_bytes`` of memory."""
+
+    def __init__(self, encode_sorted: Encode, max_bytes: int = 32 << 20) -> None:
+        self._encode, self._max_bytes = encode_sorted, max_bytes
+        self._words = self._codes = pa.array([], pa.large_binary())
+
+    def __call__(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        places = pc.index_in(self._words, words)
+        recurs, recurring = places.is_valid(), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), recurring)
+        found = [self._codes.filter(recurs), pa.array(self._encode(words.take(new)), pa.large_binary())]
+        codes = pa.concat_arrays(found).take(np.argsort(np.append(recurring, new)))
+
+        # The batch moves to the front, and the words that have been absent longest fall off the end.
+        all_words = pa.concat_arrays([words, self._words.filter(pc.invert(recurs))])
+        all_codes = pa.concat_arrays([codes, self._codes.filter(pc.invert(recurs))])
+        filled = flat_bytes(all_words)[0] + flat_bytes(all_codes)[0] + _OFFSET_BYTES * np.arange(len(all_words) + 1)
+        n_kept = filled[1:].searchsorted(self._max_bytes)
+        self._words, self._codes = all_words[:n_kept], all_codes[:n_kept]
+        return codes
 
 
 def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +64,7 @@ def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
 
 
-def _cut(content: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+def cut_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of ``content`` between each two ``bounds``, without a copy."""
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

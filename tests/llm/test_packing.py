@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,11 +96,13 @@ def test_pieces_that_cannot_fit_are_refused(spark):
 def test_remembering_words_changes_no_id(name, by_word):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(tokenizer.to_str().encode())
-    assert (encoder.encode == encoder._encode_by_word) == by_word
+    assert encoder.by_word == by_word
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
     @given(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join))
     def check(text):
-        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids_of(tokenizer, text)
+        texts = [text, "", text[::-1]]
+        encoded = encoder.encode(pa.array(texts, pa.large_binary())).to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [ids_of(tokenizer, one) for one in texts]
 
     check()
