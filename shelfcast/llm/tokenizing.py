@@ -20,7 +20,7 @@ from shelfcast.llm.words import Remembered, cut_bytes, encode_by_word, flat_byte
 
 ID_BYTES = 4
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _IS_SPACE, _IS_LETTER = (
     np.isin(np.arange(256), list(members.encode())) for members in (string.whitespace, string.ascii_letters)
 )
