@@ -57,6 +57,19 @@ class Remembered:
         return codes
 
 
+def split_words(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The words between ASCII white space of all texts in a row, and the number of each one's text."""
+    pieces = pc.ascii_split_whitespace(texts.view(pa.large_string()))
+    words = pieces.flatten().view(pa.large_binary())
+    filled = pc.greater(pc.binary_length(words), 0)
+    return words.filter(filled), pc.list_parent_indices(pieces).filter(filled).to_numpy()
+
+
+def by_text(values: pa.Array, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+    """One list per text, of the ``values`` that have its number among the ascending ``owners``."""
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(n_texts + 1)).astype(np.int32), values)
+
+
 def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value starts and the last one ends, and the bytes of all values without a copy."""
     _, offsets, content = values.buffers()
