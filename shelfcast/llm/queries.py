@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import secret_scan
 from shelfcast.llm.exact_dedup import stream_exact_duplicates
+from shelfcast.llm.licence_scan import scan_licences
 from shelfcast.llm.near_dedup import Similarity, near_duplicates
 from shelfcast.llm.neighbours import nearest_neighbours
 from shelfcast.llm.packing import pack
@@ -23,6 +24,8 @@ WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
 SCORE_THRESHOLD = 0.3
 # The number of folds of the documents' ids, and the one whose labels are never learnt from.
 TOXICITY_HOLDOUT, QUALITY_HOLDOUT = (4, 2), (5, 0)
+# The plain names of the four most common licences, whose places are reported apart.
+BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +53,23 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def licence_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences and terms, and where it names one of the four most common licences."""
+    base = F.filter("findings", lambda found: found["phrase"].isin(*BASE_NOTICES))
+    scanned = scan_licences(read_corpus_table(spark, folder, "documents")).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(F.flatten("base.labels"))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "terms",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, linked at 85% similarity of five-word shingles."""
     return near_duplicates(read_corpus_table(spark, folder, "documents"), Similarity(threshold=0.85))

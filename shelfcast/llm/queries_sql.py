@@ -37,3 +37,28 @@ reached(doc_id, other) AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+# The columns of the licence summary that follow from the four plain names alone.
+BASE_LICENCE_PLACES = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+),
+numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM worded),
+ahead AS (
+    SELECT doc_id, place,
+           concat_ws(' ', word, lead(word, 1) OVER run, lead(word, 2) OVER run, lead(word, 3) OVER run, '') AS said
+    FROM numbered WINDOW run AS (PARTITION BY doc_id ORDER BY place)
+),
+names(phrase, label) AS (
+    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'), ('cc by', 'cc-by'),
+           ('mit license', 'mit')
+),
+places AS (SELECT doc_id, place, label FROM ahead JOIN names ON starts_with(said, phrase || ' '))
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+"""
