@@ -6,6 +6,7 @@ encoding's alphabet. Keys pass; words, identifiers, paths and counting sequences
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -26,11 +27,13 @@ ENCODINGS = {
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "-_"),
 }
 
+# The letters that are common, middling and rare in English, and so in most names in code.
+_LETTER_TIERS = ("aeinorst", "bcdfghlmpuy", "jkqvwxz")
+
 # Coefficients of the normal tail in Abramowitz and Stegun, formula 26.2.17.
 _TAIL_SCALE = 0.2316419
 _TAIL_POLYNOMIAL = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 _NORMAL_PEAK = 0.3989422804
-_LEAST_P = 1e-100
 
 
 def infer_encoding(token: Column) -> Column:
@@ -43,12 +46,15 @@ def randomness_tests(token: Column) -> Column:
     """A struct of the p-values ``classes``, ``symbols``, ``runs`` and ``serial``; null without an encoding.
 
     The first two are the independent parts of the chi-squared test of alphabet uniformity: between the
-    classes of symbols, which tells even on short strings, and within them. ``token`` has no padding.
+    classes of symbols, which tells even on short strings, and within them. Letters fall into classes by how
+    common they are, and the trend towards the common ones, which gives words away, is tested on its own.
+    ``token`` has no padding.
     """
-    alphabets = F.create_map(*[F.lit(part) for name, classes in ENCODINGS.items() for part in (name, list(classes))])
+    listed = {name: ["".join(classes), *_cells(classes)] for name, classes in ENCODINGS.items()}
+    alphabets = F.create_map(*[F.lit(part) for entry in listed.items() for part in entry])
 
-    def battery(classes: Column) -> Column:
-        alphabet = F.array_join(classes, "")
+    def battery(encoding: Column) -> Column:
+        alphabet, classes = encoding[0], F.slice(encoding, 2, F.size(encoding))
         centre = (F.length(alphabet) + 1) / 2
         values = let(alphabet, lambda joined: F.transform(F.split(token, ""), lambda symbol: F.instr(joined, symbol)))
         counts = F.transform(classes, lambda members: F.transform(F.split(members, ""), lambda s: _count(token, s)))
@@ -59,27 +65,49 @@ def randomness_tests(token: Column) -> Column:
             F.length(token).cast("double").alias("n"),
             F.length(alphabet).cast("double").alias("k"),
         )
-        return F.when(F.isnotnull(classes), let(measured, _p_values))
+        return F.when(F.isnotnull(encoding), let(measured, _p_values))
 
     return let(F.try_element_at(alphabets, infer_encoding(token)), battery)
 
 
 def randomness_p_value(token: Column) -> Column:
-    """The battery's p-values combined by Fisher's method; 0 for a token that fits no encoding."""
+    """The battery's p-values combined into one; 0 for a token that fits no encoding."""
+
+    def combine(tests: Column) -> Column:
+        p_values = [tests[name] for name in ("classes", "symbols", "runs", "serial")]
+        return F.when(F.isnull(tests), 0.0).otherwise(_least_of(*p_values))
+
+    return let(randomness_tests(token), combine)
+
+
+def _least_of(*p_values: Column) -> Column:
+    """The p-value of the least of some independent ones (Tippett 1931), which one clear fault decides."""
+    return 1 - (1 - F.least(*p_values)) ** len(p_values)
 
-    def fisher(tests: Column) -> Column:
-        logs = [F.log(F.greatest(tests[name], F.lit(_LEAST_P))) for name in ("classes", "symbols", "runs", "serial")]
-        return let(-sum(logs), lambda x: F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6))
 
-    return let(randomness_tests(token), lambda tests: F.when(F.isnull(tests), 0.0).otherwise(fisher(tests)))
+def _cells(classes: Sequence[str]) -> list[str]:
+    """The tiers of the letters that words would be written in, the most common first, and then the other classes."""
+    letters = max(filter(str.isalpha, classes), key=str.islower)
+    tiers = ["".join(letter for letter in letters if letter.lower() in tier) for tier in _LETTER_TIERS]
+    return [*filter(None, tiers), *(members for members in classes if members != letters)]
+
+
+def _between_classes(counts: Column, n: Column, k: Column) -> Column:
+    """The chi-squared statistic is split into its linear trend over the tiers and the rest (Cochran 1954)."""
+    common, middling = F.size(counts[0]) / k, F.size(counts[1]) / k
+    mean = 2 * common + middling
+    trend = (2 * total(counts[0]) + total(counts[1]) - n * mean) / F.sqrt(n * (4 * common + middling - mean**2))
+    statistic = total(F.transform(counts, lambda members: total(members) ** 2 / (n * F.size(members) / k))) - n
+
+    def combined(z: Column) -> Column:
+        return _least_of(2 * _normal_tail(F.abs(z)), _chi_squared_tail(statistic - z * z, F.size(counts) - 2))
+
+    return let(trend, combined)
 
 
 def _p_values(measured: Column) -> Column:
     counts, values, n, k = (measured[name] for name in ("counts", "values", "n", "k"))
 
-    def between(members: Column) -> Column:
-        return total(members) ** 2 / (n * F.size(members) / k)
-
     def within(members: Column) -> Column:
         squares = total(F.transform(members, lambda count: count**2))
         return let(total(members), lambda seen: F.size(members) * squares / seen - seen)
@@ -90,7 +118,7 @@ def _p_values(measured: Column) -> Column:
     # A run of symbols from one half of the alphabet ends wherever two centred values differ in sign.
     run_ends = F.size(F.filter(products, lambda product: product < 0))
     return F.struct(
-        _chi_squared_tail(total(F.transform(counts, between)) - n, F.size(counts) - 1).alias("classes"),
+        _between_classes(counts, n, k).alias("classes"),
         _chi_squared_tail(
             total(F.transform(used, within)), total(F.transform(used, lambda members: F.size(members) - 1))
         ).alias("symbols"),

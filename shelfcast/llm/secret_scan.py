@@ -1,17 +1,21 @@
 """Finding and redacting secrets: known patterns, and any long string that tests as random.
 
-Each long run of key characters goes through the battery in ``randomness``. A string is dismissed as
-ordinary when its randomness is rejected. The rejections are controlled over the whole corpus by the
-Benjamini-Hochberg procedure, apart for each class of lengths, because the tests have far more power on
-long strings than on short ones. What is not dismissed is reported.
+Each long run of key characters goes through the battery in ``randomness``. If it fails as a whole, its path
+segments are tested, and then their parts between dashes and underscores, each in its own encoding.
+
+A string is reported when its p-value is above a threshold that bounds the share of ordinary strings among
+the reported ones. There is one threshold for each class of lengths, estimated from the whole corpus, because
+the tests have far more power on long strings than on short ones.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import let, running
@@ -26,7 +30,7 @@ class Pattern:
     """
 
     kind: str
-    regex: str
+    regex: str | Column
     group: int = 0
     min_length: int = 1
 
@@ -47,15 +51,19 @@ PLACEHOLDER = "[REDACTED]"
 
 # Below this length the battery cannot tell a key from a word.
 MIN_RANDOM_LENGTH = 20
-_CANDIDATE = Pattern(RANDOM, rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}+={{0,6}}")
+# The symbols of a whole run, of a path segment and of a part of that.
+_ALPHABETS = ("A-Za-z0-9+/_-", "A-Za-z0-9_-", "A-Za-z0-9")
+_CANDIDATES = [rf"(?<![{symbols}])[{symbols}]{{{MIN_RANDOM_LENGTH},}}+={{0,6}}" for symbols in _ALPHABETS]
 _LENGTH_CLASS_RATIO = 1.5
-# P-values are counted on a logarithmic grid, which bounds the table that the procedure sorts.
-_STEPS_PER_DECADE, _DECADES = 20, 20
+# The thresholds to choose from. Ordinary strings are taken never to exceed the last.
+THRESHOLDS = (0.01, 0.02, 0.03, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5)
+# By how many standard deviations false discoveries must exceed their bound before a threshold rises.
+_STANDARD_DEVIATIONS = 3
 _CHUNK = 1024
 
 
 def scan_secrets(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", false_discovery_rate: float = 0.01
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", false_discovery_rate: float = 0.05
 ) -> DataFrame:
     """``id_column`` and the ``spans`` of ``secret_spans`` for each row of ``docs``.
 
@@ -63,38 +71,45 @@ def scan_secrets(
     no rows give no rows.
 
     Args:
-        false_discovery_rate: The expected share of truly random strings among those that are dismissed.
+        false_discovery_rate: The share of ordinary strings that is tolerated among those reported as random.
     """
-    thresholds = dismissal_thresholds(docs, text_column, false_discovery_rate)
+    thresholds = report_thresholds(docs, text_column, false_discovery_rate)
     return docs.select(id_column, secret_spans(F.col(text_column), thresholds).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, text_column: str = "text", false_discovery_rate: float = 0.01) -> DataFrame:
+def redact_secrets(docs: DataFrame, text_column: str = "text", false_discovery_rate: float = 0.05) -> DataFrame:
     """``docs`` with ``PLACEHOLDER`` for each stretch of text that ``scan_secrets`` reports.
 
     An assignment loses only its value, so that the text still reads as one. Texts without secrets, null
     ones included, and all other columns stay as they are.
     """
     text = F.col(text_column)
-    spans = secret_spans(text, dismissal_thresholds(docs, text_column, false_discovery_rate), values_only=True)
+    spans = secret_spans(text, report_thresholds(docs, text_column, false_discovery_rate), values_only=True)
     return docs.withColumn(text_column, redact(text, spans))
 
 
-def dismissal_thresholds(docs: DataFrame, text_column: str, false_discovery_rate: float) -> dict[int, float]:
-    """For each class of lengths, the p-value up to which Benjamini-Hochberg rejects randomness.
+def report_thresholds(docs: DataFrame, text_column: str, false_discovery_rate: float) -> dict[int, float]:
+    """For each class of lengths, the least of ``THRESHOLDS`` that keeps false discoveries within their rate.
 
-    Every distinct candidate of the corpus is one hypothesis, however often it is copied.
+    Random strings have uniform p-values, so their number above any threshold follows from the number of
+    strings above the last (Storey 2002). Whatever else lies above a threshold is a false discovery. Every
+    distinct candidate of the corpus counts once, however often it is copied.
     """
-    candidates = F.regexp_extract_all(text_column, F.lit(_CANDIDATE.regex), 0)
     # The outer form keeps Spark from running the search a second time to filter for non-empty results.
-    tokens = docs.select(F.explode_outer(candidates).alias("token")).where(_may_be_key(F.col("token"))).distinct()
-    p_value = F.greatest(_p_value(F.col("token")), F.lit(10.0**-_DECADES))
-    level = F.pow(F.lit(10.0), F.ceil(F.log10(p_value) * _STEPS_PER_DECADE) / _STEPS_PER_DECADE)
-    counts = tokens.groupBy(_length_class(F.col("token")).alias("lengths"), level.alias("level")).count()
-    family = Window.partitionBy("lengths")
-    share = F.sum("count").over(family.orderBy("level")) / F.sum("count").over(family)
-    rejected = counts.withColumn("share", share).where(F.col("level") <= false_discovery_rate * F.col("share"))
-    return dict(rejected.groupBy("lengths").agg(false_discovery_rate * F.max("share")).collect())
+    runs = docs.select(F.explode_outer(F.regexp_extract_all(text_column, F.lit(_CANDIDATES[0]), 0)).alias("run"))
+    pieces = F.explode_outer(F.concat(*[F.regexp_extract_all("run", F.lit(regex), 0) for regex in _CANDIDATES]))
+    token = F.col("token")
+    tokens = runs.select(pieces.alias("token")).where(_may_be_key(token)).distinct()
+    exceeded = let(_p_value(token), lambda p_value: F.filter(F.lit(list(THRESHOLDS)), lambda own: p_value > own))
+    counts = tokens.select(_length_class(token).alias("lengths"), F.explode_outer(exceeded).alias("threshold"))
+    above = Counter({(lengths, own): n for lengths, own, n in counts.groupBy("lengths", "threshold").count().collect()})
+
+    def is_enough(lengths: int, threshold: float) -> bool:
+        reported, ratio = above[lengths, threshold], (1 - threshold) / (1 - THRESHOLDS[-1])
+        false = reported - ratio * above[lengths, THRESHOLDS[-1]]
+        return false <= false_discovery_rate * reported + _STANDARD_DEVIATIONS * math.sqrt(reported * (ratio - 1))
+
+    return {lengths: min(own for own in THRESHOLDS if is_enough(lengths, own)) for lengths, _ in above}
 
 
 def secret_spans(text: Column, thresholds: Mapping[int, float], values_only: bool = False) -> Column:
@@ -105,11 +120,6 @@ def secret_spans(text: Column, thresholds: Mapping[int, float], values_only: boo
     ``name = value``, or with ``values_only`` the value alone.
     """
     text = F.coalesce(text, F.lit(""))
-    by_class = F.lit([thresholds.get(lengths, 0.0) for lengths in range(max(thresholds, default=0) + 1)])
-
-    def is_random(span: Column) -> Column:
-        threshold = F.coalesce(F.get(by_class, _length_class(span["value"])), F.lit(0.0))
-        return _may_be_key(span["value"]) & (_p_value(span["value"]) > threshold)
 
     def start(span: Column) -> Column:
         return span["end"] - F.length(span["value"]) if values_only else span["start"]
@@ -126,7 +136,7 @@ def secret_spans(text: Column, thresholds: Mapping[int, float], values_only: boo
         return F.transform(F.filter(spans, is_new), _named)
 
     known = [ranked(_matches(text, pattern), pattern.kind) for pattern in PATTERNS]
-    random = ranked(F.filter(_matches(text, _CANDIDATE), is_random), RANDOM)
+    random = ranked(_random_strings(text, thresholds), RANDOM)
     return let(F.sort_array(F.concat(*known, random)), report)
 
 
@@ -153,6 +163,30 @@ def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Colum
     return let(spans, rewrite)
 
 
+def _random_strings(text: Column, thresholds: Mapping[int, float]) -> Column:
+    """``_matches`` of the widest candidates that test as random."""
+    by_class = F.lit([thresholds.get(lengths, THRESHOLDS[0]) for lengths in range(max(thresholds, default=0) + 1)])
+
+    def is_random(token: Column) -> Column:
+        threshold = F.coalesce(F.get(by_class, _length_class(token)), F.lit(THRESHOLDS[0]))
+        return _may_be_key(token) & (_p_value(token) > threshold)
+
+    def judged(span: Column, offset: Column | int, verdict: Column) -> Column:
+        moved = [(span[name] + offset).alias(name) for name in ("start", "end")]
+        return F.struct(*moved, span["value"].alias("value"), verdict.alias("is_random"))
+
+    def narrowed(spans: Column, regex: Column) -> Column:
+        def pieces(span: Column) -> Column:
+            found = _matches(span["value"], Pattern(RANDOM, regex))
+            tested = F.transform(found, lambda piece: judged(piece, span["start"], is_random(piece["value"])))
+            return F.when(span["is_random"], F.array(span)).otherwise(tested)
+
+        return F.flatten(F.transform(spans, pieces))
+
+    runs = F.transform(_matches(text, Pattern(RANDOM, _CANDIDATES[0])), lambda run: judged(run, 0, F.lit(False)))
+    return F.filter(F.aggregate(F.lit(_CANDIDATES), runs, narrowed), lambda span: span["is_random"])
+
+
 def _matches(text: Column, pattern: Pattern) -> Column:
     """``start`` and ``end`` of a pattern's matches, and the ``value`` in which each ends.
 

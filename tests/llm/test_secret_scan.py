@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
-from shelfcast.llm.randomness import infer_encoding, randomness_tests
-from shelfcast.llm.secret_scan import PLACEHOLDER, dismissal_thresholds, redact_secrets, scan_secrets
+from shelfcast.llm.randomness import infer_encoding, randomness_p_value, randomness_tests
+from shelfcast.llm.secret_scan import PLACEHOLDER, THRESHOLDS, redact_secrets, report_thresholds, scan_secrets
 from tests.llm.support import DOCS, ODD_TEXTS, PYTHON_OPERATORS, documents, table
 from tests.support import frame, physical_plan
 
@@ -100,10 +100,51 @@ def test_keys_are_found_and_ordinary_strings_dismissed(spark):
     assert sum(caught) >= 29
 
 
-def test_dismissals_are_controlled_for_each_length_and_ignore_copies(spark):
-    short = [f"ordinary_name_number_{number}" for number in range(100, 200)]
-    thresholds = dismissal_thresholds(documents(spark, short + keys(400) + ["a_" * 25] * 500), "text", 0.05)
-    assert 0.03 < thresholds[0] <= 0.05 and thresholds[2] < 0.003
+def test_names_in_code_are_left_alone_and_embedded_keys_are_found(spark):
+    draw, base62 = random.Random(3), string.ascii_letters + string.digits
+    parts = "Get Set User Config Cache Item Load Query Index Build Value List Map Buffer Async Json Http Key".split()
+
+    def name():
+        return "".join(draw.sample(parts, 6))[: draw.randint(20, 26)] + draw.choice(["", "V2", "64"])
+
+    def key(symbols, length):
+        return "".join(draw.choices(symbols, k=length))
+
+    kinds = {
+        "": name,
+        "it is ": lambda: key(base62, 32),
+        "https://files.example.test/share/download/": lambda: key(base62, 24),
+        "https://hooks.example.test/services/incoming/": lambda: key(base62 + "-_", 28),
+        "key-": lambda: key("0123456789ABCDEF", 32),
+    }
+    cases = [(before, make()) for before, make in kinds.items() for _ in range(200)]
+    found = dict(scan_secrets(documents(spark, [f"{before}{token} ends" for before, token in cases])).collect())
+    covered = [
+        any(span.start <= len(before) and span.end == len(before + token) for span in found[number])
+        for number, (before, token) in enumerate(cases)
+    ]
+    names, *embedded = np.reshape(covered, (len(kinds), -1)).mean(axis=1)
+    assert names <= 0.05 and min(embedded) >= 0.95
+
+
+def test_thresholds_equal_a_plain_count_for_each_length_and_ignore_copies(spark):
+    draw = random.Random(4)
+    # These short strings lean on lower case just enough for many to pass the least threshold.
+    leaning = ["".join(draw.choices(string.printable[:62] + string.ascii_lowercase * 2, k=24)) for _ in range(900)]
+    tokens = [token for token in leaning if not token.isalpha()] + list(filter(str.isalnum, keys(900)))
+    p_values = np.ravel(frame(spark, zip(tokens), "token STRING").select(randomness_p_value(F.col("token"))).collect())
+    classes = np.searchsorted([30, 45, 67.5], list(map(len, tokens)), "right")
+
+    def least_threshold(own):
+        for threshold in THRESHOLDS:
+            reported, expected = (own > threshold).sum(), 2 * (own > 0.5).sum() * (1 - threshold)
+            if reported - expected <= 0.05 * reported + 3 * (reported * (1 - 2 * threshold)) ** 0.5:
+                return threshold
+
+    copied = [token for token, p_value in zip(tokens, p_values) if len(token) > 30 and 0.01 < p_value < 0.1][:3]
+    thresholds = report_thresholds(documents(spark, tokens + copied * 500), "text", 0.05)
+    assert thresholds == {lengths: least_threshold(p_values[classes == lengths]) for lengths in set(classes)}
+    assert thresholds[0] >= 0.1 and thresholds[1] == thresholds[2] == 0.01
 
 
 def test_each_test_is_calibrated_and_notices_its_own_fault(spark):
