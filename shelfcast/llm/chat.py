@@ -4,9 +4,10 @@ A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Prefix sums of th
 conversation into spans of whole turns. Each window opens with the system turn and a little history, and
 only the first appearance of an assistant turn is under the loss mask.
 
-Spans are chosen within sections of a few budgets' length. Most conversations are a single section and
-are gathered in one shuffle. A longer one is sorted into ranges, with prefix sums within each range and then
-over the ranges' totals, so no task ever holds it whole.
+Windows are filled greedily, by one rule for conversations of any length. Most are gathered in one shuffle.
+A very long one is sorted into ranges for its prefix sums and cut into sections, so no task ever holds it whole.
+Each section works out where the next one's first window opens for every turn at which its own might, and
+pointer jumping along these hops tells all sections where to start.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import let, running
+from shelfcast.llm.expressions import count_below, doublings, let, running
 from shelfcast.operators.scaling import having_keys, task_count
 from shelfcast.sources.workspace import materialize
 
@@ -26,8 +27,6 @@ SYSTEM, ASSISTANT = "system", "assistant"
 # Two markers, the role and two line breaks.
 TEMPLATE_TOKENS = 5
 WINDOWS_PER_SECTION = 32
-# Turns of equal number and role are ordered by this many characters, and beyond them by a hash.
-_COMPARED_CHARACTERS = 64
 
 
 def escape(text: Column) -> Column:
@@ -44,8 +43,12 @@ def unescape(text: Column) -> Column:
 
 
 def estimate_tokens(text: Column) -> Column:
-    """One token per three UTF-8 bytes, which overstates what common tokenizers make of prose."""
-    return F.ceil(F.octet_length(text) / 3)
+    """One token per UTF-8 byte, but half a token for a space or a-z.
+
+    That is more than common tokenizers make of prose in any script. Only random lower-case letters can
+    exceed it; ``octet_length`` is a strict bound for byte-level tokenizers.
+    """
+    return F.ceil((F.octet_length(text) + F.octet_length(F.regexp_replace(text, "[a-z ]+", ""))) / 2)
 
 
 def format_chats(
@@ -76,12 +79,14 @@ def format_chats(
     lengths = rows.groupBy("conv").agg(F.sum("tokens").alias("length"))
     long = materialize(lengths.where(F.col("length") > section_tokens).select("conv"))
     if n_long := long.count():
-        cut = _sections(_placed(having_keys(rows, long, n_long)), section_tokens, history)
+        placed = materialize(_placed(having_keys(rows, long, n_long)))
+        lengths_only = _sections(placed.withColumn("text", F.lit("")), section_tokens, budget, history)
+        entries = _entries(lengths_only, section_tokens, budget, history)
+        cut = _sections(placed, section_tokens, budget, history).join(entries, ["conv", "section"]).drop("section")
         sections = _gathered(having_keys(rows, long, n_long, "left_anti")).unionByName(cut)
     else:
         sections = _gathered(rows)
-    room = budget - F.coalesce("system.tokens", F.lit(0))
-    spans = sections.select("conv", "system", F.inline(_spans(F.col("turns"), room, history)))
+    spans = sections.select("conv", "system", F.inline(_spans(budget, history)))
 
     opens_conversation = F.col("first_new") <= F.isnotnull("system").cast("int")
     shown = F.when(F.isnull("system"), F.col("turns")).otherwise(F.concat(F.array("system"), "turns"))
@@ -132,17 +137,17 @@ def _escaped(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Data
 
 
 def _order() -> Column:
-    return F.struct(F.isnull("turn"), "turn", "role", F.left("text", F.lit(_COMPARED_CHARACTERS)), F.xxhash64("text"))
+    return F.struct(F.isnull("turn"), "turn", "role", "text", "tokens")
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    """Conversations that are a single section, in the form of ``_sections``."""
-    said = F.sort_array(F.collect_list(F.struct(_order().alias("order"), "tokens", "role", "text"))).alias("said")
+    """Conversations that are a single section, in the form of ``_sections`` with their ``entry``."""
+    said = F.sort_array(F.collect_list(_order())).alias("said")
 
     def placed(end: Column, position: Column) -> Column:
         own = [F.col("said")[position][name].alias(name) for name in ("tokens", "role", "text")]
         start = end - F.col("said")[position]["tokens"]
-        return F.struct(position.cast("bigint").alias("position"), start.alias("start"), *own, F.lit(True).alias("new"))
+        return F.struct(position.cast("bigint").alias("position"), start.alias("start"), *own, F.lit(True).alias("own"))
 
     conversations = rows.repartition("conv").groupBy("conv").agg(said)
     turns = F.col("turns")
@@ -151,6 +156,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
         "conv",
         F.when(retained, turns[0]).alias("system"),
         F.slice(turns, 1 + retained.cast("int"), F.size(turns)).alias("turns"),
+        retained.cast("bigint").alias("entry"),
     )
 
 
@@ -182,45 +188,95 @@ def _before(window: Window) -> Window:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sections(placed: DataFrame, section_tokens: int, history: int) -> DataFrame:
-    """One row per section: ``system``, and ``turns``, those that start in it after those it may repeat."""
+def _sections(placed: DataFrame, section_tokens: int, budget: int, history: int) -> DataFrame:
+    """One row per ``section`` in which a turn starts, with the ``system`` turn and ``turns``.
+
+    Those that start in it are its ``own``. Around them lie all that its windows may repeat or reach.
+    """
     start = F.col("start")
-    is_system = (F.col("position") == 0) & (F.col("role") == SYSTEM)
-    home = F.floor(start / section_tokens)
-    reach = F.floor(F.when(is_system, F.col("length") - 1).otherwise(start + history) / section_tokens)
-    dealt = placed.withColumn("section", F.explode(F.sequence(home, reach)))
-    turn = F.struct("position", "start", "tokens", "role", "text", (F.col("section") == home).alias("new"))
     # A system turn that is the whole conversation is formatted like any other turn.
-    retained = is_system & (F.col("tokens") < F.col("length"))
-    sections = dealt.repartition("conv", "section").groupBy("conv", "section")
+    retained = (F.col("position") == 0) & (F.col("role") == SYSTEM) & (F.col("tokens") < F.col("length"))
+    reach = F.greatest(start - budget, F.lit(0)), F.when(retained, F.col("length") - 1).otherwise(start + history)
+    dealt = placed.withColumn("section", F.explode(F.sequence(*[F.floor(token / section_tokens) for token in reach])))
+    is_own = F.col("section") == F.floor(start / section_tokens)
+    turn = F.struct("position", "start", "tokens", "role", "text", is_own.alias("own"))
     system = F.get(F.collect_list(F.when(retained, turn)), 0).alias("system")
-    return sections.agg(system, F.sort_array(F.collect_list(F.when(~retained, turn))).alias("turns")).drop("section")
+    turns = F.sort_array(F.collect_list(F.when(~retained, turn))).alias("turns")
+    sections = dealt.repartition("conv", "section").groupBy("conv", "section").agg(system, turns)
+    return sections.where(F.array_contains("turns.own", True))
+
+
+def _entries(sections: DataFrame, section_tokens: int, budget: int, history: int) -> DataFrame:
+    """For each section in which a window opens, the ``entry``: the position of the first one's first new turn.
+
+    A hop leads from a turn to the first window that opens after its section, given that one opens at this
+    turn. Each round follows the hops from all known entries and then doubles their length.
+    """
+    turns = F.col("turns")
+    stops = F.transform(turns, lambda turn, at: F.when(turn["own"], _reach(at, budget, history)["stop"]).otherwise(at))
+    exits = F.aggregate(doublings(turns), stops, lambda hops, _: F.transform(hops, lambda at: _follow(hops, at)))
+    first_own = F.array_min(F.transform(turns, lambda turn: F.when(turn["own"], turn["start"])))
+    # A window from an earlier section reaches no further than this.
+    latest = F.greatest(first_own, F.col("section") * section_tokens + budget)
+    turn_by_turn = sections.select(
+        "conv",
+        "section",
+        latest.alias("latest"),
+        F.isnotnull("system").cast("int").alias("opening"),
+        F.inline(F.arrays_zip(turns, F.transform(exits, lambda at: turns[0]["position"] + at).alias("exit"))),
+    )
+    hops = materialize(
+        turn_by_turn.where("turns.own AND turns.start <= latest").selectExpr(
+            "conv", "section", "turns.position AS entry", "exit", "turns.position = opening AS known"
+        )
+    )
+    while not hops.where("known AND exit IS NOT NULL").isEmpty():
+        onward = hops.selectExpr("conv", "entry AS exit", "exit AS further")
+        reached = hops.where("known").selectExpr("conv", "exit AS entry", "true AS reached")
+        joined = hops.join(onward, ["conv", "exit"], "left").join(reached, ["conv", "entry"], "left")
+        doubled = joined.selectExpr("conv", "section", "entry", "further AS exit", "known OR reached AS known")
+        hops = materialize(doubled)
+    return hops.where("known").select("conv", "section", "entry")
+
+
+def _follow(hops: Column, at: Column) -> Column:
+    return F.coalesce(F.get(hops, at), at)
 
 
-def _spans(turns: Column, room: Column, history: int) -> Column:
-    """Cut a section into windows, each with its ``turns`` and the position of the ``first_new`` one.
+def _reach(opener: Column, budget: int, history: int) -> Column:
+    """The indices ``first`` and ``stop`` within ``turns`` of the window whose first new turn has index ``opener``.
 
-    A window takes turns while they end within ``room`` tokens of its ``origin``. The next reaches back
-    over as many whole turns as ``history`` and its own first turn leave room for.
+    It reaches back over as many whole turns as ``history`` and that turn leave room for, and then takes
+    turns as long as they fit.
     """
+    turns, room = F.col("turns"), budget - F.coalesce("system.tokens", F.lit(0))
 
-    def extend(cuts: Column, turn: Column) -> Column:
-        end = turn["start"] + turn["tokens"]
-        earliest = F.least(F.greatest(turn["start"] - history, end - room), turn["start"])
-        origin = F.array_min(F.filter(turns["start"], lambda start: start >= earliest))
-        fits = end - F.try_element_at(cuts, F.lit(-1))["origin"] <= room
-        cut = F.struct(origin.alias("origin"), turn["position"].alias("position"))
-        return F.when(~turn["new"] | fits, cuts).otherwise(F.array_append(cuts, cut))
+    def end(turn: Column) -> Column:
+        return turn["start"] + turn["tokens"]
+
+    def reaching_from(first: Column) -> Column:
+        stop = F.greatest(count_below(turns, turns[first]["start"] + room + 1, end), opener + 1)
+        return F.struct(first.alias("first"), stop.alias("stop"))
+
+    earliest = F.greatest(turns[opener]["start"] - history, end(turns[opener]) - room)
+    return let(F.least(count_below(turns, earliest, lambda turn: turn["start"]), opener), reaching_from)
+
+
+def _spans(budget: int, history: int) -> Column:
+    """The windows that open in a section from its ``entry`` on, with their ``turns`` and ``first_new`` position."""
+    turns = F.col("turns")
 
-    def windows(cuts: Column) -> Column:
-        def window(cut: Column, index: Column) -> Column:
-            stop = F.coalesce(F.get(cuts, index + 1)["position"], F.lit(2**63 - 1))
-            inside = F.filter(turns, lambda turn: (turn["start"] >= cut["origin"]) & (turn["position"] < stop))
-            return F.struct(inside.alias("turns"), cut["position"].alias("first_new"))
+    def extend(cuts: Column, at: Column) -> Column:
+        due = F.coalesce(F.try_element_at(cuts, F.lit(-1))["reach"]["stop"], F.col("entry") - turns[0]["position"])
+        cut = F.struct(at.alias("opener"), _reach(at, budget, history).alias("reach"))
+        return F.when((at == due) & turns[at]["own"], F.array_append(cuts, cut)).otherwise(cuts)
 
-        return F.transform(cuts, window)
+    def window(cut: Column) -> Column:
+        inside = F.transform(F.sequence(cut["reach"]["first"], cut["reach"]["stop"] - 1), lambda at: turns[at])
+        return F.struct(inside.alias("turns"), turns[cut["opener"]]["position"].alias("first_new"))
 
-    return F.aggregate(turns, F.array().cast("array<struct<origin: bigint, position: bigint>>"), extend, windows)
+    no_cuts = F.array().cast("array<struct<opener: int, reach: struct<first: int, stop: int>>>")
+    return F.transform(F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), no_cuts, extend), window)
 
 
 def _render(turn: Column) -> Column:

@@ -24,11 +24,25 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = lambda
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(partial, lambda x, i: F.when(i < reach, x).otherwise(combine(F.get(partial, i - reach), x)))
 
-    def scan(array: Column) -> Column:
-        last_power = F.floor(F.log2(F.greatest(F.size(array), F.lit(1))))
-        return F.aggregate(F.sequence(F.lit(0), last_power), array, double_reach)
+    return let(values, lambda array: F.aggregate(doublings(array), array, double_reach))
 
-    return let(values, scan)
+
+def count_below(ascending: Column, limit: Column, key: Callable[[Column], Column]) -> Column:
+    """How many elements of an array have a ``key`` under ``limit``, by bisection. Their keys must ascend."""
+
+    def bisect(bound: Column) -> Column:
+        def advance(count: Column, power: Column) -> Column:
+            more = count + F.pow(F.lit(2), power).cast("int")
+            return F.when(key(F.get(ascending, more - 1)) < bound, more).otherwise(count)
+
+        return F.aggregate(F.reverse(doublings(ascending)), F.lit(0), advance)
+
+    return let(limit, bisect)
+
+
+def doublings(array: Column) -> Column:
+    """The exponents 0, 1, ... of all powers of two up to the size of an array."""
+    return F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))))
 
 
 def total(values: Column) -> Column:

@@ -5,11 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.chat import format_chats, loss_texts, parse_turns
 from shelfcast.llm.expressions import integer_table, let
 from shelfcast.llm.periodic_runs import periodic_runs
 from shelfcast.llm.whitening import fit_whitening, is_usable
 
 
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of all that was said and of all under the loss mask, read back from its windows.
+
+    SHA-256 cannot be put together from parts, so unlike ``format_chats`` this needs each conversation in one row.
+    """
+    windows = format_chats(turns)
+    new_turns = F.filter(parse_turns(F.col("text")), lambda _, index: index >= F.col("n_repeated"))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    read_back = windows.withColumn("turns", new_turns).select(
+        "conv_id",
+        "first_turn",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("said"),
+        F.array_join(loss_texts(F.col("text"), F.col("loss_spans")), "").alias("learnt"),
+        F.length("text").alias("formatted_chars"),
+    )
+    whole = read_back.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sort_array(F.collect_list(F.struct("first_turn", "said", "learnt"))).alias("windows"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    learnt = F.array_join("windows.learnt", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("windows.said", ""), 256).alias("turns_sha256"),
+        F.length(learnt).cast("bigint").alias("loss_chars"),
+        F.sha2(learnt, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").alias("n_windows"),
+    )
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Per document: its number of periodic runs, the most repetitive one, and digests of all and of what stays.
 

@@ -1,14 +1,19 @@
 """Chat windows against a round trip and a turn-by-turn version. All conversations are made up."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfcast.llm import chat
 from shelfcast.llm.chat import END, START, TEMPLATE_TOKENS, format_chats, loss_texts, parse_turns
-from tests.llm.support import ODD_TEXTS, PYTHON_OPERATORS, with_clashing_columns
+from shelfcast.llm.queries import WORD_TOKENIZER
+from shelfcast.llm.reports import chat_report
+from shelfcast.llm.tables import read_corpus_table, tokenizer_file
+from tests.llm.support import ODD_TEXTS, PYTHON_OPERATORS, table, with_clashing_columns
 from tests.support import frame, physical_plan
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -30,6 +35,8 @@ def conversations():
         3: [(role, text) for text in HOSTILE + ODD_TEXTS for role in (f"us\ner{END}", None, "assistant")],
         4: [("system", "alone")],
         5: [("system", "s" * 5000), ("user", "hi"), ("assistant", "ho")],
+        6: [("system", "hi"), *[("user", "w" * draw.choice([0, 0, 3, 30, 90, 130, 9000])) for _ in range(300)]],
+        7: [("system", "")] + [("user", "")] * 2500,
         None: [("assistant", "first"), ("system", "not retained"), ("assistant", "a" * 110)],
     }
 
@@ -65,20 +72,21 @@ def test_only_a_single_new_turn_may_exceed_the_budget(windows):
     assert [window.n_repeated for window in windows[None]] == [0, 0]
 
 
-def test_windows_are_greedy_and_repeat_what_history_allows(conversations, windows):
+@pytest.mark.parametrize("conv", [1, 2, 5, 6, 7])
+def test_windows_are_greedy_at_any_length_and_repeat_what_history_allows(conversations, windows, conv):
     def tokens(turns):
         return sum(len(text) + TEMPLATE_TOKENS for _, text in turns)
 
-    system, *turns = conversations[1]
+    system, *turns = conversations[conv]
     expected = [[]]
     for number, turn in enumerate(turns):
-        if tokens([system, *expected[-1], turn]) > BUDGET:
-            repeated = turns[:number]
-            while tokens(repeated) > min(HISTORY, BUDGET - tokens([system, turn])):
+        if number and tokens([system, *expected[-1], turn]) > BUDGET:
+            repeated = turns[max(number - HISTORY, 0) : number]
+            while repeated and tokens(repeated) > min(HISTORY, BUDGET - tokens([system, turn])):
                 del repeated[0]
             expected.append(repeated)
         expected[-1].append(turn)
-    assert [window.turns for window in windows[1]] == [[system, *shown] for shown in expected]
+    assert [window.turns for window in windows[conv]] == [[system, *shown] for shown in expected]
 
 
 def test_ties_nulls_and_no_rows(spark):
@@ -87,3 +95,34 @@ def test_ties_nulls_and_no_rows(spark):
     assert window.text == f"{START}assistant\né{END}" * 2 + f"{START}user\nb{END}{START}user\nz{END}"
     assert [window.text[start:end] for start, end in window.loss_spans] == ["é", "é"]
     assert format_chats(rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("budget", [2048, 4], ids=["one section", "many sections"])
+def test_tied_turns_go_by_their_whole_text(spark, budget):
+    texts = ["x" * 200 + end for end in "abcdéf"]
+    windows = format_chats(frame(spark, [(1, 0, "user", text) for text in texts], TURNS), budget, history=0)
+    said = windows.orderBy("first_turn").select(parse_turns(F.col("text"))["text"]).collect()
+    assert [text for (own,) in said for text in own] == sorted(texts)
+
+
+def test_estimated_tokens_are_no_fewer_than_real_ones(spark, larger_folder):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    tokenizer.add_special_tokens([START, END.strip()])
+    others = ["漢字のテキスト" * 50, "{'A': [1, 2.5]};\n" * 50, "QUJDRA+/9zX=" * 50]
+    turns = read_corpus_table(spark, larger_folder, "conversations")
+    turns = turns.union(frame(spark, [(-number, 0, "user", text) for number, text in enumerate(others, 1)], TURNS))
+    assert all(len(tokenizer.encode(own.text).ids) <= own.n_tokens for own in format_chats(turns).collect())
+
+
+def test_report_equals_digests_of_the_input(spark, larger_folder):
+    turns = defaultdict(list)
+    for row in sorted(table(larger_folder, "conversations"), key=lambda row: row["turn"]):
+        turns[row["conv_id"]].append((row["role"], row["text"] or ""))
+    expected = []
+    for conv, own in sorted(turns.items()):
+        said = "".join(f"{role}\n{text}\n" for role, text in own)
+        learnt = "".join(text for role, text in own if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, learnt)]
+        expected.append((conv, len(own), digests[0], len(learnt), digests[1]))
+    report = chat_report(read_corpus_table(spark, larger_folder, "conversations"))
+    assert sorted(row[:5] for row in report.collect()) == expected
