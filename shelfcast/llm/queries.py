@@ -14,6 +14,7 @@ from shelfcast.llm.packing import pack
 from shelfcast.llm.quality import QualityModel, fit_quality
 from shelfcast.llm.sentence_pieces import encode_pieces
 from shelfcast.llm.tables import read_corpus_table, tokenizer_file
+from shelfcast.llm.tasks import use_small_batches
 from shelfcast.llm.tokenizing import tokenize_pieces
 from shelfcast.llm.toxicity import fit_toxicity
 from shelfcast.llm.training import in_fold
@@ -72,11 +73,13 @@ def licence_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, linked at 85% similarity of five-word shingles."""
+    use_small_batches(spark)
     return near_duplicates(read_corpus_table(spark, folder, "documents"), Similarity(threshold=0.85))
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    use_small_batches(spark)
     pieces = tokenize_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -89,12 +92,14 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, their number and whether they decode to its text."""
+    use_small_batches(spark)
     encoded = encode_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), "round_trip")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out of the fit."""
+    use_small_batches(spark)
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = in_fold("doc_id", *TOXICITY_HOLDOUT)
     model = fit_toxicity(docs, labels.where(~held_out).withColumnRenamed("toxic", "label"))
@@ -109,6 +114,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The classifier that trusts the documents labelled as good and takes all documents as unlabelled."""
+    use_small_batches(spark)
     learnt_from = ~in_fold("doc_id", *QUALITY_HOLDOUT)
     docs, labels = (read_corpus_table(spark, folder, name).where(learnt_from) for name in ("documents", "labels"))
     return fit_quality(docs, labels.where(F.col("quality") == 1))

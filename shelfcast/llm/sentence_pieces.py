@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfcast.errors import InputError
-from shelfcast.llm.tasks import Memo, per_worker, text_blocks, use_small_batches, utf8
+from shelfcast.llm.tasks import Memo, per_worker, text_blocks, utf8
 from shelfcast.llm.words import encode_by_word, flat_bytes
 
 MARK = "▁"
@@ -62,7 +62,6 @@ def encode_pieces(
         verify: Also decode the ids and add ``round_trip``, whether that gives the text back. It cannot
             where the model normalises the text or the text contains the word mark itself.
     """
-    use_small_batches(docs.sparkSession)
     model = per_worker(docs.sparkSession, PieceModel, _checked(model_path))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

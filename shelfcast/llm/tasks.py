@@ -45,7 +45,8 @@ def room_for(word: Sized) -> int:
 def use_small_batches(spark: SparkSession) -> None:
     """Have texts reach Python a few megabytes at a time, unless the session has a limit of its own.
 
-    A batch is held several times over outside the JVM's heap, and by default it may have 64 MB.
+    A batch is held several times over outside the JVM's heap, and by default it may have 64 MB. Sessions
+    from ``get_session`` have a limit. This is for whole jobs that are handed another one; no operator calls it.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
@@ -111,6 +112,16 @@ def map_texts(prepare: Callable[[], Callable[[str], Any]], result_type: str, tex
     return F.arrow_udf(map_batches, spark_type).asNondeterministic()(utf8(text))
 
 
+def map_blocks(function: Callable[[pa.LargeBinaryArray], pa.Array], result_type: str, text: Column) -> Column:
+    """``map_texts`` for a ``function`` that takes about a megabyte of texts at a time, as valid UTF-8."""
+
+    def map_batch(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})], SLICE_BYTES)
+        return pa.concat_arrays([function(block) for _, block in blocks])
+
+    return F.arrow_udf(map_batch, result_type).asNondeterministic()(utf8(F.make_valid_utf8(text)))
+
+
 def _slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes

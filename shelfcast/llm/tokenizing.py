@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.tasks import per_worker, text_blocks, use_small_batches, utf8
+from shelfcast.llm.tasks import per_worker, text_blocks, utf8
 from shelfcast.llm.words import Remembered, cut_bytes, encode_by_word, flat_bytes
 
 ID_BYTES = 4
@@ -48,7 +48,6 @@ def tokenize_pieces(
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``,
         as little-endian unsigned 32-bit integers.
     """
-    use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_bytes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
