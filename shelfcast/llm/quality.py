@@ -4,25 +4,42 @@ Web text is a mixture of good and bad documents. Given the share of good ones, t
 loss on the mixture less that on trusted documents, which makes an unbiased risk. That difference is kept
 from going below zero, where it could only be fitting noise (Kiryo et al. 2017). The share itself is
 estimated from the region in which the mixture looks most like the trusted documents (Garg et al. 2021).
+
+A text is described by its form and by how familiar its words and character trigrams are. These features are
+saved once for every unlabelled document, and each step of Newton's method is one distributed sum over all of
+them. Features and scores are kept in fixed point, so that up to millions of rows no sum depends on their order.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tasks import map_texts, use_small_batches
+from shelfcast.llm.row_blocks import RowBlocks
+from shelfcast.llm.tasks import map_texts, text_slices, utf8
 from shelfcast.llm.text_statistics import N_STATISTICS, text_statistics
 from shelfcast.llm.training import collect_sample, labelled_texts, sigmoid
+from shelfcast.llm.vocabulary import N_SHARES, Vocabulary
+from shelfcast.sources.workspace import materialize
+
+N_FEATURES = N_STATISTICS + N_SHARES
+
+# The sum of a function of feature matrices over all unlabelled documents, as ``RowBlocks.sum`` gives it.
+SumOver = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
-_STEPS, _LEARNING_RATE = 300, 0.3
+_FEATURE_UNIT, _SCORE_UNIT = 2.0**-7, 2.0**-16
+_PROBE_STEPS, _MAX_STEPS, _LEAST_GAIN = 5, 12, 1e-4
+# The lengths of a Newton step that one pass tries.
+_STEP_LENGTHS = np.array([0.25, 1, 3])
 # The prior's estimate holds with probability 1 - _DOUBT, and stays this far from 0 and 1.
 _DOUBT, _PRIOR_MARGIN = 0.1, 0.005
+_PRIOR_CUTS = 200
 
 
 @dataclass(frozen=True)
@@ -30,35 +47,42 @@ class QualitySettings:
     """How the classifier is fitted.
 
     Attributes:
-        max_trusted, max_unlabelled: The most documents of each kind that it is fitted on.
+        max_trusted: The most trusted documents that it is fitted on. All unlabelled ones take part.
         prior: The share of good documents among the unlabelled ones, if it is known.
         ridge: The L2 penalty on the weights, in units of one trusted document's loss.
     """
 
     max_trusted: int = 15_000
-    max_unlabelled: int = 30_000
     prior: float | None = None
-    ridge: float = 0.005
+    ridge: float = 0.02
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``weights`` for the text statistics, the intercept last, and the class ``prior`` they were fitted with."""
+    """``weights`` for the ``text_features``, the intercept last, and the class ``prior`` they were fitted with."""
 
+    vocabulary: Vocabulary
     weights: np.ndarray
     prior: float
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, higher for a better whole text. A text that is null or has no words scores 0."""
-        weights = self.weights
 
         def score_text(content: str) -> float:
-            statistics = text_statistics(content)
-            return float(sigmoid((statistics * weights[:-1]).sum() + weights[-1])) if statistics.any() else 0.0
+            features = text_features(content, self.vocabulary)
+            logit = features @ self.weights[:-1] * _FEATURE_UNIT + self.weights[-1]
+            return float(sigmoid(logit)) if features.any() else 0.0
 
         return map_texts(lambda: score_text, "double", text)
 
 
+def text_features(text: str, vocabulary: Vocabulary) -> np.ndarray:
+    """``N_FEATURES`` bytes, all 0 for a text without words. Square roots give small shares their due."""
+    statistics = text_statistics(text)
+    shares = np.append(statistics, vocabulary.shares(text) * statistics.any())
+    return np.rint(np.sqrt(shares) / _FEATURE_UNIT).astype(np.uint8)
+
+
 def fit_quality(
     docs: DataFrame,
     trusted: DataFrame,
@@ -66,82 +90,119 @@ def fit_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
-    """Fit on ``docs`` as the unlabelled mixture and on those of them whose ids ``trusted`` lists.
+    """Fit on all ``docs`` as the unlabelled mixture and on those of them whose ids ``trusted`` lists.
 
-    A null text is empty, an id that is listed twice counts once, and other columns are ignored. Without
-    trusted or without unlabelled documents nothing can be learnt, and every text with words scores 0.5.
+    A null text is empty, a repeated document is a further example, an id that is listed twice counts once,
+    and other columns are ignored. Without trusted documents, as with no rows, nothing can be learnt, and
+    every text with words scores 0.5.
     """
-    use_small_batches(docs.sparkSession)
-    features = map_texts(lambda: _packed_statistics, "binary", F.col("text"))
+    good = trusted.select(id_column, F.lit(1).alias("label"))
+    sample = materialize(labelled_texts(docs, good, settings.max_trusted, id_column, text_column))
+    vocabulary = Vocabulary.of(sample)
+    packed = map_texts(lambda: lambda text: text_features(text, vocabulary).tobytes(), "binary", F.col("text"))
+    positives, _ = collect_sample(sample.withColumn("features", packed), settings.max_trusted, np.uint8)
+    if not positives:
+        return QualityModel(vocabulary, np.zeros(N_FEATURES + 1), 0.5)
 
-    def matrix(texts: DataFrame, max_rows: int) -> np.ndarray:
-        return collect_sample(texts.withColumn("features", features), max_rows, np.float32, N_STATISTICS)[0]
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, texts in text_slices(batches):
+            yield np.array([text_features(text.decode(errors="replace"), vocabulary) for text in texts])
 
-    good = trusted.select(id_column, F.lit(1).alias("label"))
-    mixture = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.lit(0).alias("label"))
-    drawn = F.pmod(F.xxhash64(F.lit("unlabelled"), "id"), F.lit(max(docs.count(), 1))) < settings.max_unlabelled
-    positives = matrix(labelled_texts(docs, good, settings.max_trusted, id_column, text_column), settings.max_trusted)
-    return fit_positive_unlabelled(positives, matrix(mixture.where(drawn), settings.max_unlabelled), settings)
-
-
-def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, settings: QualitySettings) -> QualityModel:
-    """The linear model of least non-negative risk for two matrices of features."""
-    if not (len(positives) and len(unlabelled)):
-        return QualityModel(np.zeros(positives.shape[1] + 1), 0.5)
-    centre = positives.mean(axis=0)
-    good, mixed = (np.column_stack([rows - centre, np.ones(len(rows), np.float32)]) for rows in (positives, unlabelled))
-    ridge = settings.ridge / len(good)
-    prior = settings.prior or estimate_prior(good, mixed, ridge)
-
-    def risk_gradient(weights: np.ndarray) -> np.ndarray:
-        """With the sigmoid loss, whose decisions a slightly wrong prior hardly moves."""
-        on_good, on_mixed = sigmoid(good @ weights), sigmoid(mixed @ weights)
-        good_gradient = prior * (on_good * (1 - on_good)) @ good / len(good)
-        bad_gradient = (on_mixed * (1 - on_mixed)) @ mixed / len(mixed) - good_gradient
-        bad_risk = on_mixed.mean() - prior * on_good.mean()
-        return bad_gradient - good_gradient if bad_risk >= 0 else -bad_gradient
-
-    weights = _descend(risk_gradient, good.shape[1], ridge).astype(float)
-    return QualityModel(np.append(weights[:-1], weights[-1] - weights[:-1] @ centre), prior)
-
-
-def estimate_prior(good: np.ndarray, mixed: np.ndarray, ridge: float) -> float:
-    """The share of ``mixed`` that comes from the same source as ``good``, by best-bin estimation.
-
-    A probe tells the two apart, each half of the rows being scored by a probe fitted on the other.
-    Above some score only good rows remain, and there the two samples' shares have the prior as their ratio.
+    unlabelled = RowBlocks.save(docs.select(utf8(F.col(text_column)).alias("text")), describe, N_FEATURES, np.uint8)
+    return QualityModel(vocabulary, *fit_positive_unlabelled(np.array(positives), unlabelled.sum, settings))
+
+
+def fit_positive_unlabelled(
+    positives: np.ndarray, unlabelled: SumOver, settings: QualitySettings
+) -> tuple[np.ndarray, float]:
+    """The weights of least non-negative risk under the sigmoid loss, and the class prior.
+
+    A prior that is too high would leave part of the bad documents unexplained, while a lower one does not
+    move the best decision. So an estimated prior enters the risk less two standard errors.
+    """
+    ridge = np.append(np.full(positives.shape[1], settings.ridge / len(positives)), 1e-9)
+    estimate, error = (settings.prior, 0.0) if settings.prior else _estimate_prior(positives, unlabelled, ridge)
+    prior = max(estimate - 2 * error, 0.75 * estimate)
+
+    weights, least = np.zeros(len(ridge)), math.inf
+    tried = weights[None]
+    for _ in range(_MAX_STEPS):
+        good, mixed = _Scores.of(tried, lambda term: term(positives)), _Scores.of(tried, unlabelled)
+        bad_risks = mixed.mean - prior * good.mean
+        risks = prior * (1 - good.mean) + np.maximum(bad_risks, 0) + tried**2 @ ridge / 2
+        best = risks.argmin()
+        if risks[best] > least - _LEAST_GAIN:
+            break
+        weights, least = tried[best], risks[best]
+        curvature = mixed.curvature[best] + prior * good.curvature[best] + np.diag(ridge)
+        good_slope, bad_slope = ridge * weights - prior * good.slope[best], mixed.slope[best] - prior * good.slope[best]
+        good_step, bad_step = np.linalg.solve(curvature, -np.column_stack([good_slope, bad_slope])).T
+        # The risk on bad documents pulls only as far as it is expected to stay above zero.
+        pull = np.clip((bad_risks[best] + bad_slope @ good_step) / max(-bad_slope @ bad_step, 1e-300), 0, 1)
+        tried = _fixed(weights + _STEP_LENGTHS[:, None] * (good_step + pull * bad_step))
+    return weights, estimate
+
+
+@dataclass(frozen=True)
+class _Scores:
+    """For each of some weights, means over documents: of the score, its gradient and a bound on its curvature."""
+
+    mean: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    @classmethod
+    def of(cls, tried: np.ndarray, sum_over: SumOver) -> _Scores:
+        sums = sum_over(lambda features: np.array([_logistic_sums(features, weights) for weights in tried]))
+        means = sums / sums[0, 0, -1]
+        return cls(means[:, 1, -1], means[:, -1], means[:, 2:])
+
+
+def _estimate_prior(positives: np.ndarray, unlabelled: SumOver, ridge: np.ndarray) -> tuple[float, float]:
+    """The share of good documents among the unlabelled ones by best-bin estimation, and its standard error.
+
+    A probe tells the two kinds apart, each half of the rows being scored by a probe fitted on the other.
+    Above some score only good rows remain, and there the two kinds' shares have the prior as their ratio.
     """
-    if min(len(good), len(mixed)) < 2:
-        return 1 - _PRIOR_MARGIN
-    probes = [_fit_probe(good[1 - half :: 2], mixed[1 - half :: 2], ridge) for half in (0, 1)]
-    on_good, on_mixed = (np.sort(np.append(rows[::2] @ probes[0], rows[1::2] @ probes[1])) for rows in (good, mixed))
-    good_above, mixed_above = (1 - np.searchsorted(scores, on_good) / len(scores) for scores in (on_good, on_mixed))
-    error = sum(math.sqrt(math.log(4 / _DOUBT) / (2 * len(rows))) for rows in (good, mixed))
-    best = np.argmin((mixed_above + error) / good_above)
-    return float(np.clip(mixed_above[best] / good_above[best], _PRIOR_MARGIN, 1 - _PRIOR_MARGIN))
+    probes = np.zeros((2, len(ridge)))
+
+    def halves(features: np.ndarray) -> np.ndarray:
+        return features.sum(axis=1, dtype=int) % 2
+
+    def by_half(features: np.ndarray) -> np.ndarray:
+        return np.array([_logistic_sums(features[halves(features) == half], probes[half]) for half in (0, 1)])
+
+    def probed(features: np.ndarray) -> np.ndarray:
+        return np.sort((_inputs(features) * probes[1 - halves(features)]).sum(axis=1))
+
+    for _ in range(_PROBE_STEPS):
+        good, mixed = (sums / np.maximum(sums[:, :1, -1:], 1) for sums in (by_half(positives), unlabelled(by_half)))
+        slopes = mixed[:, 1] + good[:, 1] - good[:, 0] + ridge * probes
+        curvatures = mixed[:, 2:] + good[:, 2:] + np.diag(ridge)
+        probes = _fixed(probes - np.linalg.solve(curvatures, slopes[..., None])[..., 0])
+
+    cuts = np.append(-np.inf, probed(positives)[:: math.ceil(len(positives) / _PRIOR_CUTS)])
 
+    def above_cuts(features: np.ndarray) -> np.ndarray:
+        return len(features) - probed(features).searchsorted(cuts)
 
-def _packed_statistics(text: str) -> bytes:
-    return text_statistics(text).tobytes()
+    counts = np.array([above_cuts(positives), unlabelled(above_cuts)])
+    good_above, mixed_above = counts / counts[:, :1]
+    best = np.argmin((mixed_above + np.sqrt(math.log(4 / _DOUBT) / (2 * counts[:, 0])).sum()) / good_above)
+    prior = float(np.clip(mixed_above[best] / good_above[best], _PRIOR_MARGIN, 1 - _PRIOR_MARGIN))
+    return prior, prior * math.sqrt((1 / np.maximum(counts[:, best], 1) - 1 / counts[:, 0]).sum())
 
 
-def _fit_probe(good: np.ndarray, mixed: np.ndarray, ridge: float) -> np.ndarray:
-    good, mixed = np.ascontiguousarray(good), np.ascontiguousarray(mixed)
+def _logistic_sums(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Over inputs ``x`` with scores ``s``: the sums of ``x`` and of ``s x``, on top of that of ``s (1 - s) x x'``."""
+    inputs = _inputs(features)
+    scores = _fixed(sigmoid(inputs @ weights))
+    return np.vstack([inputs.sum(axis=0), scores @ inputs, inputs.T * _fixed(scores * (1 - scores)) @ inputs])
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return sigmoid(mixed @ weights) @ mixed / len(mixed) - sigmoid(-good @ weights) @ good / len(good)
 
-    return _descend(gradient, good.shape[1], ridge)
+def _inputs(features: np.ndarray) -> np.ndarray:
+    return np.column_stack([features * _FEATURE_UNIT, np.ones(len(features))])
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, ridge: float) -> np.ndarray:
-    """Adam with a falling rate. The last weight, the intercept, is not penalised."""
-    weights, momentum, energy = np.zeros((3, size), np.float32)
-    penalised = np.float32(ridge) * (np.arange(size) < size - 1)
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + penalised * weights
-        momentum += 0.1 * (slope - momentum)
-        energy += 0.01 * (slope**2 - energy)
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        weights -= rate * momentum / (np.sqrt(energy) + 1e-6)
-    return weights
+def _fixed(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _SCORE_UNIT) * _SCORE_UNIT

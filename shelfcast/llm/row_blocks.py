@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from shelfcast.sources.workspace import scratch_folder
 FAN_IN = 256
 # Spark reads 4,096 rows at a time, so each must stay small.
 _BLOCK_BYTES = 1 << 12
+_BLOCKS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class RowBlocks:
 
         def add_up(parts: DataFrame, value_of: Callable[[bytes], np.ndarray]) -> DataFrame:
             def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                total = sum((value_of(b"".join(batch["block"].to_pylist())) for batch in batches), zero)
+                blocks = (block.as_py() for batch in batches for block in batch["block"])
+                total = sum((value_of(b"".join(some)) for some in batched(blocks, _BLOCKS_AT_ONCE)), zero)
                 yield pa.record_batch({"block": [total.tobytes()]})
 
             return parts.mapInArrow(add, "block binary")

@@ -1,7 +1,8 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al. 2019).
 
-The model is a logistic regression on how often word stems occur. Its weights are never negative and its
-counts are not divided by length, so no amount of harmless text dilutes an insult.
+The model is a logistic regression on the word stems in a window of text, with weights that are never
+negative. A text's odds are the mean odds of those of its windows that hold any weighted stem. Chance hits
+therefore do not pile up in a long text, and no amount of plainly harmless text dilutes an insult.
 
 Labelled corpora mention some groups mostly in abuse, and a plain classifier learns the mention itself as
 toxic. Each labelled sentence with an identity term is therefore paired with copies that name the other
@@ -11,18 +12,18 @@ groups instead, and the fit pays for the squared difference between their logits
 from __future__ import annotations
 
 import re
-from array import array
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.tasks import Memo, map_texts, text_slices, use_small_batches, utf8
+from shelfcast.llm.stems import LEVELS, Windows, stems_by_text
+from shelfcast.llm.tasks import map_blocks, text_blocks, text_slices, utf8
 from shelfcast.llm.training import collect_sample, labelled_texts, sigmoid
 from shelfcast.sources.workspace import materialize
 
@@ -40,13 +41,9 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-STEM_LENGTHS = range(3, 9)
-# A stem has a weight for its first, second and third occurrence. More add nothing.
-LEVELS = 3
-
 _WORDS, _SENTENCES = re.compile(r"\w+"), re.compile(r"[^.!?\n]+")
-_REMEMBERED_WORDS = 340_000
-_COUNTED_AT_ONCE = 4 << 20
+_COUNTED_AT_ONCE, _PAIRED_AT_ONCE = 2 << 20, 128
+_WHOLE_TEXT = 1 << 40
 _SWEEPS, _FULL_SWEEP_EVERY = 120, 15
 
 
@@ -56,13 +53,16 @@ class ToxicitySettings:
 
     Attributes:
         max_labelled: The most labelled documents that it is fitted on.
-        max_stems: How many of the stems that lean most towards toxic documents it may use.
+        min_evidence: The least log-likelihood ratio with which a stem must lean towards toxic documents.
+            Every stem that reaches it may get a weight.
+        window_words: The words of a window. Windows overlap by half and cover the whole text.
         sparsity: The L1 penalty on the weights, in units of one document's log loss.
         pairing: The penalty on the mean squared logit gap of counterfactual pairs, against the mean log loss.
     """
 
     max_labelled: int = 30_000
-    max_stems: int = 1_000
+    min_evidence: float = 6.0
+    window_words: int = 256
     sparsity: float = 0.3
     pairing: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -70,23 +70,24 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of ``stems``, their ``weights`` for each level of occurrence, and the ``intercept``."""
+    """Some ``stems``, their ``weights`` for each level of occurrence, and the ``intercept`` of a window."""
 
-    stems: np.ndarray
+    stems: list[str]
     weights: np.ndarray
     intercept: float
+    window_words: int
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets the model's least score."""
-        used = self.weights.any(axis=1)
-        stems, intercept = self.stems[used], self.intercept
-        gains = np.pad(self.weights[used].cumsum(axis=1), ((0, 0), (1, 0)))
-
-        def prepare() -> Callable[[str], float]:
-            count, rows = _StemCounter(stems), np.arange(len(stems))
-            return lambda content: float(sigmoid(intercept + gains[rows, count(content)].sum()))
+        return map_blocks(self._score_block, "double", text)
 
-        return map_texts(prepare, "double", text)
+    def _score_block(self, texts: pa.LargeBinaryArray) -> pa.Array:
+        windows = Windows.of(texts, pa.array(self.stems, pa.large_string()), self.window_words)
+        gains = windows.sums(self.weights.ravel())
+        most = gains[windows.best(gains)]
+        counted = (gains > 0) | (most[windows.owners] == 0)
+        odds = np.bincount(windows.owners, counted * np.exp(gains - most[windows.owners]))
+        return pa.array(sigmoid(self.intercept + most + np.log(odds / np.bincount(windows.owners, counted))))
 
 
 def fit_toxicity(
@@ -98,23 +99,27 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on the documents for which ``labels`` has an ``id_column`` and a ``label`` of 0 or 1.
 
-    Null labels do not count, an id that is labelled both ways is toxic, a null text is empty, and other
-    columns are ignored. Without a toxic example, every text scores close to 0.
+    Each document stands for its most suspicious window. Null labels do not count, an id that is labelled
+    both ways is toxic, a null text is empty, a repeated row is a further example, and other columns are
+    ignored. Without a toxic example, as with no rows, every text scores close to 0.
     """
-    use_small_batches(docs.sparkSession)
     labelled = labelled_texts(docs, labels, settings.max_labelled, id_column, text_column)
     sample = materialize(labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-    stems = _leaning_stems(sample, settings.max_stems)
+    stems, leanings = _leaning_stems(sample, settings.min_evidence)
 
-    def prepare() -> Callable[[str], bytes]:
-        count = _StemCounter(stems)
-        return lambda content: count(content).tobytes()
+    def most_suspicious(texts: pa.LargeBinaryArray) -> pa.Array:
+        windows = Windows.of(texts, stems, settings.window_words)
+        chosen = windows.features_of(windows.best(windows.sums(np.repeat(leanings, LEVELS))))
+        return pa.array([features.astype(np.int32).tobytes() for features in chosen])
 
-    counted = sample.withColumn("features", map_texts(prepare, "binary", F.col("text")))
-    counts, toxic = collect_sample(counted, settings.max_labelled, np.uint8, len(stems))
-    penalty = 2 * settings.pairing * len(toxic) * _counterfactual_moments(sample, stems, settings.identity_terms)
-    weights, intercept = _fit_weights(counts, toxic, penalty, settings.sparsity)
-    return ToxicityModel(stems, weights.reshape(-1, LEVELS), intercept)
+    described = sample.withColumn("features", map_blocks(most_suspicious, "binary", F.col("text")))
+    examples, toxic = collect_sample(described, settings.max_labelled, np.int32)
+    moments = _counterfactual_moments(sample, stems, settings.identity_terms)
+    penalty = {cell: 2 * settings.pairing * len(toxic) * moment for cell, moment in moments.items()}
+    weights, intercept = fit_weights(examples, toxic, len(stems) * LEVELS, penalty, settings.sparsity)
+    weights = weights.reshape(-1, LEVELS)
+    used = weights.any(axis=1)
+    return ToxicityModel(stems.filter(used).to_pylist(), weights[used], intercept, settings.window_words)
 
 
 def counterfactuals(text: str, substitutes: dict[str, list[str]]) -> Iterator[tuple[str, str]]:
@@ -128,106 +133,92 @@ def counterfactuals(text: str, substitutes: dict[str, list[str]]) -> Iterator[tu
                 yield " ".join(words), " ".join(substitute if word == term else word for word in words)
 
 
-def _stems_of(token: str) -> list[int]:
-    """Hashes of the words in a token and of their beginnings."""
-    words = _WORDS.findall(token.lower())
-    parts = [word[:length] for word in words for length in STEM_LENGTHS if length <= len(word)]
-    return [xxh3_64_intdigest(part.encode()) >> 1 for part in parts + [f"{word} " for word in words]]
-
-
-class _StemCounter:
-    """Counts each of some stems in a text, up to ``LEVELS``."""
-
-    def __init__(self, stems: np.ndarray) -> None:
-        numbers = {stem: number for number, stem in enumerate(stems.tolist())}
+def fit_weights(
+    examples: Sequence[np.ndarray],
+    toxic: np.ndarray,
+    n_features: int,
+    penalty: Mapping[tuple[int, int], float],
+    sparsity: float,
+) -> tuple[np.ndarray, float]:
+    """Minimise log loss + ``sparsity * sum(w)`` + ``w' penalty w / 2`` over ``w >= 0`` by coordinate descent.
 
-        def known(token: str) -> bytes:
-            return array("i", [numbers[stem] for stem in _stems_of(token) if stem in numbers]).tobytes()
+    Each example lists its features, and ``penalty`` holds the cells that are not 0.
+    """
+    held = np.concatenate([np.zeros(0, np.int32), *examples])
+    rows = np.repeat(np.arange(len(examples)), list(map(len, examples)))[np.argsort(held, kind="stable")]
+    holders = np.split(rows, np.cumsum(np.bincount(held, minlength=n_features)))
+    partners = defaultdict(list)
+    for (feature, other), value in sorted(penalty.items()):
+        partners[feature].append((other, value))
+    # One empty, harmless document keeps the intercept defined when there are no others.
+    toxic = np.append(toxic, 0.01)
+    weights, logits = np.zeros(n_features), np.full(len(toxic), np.log(toxic.mean() / (1 - toxic.mean())))
 
-        self._known, self._n_stems = Memo(known, _REMEMBERED_WORDS), len(stems)
+    def newton_step(own: np.ndarray | slice, slope: float = 0.0, curvature: float = 0.0) -> float:
+        predicted = sigmoid(logits[own])
+        slope += (predicted - toxic[own]).sum()
+        curvature += (predicted * (1 - predicted)).sum()
+        return min(max(-slope / (curvature + 1e-9), -1.0), 1.0)
 
-    def __call__(self, text: str) -> np.ndarray:
-        found = np.frombuffer(b"".join(map(self._known.__getitem__, text.split())), np.int32)
-        return np.minimum(np.bincount(found, minlength=self._n_stems), LEVELS).astype(np.uint8)
+    for sweep in range(_SWEEPS):
+        for feature in np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(n_features):
+            pull = sum(value * weights[other] for other, value in partners.get(feature, ()))
+            step = newton_step(holders[feature], sparsity + pull, penalty.get((feature, feature), 0.0))
+            step = max(step, -weights[feature])
+            weights[feature] += step
+            logits[holders[feature]] += step
+        logits += newton_step(slice(None))
+    return weights, float(logits[-1])
 
 
 def _as_bytes(sample: DataFrame) -> DataFrame:
-    return sample.select("label", utf8(F.col("text")).alias("text"))
+    return sample.select("label", utf8(F.make_valid_utf8("text")).alias("text"))
 
 
-def _leaning_stems(sample: DataFrame, max_stems: int) -> np.ndarray:
-    """The stems most over-represented in toxic documents, strongest first, by a likelihood-ratio test."""
+def _leaning_stems(sample: DataFrame, min_evidence: float) -> tuple[pa.Array, np.ndarray]:
+    """All stems that a likelihood-ratio test finds more often in toxic documents, strongest first, with its ratio."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = Memo(lambda token: array("q", _stems_of(token)).tobytes(), _REMEMBERED_WORDS)
-        for rows, texts in text_slices(batches, _COUNTED_AT_ONCE):
-            joined = (b"".join(map(packed.__getitem__, text.decode(errors="replace").split())) for text in texts)
-            held = [np.unique(np.frombuffer(stems, np.int64), return_counts=True)[0] for stems in joined]
-            for label in (0, 1):
-                chosen = [stems for stems, own in zip(held, rows["label"].to_numpy()) if own == label]
-                stems, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *chosen]), return_counts=True)
-                yield pa.record_batch({"stem": stems, "n": counts, "k": counts * label})
+        for rows, texts in text_blocks(batches, _COUNTED_AT_ONCE):
+            stems, owners, held = stems_by_text(texts)
+            in_toxic = held[rows["label"].to_numpy()[owners] == 1]
+            n, k = (np.bincount(own, minlength=len(stems)) for own in (held, in_toxic))
+            yield pa.record_batch({"stem": stems.cast(pa.string()), "n": n, "k": k})
 
     base = sample.agg(F.avg("label")).first()[0]
     if not base or base == 1:
-        return np.zeros(0, np.int64)
-    partial = _as_bytes(sample).mapInArrow(count_documents, "stem bigint, n bigint, k bigint")
+        return pa.array([], pa.large_string()), np.zeros(0)
+    partial = _as_bytes(sample).mapInArrow(count_documents, "stem string, n bigint, k bigint")
     n, k = F.col("n"), F.col("k")
     evidence = k * F.log(k / n / base) + F.coalesce((n - k) * F.log((1 - k / n) / (1 - base)), F.lit(0.0))
-    totals = partial.groupBy("stem").agg(F.sum(n).alias("n"), F.sum(k).alias("k")).where((k > 1) & (k > base * n))
-    strongest = totals.orderBy(F.desc(evidence), "stem").limit(max_stems)
-    return np.array([row.stem for row in strongest.collect()], np.int64)
+    totals = partial.groupBy("stem").agg(F.sum(n).alias("n"), F.sum(k).alias("k"))
+    leaning = totals.where((k > 1) & (k > base * n) & (evidence >= min_evidence))
+    found = leaning.select("stem", evidence.alias("evidence")).toArrow()
+    found = found.sort_by([("evidence", "descending"), ("stem", "descending")])
+    return found["stem"].combine_chunks().cast(pa.large_string()), found["evidence"].to_numpy()
 
 
-def _levels(counts: np.ndarray) -> np.ndarray:
-    return (counts[:, None] > np.arange(LEVELS)).ravel().astype(np.int8)
+def _counterfactual_moments(
+    sample: DataFrame, stems: pa.Array, groups: Sequence[Sequence[str]]
+) -> dict[tuple[int, int], float]:
+    """The mean of ``d d'`` over all pairs' feature differences ``d``, so that ``w' M w`` is their mean squared gap.
 
-
-def _counterfactual_moments(sample: DataFrame, stems: np.ndarray, groups: Sequence[Sequence[str]]) -> np.ndarray:
-    """The mean of ``d d'`` over all pairs' feature differences ``d``, so that ``w' M w`` is their mean squared gap."""
+    Only stems of identity terms differ, so ``groups`` bounds the number of cells, however many stems there are.
+    """
     substitutes = {term: [other for other in group if other != term] for group in groups for term in group}
+    n_pairs_cell = (-1, -1)
 
     def multiply_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _StemCounter(stems)
-        for _, texts in text_slices(batches):
-            differences: Counter[tuple] = Counter()
-            for text in texts:
-                for sentence, swapped in counterfactuals(text.decode(errors="replace"), substitutes):
-                    change = _levels(count(sentence)) - _levels(count(swapped))
-                    differences[tuple((int(at), int(change[at])) for at in np.flatnonzero(change))] += 1
-            # The cell (-1, -1) counts the pairs.
-            cells = [(-1, -1, differences.total())]
-            for change, times in differences.items():
-                cells += [(i, j, a * b * times) for i, a in change for j, b in change]
-            yield pa.record_batch(list(np.array(cells).T), names=["i", "j", "value"])
+        texts = (text.decode() for _, own in text_slices(batches) for text in own)
+        cells = Counter({n_pairs_cell: 0})
+        for pairs in batched((pair for text in texts for pair in counterfactuals(text, substitutes)), _PAIRED_AT_ONCE):
+            sentences = Windows.of(pa.array(chain(*pairs), pa.large_binary()), stems, _WHOLE_TEXT)
+            for own, swapped in batched(map(set, sentences.features_of(sentences.owners)), 2):
+                change = [(feature, 1 if feature in own else -1) for feature in own ^ swapped]
+                cells.update({(i, j): a * b for i, a in change for j, b in change} | {n_pairs_cell: 1})
+        yield pa.record_batch([*np.array(list(cells)).T, list(cells.values())], names=["i", "j", "value"])
 
     products = _as_bytes(sample).mapInArrow(multiply_differences, "i bigint, j bigint, value bigint")
-    moments = np.zeros((len(stems) * LEVELS + 1,) * 2, np.float32)
-    for i, j, value in products.groupBy("i", "j").sum("value").collect():
-        moments[i, j] = value
-    return moments[:-1, :-1] / max(moments[-1, -1], 1)
-
-
-def _fit_weights(
-    counts: np.ndarray, toxic: np.ndarray, penalty: np.ndarray, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """Minimise log loss + ``sparsity * sum(w)`` + ``w' penalty w / 2`` over ``w >= 0`` by coordinate descent."""
-    holders = [np.flatnonzero(column > level) for column in np.ascontiguousarray(counts.T) for level in range(LEVELS)]
-    # One empty, harmless document keeps the intercept defined when there are no others.
-    toxic = np.append(toxic, 0.01)
-    weights, logits = np.zeros(len(holders)), np.full(len(toxic), np.log(toxic.mean() / (1 - toxic.mean())))
-
-    def newton_step(rows: np.ndarray | slice, slope: float = 0.0, curvature: float = 0.0) -> float:
-        predicted = sigmoid(logits[rows])
-        slope += (predicted - toxic[rows]).sum()
-        curvature += (predicted * (1 - predicted)).sum()
-        return min(max(-slope / (curvature + 1e-9), -1.0), 1.0)
-
-    for sweep in range(_SWEEPS):
-        for feature in np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(len(weights)):
-            step = newton_step(holders[feature], sparsity + penalty[feature] @ weights, penalty[feature, feature])
-            step = max(step, -weights[feature])
-            weights[feature] += step
-            logits[holders[feature]] += step
-        logits += newton_step(slice(None))
-    return weights, float(logits[-1])
+    sums = {(i, j): value for i, j, value in products.groupBy("i", "j").sum("value").collect()}
+    n_pairs = sums.pop(n_pairs_cell, 0)
+    return {cell: value / n_pairs for cell, value in sums.items()}

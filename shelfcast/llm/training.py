@@ -23,12 +23,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, id_column:
     return texts.join(F.broadcast(drawn), "id")
 
 
-def collect_sample(rows: DataFrame, max_rows: int, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``max_rows`` of the packed ``features`` as a matrix, with their ``label``, in a repeatable order."""
+def collect_sample(rows: DataFrame, max_rows: int, dtype: type) -> tuple[list[np.ndarray], np.ndarray]:
+    """At most ``max_rows`` of the packed ``features``, with their ``label``, in a repeatable order."""
     drawn = rows.select(F.xxhash64("id", "features").alias("draw"), "label", "features").orderBy("draw").limit(max_rows)
     sample = drawn.collect()
-    features = np.frombuffer(b"".join(row.features for row in sample), dtype).reshape(len(sample), width)
-    return features, np.array([row.label for row in sample], float)
+    return [np.frombuffer(row.features, dtype) for row in sample], np.array([row.label for row in sample], float)
 
 
 def sigmoid(logits: np.ndarray | float) -> np.ndarray:
