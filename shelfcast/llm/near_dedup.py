@@ -1,21 +1,24 @@
 """Near-duplicate detection: SuperMinHash, banding, verification on full shingle sets and union-find.
 
 Documents with equal sets are one node from the start. Nodes that share a band are candidates, and only
-their texts are read again. Candidate pairs are never written out. Instead, texts meet in tiles of bounded
-size, where a task verifies pairs that are not yet connected and returns one link per merge:
+their texts are read and shingled again, once. Candidate pairs are never written out. Instead, sets meet in
+tiles of bounded size, where a task verifies pairs that are not yet connected and returns one link per merge:
 
 1. Each candidate follows its anchor, the most central node of its buckets. An anchor's followers are cut
    into blocks, and each block forms a tile with the anchor. That settles most buckets, and a huge group
-   of near copies, with one shuffle of each text.
+   of near copies, with one shuffle of each set.
 2. A bucket that still spans several blocks and several components is open. From a crowded one, the nodes
    go that have too many shingles of their own to reach the threshold with anyone in it. That takes one
    count of shingles and clears out the pages that merely share a template or a passage.
 3. What is left is settled exactly, by a tile for each two blocks of a bucket that differ in component.
-   Only texts that narrowly miss many others make this step grow faster than the input.
+   These blocks hold thousands of sets, since a task rules out most pairs by parity bitmaps alone (Sandes,
+   Teodoro and Melo 2020). Only a still larger crowd of texts that narrowly miss each other makes the copies
+   of a set grow with the input.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -36,7 +39,11 @@ from shelfcast.operators.scaling import task_count
 from shelfcast.sources.workspace import materialize
 
 # A document takes up one place of a block for each so many shingles, and at least one.
-_SHINGLES_PER_PLACE = 2_000
+_SHINGLES_PER_PLACE = 300
+# The blocks of open buckets, which meet in pairs, are this many times larger than those around anchors.
+_OPEN_BLOCK_FACTOR = 16
+# A parity bitmap has this many bits for each shingle of a tile's mean set.
+_BITS_PER_SHINGLE = 4
 # Verifying a text costs about as much as moving this many ordinary rows.
 _ROWS_PER_TEXT = 50
 # From this many nodes on, counting a bucket's shingles costs less than the comparisons that it may spare.
@@ -91,9 +98,9 @@ def _judge(corpus: Corpus, similarity: Similarity) -> DataFrame:
     has_words = F.col("n_shingles") > 0
     nodes = _distinct_sets(sketches.where(has_words))
     candidates = _candidates(nodes)
-    texts = materialize(corpus.fetch(candidates).drop("doc_id"))
-    blocks, components = _link_around_anchors(candidates, texts, similarity)
-    keepers = _keepers(nodes, _link_open_buckets(blocks, components, texts, similarity))
+    sets = materialize(_shingle_sets(corpus.fetch(candidates), similarity))
+    blocks, components = _link_around_anchors(candidates, sets, similarity)
+    keepers = _keepers(nodes, _link_open_buckets(blocks, components, sets, similarity))
     grouped = attach(sketches.where(has_words), keepers, "fingerprint", "copies", LOCATOR)
     return grouped.unionByName(sketches.where(~has_words), allowMissingColumns=True).select(
         *LOCATOR,
@@ -128,10 +135,26 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return materialize(followers.join(nodes.select("node", "n_shingles", "first.file", "first.row"), "node"))
 
 
-def _cut_into_blocks(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each locator with its text's sorted ``shingles``, packed."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, contents in text_slices(batches):
+            packed = [shingle_set(text, similarity.shingle_words).tobytes() for text in contents]
+            yield rows.append_column("shingles", pa.array(packed, pa.binary()))
+
+    located = texts.select(*LOCATOR, utf8(F.col("text")).alias("text"))
+    return located.mapInArrow(shingle, "file string, row bigint, shingles binary")
+
+
+def _unpacked(rows: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(packed, np.uint64) for packed in rows["shingles"].to_pylist()]
+
+
+def _cut_into_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
     """``members`` with a ``block`` within their ``family``, and each family's ``n_blocks``."""
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    n_blocks = F.ceil(places / similarity.block_size).alias("n_blocks")
+    places = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_PLACE))) / _SHINGLES_PER_PLACE
+    n_blocks = F.ceil(places / block_size).alias("n_blocks")
     families = materialize(members.groupBy("family").agg(n_blocks, F.count("*").alias("size")))
     sized = attach(members, families, "family", "size", ["node"])
     block = _block(F.pmod(F.xxhash64("node"), F.col("n_blocks")))
@@ -143,19 +166,19 @@ def _block(number: Column) -> Column:
 
 
 def _link_around_anchors(
-    candidates: DataFrame, texts: DataFrame, similarity: Similarity
+    candidates: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
     """The candidates with their ``block``, and the components after verifying each block with its anchor."""
-    blocks, families = _cut_into_blocks(candidates.withColumn("family", F.col("anchor")), similarity)
+    blocks, families = _cut_into_blocks(candidates.withColumn("family", F.col("anchor")), similarity.block_size)
     anchors = blocks.join(families, F.col("node") == F.col("family"))
     visits = anchors.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     visits = visits.withColumn("tile", _block(F.col("number"))).where(F.col("tile") != F.col("block"))
     seats = blocks.withColumn("tile", F.col("block")).unionByName(visits, allowMissingColumns=True)
     seats = seats.selectExpr(*LOCATOR, "tile", "node AS side", "node AS component")
-    return blocks, connected_components(_verify(seats, blocks.count(), texts, similarity))
+    return blocks, connected_components(_verify(seats, blocks.count(), sets, similarity))
 
 
-def _link_open_buckets(blocks: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_open_buckets(blocks: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components after also verifying the candidates that no block has brought together."""
     known = blocks.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     entries = _in_open_buckets(known.withColumn("bucket", F.explode("buckets")).drop("buckets", "anchor"))
@@ -163,20 +186,28 @@ def _link_open_buckets(blocks: DataFrame, components: DataFrame, texts: DataFram
     if not largest:
         return components
     if largest >= _CROWDED_BUCKET:
-        entries = _in_open_buckets(_without_hopeless(entries, texts, similarity))
+        entries = _in_open_buckets(_without_hopeless(entries, sets, similarity))
 
     # Nodes outside the main component get blocks of their own, so that the many inside it need not meet.
     main = F.max(F.struct("size", "main"))["main"]
-    pending = entries.groupBy("node", "component", "n_shingles", *LOCATOR).agg(
-        F.xxhash64(main, main == F.col("component")).alias("family"),
+    pending = _with_crowd(entries).groupBy("node", "component", "n_shingles", *LOCATOR).agg(
+        F.xxhash64(F.max("crowd")["main"], main == F.col("component")).alias("family"),
         F.collect_list(F.struct("bucket", "main")).alias("buckets"),
     )
-    reblocked, _ = _cut_into_blocks(materialize(pending), similarity)
+    reblocked, _ = _cut_into_blocks(materialize(pending), similarity.block_size * _OPEN_BLOCK_FACTOR)
     seats = materialize(_seats_across_blocks(reblocked.select("*", F.inline("buckets"))))
-    links = _verify(seats, seats.count(), texts, similarity)
+    links = _verify(seats, seats.count(), sets, similarity)
     return connected_components(links.unionByName(components.selectExpr("node AS a", "component AS b")))
 
 
+def _with_crowd(entries: DataFrame) -> DataFrame:
+    """Add each bucket's ``crowd``: the largest bucket that any of its nodes is in. A crowd shares its blocks."""
+    largest = F.max(F.struct("size", "main")).over(Window.partitionBy("node"))
+    buckets = entries.select("bucket", largest.alias("largest")).groupBy("bucket")
+    crowds = materialize(buckets.agg(F.max("largest").alias("crowd"), F.count("*").alias("n_nodes")))
+    return attach(entries, crowds, "bucket", "n_nodes", ["node"])
+
+
 def _in_open_buckets(entries: DataFrame) -> DataFrame:
     """The entries of open buckets, with the bucket's ``size``, ``smallest`` set and ``main`` component."""
     buckets = entries.groupBy("bucket").agg(
@@ -194,19 +225,18 @@ def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
-def _without_hopeless(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_hopeless(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop a node from a crowded bucket if it could not be linked even by all the shingles that others hold too."""
-    n_words, crowded = similarity.shingle_words, F.col("size") >= _CROWDED_BUCKET
+    crowded = F.col("size") >= _CROWDED_BUCKET
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, contents in text_slices(batches):
-            sets = [shingle_set(text, n_words) for text in contents]
-            shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            nodes = np.repeat(rows["node"].to_numpy(), [len(own) for own in sets])[first]
+        for rows in batches:
+            held = _unpacked(rows)
+            shingles, first, holders = np.unique(np.concatenate(held), return_index=True, return_counts=True)
+            nodes = np.repeat(rows["node"].to_numpy(), [len(own) for own in held])[first]
             yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "holders": holders})
 
-    members = entries.where(crowded).select("node", *LOCATOR).distinct().join(texts, list(LOCATOR))
-    members = members.select("node", utf8(F.col("text")).alias("text"))
+    members = entries.where(crowded).select("node", *LOCATOR).distinct().join(sets, list(LOCATOR)).drop(*LOCATOR)
     counts = members.mapInArrow(count_shingles, "shingle bigint, node bigint, holders bigint")
     totals = counts.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
     private = totals.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
@@ -231,22 +261,21 @@ def _seats_across_blocks(entries: DataFrame) -> DataFrame:
     return seats.select(*LOCATOR, tile.alias("tile"), side.alias("side"), "component")
 
 
-def _verify(seats: DataFrame, n_seats: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` between the components of similar texts that have the same ``tile`` and differ in ``side``."""
+def _verify(seats: DataFrame, n_seats: int, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a``, ``b`` between the components of similar sets that have the same ``tile`` and differ in ``side``."""
 
     def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows, contents in text_slices(batches):
-            yield from zip(*(column.to_numpy().tolist() for column in rows.columns), contents)
+        for rows in batches:
+            yield from zip(*(column.to_numpy().tolist() for column in rows.columns[:-1]), _unpacked(rows))
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
         for _, tile in groupby(seated(batches), itemgetter(0)):
-            _, sides, components, contents = zip(*tile)
-            sets = [shingle_set(text, similarity.shingle_words) for text in contents]
-            links.extend(_spanning_links(sets, np.array(sides), np.array(components), similarity))
+            _, sides, components, held = zip(*tile)
+            links.extend(_spanning_links(held, np.array(sides), np.array(components), similarity))
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
-    tiles = seats.join(texts, list(LOCATOR)).select("tile", "side", "component", utf8(F.col("text")).alias("text"))
+    tiles = seats.join(sets, list(LOCATOR)).select("tile", "side", "component", "shingles")
     tiles = tiles.repartition(task_count(seats.sparkSession, n_seats * _ROWS_PER_TEXT), "tile")
     return tiles.sortWithinPartitions("tile").mapInArrow(link_tiles, "a bigint, b bigint")
 
@@ -256,28 +285,28 @@ def _spanning_links(
 ) -> Iterator[tuple[int, int]]:
     """Merge the ``roots`` of sets that are linked, yielding each merge."""
     sizes = np.array([len(shingles) for shingles in sets])
-    _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # A shingle that only one set of the tile has is in no intersection.
-    shared = [own[holders[own] > 1] for own in np.split(numbers, np.cumsum(sizes)[:-1])]
-    n_shared = np.array([len(own) for own in shared])
-    marked = np.zeros(len(holders), bool)
-
+    bitmaps = _parity_bitmaps(sets, math.ceil(sizes.mean() * _BITS_PER_SHINGLE / 64))
     for one in range(1, len(sets)):
-        possible = similarity.reached_by(np.minimum(n_shared[:one], n_shared[one]), sizes[:one] + sizes[one])
-        others = np.flatnonzero(possible & (roots[:one] != roots[one]) & (sides[:one] != sides[one]))
-        # A few sets are tried first, since one link spares all others of the same component.
-        at_once = 4
-        marked[shared[one]] = True
-        while len(others):
-            tried, at_once = others[:at_once], at_once * 8
-            hits = marked[np.concatenate([shared[other] for other in tried])]
-            common = np.add.reduceat(hits, np.cumsum(n_shared[tried]) - n_shared[tried], dtype=np.int64)
-            for root in set(roots[tried[similarity.reached_by(common, sizes[tried] + sizes[one])]].tolist()):
-                yield int(roots[one]), root
-                roots[roots == roots[one]] = root
-            others = others[len(tried) :]
-            others = others[roots[others] != roots[one]]
-        marked[shared[one]] = False
+        others = np.flatnonzero((roots[:one] != roots[one]) & (sides[:one] != sides[one]))
+        # Each bit in which two bitmaps differ stands for a shingle that only one of the sets has.
+        least_apart = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+        both_sizes = sizes[others] + sizes[one]
+        most_common = np.minimum((both_sizes - least_apart) // 2, np.minimum(sizes[others], sizes[one]))
+        possible = similarity.reached_by(most_common, both_sizes)
+        # The likeliest come first, since one link spares all others of the same component.
+        for other in others[possible][np.argsort(least_apart[possible])].tolist():
+            if roots[other] == roots[one]:
+                continue
+            common = np.count_nonzero(sets[one].take(sets[one].searchsorted(sets[other]), mode="clip") == sets[other])
+            if similarity.reached_by(common, sizes[other] + sizes[one]):
+                yield int(roots[one]), int(roots[other])
+                roots[roots == roots[one]] = roots[other]
+
+
+def _parity_bitmaps(sets: Sequence[np.ndarray], n_words: int) -> np.ndarray:
+    """For each set, ``n_words`` words of 64 bits. A bit tells whether an odd number of shingles fall on it."""
+    counts = (np.bincount((own % (64 * n_words)).view(np.int64), minlength=64 * n_words) for own in sets)
+    return np.array([np.packbits(own % 2) for own in counts]).view(np.uint64)
 
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfcast.llm import queries, queries_sql, superminhash
+from shelfcast.llm import near_dedup, queries, queries_sql, superminhash
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from shelfcast.llm.superminhash import signatures
@@ -51,7 +51,8 @@ def test_query_matches_sql(spark, larger_folder):
     assert_same_rows(queries.near_duplicate_groups(spark, larger_folder), expected)
 
 
-def test_no_link_is_lost_between_small_blocks(spark, too_large_to_broadcast):
+def test_no_link_is_lost_between_small_blocks(spark, too_large_to_broadcast, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_OPEN_BLOCK_FACTOR", 1)
     texts = made_up_texts()
     sets = list(map(shingles, texts))
     pairs = combinations(range(len(sets)), 2)
@@ -61,6 +62,21 @@ def test_no_link_is_lost_between_small_blocks(spark, too_large_to_broadcast):
     assert sorted(found) == [(doc, len(sets[doc]), first, doc == first) for doc, first in sorted(least.items())]
 
 
+def test_filled_in_templates_are_grouped_exactly_and_sent_a_few_times_each(spark, monkeypatch):
+    template, values = words(random.Random(8), 300), np.random.default_rng(8).integers(0, 6, (1500, 12))
+    texts = [
+        " ".join(f"{word}{own[at // 25]}" if at % 25 == 12 else word for at, word in enumerate(template))
+        for own in values
+    ]
+    # A slot is part of five of the 296 shingles, so texts are linked if at most four slots differ.
+    links = np.argwhere((values[:, None] != values).sum(axis=2) <= 4).tolist()
+    sent, verify = [], near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", lambda seats, *rest: sent.append(seats.count()) or verify(seats, *rest))
+    found = near_duplicates(documents(spark, texts), Similarity(threshold=0.85)).select("doc_id", "component_id")
+    assert dict(found.collect()) == least_reachable(range(len(texts)), links)
+    assert len(links) > len(texts) + 100 and sum(sent) < 4 * len(texts)
+
+
 def test_one_of_repeated_and_nameless_rows_stays(spark):
     rows = [(1, "same"), (1, "same"), (None, "Same"), (None, "other"), (None, "other"), (2, None), (2, None)]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
