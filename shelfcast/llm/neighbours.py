@@ -6,16 +6,19 @@ degrees of freedom. A search therefore visits the kd-tree's leaves in order of p
 their points on the original vectors, and stops once a point that far off in the projection would, by the
 chi-squared test, hardly be nearer than the k-th best found.
 
-The top of the tree is fitted on a sample and deals every row to a cell. A crowded cell is cut into shards,
-and each task grows the rest of the tree for its shard. A query first searches one shard of its own cell,
-and then only the cells that this result does not already rule out.
+On a sphere much wider than they are long, all vectors would lie close together. So they are sorted into bands
+of similar norm, each with a sphere of its own, and a band too short to beat a query's k-th best is skipped.
+
+The top of the tree is fitted on a sample and deals the rows of every band to cells. A crowded cell is cut into
+shards, and each task grows the rest of the tree for its shard. A query first searches one shard of its own cell
+in the fullest band, and then only the cells that this result does not already rule out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -30,7 +33,10 @@ from shelfcast.sources.workspace import materialize
 
 _LEAF_SIZE = 256
 _SAMPLED_PER_CELL = 16
+_BANDS_PER_DOUBLING, _MAX_BANDS = 4, 12
 _ROUTED_AT_ONCE, _SCORED_AT_ONCE = 512, 4096
+# Below this share of a leaf's pairs, scoring them one by one costs less than a product of all.
+_SPARSE_SHARE = 0.02
 # Covers rounding, relative to the largest possible score.
 _SLACK = 1e-9
 _TILE = ("cell", "shard", "block")
@@ -96,10 +102,14 @@ def chi_squared_quantile(probability: float, freedom: int) -> float:
 
 @dataclass(frozen=True)
 class _Projection:
-    """The map from vectors to the few dimensions of the tree, and the stopping test that goes with it."""
+    """The map from vectors to the few dimensions of the tree, and the stopping test that goes with it.
+
+    Attributes:
+        max_norm: The radius of the sphere, or a column with one radius per row.
+    """
 
     matrix: np.ndarray
-    max_norm: float
+    max_norm: float | np.ndarray
     stretch: float
 
     @property
@@ -128,46 +138,91 @@ class _Projection:
 
 
 @dataclass(frozen=True)
-class _Index:
-    """Saved ``rows`` with their ``cell`` in the top ``tree``, and how many shards each cell has."""
+class _Cells:
+    """The leaves of the top ``tree``, once for each band of norms.
+
+    Attributes:
+        projection: That of the fullest band.
+        radii: The greatest norm of each band, ascending.
+    """
 
-    rows: DataFrame
     projection: _Projection
+    radii: np.ndarray
     tree: KdTree
+
+    def __len__(self) -> int:
+        return len(self.radii) * self.tree.n_leaves
+
+    def projection_of(self, cell: int) -> _Projection:
+        return replace(self.projection, max_norm=self.radii[cell // self.tree.n_leaves])
+
+    def locate(self, rows: DataFrame, as_queries: bool) -> DataFrame:
+        """``rows`` with their ``cell``. That of a query is in the fullest band."""
+
+        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = self.projection.vectors(batch["vector"])
+                if as_queries:
+                    bands = self.radii.searchsorted(self.projection.max_norm)
+                    points = self.projection.of_queries(vectors)
+                else:
+                    bands, points = _banded_points(self.projection, self.radii, vectors)
+                yield batch.append_column("cell", pa.array(bands * self.tree.n_leaves + self.tree.leaves_of(points)))
+
+        return rows.mapInArrow(add_cells, f"{rows.schema.toNullable().toDDL()}, cell bigint")
+
+    def within_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """For each query, by row, whether each cell may hold a row that scores its floor or more."""
+        gaps = self.tree.gaps(self.projection.of_queries(queries))
+        bands = map(self.projection_of, range(0, len(self), self.tree.n_leaves))
+        return np.hstack([gaps <= band.reach(floors, band.best_scores(queries))[:, None] for band in bands])
+
+
+@dataclass(frozen=True)
+class _Index:
+    """Saved ``rows`` with their ``cell`` among the ``cells``, and how many shards each cell has."""
+
+    rows: DataFrame
+    cells: _Cells
     n_shards: np.ndarray
     settings: IndexSettings
 
     @classmethod
     def build(cls, rows: DataFrame, settings: IndexSettings, confidence: float) -> _Index:
-        n_rows, width, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(_norm(F.col("vector")))).first()
-        matrix = np.random.default_rng(settings.seed).standard_normal(((width or 1) + 1, settings.dimensions))
-        projection = _Projection(matrix, max_norm or 1.0, chi_squared_quantile(confidence, settings.dimensions))
+        measured = rows.select(_norm(F.col("vector")).alias("norm"), F.size("vector").alias("width"))
+        by_band = measured.groupBy(F.round(F.log2("norm") * _BANDS_PER_DOUBLING))
+        bands = [row[1:] for row in by_band.agg(F.count("*"), F.max("norm"), F.max("width")).collect()]
+        sizes, radii, widths = zip(*sorted(bands or [(0, 1.0, 1)], reverse=True))
+        n_rows, kept_radii = sum(sizes), np.unique([*radii[: _MAX_BANDS - 1], max(radii)])
+        matrix = np.random.default_rng(settings.seed).standard_normal((max(widths) + 1, settings.dimensions))
+        projection = _Projection(matrix, radii[0], chi_squared_quantile(confidence, settings.dimensions))
         rows = _resized(rows, projection.width)
 
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"points": [projection.of_rows(projection.vectors(batch["vector"])).tobytes()]})
+                _, points = _banded_points(projection, kept_radii, projection.vectors(batch["vector"]))
+                yield pa.record_batch({"points": [points.tobytes()]})
 
         drawn = F.pmod(F.xxhash64("id", "vector"), F.lit(max(n_rows, 1))) < settings.sample_rows
         sample = rows.where(drawn).distinct().mapInArrow(project, "points binary").collect()
         points = np.frombuffer(b"".join(row.points for row in sample)).reshape(-1, settings.dimensions)
         tree = KdTree.fit(points, min(n_rows / settings.shard_rows, settings.sample_rows / _SAMPLED_PER_CELL))
-        placed = materialize(_with_cells(rows, projection, tree, as_queries=False))
-        return cls(placed, projection, tree, _parts_per_cell(placed, tree, settings.shard_rows), settings)
+        cells = _Cells(projection, kept_radii, tree)
+        placed = materialize(cells.locate(rows, as_queries=False))
+        return cls(placed, cells, _parts_per_cell(placed, cells, settings.shard_rows), settings)
 
     def with_cells(self, queries: DataFrame) -> DataFrame:
         """``queries`` with the ``cell`` that each lies in."""
-        return _with_cells(_resized(queries, self.projection.width), self.projection, self.tree, as_queries=True)
+        return self.cells.locate(_resized(queries, self.cells.projection.width), as_queries=True)
 
     def further_probes(self, queries: DataFrame) -> DataFrame:
         """Each query once for every shard, but the one searched first, in the cells that its ``floor`` leaves open."""
-        projection, tree, occupied = self.projection, self.tree, self.n_shards > 0
+        cells, occupied = self.cells, self.n_shards > 0
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _in_slices(batches, _ROUTED_AT_ONCE):
-                vectors = projection.vectors(batch["vector"])
-                reach = projection.reach(batch["floor"].to_numpy(), projection.best_scores(vectors))
-                near = (tree.gaps(projection.of_queries(vectors)) <= reach[:, None]) & occupied
+                vectors = cells.projection.vectors(batch["vector"])
+                near = cells.within_reach(vectors, batch["floor"].to_numpy()) & occupied
                 yield batch.append_column("cells", pa.array(map(np.flatnonzero, near), pa.list_(pa.int64())))
 
         routed = materialize(queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cells array<bigint>"))
@@ -177,8 +232,8 @@ class _Index:
 
     def search(self, probes: DataFrame, k: int, first_shards_only: bool = False) -> DataFrame:
         """The best ``k`` rows that each probe finds at or above its ``floor`` in its ``cell`` and ``shard``."""
-        projection = self.projection
-        n_blocks = _parts_per_cell(probes, self.tree, self.settings.query_rows, "shard")
+        cells = self.cells
+        n_blocks = _parts_per_cell(probes, cells, self.settings.query_rows, "shard")
         asking = probes.withColumn("block", F.pmod(F.hash("query"), _of_cell(n_blocks)))
         shards = self.rows.where(_of_cell(n_blocks) > 0).select(
             "*",
@@ -188,8 +243,8 @@ class _Index:
         if first_shards_only:
             shards = shards.where(F.col("shard") == 0)
 
-        def search_tile(rows: pa.Table, queries: pa.Table) -> pa.Table:
-            return _Search(projection, rows, queries, k).run()
+        def search_tile(tile: tuple, rows: pa.Table, queries: pa.Table) -> pa.Table:
+            return _Search(cells.projection_of(tile[0].as_py()), rows, queries, k).run()
 
         n_tasks = min(max(2 * int(n_blocks @ self.n_shards), 1), MAX_TASKS)
         shards, asking = (side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (shards, asking))
@@ -229,14 +284,15 @@ class _Search:
     def _verify(self, askers: np.ndarray, rows: np.ndarray) -> None:
         """Score the pairs that are within reach in the projection.
 
-        A matrix product screens them. Its rounding depends on a row's position, so those that may count
-        are summed again in a fixed order, which makes equal vectors tie exactly.
+        If they are many, a matrix product screens them. Its rounding depends on a row's position, so those
+        that may count are summed again in a fixed order, which makes equal vectors tie exactly.
         """
         near, far = self._query_points[askers], self._points[rows]
         within = (far**2).sum(axis=1) - 2 * near @ far.T <= (self._reach(askers) - (near**2).sum(axis=1))[:, None]
-        wanted = within.any(axis=0)
-        rows, least = rows[wanted], self._floors[askers] - _SLACK * self._best_scores[askers]
-        pairs = np.argwhere(within[:, wanted] & (self._queries[askers] @ self._vectors[rows].T >= least[:, None]))
+        if within.mean() > _SPARSE_SHARE:
+            least = self._floors[askers] - _SLACK * self._best_scores[askers]
+            within &= self._queries[askers] @ self._vectors[rows].T >= least[:, None]
+        pairs = np.argwhere(within)
         for start in range(0, len(pairs), _SCORED_AT_ONCE):
             asker, row = pairs[start : start + _SCORED_AT_ONCE].T
             self._admit(askers[asker], rows[row])
@@ -283,18 +339,15 @@ def _resized(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("vector", F.when(F.size(vector) == width, vector).otherwise(resized))
 
 
-def _with_cells(rows: DataFrame, projection: _Projection, tree: KdTree, as_queries: bool) -> DataFrame:
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        project = projection.of_queries if as_queries else projection.of_rows
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(tree.leaves_of(project(projection.vectors(batch["vector"])))))
-
-    return rows.mapInArrow(locate, f"{rows.schema.toNullable().toDDL()}, cell bigint")
+def _banded_points(projection: _Projection, radii: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's band, the narrowest that holds it, and its projection from that band's sphere."""
+    bands = (radii * (1 + _SLACK / 10)).searchsorted(np.linalg.norm(vectors, axis=1))
+    return bands, replace(projection, max_norm=radii[bands, None]).of_rows(vectors)
 
 
-def _parts_per_cell(rows: DataFrame, tree: KdTree, part_rows: int, *within: str) -> np.ndarray:
+def _parts_per_cell(rows: DataFrame, cells: _Cells, part_rows: int, *within: str) -> np.ndarray:
     """Into how many parts of ``part_rows`` each cell's rows fall, or those of its largest group by ``within``."""
-    parts = np.zeros(tree.n_leaves, np.int64)
+    parts = np.zeros(len(cells), np.int64)
     for cell, count in rows.groupBy("cell", *within).count().groupBy("cell").max("count").collect():
         parts[cell] = math.ceil(count / part_rows)
     return parts

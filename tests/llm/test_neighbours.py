@@ -74,5 +74,22 @@ def test_the_search_stops_early_where_neighbours_stand_out(monkeypatch):
     assert sum(visited) < 0.25 * len(asked) * len(vectors)
 
 
+def test_one_long_vector_does_not_send_every_query_everywhere(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    vectors = np.repeat(random.normal(size=(100, 16)), 40, axis=0) + random.normal(0, 0.02, (4000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 10
+    n_probes, search = [], neighbours._Index.search
+
+    def count_and_search(index, probes, *rest, **options):
+        n_probes.append(probes.count() / index.n_shards.sum())
+        return search(index, probes, *rest, **options)
+
+    monkeypatch.setattr(neighbours._Index, "search", count_and_search)
+    rows, small = frame(spark, enumerate(vectors.tolist()), VECTORS), IndexSettings(shard_rows=200)
+    found = nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=5, settings=small).collect()
+    assert recall(found, vectors, 5) >= 0.95 and sum(n_probes) < 0.25 * 200
+
+
 def test_chi_squared_quantile():
     assert chi_squared_quantile(0.95, 12) == pytest.approx(21.026, rel=0.002)
