@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages that hand over through Parquet.
 
-Each stage takes the session, the documents that its predecessor kept and the folder of tables.
+Each stage takes the session, the documents that its predecessor kept and the folder of tables. In every stage
+no rows give no rows, texts are read whole, and further columns, whatever their names or nulls, play no part.
+All but the last hand them on unchanged.
 """
 
 from __future__ import annotations
@@ -14,32 +16,50 @@ from shelfcast.llm.packing import pack
 from shelfcast.llm.queries import SCORE_THRESHOLD, WORD_TOKENIZER, quality_model
 from shelfcast.llm.secret_scan import redact_secrets
 from shelfcast.llm.tables import read_corpus_table, tokenizer_file
+from shelfcast.llm.tasks import use_small_batches
 from shelfcast.llm.tokenizing import tokenize_pieces
 from shelfcast.sources.workspace import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier of ``sf_dir`` accepts. Null and empty texts go."""
+    """The documents that the quality classifier of ``sf_dir`` accepts.
+
+    Null and empty texts go. Repeated rows stay or go together, and a null id is no reason to go.
+    """
     return docs.where(quality_model(spark, sf_dir).score(F.col("text")) >= SCORE_THRESHOLD)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, the one with the smallest id."""
+    """Of texts that differ only in white space, the one with the smallest id.
+
+    A null text equals an empty one, null ids come last, and one of repeated rows stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts connected by 80% similarity of five-word shingles, the one with the smallest id."""
+    """Of texts connected by 80% similarity of five-word shingles, the one with the smallest id.
+
+    Null texts and those without words all stay. Null ids come last, and one of other repeated rows stays.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with its secrets replaced by a placeholder and ``n_chars`` counted anew."""
+    """Every document, with its secrets replaced by a placeholder and ``n_chars`` counted anew.
+
+    A null text stays null, with a null length. Repeated rows and null ids stay.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ``ids``, their checksum and its place in a sequence."""
+    """Every piece of every document with its token ``ids``, their checksum and its place in a sequence.
+
+    A null or empty text is one end-of-text token. Repeated rows and null ids are packed like any other.
+    """
+    use_small_batches(spark)
     return pack(tokenize_pieces(docs, tokenizer_file(WORD_TOKENIZER))).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -1,22 +1,36 @@
 """Each stage's decision takes effect on documents that were made up and planted for it."""
 
 import random
+import re
+from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfcast.llm.queries import WORD_TOKENIZER
 from shelfcast.llm.secret_scan import PLACEHOLDER
-from shelfcast.llm.tables import tokenizer_file
-from tests.llm.support import words
+from shelfcast.llm.tables import SCHEMAS, tokenizer_file
+from tests.llm.support import table, with_clashing_columns, words
+from tests.support import frame
+
+
+def made_up_prose(folder, seed, n_sentences):
+    """Sentences drawn from all good English documents."""
+    good = {row["doc_id"] for row in table(folder, "labels") if row["quality"]}
+    texts = [doc["text"] for doc in table(folder, "documents") if doc["doc_id"] in good and doc["lang"] == "en"]
+    sentences = re.findall(r"[A-Z][a-z, ]{20,}\.", " ".join(texts))
+    drawn = random.Random(seed).choices(sentences, k=n_sentences)
+    return "\n".join(map(" ".join, batched(drawn, 4)))
 
 
 def test_planted_documents(spark, larger_folder, tmp_path, monkeypatch):
     draw = random.Random(11)
-    prose, other = (" ".join(words(draw, 300)) + "." for _ in range(2))
+    prose, other = (made_up_prose(larger_folder, seed, 25) for seed in (1, 2))
     planted = {
         -6: prose,
         -5: prose.replace(" ", "  ", 3),
@@ -42,3 +56,28 @@ def test_planted_documents(spark, larger_folder, tmp_path, monkeypatch):
     assert {piece.doc_id for piece in pieces} == kept[3].keys() == kept[2].keys()
     (ids,) = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces if piece.doc_id == -3]
     assert ids == [*Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).encode(text).ids, 0]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality", [1, 1, 4, None]),
+        ("exact_dedup", [1, 2, 4]),
+        ("near_dedup", [1, 2, 3, 4]),
+        ("secrets", [1, 1, 2, 3, 4, None]),
+        ("packing", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_each_stage_on_odd_rows_and_on_none(spark, larger_folder, monkeypatch, name, kept_ids):
+    monkeypatch.setattr(corpus_pipeline, "quality_model", cache(corpus_pipeline.quality_model))
+    prose, long = (made_up_prose(larger_folder, seed, count) for seed, count in ((1, 25), (2, 5000)))
+    texts = [(1, prose), (1, prose), (2, None), (3, ""), (4, long), (None, prose)]
+    docs = with_clashing_columns(frame(spark, [(*row, None, None, None) for row in texts], SCHEMAS["documents"]))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, larger_folder)
+    if name == "packing":
+        assert sorted((row.doc_id for row in result.where("piece = 0").collect()), key=str) == kept_ids
+    else:
+        assert result.dtypes == docs.dtypes
+        assert sorted((row[:2] for row in result.collect()), key=str) == [(doc, dict(texts)[doc]) for doc in kept_ids]
+    assert stage(spark, docs.limit(0), larger_folder).collect() == []
