@@ -6,7 +6,7 @@ data, so they are never gathered in one place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,11 +49,17 @@ def save_codes(codes: DataFrame, path: str) -> DataFrame:
     return write_parquet(codes, path, "column_name")
 
 
-def add_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_code`` for each of ``columns``; ``UNSEEN`` for a null or unknown value."""
+def add_codes(
+    rows: DataFrame, codes: DataFrame, columns: Sequence[str], join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
+    """Add ``<column>_code`` for each of ``columns``; ``UNSEEN`` for a null or unknown value.
+
+    Args:
+        join: ``lookup``, or its counterpart for rows that have to stay where they are.
+    """
     coded, sizes = rows, dict(codes.groupBy("column_name").count().collect())
     for name in columns:
-        coded = lookup(coded, _codes_of(codes, name), [name], sizes.get(name, 0))
+        coded = join(coded, _codes_of(codes, name), [name], sizes.get(name, 0))
     return coded.select(
         *rows.columns, *[F.coalesce(f"{name}_code", F.lit(UNSEEN)).alias(f"{name}_code") for name in columns]
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_features
 from shelfcast.functions.metrics import has_log
 from shelfcast.functions.values import all_present, named
-from shelfcast.operators.anomaly import AnomalyModel, in_pool
+from shelfcast.operators.anomaly import AnomalyModel
 from shelfcast.operators.encoding import UNSEEN, add_codes, use_codes
 from shelfcast.operators.enrich import STORE_COLUMNS, oil_by_day, with_holiday, with_oil_price, with_store
 from shelfcast.operators.history_features import (
@@ -26,6 +25,7 @@ from shelfcast.operators.history_features import (
 )
 from shelfcast.operators.panel import Span
 from shelfcast.operators.scaling import lookup
+from shelfcast.sources.series_table import SeriesTable
 from shelfcast.spec import SALES
 
 CATEGORY_COLUMNS = ("family", "city", "state", "store_type", "holiday_type", "locale")
@@ -47,19 +47,6 @@ def anomaly_inputs(panel: DataFrame) -> DataFrame:
     return rows.fillna(0, list(ANOMALY_INPUTS))
 
 
-def pooled_anomaly_inputs(panel: DataFrame, n_rows: int) -> DataFrame:
-    """``anomaly_inputs`` of only the rows that the forest draws from, in a panel of ``n_rows``.
-
-    Each row is sent to the drawn days whose week it belongs to, so the panel itself is not shuffled.
-    """
-    reached = [F.date_add("date", days) for days in (0, *range(SALES.horizon, SALES.horizon + 7))]
-    sent = panel.select(*SALES.row_key, "sales", "onpromotion", F.explode(F.array(*reached)).alias("drawn"))
-    weeks = sent.where(in_pool(["drawn", *SALES.keys], n_rows))
-    # A drawn day follows directly on the rows of its week.
-    rows = add_rolling_stats(weeks, replace(SALES.by(*SALES.keys, "drawn"), horizon=1), windows=[7])
-    return rows.where(F.col("date") == F.col("drawn")).select(*SALES.row_key, *ANOMALY_INPUTS)
-
-
 def complete_rows(aged_panel: DataFrame) -> DataFrame:
     """The rows that get a value for every feature: those past the warm-up that hold no null."""
     return aged_panel.where((F.col("age") >= warm_up_days()) & all_present(aged_panel.columns)).drop("age")
@@ -96,27 +83,29 @@ def attrition(aged_panel: DataFrame) -> DataFrame:
     )
 
 
-def windowed_rows(panel: DataFrame, span: Span, codes: DataFrame, n_tasks: int) -> DataFrame:
-    """Every row of an enriched panel with its ``ANOMALY_INPUTS``, each series in one of ``n_tasks`` partitions.
+def feature_table(panel: SeriesTable, span: Span, codes: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """The complete, encoded feature rows of an enriched panel, each series in date order, in one pass.
+
+    The panel stays in its buckets. Codes and flags come to it, and the warm-up days feed the windows
+    without getting rolling statistics of their own.
 
-    The complete rows, marked by ``_kept``, are also encoded and have their history features. The others
-    only count towards the anomaly threshold, so their further columns are null.
+    Args:
+        anomalies: The keys of the rows that get the ``ANOMALY_FLAG``.
     """
-    # The codes are joined first: a list that is too large to broadcast would otherwise scatter the series.
-    rows = add_codes(panel.withColumn("_complete", all_present(panel.columns)), codes, CATEGORY_COLUMNS)
+    columns = panel.rows.columns
+    rows = panel.attach(panel.rows, anomalies.withColumn(ANOMALY_FLAG, F.lit(1)), ["date"])
+    rows = add_codes(rows.withColumn("_complete", all_present(columns)), codes, CATEGORY_COLUMNS, panel.lookup)
+    # The family is encoded last, since the buckets go by its text.
     rows = use_codes(rows, [name for name in CATEGORY_COLUMNS if name != "family"])
-    kept = F.col("_complete") & (F.row_number().over(SALES.timeline()) > warm_up_days())
-    rows = add_history_features(rows.repartition(n_tasks, *SALES.keys).withColumns({**oil_lag(), "_kept": kept}), span)
-    further = [name for name in (*panel.columns, *history_columns(), *oil_lag()) if name not in ANOMALY_INPUTS]
-    if_kept = {name: F.when(F.col("_kept"), F.col(name)) for name in further}
-    return use_codes(rows, ["family"]).select("_kept", *ANOMALY_INPUTS, *named(if_kept))
-
-
-def feature_table(scored: DataFrame, panel_columns: list[str], origin: dt.date, anomalies: AnomalyModel) -> DataFrame:
-    """The complete feature rows, from ``windowed_rows`` with their anomaly ``score``."""
-    flagged = anomalies.flag_scored(scored.where("_kept"), ANOMALY_FLAG)
-    return flagged.select(
-        *panel_columns, *named(date_features("date", origin)), *history_columns(), *oil_lag(), ANOMALY_FLAG
+    warm_from = F.date_add("date", warm_up_days() + 1 - F.row_number().over(SALES.timeline()))
+    rows = rows.withColumns({**oil_lag(), "_warm_from": warm_from})
+    rows = add_history_features(rows, span, wanted_from=F.col("_warm_from")).where("_complete")
+    return use_codes(rows, ["family"]).select(
+        *columns,
+        *named(date_features("date", span.first)),
+        *history_columns(),
+        *oil_lag(),
+        F.coalesce(ANOMALY_FLAG, F.lit(0)).alias(ANOMALY_FLAG),
     )
 
 

@@ -93,6 +93,7 @@ class _Extent:
 
     span: Span
     families: Members
+    n_series: int
     n_tasks: int
     has_hot_series: bool
 
@@ -126,12 +127,12 @@ class _Extent:
 
         span = Span.between(min(each("first"), default=None), max(each("last"), default=None))
         # Even a very sparse export is sized by its grid.
-        n_cells = n_stores * sum(each("n_families")) * span.n_days
-        n_tasks = task_count(rows.sparkSession, max(sum(each("n_rows")), n_cells))
+        n_series = n_stores * sum(each("n_families"))
+        n_tasks = task_count(rows.sparkSession, max(sum(each("n_rows")), n_series * span.n_days))
         # A series is hot if it would add more than a tenth to the load of the task that gets it.
         bearable = max(sum(each("n_rows")) / n_tasks / 10, 4 * span.n_days)
         families = Members(rows.select(family).distinct(), listed)
-        return cls(span, families, n_tasks, has_hot_series=max(each("excess"), default=0) > bearable)
+        return cls(span, families, n_series, n_tasks, has_hot_series=max(each("excess"), default=0) > bearable)
 
 
 def _estimate_distinct(least_hashes: set[int]) -> int:
@@ -179,6 +180,16 @@ class SalesHistory:
         """The values of the last key."""
         return self._extent.families
 
+    @property
+    def estimated_series(self) -> int:
+        """About how many series the grid has."""
+        return self._extent.n_series
+
+    @property
+    def n_partitions(self) -> int:
+        """Into how many partitions by series this history's tables fall."""
+        return self._extent.n_tasks
+
     @cached_property
     def panel_span(self) -> Span:
         """The dates of the panel, which starts later than the facts if every series is trimmed."""
@@ -188,7 +199,7 @@ class SalesHistory:
 
     def by_series(self, rows: DataFrame) -> DataFrame:
         """``rows`` partitioned like this history's tables, so that a join with one of them moves only ``rows``."""
-        return rows.repartition(self._extent.n_tasks, *self.spec.keys)
+        return rows.repartition(self.n_partitions, *self.spec.keys)
 
     def facts(self) -> DataFrame:
         """One row per fact, with null for a missing figure."""
@@ -277,7 +288,7 @@ class PartialHistory(SalesHistory):
         self._series = series
         families = Members(series.select(self.spec.keys[-1]).distinct(), None)
         # Repeats are always reduced first, which for a part costs less than a scan for crowded series.
-        self._extent = _Extent(span, families, task_count(rows.sparkSession, n_series * span.n_days), True)
+        self._extent = _Extent(span, families, n_series, task_count(rows.sparkSession, n_series * span.n_days), True)
 
     def series(self) -> DataFrame:
         """The keys of this part of the grid."""

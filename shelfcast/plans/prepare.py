@@ -12,11 +12,14 @@ from shelfcast.errors import InputError
 from shelfcast.operators.enrich import daily_calendar, enriched_panel
 from shelfcast.operators.panel import SalesHistory
 from shelfcast.operators.quality import KeyFaults, key_faults
+from shelfcast.operators.scaling import task_count
 from shelfcast.operators.validation import Layout, with_segment
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.refreshable import Coverage, RefreshableTable
-from shelfcast.sources.sinks import Saved, report_saved, write_parquet
+from shelfcast.sources.series_table import SeriesTable
+from shelfcast.sources.sinks import Saved, is_complete, read_saved, report_saved, write_parquet
 from shelfcast.sources.tables import read_table, undeclared
+from shelfcast.sources.workspace import scratch_folder
 from shelfcast.spec import SALES
 
 log = logging.getLogger(__name__)
@@ -42,6 +45,14 @@ def load_context(spark: SparkSession, raw_folder: str) -> list[DataFrame]:
     return [read_table(spark, raw_folder, name) for name in RAW_TABLES[1:]]
 
 
+def load_panel(spark: SparkSession, panel_path: str) -> SeriesTable:
+    """The saved panel in buckets by series. One that is laid out otherwise is first copied into such buckets."""
+    if is_complete(spark, panel_path) and (bucketed := SeriesTable.open(spark, panel_path)):
+        return bucketed
+    rows = read_saved(spark, panel_path, made_by="prepare_panel")
+    return SeriesTable.write(rows, f"{scratch_folder(spark)}/panel", task_count(spark, rows.count()))
+
+
 def daily_table(rows: DataFrame, path: str) -> KeyedTable:
     """The table at ``path`` that has the columns of ``rows`` and one row per series and day."""
     return KeyedTable(rows.sparkSession, path, rows.schema, SALES.row_key, dated_by=SALES.time)
@@ -50,12 +61,12 @@ def daily_table(rows: DataFrame, path: str) -> KeyedTable:
 def prepare_panel(
     spark: SparkSession, raw_folder: str, panel_path: str, refreshable: bool = False, extra_columns: bool = False
 ) -> Prepared:
-    """Build the enriched panel from the Parquet or CSV tables in ``raw_folder`` and save it.
+    """Build the enriched panel from the Parquet or CSV tables in ``raw_folder`` and save it in buckets by series.
 
     Args:
         panel_path: The folder to write to. Earlier output there is replaced.
-        refreshable: Partition the panel by month so that ``refresh_panel`` can change it in place.
-            This costs one more shuffle.
+        refreshable: Partition the panel by month and store instead, so that ``refresh_panel`` can change it in
+            place. This costs one more shuffle and a copy of the export.
         extra_columns: Keep further numeric columns of the sales and the stores, which then become model
             inputs. A day without a sales row has none of them, so it does not reach the feature table.
     """
@@ -75,7 +86,7 @@ def prepare_tables(
         history = SalesHistory(sales, unfilled=undeclared(sales, "daily_sales"))
         panel = enriched_panel(history, stores, oil, events)
         if not refreshable:
-            return write_parquet(panel, panel_path)
+            return SeriesTable.write(panel, panel_path, history.n_partitions).rows
         coverage = Coverage.of_calendar(history.span, daily_calendar(history.span, oil, events))
         return RefreshableTable.create(panel, panel_path, coverage).rows.read()
 

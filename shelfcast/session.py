@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share their first steps, whose generated code is worth keeping from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Windows over a bucketed table use the order of its files instead of sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # A batch for a Python worker is held several times over outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import InputError
 from shelfcast.sources.files import MARK_SUCCESS, is_marked_successful
 from shelfcast.sources.keyed_table import PERIOD, has_unfinished_upsert
+from shelfcast.sources.series_table import SeriesTable
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def read_saved(spark: SparkSession, path: str, made_by: str, schema: str | None = None) -> DataFrame:
-    """The Parquet result that job ``made_by`` saved at ``path``.
+    """The Parquet result that job ``made_by`` saved at ``path``, in its buckets if it has any.
 
     Args:
         schema: The columns as DDL. A partitioned table needs it if it may be empty, for then it has no files.
@@ -66,4 +67,5 @@ def read_saved(spark: SparkSession, path: str, made_by: str, schema: str | None
     """
     if not is_complete(spark, path):
         raise InputError(f"no finished result lies at {path}; run {made_by} first")
-    return spark.read.load(path, "parquet", schema).drop(PERIOD)
+    bucketed = SeriesTable.open(spark, path)
+    return bucketed.rows if bucketed else spark.read.load(path, "parquet", schema).drop(PERIOD)

@@ -29,13 +29,16 @@ def test_stores_are_fitted_on_every_core(spark, messy_folder):
     assert days.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-def test_features_take_one_shuffle_and_one_scoring_and_agree_with_the_flags(spark, larger_folder, tmp_path):
+def test_features_take_no_shuffle_one_scoring_and_one_write_and_agree_with_the_flags(spark, larger_folder, tmp_path):
     panel = prepare_panel(spark, larger_folder, f"{tmp_path}/panel").panel.rows
     with written_plans() as plans:
         table = build_features(spark, f"{tmp_path}/panel", f"{tmp_path}/features").rows
-    everything = "\n".join(plans)
-    assert len(re.findall(r"hashpartitioning\(store_nbr#\w+, family#\w+, \d+\), REPARTITION", everything)) == 1
-    assert everything.count("score_batches(") == 1
+    (wide,) = [plan for plan in plans if "sales_lag_365" in plan]
+    (narrow,) = [plan for plan in plans if "var_pop" in plan and plan != wide]
+    assert "Exchange" not in narrow and "Sort" not in narrow + wide
+    # All that is shuffled for the wide table are the keys of the flagged rows.
+    assert wide.count("Exchange hashpartitioning") == 1 and "/panel" not in wide.partition("Exchange hashpart")[2]
+    assert "\n".join(plans).count("score_batches(") == 1
 
     shared = ["date", "store_nbr", "sales_roll_mean_7", "sales_roll_std_7", "onpromotion", "is_anomaly_profile"]
     flags = features.anomaly_flags(spark, larger_folder)
