@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import InputError
 from shelfcast.operators.boosting import CROSS_VALIDATION, FINAL, Boosting
 from shelfcast.plans import cycles, refresh, saved_model
+from shelfcast.plans.audit import audit_leakage
 from shelfcast.plans.forecast import forecast_planned_days
 from shelfcast.plans.ingest import ingest_folder
 from shelfcast.plans.prepare import prepare_panel
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the five stages in order and skip the finished ones, or run the one given by --stage."""
     cross_validation, final = _boosting(options, options.cv_trees), _boosting(options, options.trees)
-    run = Run(spark, options.raw, options.output, cross_validation, final, options.extra_columns)
+    run = Run(spark, options.raw, options.output, cross_validation, final, options.extra_columns, options.repair_gaps)
     if options.stage is None:
         return run.resume()
     run.run_stage(options.stage)
@@ -51,22 +52,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Forecast the planned days from the panel and the features that the run command saved."""
-    run = Run(spark, options.raw, options.output)
-    run.require("build_features")
-    panel, features = run.result_path("prepare_panel"), run.result_path("build_features")
+    panel, features = _built(spark, options)
     settings = _boosting(options, options.trees)
     return forecast_planned_days(spark, options.raw, panel, features, f"{options.output}/forecasts", settings)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit the boosted model on all features that the run command saved, and save it for the score command."""
-    run = Run(spark, options.raw, options.output)
-    run.require("build_features")
-    paths = run.result_path("prepare_panel"), run.result_path("build_features"), f"{options.output}/model"
+    paths = *_built(spark, options), f"{options.output}/model"
     model = saved_model.train_model(spark, *paths, _boosting(options, options.trees))
     return model.importances(spark).orderBy("importance", ascending=False)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report which inputs of the features that the run command saved hold more than was knowable a horizon ago."""
+    report = audit_leakage(spark, *_built(spark, options), f"{options.output}/leakage")
+    return report.orderBy(report["n_changed"].desc(), "feature")
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Predict the days that the feed has added with the model that the train command saved."""
     return saved_model.score_feed(spark, options.raw, f"{options.output}/model", f"{options.output}/scored")
@@ -114,6 +117,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return result
 
 
+def _built(spark: SparkSession, options: argparse.Namespace) -> tuple[str, str]:
+    """The paths of the panel and the features, which must be current for the raw tables and options."""
+    run = Run(spark, options.raw, options.output, extra_columns=options.extra_columns, repair_gaps=options.repair_gaps)
+    run.require("build_features")
+    return run.result_path("prepare_panel"), run.result_path("build_features")
+
+
 def _boosting(options: argparse.Namespace, trees: int) -> Boosting:
     return Boosting(trees=trees, depth=options.depth, rate=options.rate)
 
@@ -130,11 +140,13 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    run, forecast = add("run", _run), add("forecast", _forecast)
+    run, forecast, train = add("run", _run), add("forecast", _forecast), add("train", _train)
     run.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is finished")
     run.add_argument("--cv-trees", type=int, default=CROSS_VALIDATION.trees, help="trees in each validation fold")
-    run.add_argument("--extra-columns", action="store_true", help="model further numeric sales and store columns")
-    for training in (run, forecast, add("train", _train)):
+    for staged in (run, forecast, train, add("audit", _audit)):
+        staged.add_argument("--extra-columns", action="store_true", help="model further numeric input columns")
+        staged.add_argument("--repair-gaps", action="store_true", help="fill outages and unusable sales figures")
+    for training in (run, forecast, train):
         training.add_argument("--trees", type=int, default=FINAL.trees, help="trees in the final model")
         training.add_argument("--depth", type=int, default=FINAL.depth, help="depth of each tree")
         training.add_argument("--rate", type=float, default=FINAL.rate, help="learning rate")

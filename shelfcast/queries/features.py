@@ -22,6 +22,7 @@ from shelfcast.operators.features import (
 from shelfcast.operators.history_features import add_rolling_stats, lags, oil_lag, weighted_means
 from shelfcast.operators.versions import current_plans
 from shelfcast.plans import features
+from shelfcast.plans.audit import audit_leakage
 from shelfcast.plans.prepare import load_context, load_history
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import materialize, scratch_folder
@@ -33,6 +34,13 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.build_from_raw(spark, folder, scratch_folder(spark)).features.rows
 
 
+def audit_feature_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model input, how many saved feature rows of the last 16 days differ from what was knowable before them."""
+    work = scratch_folder(spark)
+    built = features.build_from_raw(spark, folder, work)
+    return audit_leakage(spark, built.panel.path, built.features.path, f"{work}/leakage")
+
+
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel row's calendar parts, days since the panel's first date, and yearly Fourier terms."""
     history = load_history(spark, folder)

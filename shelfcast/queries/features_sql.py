@@ -121,3 +121,47 @@ featured AS (SELECT date, store_nbr, family, {LAGS}, {ROLLING}, {WEIGHTED} FROM
 SELECT date, store_nbr, family, step, coalesce(onpromotion, 0) AS onpromotion, COLUMNS('^sales_')
 FROM plans JOIN ahead USING (date) JOIN featured USING (date, store_nbr, family)
 """
+
+_AFTER_ORIGIN = "date > (SELECT max(date) - 16 FROM enriched)"
+_KNOWN_CODE = "coalesce((SELECT code FROM known_codes WHERE column_name = '{name}' AND category = {name}), -1)"
+_ONE_ROW_PER_INPUT = """(
+    SELECT date, series, COLUMNS(* EXCLUDE (date, series, sales, sales_log1p))::DOUBLE FROM {rows}
+) UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (date, series))))"""
+
+# Every row of the leakage audit but that of the learned anomaly flag.
+LEAKAGE_WITHOUT_ANOMALY_FLAG = f"""
+WITH {ENRICHED}, {CODES},
+known_codes AS (
+    SELECT column_name, category, row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS code
+    FROM (FROM complete WHERE NOT {_AFTER_ORIGIN}) UNPIVOT (category FOR column_name IN ({", ".join(_CATEGORIES)}))
+    GROUP BY column_name, category
+),
+frozen AS (
+    SELECT * REPLACE (
+        if({_AFTER_ORIGIN}, NULL, sales) AS sales,
+        if({_AFTER_ORIGIN}, (SELECT arg_max(oil_price, date) FROM enriched WHERE NOT {_AFTER_ORIGIN}), oil_price)
+            AS oil_price
+    )
+    FROM enriched
+),
+featured AS (
+    SELECT *, (store_nbr, family) AS series,
+           {CALENDAR_PARTS}, {TIME_IDX}, {HARMONICS}, {LAGS}, {ROLLING}, {WEIGHTED}, {OIL_LAG}
+    FROM (SELECT *, true AS is_built FROM enriched UNION ALL SELECT *, false FROM frozen)
+    WINDOW series AS (PARTITION BY is_built, store_nbr, family ORDER BY date) QUALIFY {_AFTER_ORIGIN}
+),
+built AS (
+    SELECT * EXCLUDE (is_built) REPLACE ({CODES_IN_PLACE})
+    FROM (FROM featured WHERE COLUMNS(*) IS NOT NULL) WHERE is_built
+),
+known AS (
+    SELECT * EXCLUDE (is_built)
+           REPLACE ({", ".join(f"{_KNOWN_CODE} AS {name}".format(name=name) for name in _CATEGORIES)})
+    FROM featured WHERE NOT is_built
+)
+SELECT feature, count(*) AS n, count(*) FILTER (abs(b.value - k.value) > 1e-6 * greatest(1, abs(b.value))) AS n_changed,
+       avg(b.value) AS mean_built, avg(k.value) AS mean_known
+FROM (FROM {_ONE_ROW_PER_INPUT.format(rows="built")}) b
+JOIN (FROM {_ONE_ROW_PER_INPUT.format(rows="known")}) k USING (date, series, feature)
+GROUP BY feature
+"""

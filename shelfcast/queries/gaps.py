@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import impute
 from shelfcast.operators.imputation_trial import rank_methods, reconstruct, score_reconstruction
-from shelfcast.plans.prepare import load_history
+from shelfcast.plans.prepare import load_history, prepare_panel
+from shelfcast.plans.repair import repair_panel
+from shelfcast.sources.workspace import scratch_folder
+from shelfcast.spec import SALES
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,5 +63,14 @@ def imputation_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return rank_methods(imputation_benchmark(spark, folder), by=["family"])
 
 
+def repair_panel_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved panel's sales with store outages and unusable figures filled by each family's best-tested method."""
+    work = scratch_folder(spark)
+    prepare_panel(spark, folder, f"{work}/panel")
+    repaired = repair_panel(spark, folder, f"{work}/panel", f"{work}/repaired", f"{work}/repairs")
+    rows = repaired.panel.attach(repaired.panel.rows, repaired.repairs, ["date"])
+    return rows.select(*SALES.row_key, F.isnotnull("cause").alias("is_gap"), "method", "sales", SALES.log_target)
+
+
 def _reported_sales(spark: SparkSession, folder: str) -> DataFrame:
     return load_history(spark, folder).reported_days().drop("onpromotion")

@@ -105,3 +105,30 @@ pooled AS (
 SELECT *, (SELECT 1 + count(*) FROM pooled o WHERE o.family = p.family AND o.mae < p.mae - 1e-6)::INT AS place
 FROM pooled p
 """
+
+REPAIR_PANEL_GAPS = f"""
+WITH winners AS (SELECT family, max(method) AS winner FROM ({IMPUTATION_LEADERBOARD}) WHERE place = 1 GROUP BY family),
+{PANEL},
+store_days AS (SELECT DISTINCT store_nbr, date FROM facts),
+store_lives AS (SELECT store_nbr, min(date) AS opened, max(date) AS closed FROM facts GROUP BY store_nbr),
+marked AS (
+    SELECT date, store_nbr, family, p.sales,
+           (f.date IS NOT NULL AND f.sales IS NULL)
+           OR (d.date IS NULL AND date BETWEEN opened AND closed AND date IN (SELECT date FROM facts)) AS is_gap
+    FROM panel p JOIN store_lives USING (store_nbr)
+    LEFT JOIN facts f USING (date, store_nbr, family) LEFT JOIN store_days d USING (date, store_nbr)
+),
+gappy AS (SELECT *, CASE WHEN NOT is_gap THEN sales END AS value FROM marked),
+{_FILLS},
+tried AS (
+    SELECT *, coalesce(winner, 'seasonal') AS chosen,
+           CASE chosen WHEN 'naive' THEN from_next_week WHEN 'profile' THEN weekday_mean ELSE seasonal END AS own,
+           CASE WHEN is_gap THEN coalesce(own, weekday_mean) END AS fill,
+           CASE WHEN fill IS NULL THEN sales ELSE greatest(fill, 0) END AS repaired
+    FROM fills LEFT JOIN winners USING (family)
+)
+SELECT date, store_nbr, family, is_gap,
+       CASE WHEN fill IS NULL THEN NULL WHEN own IS NULL THEN 'profile' ELSE chosen END AS method,
+       repaired AS sales, CASE WHEN repaired > -1 THEN ln(1 + repaired) END AS sales_log1p
+FROM tried
+"""
