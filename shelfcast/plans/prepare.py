@@ -15,7 +15,7 @@ from shelfcast.operators.quality import KeyFaults, key_faults
 from shelfcast.operators.scaling import task_count
 from shelfcast.operators.validation import Layout, with_segment
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.refreshable import Coverage, RefreshableTable
+from shelfcast.sources.refreshable import Coverage, RefreshableTable, content_hash
 from shelfcast.sources.series_table import SeriesTable
 from shelfcast.sources.sinks import Saved, is_complete, read_saved, report_saved, write_parquet
 from shelfcast.sources.tables import read_table, undeclared
@@ -87,8 +87,8 @@ def prepare_tables(
         panel = enriched_panel(history, stores, oil, events)
         if not refreshable:
             return SeriesTable.write(panel, panel_path, history.n_partitions).rows
-        coverage = Coverage.of_calendar(history.span, daily_calendar(history.span, oil, events))
-        return RefreshableTable.create(panel, panel_path, coverage).rows.read()
+        coverage = Coverage.of_context(history.span, daily_calendar(history.span, oil, events), content_hash(stores))
+        return RefreshableTable.create(panel, history, panel_path, coverage).rows.read()
 
     ignored, saved = run_together(spark, lambda: key_faults(sales), save_panel)
     if any(ignored):

@@ -1,10 +1,10 @@
-"""A Parquet table, partitioned by month or by hash, that takes inserts and upserts which are safe to repeat."""
+"""A Parquet table, partitioned by month, by hash or by both, that takes inserts and upserts which are safe to repeat."""
 
 from __future__ import annotations
 
 import datetime as dt
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,8 @@ class KeyedTable:
     Attributes:
         key: Columns by which rows are matched. Two nulls match.
         dated_by: The date column that gives a row's month, the same for all versions of a key.
-        n_buckets: Without such a column, the table has this many partitions, by a hash of ``key[0]``.
+        n_buckets: Each month, or without months the table, has this many partitions.
+        bucketed_by: The column whose hash gives a row's bucket; by default the first of ``key``.
     """
 
     spark: SparkSession
@@ -58,19 +59,28 @@ class KeyedTable:
     key: Sequence[str]
     dated_by: str | None = None
     n_buckets: int = 1
+    bucketed_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing has been saved yet."""
-        return self._stored().drop(PERIOD)
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some ``buckets`` without opening the others; none if nothing has been saved yet."""
+        return self._stored(buckets).drop(PERIOD)
+
+    def buckets_of(self, rows: DataFrame) -> list[int] | None:
+        """The buckets that ``rows`` belong to, or ``None`` if these are all there are."""
+        if self.n_buckets == 1:
+            return None
+        buckets = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return buckets if len(buckets) < self.n_buckets else None
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The saved rows of the months or buckets that ``rows`` belong to. Others are not opened."""
         return self._read_periods(self._periods_of(rows))
 
-    def read_days(self, first: dt.date, last: dt.date) -> DataFrame:
-        """The saved rows from ``first`` to ``last``. Other months are not opened."""
-        months = F.col(PERIOD).between(first.isoformat()[:7], last.isoformat()[:7])
-        return self._stored().where(months & F.col(self.dated_by).between(first, last)).drop(PERIOD)
+    def read_days(self, first: dt.date, last: dt.date, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``read`` from ``first`` to ``last``. Other months are not opened."""
+        months = F.substring_index(PERIOD, "_", 1).between(first.isoformat()[:7], last.isoformat()[:7])
+        days = months & F.col(self.dated_by).between(first, last) & F.lit(first <= last)
+        return self._stored(buckets).where(days).drop(PERIOD)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -90,7 +100,7 @@ class KeyedTable:
         """Put ``rows`` in place of the saved rows whose keys occur in ``outdated``.
 
         ``outdated`` must cover the keys of ``rows``, which is its default; any further key is deleted.
-        The new content of the touched months is staged in full before any of them is replaced, and the
+        The new content of the touched partitions is staged in full before any of them is replaced, and the
         next access finishes a replacement that was cut short. A stop therefore loses and doubles nothing.
         """
         if not exists(self.spark, self.path):
@@ -127,23 +137,29 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema.fields, StructField(PERIOD, StringType())])
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, buckets: Collection[int] | None = None) -> DataFrame:
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], self._stored_schema)
         self._finish_upsert()
-        return self.spark.read.schema(self._stored_schema).parquet(self.path)
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
+        return rows if buckets is None else rows.where(F.substring_index(PERIOD, "_", -1).isin([*map(str, buckets)]))
 
     def _read_periods(self, periods: list[str]) -> DataFrame:
         return self._stored().where(F.col(PERIOD).isin(periods)).drop(PERIOD)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucketed_by or self.key[0]), F.lit(self.n_buckets))
+
     def _period(self) -> Column:
-        if self.dated_by:
-            return F.date_format(self.dated_by, "yyyy-MM")
-        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(self.n_buckets))
-        return bucket.cast("string") if self.n_buckets > 1 else F.lit("all")
+        """A row's partition, such as ``2024-01``, ``7`` or ``2024-01_7``."""
+        bucket = self._bucket().cast("string")
+        if not self.dated_by:
+            return bucket if self.n_buckets > 1 else F.lit("all")
+        month = F.date_format(self.dated_by, "yyyy-MM")
+        return F.concat(month, F.lit("_"), bucket) if self.n_buckets > 1 else month
 
     def _periods_of(self, rows: DataFrame) -> list[str]:
-        """This list is bounded: it has one entry per month or bucket."""
+        """This list is bounded: it has one entry per month and bucket."""
         return [period for (period,) in rows.select(self._period()).distinct().collect() if period]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:

@@ -2,13 +2,17 @@
 
 A refresh logs the messages, writes its list of changes, records where that list lies, applies it and records
 that too. No record is ever replaced, so a refresh that was stopped is finished from its own list.
+
+The table, its messages and its copy of the export lie in the same buckets of stores. A late correction is
+worked out from its own bucket alone, and rewrites only that bucket's part of the months that it changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +21,30 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelfcast.errors import InputError
 from shelfcast.functions.values import all_present
 from shelfcast.operators.changes import is_delete
-from shelfcast.operators.panel import Span
-from shelfcast.sources.files import read_json, write_json
+from shelfcast.operators.panel import SalesHistory, Span
+from shelfcast.sources.files import exists, read_json, write_json
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.spec import SALES
 
+SERIES_PER_BUCKET, MAX_BUCKETS = 1_000, 1_024
+
 
 @dataclass(frozen=True)
 class Coverage:
-    """The days of a table's grid and, if its rows carry a calendar, a hash of that calendar for each."""
+    """The days of a table's grid and, if its rows are enriched, hashes of each day's calendar and of the stores."""
 
     span: Span
     day_hashes: Mapping[str, int] = field(default_factory=dict)
+    stores_hash: int | None = None
 
     @classmethod
-    def of_calendar(cls, span: Span, calendar: DataFrame) -> Coverage:
-        """The coverage of a panel that is enriched with the ``daily_calendar`` of ``span``."""
+    def of_context(cls, span: Span, calendar: DataFrame, stores_hash: int | None) -> Coverage:
+        """The coverage of a panel that is enriched with the ``daily_calendar`` of ``span`` and a store list."""
         carried = F.to_json(F.struct(*calendar.drop("oil_quoted", "n_events").columns))
-        return cls(span, dict(calendar.select(F.col("date").cast("string"), F.xxhash64(carried)).collect()))
+        day_hashes = dict(calendar.select(F.col("date").cast("string"), F.xxhash64(carried)).collect())
+        return cls(span, day_hashes, stores_hash)
 
     def days_changed_since(self, earlier: Coverage) -> list[dt.date]:
         """The days of ``earlier`` whose calendar is different now."""
@@ -46,12 +54,24 @@ class Coverage:
 
 @dataclass(frozen=True)
 class Delivery:
-    """What a refresh starts from: the ``saved`` table, all ``messages`` so far, and those still ``pending``."""
+    """What a refresh starts from: the ``saved`` table, its ``export`` and all ``messages`` so far.
+
+    Attributes:
+        pending: The messages that are not applied yet.
+        buckets: Those that the pending messages lie in; ``None`` for all.
+    """
 
     saved: KeyedTable
     coverage: Coverage
-    messages: DataFrame
+    export: KeyedTable
+    messages: KeyedTable
     pending: DataFrame
+    buckets: list[int] | None
+
+    def reports(self, buckets: list[int] | None) -> DataFrame:
+        """The export rows and messages of some ``buckets``."""
+        messages = self.messages.read(buckets).drop("refresh")
+        return self.export.read(buckets).unionByName(messages, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -61,11 +81,13 @@ class RefreshableTable:
     rows: KeyedTable
 
     @classmethod
-    def create(cls, rows: DataFrame, path: str, coverage: Coverage) -> RefreshableTable:
-        """Replace whatever lies at ``path`` by ``rows``, which have seen no message."""
-        table = cls(KeyedTable(rows.sparkSession, path, rows.schema, SALES.row_key, SALES.time))
+    def create(cls, rows: DataFrame, history: SalesHistory, path: str, coverage: Coverage) -> RefreshableTable:
+        """Replace whatever lies at ``path`` by ``rows``, which follow from the export of ``history`` alone."""
+        n_buckets = min(math.ceil(history.estimated_series / SERIES_PER_BUCKET) or 1, MAX_BUCKETS)
+        created = {**_as_json(coverage), "schema": rows.schema.jsonValue(), "n_buckets": n_buckets}
+        table = cls._as_created(rows.sparkSession, path, created)
         table.rows.replace(rows)
-        created = {**_as_json(coverage), "schema": rows.schema.jsonValue()}
+        table._export.replace(history.rows)
         write_json(rows.sparkSession, _record(path, 0, "applied"), created)
         return table
 
@@ -84,7 +106,7 @@ class RefreshableTable:
         created = read_json(spark, _record(path, 0, "applied"))
         if created is None:
             raise InputError(f"no finished table that can be refreshed lies at {path}; run {made_by} first")
-        return cls(KeyedTable(spark, path, StructType.fromJson(created["schema"]), SALES.row_key, SALES.time))
+        return cls._as_created(spark, path, created)
 
     def refresh(
         self, feed: DataFrame, changes_folder: str, find_changes: Callable[[Delivery], tuple[DataFrame, Coverage]]
@@ -101,18 +123,34 @@ class RefreshableTable:
             lists.append(self._apply(number, stopped, _from_json(latest)))
             latest, number = stopped, number + 1
 
-        schema = StructType.fromDDL(f"{SCHEMAS['sales_feed']}, refresh INT")
-        log = KeyedTable(spark, f"{path}/_refresh/messages", schema, ["msg_id"], SALES.time)
-        log.insert_new(feed.where(all_present(SALES.row_key)).withColumn("refresh", F.lit(number)))
-        messages, before = log.read(), _from_json(latest)
-        pending = messages.where(F.col("refresh") == number)
-        changes, coverage = find_changes(Delivery(self.rows, before, messages.drop("refresh"), pending.drop("refresh")))
+        log, keyed, before = self._messages, feed.where(all_present(SALES.row_key)), _from_json(latest)
+        # An attempt that was stopped may have logged messages in any bucket.
+        buckets = None if exists(spark, _record(path, number, "started")) else log.buckets_of(keyed)
+        write_json(spark, _record(path, number, "started"), True)
+        log.insert_new(keyed.withColumn("refresh", F.lit(number)))
+        pending = log.read(buckets).where(F.col("refresh") == number).drop("refresh")
+        changes, coverage = find_changes(Delivery(self.rows, before, self._export, log, pending, buckets))
 
         listed = {**_as_json(coverage), "changes": f"{changes_folder}/refresh={number}"}
         write_parquet(changes.select(*self._changes_schema.names), listed["changes"])
         write_json(spark, _record(path, number, "listed"), listed)
         return spark.read.schema(self._changes_schema).parquet(*lists, self._apply(number, listed, before))
 
+    @classmethod
+    def _as_created(cls, spark: SparkSession, path: str, created: dict) -> RefreshableTable:
+        schema = StructType.fromJson(created["schema"])
+        return cls(KeyedTable(spark, path, schema, SALES.row_key, SALES.time, created["n_buckets"], "store_nbr"))
+
+    @property
+    def _export(self) -> KeyedTable:
+        schema = StructType.fromDDL(SCHEMAS["daily_sales"])
+        return replace(self.rows, path=f"{self.rows.path}/_refresh/export", schema=schema, key=["id"], dated_by=None)
+
+    @property
+    def _messages(self) -> KeyedTable:
+        schema = StructType.fromDDL(f"{SCHEMAS['sales_feed']}, refresh INT")
+        return replace(self.rows, path=f"{self.rows.path}/_refresh/messages", schema=schema, key=["msg_id"])
+
     @property
     def _changes_schema(self) -> StructType:
         return StructType([*self.rows.schema, StructField("change_type", StringType())])
@@ -129,13 +167,19 @@ class RefreshableTable:
         return listed["changes"]
 
 
+def content_hash(rows: DataFrame) -> int | None:
+    """A hash of a table of distinct rows that does not depend on their order."""
+    return rows.select(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+
+
 def _record(path: str, number: int, step: str) -> str:
     return f"{path}/_refresh/{number}.{step}.json"
 
 
 def _as_json(coverage: Coverage) -> dict:
-    return {"span": [coverage.span.first.isoformat(), coverage.span.last.isoformat()], "days": coverage.day_hashes}
+    span = [coverage.span.first.isoformat(), coverage.span.last.isoformat()]
+    return {"span": span, "days": coverage.day_hashes, "stores": coverage.stores_hash}
 
 
 def _from_json(record: dict) -> Coverage:
-    return Coverage(Span(*map(dt.date.fromisoformat, record["span"])), record["days"])
+    return Coverage(Span(*map(dt.date.fromisoformat, record["span"])), record["days"], record["stores"])
