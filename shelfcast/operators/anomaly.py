@@ -22,7 +22,7 @@ from shelfcast.errors import InputError
 from shelfcast.functions.values import zero_if_missing
 from shelfcast.operators.decomposition import COMPONENTS, with_components
 from shelfcast.operators.outliers import FENCE_SLACK, FENCES, outside_fences, with_array_fences
-from shelfcast.operators.quantiles import exact_quantiles, value_counts
+from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.series import fit_each, pack_series, packed, unpack_series
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.workspace import materialize
@@ -167,7 +167,9 @@ def fit_and_score(
     points = pool.where(in_pool(key, n_rows, settings)).select(_draw(key, settings), *_as_numbers(inputs))
     forest = _grow_on_pool(points, _pool_size(n_rows, settings), inputs, settings)
     scored = materialize(rows.withColumn("score", _score(forest, inputs)))
-    quantile = exact_quantiles(value_counts(scored, [], "score"), [], {"threshold": 1 - settings.flagged_share}).first()
+    # Scores are counted in bands where they lie, so only those next to the threshold are ever shuffled.
+    scores = scored.select(F.col("score").alias("value"), F.lit(1).alias("weight"))
+    quantile = exact_quantiles(scores, [], {"threshold": 1 - settings.flagged_share}).first()
     return AnomalyModel(tuple(inputs), forest, quantile["threshold"] if quantile else 1.0), scored
 
 
