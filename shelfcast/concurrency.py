@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,9 @@ def run_together(spark: SparkSession, *chains: Callable[[], Any]) -> list[Any]:
     """Call each of ``chains`` in its own thread and return their results in order.
 
     A chain of short jobs leaves cores idle between them, which the other chains can use. The threads
-    keep the caller's job group and tags. If chains fail, the first failure is raised once all have ended.
+    keep the caller's job group, tags and scratch scope. If chains fail, the first failure is raised once
+    all have ended.
     """
     with ThreadPoolExecutor(len(chains)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(chain)) for chain in chains]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(chain)) for chain in chains]
     return [chain.result() for chain in running]

@@ -14,7 +14,9 @@ from shelfcast.operators.leakage import as_known_on, compare_inputs
 from shelfcast.operators.panel import Span
 from shelfcast.plans.features import fit_features, load_fitted
 from shelfcast.plans.prepare import load_panel
+from shelfcast.sources.series_table import SeriesTable
 from shelfcast.sources.sinks import read_saved, write_parquet
+from shelfcast.sources.workspace import scratch_scope
 from shelfcast.spec import SALES
 
 
@@ -25,15 +27,20 @@ def audit_leakage(spark: SparkSession, panel_path: str, features_path: str, repo
     threshold that are fitted without any later row. The anomaly flag gets no means, since two forests differ
     by their random samples as well as by what they saw.
     """
-    panel, features = load_panel(spark, panel_path), read_saved(spark, features_path, made_by="build_features")
+    with scratch_scope(spark):
+        panel, features = load_panel(spark, panel_path), read_saved(spark, features_path, made_by="build_features")
+        return write_parquet(_report(panel, features, load_fitted(spark, features_path).codes), report_path)
+
+
+def _report(panel: SeriesTable, features: DataFrame, saved_codes: DataFrame) -> DataFrame:
     span = Span.of(panel.rows)
     history = Span(span.first, span.last - dt.timedelta(SALES.horizon))
     refitted, _ = fit_features(panel.where(history.holds()))
     known = later_feature_rows(as_known_on(panel.rows, history.last), span, history, refitted)
 
     audited = features.where(F.col("date") > history.last).withColumn("saved_family", F.col("family"))
-    decoded = decode(audited, load_fitted(spark, features_path).codes, "family")
+    decoded = decode(audited, saved_codes, "family")
     built = decoded.withColumnsRenamed({"family": "family_name", "saved_family": "family"})
     report = compare_inputs(built, known, ["date", "store_nbr", "family_name"], model_inputs(features))
     means = {name: F.when(F.col("feature") != ANOMALY_FLAG, F.col(name)) for name in ("mean_built", "mean_known")}
-    return write_parquet(report.withColumns(means), report_path)
+    return report.withColumns(means)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -69,14 +70,25 @@ def hidden_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(hidden)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet and have it removed when the application ends."""
+def make_transient_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder with a new name in ``parent`` and have it removed when the application ends.
+
+    Returns:
+        Its path, and a function that removes it earlier.
+    """
+    path = f"{parent.rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return path, remove
+
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON file, such as a record of a job's progress."""

@@ -26,6 +26,7 @@ from shelfcast.sources.files import exists, read_json, write_json
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.sinks import write_parquet
+from shelfcast.sources.workspace import scratch_scope
 from shelfcast.spec import SALES
 
 SERIES_PER_BUCKET, MAX_BUCKETS = 1_000, 1_024
@@ -129,10 +130,10 @@ class RefreshableTable:
         write_json(spark, _record(path, number, "started"), True)
         log.insert_new(keyed.withColumn("refresh", F.lit(number)))
         pending = log.read(buckets).where(F.col("refresh") == number).drop("refresh")
-        changes, coverage = find_changes(Delivery(self.rows, before, self._export, log, pending, buckets))
-
-        listed = {**_as_json(coverage), "changes": f"{changes_folder}/refresh={number}"}
-        write_parquet(changes.select(*self._changes_schema.names), listed["changes"])
+        with scratch_scope(spark):
+            changes, coverage = find_changes(Delivery(self.rows, before, self._export, log, pending, buckets))
+            listed = {**_as_json(coverage), "changes": f"{changes_folder}/refresh={number}"}
+            write_parquet(changes.select(*self._changes_schema.names), listed["changes"])
         write_json(spark, _record(path, number, "listed"), listed)
         return spark.read.schema(self._changes_schema).parquet(*lists, self._apply(number, listed, before))
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from shelfcast.sources.files import make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
@@ -26,15 +28,28 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri())
+        folder, _ = make_transient_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared folder that lasts until the application ends."""
-    return _new_folder(spark, shared_folder(spark))
+    """A new, empty folder inside the shared folder. It lasts until its ``scratch_scope`` or the application ends."""
+    folder, _ = make_transient_folder(spark, _SCOPE_FOLDER.get() or shared_folder(spark))
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables that are made inside the block when it ends. Nothing may read them afterwards."""
+    folder, remove = make_transient_folder(spark, shared_folder(spark))
+    outer = _SCOPE_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDER.reset(outer)
+        remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,9 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets each later reader prune columns, and tells Spark the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _saved_in(scratch_folder(rows.sparkSession), rows)
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``compute``, and release all scratch tables that it took to get there."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _saved_in(folder, compute())
 
 
 @contextmanager
@@ -57,7 +77,6 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _new_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
-    make_transient_folder(spark, folder)
-    return folder
+def _saved_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.workspace import scratch_scope
 
 
 def saved_table(
@@ -37,7 +38,7 @@ class TableStream:
         """Look for new input at an interval such as ``"5 minutes"``, or else take what is there and stop."""
         writer = self.source.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, _: self.apply(batch)).start()
+        return writer.foreachBatch(lambda batch, _: self._take_in(batch)).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the ``result``."""
@@ -47,3 +48,7 @@ class TableStream:
     def result(self) -> DataFrame:
         """The table as it stands."""
         return self.table.read().drop(*self.internal)
+
+    def _take_in(self, batch: DataFrame) -> None:
+        with scratch_scope(self.source.sparkSession):
+            self.apply(batch)
