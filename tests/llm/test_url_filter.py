@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import url_filter
 from shelfcast.llm.url_filter import ALLOW, BLOCK, Rule, beta_lower_bound, filter_urls, host_reputation
 from tests.llm.support import PYTHON_OPERATORS, with_clashing_columns
 from tests.support import frame, physical_plan
@@ -25,6 +26,7 @@ def test_rules_and_odd_urls_without_outcomes(spark):
         "http://example.org?/es/": ("example.org", "", None, ALLOW),
         "http://example.org:80/es/": ("example.org:80", "/es/", None, ALLOW),
         "a://É.net/b://c\nd": ("É.net", "/b://c\nd", None, ALLOW),
+        f"http://{'a.' * 30_000}org/{'p' * 99_999}": ("a." * 30_000 + "org", "/" + "p" * 99_999, "org/", ALLOW),
         "example.org/es/": ("", "", None, ALLOW),
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
@@ -65,6 +67,34 @@ def test_prior_strength_and_hierarchy_are_recovered(spark):
     assert (rows["new.shop.co.uk"].alpha, rows["new.shop.co.uk"].beta) == pytest.approx((4, 16), rel=0.25)
 
 
+def test_posterior_equals_a_walk_over_the_tree_of_hosts(spark, monkeypatch):
+    strengths = {"domain": 7.0, "suffix": 12.0, "": 30.0}
+    monkeypatch.setattr(url_filter, "_prior_strength", lambda _, parent: strengths["".join(parent)])
+    counts = {f"h{n}.site{n % 5}.{('test', 'example')[n % 2]}": (n * n % (n + 2), n + 1) for n in range(25)}
+
+    def carried(evidence, node):
+        strength = [30.0, 12.0, 7.0][node.count(".")]
+        return evidence * strength / (strength + evidence[1])
+
+    def children(node):
+        names = {host.split(".", depth)[-1] for host in counts for depth in range(3)}
+        return [name for name in names if name.partition(".")[2] == node]
+
+    def from_below(node):
+        return np.array(counts[node]) if node in counts else sum(carried(from_below(own), own) for own in children(node))
+
+    def from_above(node):
+        parent = node.partition(".")[2]
+        siblings = [carried(from_below(own), own) for own in children(parent) if own != node]
+        return carried(sum(siblings, from_above(parent) if parent else np.array([1, 2])), node)
+
+    labelled = outcomes(spark, counts).dropna()
+    rows = host_reputation(frame(spark, [], "host STRING"), labelled).collect()
+    assert {row.host: [row.alpha, row.alpha + row.beta] for row in rows} == {
+        host: pytest.approx(list(from_below(host) + from_above(host))) for host in counts
+    }
+
+
 def test_lower_bound_matches_sampling_and_errs_low_on_tiny_shapes(spark):
     shapes = [(1.0, 1.0), (0.5, 0.2), (0.05, 3.0), (3.0, 20.0), (20.0, 1.0), (300.0, 500.0)]
     rows = frame(spark, shapes, "a DOUBLE, b DOUBLE").select(beta_lower_bound(F.col("a"), F.col("b"), 0.95))
