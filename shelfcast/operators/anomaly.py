@@ -147,7 +147,7 @@ def fit_anomaly_model(
     rows: DataFrame, inputs: Sequence[str], key: Sequence[str], settings: Isolation = Isolation()
 ) -> AnomalyModel:
     """Fit one forest to all ``rows``, which ``key`` tells apart, and find its exact threshold on them."""
-    model, _ = fit_and_score(rows.select(*inputs), rows, rows.count(), inputs, key, settings)
+    model, _ = fit_and_score(rows, rows, rows.count(), inputs, key, settings, saved=())
     return model
 
 
@@ -158,15 +158,17 @@ def fit_and_score(
     inputs: Sequence[str],
     key: Sequence[str],
     settings: Isolation = Isolation(),
+    saved: Sequence[str] = ("*",),
 ) -> tuple[AnomalyModel, DataFrame]:
     """The model of ``fit_anomaly_model`` and a saved table of ``rows`` with their ``score``, each computed once.
 
     Args:
         pool: The key and inputs of at least those of the ``n_rows`` rows that are ``in_pool``.
+        saved: The columns of ``rows`` that are saved with the score.
     """
     points = pool.where(in_pool(key, n_rows, settings)).select(_draw(key, settings), *_as_numbers(inputs))
     forest = _grow_on_pool(points, _pool_size(n_rows, settings), inputs, settings)
-    scored = materialize(rows.withColumn("score", _score(forest, inputs)))
+    scored = materialize(rows.select(*saved, _score(forest, inputs).alias("score")))
     # Scores are counted in bands where they lie, so only those next to the threshold are ever shuffled.
     scores = scored.select(F.col("score").alias("value"), F.lit(1).alias("weight"))
     quantile = exact_quantiles(scores, [], {"threshold": 1 - settings.flagged_share}).first()

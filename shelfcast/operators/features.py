@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_features
 from shelfcast.functions.metrics import has_log
-from shelfcast.functions.values import all_present, named
-from shelfcast.operators.anomaly import AnomalyModel
+from shelfcast.functions.values import all_present, any_of, named
+from shelfcast.operators.anomaly import AnomalyModel, in_pool
 from shelfcast.operators.encoding import UNSEEN, add_codes, use_codes
 from shelfcast.operators.enrich import STORE_COLUMNS, oil_by_day, with_holiday, with_oil_price, with_store
 from shelfcast.operators.history_features import (
     ROLLING_WINDOWS,
+    add_dated_rolling_stats,
     add_history_features,
     add_rolling_stats,
     history_columns,
@@ -47,6 +48,19 @@ def anomaly_inputs(panel: DataFrame) -> DataFrame:
     return rows.fillna(0, list(ANOMALY_INPUTS))
 
 
+def pooled_anomaly_inputs(panel: DataFrame, n_rows: int) -> DataFrame:
+    """``anomaly_inputs`` of only the rows that the forest draws from, in a panel of ``n_rows``.
+
+    A row can tell from its key whether it is drawn or lies in a drawn day's week, and no other enters the window.
+    """
+
+    def is_drawn(days_later: int) -> Column:
+        return in_pool([F.date_add("date", days_later), *SALES.keys], n_rows)
+
+    needed = panel.where(any_of(map(is_drawn, (0, *range(SALES.horizon, SALES.horizon + 7)))))
+    return add_dated_rolling_stats(needed, 7).where(is_drawn(0)).select(*SALES.row_key, *ANOMALY_INPUTS)
+
+
 def complete_rows(aged_panel: DataFrame) -> DataFrame:
     """The rows that get a value for every feature: those past the warm-up that hold no null."""
     return aged_panel.where((F.col("age") >= warm_up_days()) & all_present(aged_panel.columns)).drop("age")

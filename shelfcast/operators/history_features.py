@@ -112,17 +112,14 @@ def add_rolling_stats(
 
     Partial windows count. The mean of no values is null; the deviation of fewer than two is 0.
 
-    Spark goes through a sliding frame anew for every row. So only one short frame slides here, a week
-    for the standard windows, and longer windows pool the moments of the weeks they consist of.
+    Spark goes through a sliding frame anew for every row, which costs several times as much as looking up its
+    values. So one short stretch is read by lags, a week for the standard windows, and longer windows pool the
+    moments of the weeks they consist of.
     """
     unit, timeline = math.gcd(*windows), spec.timeline()
-    frame = timeline.rowsBetween(1 - spec.horizon - unit, -spec.horizon)
-    n, variance = F.count(spec.target).over(frame).cast("double"), F.var_pop(spec.target).over(frame)
-    # Summing equal values and dividing can miss them by a trace, which pooling would take for spread.
-    mean = F.when(variance == 0, F.max(spec.target).over(frame)).otherwise(F.avg(spec.target).over(frame))
-    latest = _Moments(n, F.coalesce(mean, F.lit(0.0)), F.coalesce(n * variance, F.lit(0.0)))
-
+    values = {f"_value_{age}": lagged(spec.target, spec.horizon + age, spec).cast("double") for age in range(unit)}
     names = [[f"_{field}_{part}" for field in _Moments._fields] for part in range(max(windows) // unit)]
+    latest = dict(zip(names[0], _moments([*map(F.col, values)])))
     earlier = {
         name: F.lag(source, part * unit, 0.0).over(timeline)
         for part in range(1, len(names))
@@ -130,10 +127,17 @@ def add_rolling_stats(
     }
     parts, columns = [_Moments(*map(F.col, part)) for part in names], {}
     for days in windows:
-        n, mean, squares = _pool(parts[: days // unit])
-        columns[f"{spec.target}_roll_mean_{days}"] = F.when(n > 0, mean)
-        columns[f"{spec.target}_roll_std_{days}"] = F.when(n > 1, F.sqrt(squares / (n - 1))).otherwise(0.0)
-    return panel.withColumns(dict(zip(names[0], latest))).withColumns(earlier).select(*panel.columns, *named(columns))
+        columns |= _rolling_columns(_pool(parts[: days // unit]), days, spec)
+    return panel.withColumns(values).withColumns(latest).withColumns(earlier).select(*panel.columns, *named(columns))
+
+
+def add_dated_rolling_stats(rows: DataFrame, days: int, spec: PanelSpec = SALES) -> DataFrame:
+    """``add_rolling_stats`` for one window that is found by date, so that rows outside it may be missing."""
+    by_day = Window.partitionBy(*spec.keys).orderBy(F.unix_date(spec.time))
+    frame = by_day.rangeBetween(1 - spec.horizon - days, -spec.horizon)
+    framed = rows.withColumn("_values", F.reverse(F.collect_list(F.col(spec.target).cast("double")).over(frame)))
+    moments = _moments([F.get("_values", age) for age in range(days)])
+    return framed.select(*rows.columns, *named(_rolling_columns(moments, days, spec)))
 
 
 class _Moments(NamedTuple):
@@ -144,6 +148,22 @@ class _Moments(NamedTuple):
     squares: Column
 
 
+def _moments(values: Sequence[Column]) -> _Moments:
+    """The moments of those ``values`` that are not null. Measured from the first, equal ones have no spread at all."""
+    first, n = F.coalesce(*values, F.lit(0.0)), sum(value.isNotNull().cast("double") for value in values)
+    offsets = [F.coalesce(value - first, F.lit(0.0)) for value in values]
+    shift = sum(offsets) / F.greatest(n, F.lit(1.0))
+    return _Moments(n, first + shift, F.greatest(sum(own * own for own in offsets) - n * shift * shift, F.lit(0.0)))
+
+
+def _rolling_columns(moments: _Moments, days: int, spec: PanelSpec) -> dict[str, Column]:
+    n, mean, squares = moments
+    return {
+        f"{spec.target}_roll_mean_{days}": F.when(n > 0, mean),
+        f"{spec.target}_roll_std_{days}": F.when(n > 1, F.sqrt(squares / (n - 1))).otherwise(0.0),
+    }
+
+
 def _pool(parts: Sequence[_Moments]) -> _Moments:
     """The moments of the values of all ``parts`` together, worked out relative to the first part's mean."""
     first, *others = parts

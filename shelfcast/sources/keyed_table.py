@@ -1,4 +1,4 @@
-"""A Parquet table, partitioned by month, by hash or by both, that takes inserts and upserts which are safe to repeat."""
+"""A Parquet table, partitioned by month, by hash or by both, whose inserts and upserts are safe to repeat."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ def test_features_take_no_shuffle_one_scoring_and_one_write_and_agree_with_the_f
     with written_plans() as plans:
         table = build_features(spark, f"{tmp_path}/panel", f"{tmp_path}/features").rows
     (wide,) = [plan for plan in plans if "sales_lag_365" in plan]
-    (narrow,) = [plan for plan in plans if "var_pop" in plan and plan != wide]
+    (narrow,) = [plan for plan in plans if "score_batches(" in plan]
     assert "Exchange" not in narrow and "Sort" not in narrow + wide
     # All that is shuffled for the wide table are the keys of the flagged rows.
     assert wide.count("Exchange hashpartitioning") == 1 and "/panel" not in wide.partition("Exchange hashpart")[2]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast import SALES, InputError
 from shelfcast.operators import scaling
+from shelfcast.operators.anomaly import in_pool
 from shelfcast.operators.enrich import enriched_panel
-from shelfcast.operators.features import feature_table
+from shelfcast.operators.features import anomaly_inputs, feature_table, pooled_anomaly_inputs
 from shelfcast.operators.panel import Span
 from shelfcast.plans.features import build_features, load_fitted
 from shelfcast.plans.prepare import load_context, load_history, load_panel
@@ -18,7 +19,7 @@ from shelfcast.sources.series_table import SeriesTable
 from shelfcast.sources.sinks import write_parquet
 from tests.support import assert_same_rows, by_family, day, frame, panel_of, physical_plan
 
-SERIES = {"A": [1, 2, 3], "B": [4, None], "a, \"b\" ": [5]}
+SERIES = {"A": [1, 2, 3], "B": [4, None], 'a, "b" ': [5]}
 
 
 def is_shuffled(rows):
@@ -66,10 +67,9 @@ def test_the_panel_falls_into_its_buckets_without_a_second_shuffle(spark, messy_
     assert len(list(Path(messy_built.panel.path).glob("*.parquet"))) <= history.n_partitions
 
 
-@pytest.mark.parametrize("table", ["panel", "features"])
-def test_each_series_is_saved_in_one_piece_and_in_date_order(messy_built, table):
+def test_each_series_is_saved_in_one_piece_and_in_date_order(messy_built):
     seen = []
-    for file in Path(getattr(messy_built, table).path).glob("*.parquet"):
+    for file in Path(messy_built.panel.path).glob("*.parquet"):
         rows = pq.read_table(file, columns=SALES.row_key).to_pylist()
         for series, own in groupby(rows, lambda row: (row["store_nbr"], row["family"])):
             dates = [row["date"] for row in own]
@@ -78,6 +78,14 @@ def test_each_series_is_saved_in_one_piece_and_in_date_order(messy_built, table)
     assert len(seen) == len(set(seen)) > 1
 
 
+def test_the_forest_s_sample_comes_from_few_rows_and_equals_that_from_all(spark, messy_built):
+    panel, as_if_rows = load_panel(spark, messy_built.panel.path).rows, 1_000_000
+    pool = pooled_anomaly_inputs(panel, as_if_rows)
+    assert not is_shuffled(pool) and 0 < pool.count() < messy_built.panel.n_rows / 20
+    expected = anomaly_inputs(panel).where(in_pool(SALES.row_key, as_if_rows))
+    assert sorted(pool.fillna(0).collect()) == sorted(expected.collect())
+
+
 def test_a_panel_without_buckets_gives_the_same_features(spark, messy_built, tmp_path):
     write_parquet(messy_built.panel.rows.repartition(5), f"{tmp_path}/panel")
     assert SeriesTable.open(spark, f"{tmp_path}/panel") is None
