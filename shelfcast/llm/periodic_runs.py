@@ -50,7 +50,7 @@ def periodic_runs(
     Words are split at ASCII white space and compared exactly. A run is a stretch of words with a smallest
     period, which no neighbouring word extends. Runs may overlap or lie within each other. A null or empty text
     has no words, no runs and an empty ``collapsed``. Repeated rows and null ids are each returned, other
-    columns are ignored, and no rows give no rows. A task's memory grows only with its longest text.
+    columns are ignored, and no rows give no rows. A task needs a few hundred bytes per word of its longest text.
 
     Returns:
         One row per input row: ``doc_id``; ``n_words``; ``runs``, each with its ``start`` from 0, ``length`` and

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
 from shelfcast.functions.values import finite
 from shelfcast.llm.jacobi_davidson import leading_eigenpairs, precision
 from shelfcast.llm.row_blocks import RowBlocks
@@ -101,6 +102,9 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, vector_column: str
     Shorter vectors are padded with zeros, and other columns are ignored. Directions without variance cannot
     be scaled and are left out, so there may be fewer than ``n_components``, and none for fewer than two
     distinct vectors. Equal eigenvalues get some orthonormal basis of their space.
+
+    Raises:
+        InputError: The vectors are so far apart that their variance is beyond a double.
     """
     vector = F.col("vector")
     usable = vectors.select(F.col(vector_column).cast("array<double>").alias("vector")).where(is_usable(vector))
@@ -112,6 +116,8 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, vector_column: str
 
     blocks = RowBlocks.save(distinct.toDF("vector"), to_matrices, width, np.float64)
     moments = Moments.of(blocks)
+    if not np.isfinite(moments.total_variance):
+        raise InputError("the variance of the vectors is too large to compute; scale them down first")
     if moments.total_variance <= 0 or n_components < 1:
         return Whitening(moments, np.zeros(0), np.zeros((width, 0)), 0.0)
 

@@ -73,7 +73,7 @@ def test_crowded_and_tiny_lengths(spark):
 
 
 def test_sequences_hold_the_ids_of_odd_texts(spark, path):
-    texts, tokenizer = [*ODD_TEXTS[:-1], "one", "a " * 7, "a " * 8], Tokenizer.from_file(path)
+    texts, tokenizer = [*ODD_TEXTS, "one", "a " * 7, "a " * 8], Tokenizer.from_file(path)
     packed = pack(tokenize_pieces(documents(spark, texts), path, max_length=8), capacity=8)
     assembled = assemble_sequences(packed).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}

@@ -81,7 +81,7 @@ def test_posterior_equals_a_walk_over_the_tree_of_hosts(spark, monkeypatch):
         return [name for name in names if name.partition(".")[2] == node]
 
     def from_below(node):
-        return np.array(counts[node]) if node in counts else sum(carried(from_below(own), own) for own in children(node))
+        return sum((carried(from_below(own), own) for own in children(node)), np.array(counts.get(node, (0, 0))))
 
     def from_above(node):
         parent = node.partition(".")[2]

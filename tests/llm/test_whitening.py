@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast import InputError
 from shelfcast.llm import row_blocks
 from shelfcast.llm.jacobi_davidson import leading_eigenpairs, minres
 from shelfcast.llm.reports import whitening_report
@@ -81,6 +82,11 @@ def test_nothing_to_whiten(spark, rows):
     assert whitening_report(frame(spark, rows, "vec_id BIGINT, embedding ARRAY<BIGINT>")).collect() == []
 
 
+def test_a_variance_beyond_doubles_is_refused(spark):
+    with pytest.raises(InputError, match="too large"):
+        fit_whitening(frame(spark, [(1, [1e200]), (2, [-1e200])], VECTORS))
+
+
 def test_sums_of_many_partitions_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(row_blocks, "FAN_IN", 2)
     numbers = spark.range(5000, numPartitions=8)
