@@ -18,7 +18,7 @@ from shelfcast.llm.secret_scan import redact_secrets
 from shelfcast.llm.tables import read_corpus_table, tokenizer_file
 from shelfcast.llm.tasks import use_small_batches
 from shelfcast.llm.tokenizing import tokenize_pieces
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.workspace import materialize_alone
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the documents of ``sf_dir``, saving each result in the cluster's shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply ``STAGES`` to the documents of ``sf_dir``.
+
+    Each result is saved in the cluster's shared folder, and released as soon as the next one is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_alone(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
