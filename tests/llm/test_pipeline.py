@@ -2,7 +2,7 @@
 
 import random
 import re
-from functools import cache
+from functools import cache, partial
 from itertools import batched
 
 import numpy as np
@@ -15,6 +15,7 @@ import corpus_pipeline
 from shelfcast.llm.queries import WORD_TOKENIZER
 from shelfcast.llm.secret_scan import PLACEHOLDER
 from shelfcast.llm.tables import SCHEMAS, tokenizer_file
+from shelfcast.sources.files import exists
 from tests.llm.support import table, with_clashing_columns, words
 from tests.support import frame
 
@@ -44,12 +45,19 @@ def test_planted_documents(spark, larger_folder, tmp_path, monkeypatch):
     pq.write_table(pa.concat_tables([docs, added]), tmp_path / "documents.parquet")
     pq.write_table(pq.read_table(f"{larger_folder}/labels.parquet"), tmp_path / "labels.parquet")
 
-    results, save = [], corpus_pipeline.materialize
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: results.append(save(rows)) or results[-1])
+    handed_over = []
+
+    def watched(stage, session, rows, folder):
+        assert rows.columns == docs.column_names
+        handed_over.append(({row.doc_id: row for row in rows.collect()}, rows.inputFiles()[0]))
+        return stage(session, rows, folder)
+
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
-    assert [result.columns for result in results[:-1]] == [docs.column_names] * 4
-    kept = [{row.doc_id: row for row in result.collect()} for result in results[:-1]]
+    assert [exists(spark, file) for _, file in handed_over] == [True] + [False] * 4
+    kept = [rows for rows, _ in handed_over[1:]]
     assert [sorted(set(ids) & set(planted)) for ids in kept] == [[-6, -5, -4, -3], [-6, -4, -3], [-6, -3], [-6, -3]]
     redacted = kept[3][-3]
     assert (redacted.text, redacted.n_chars) == (text := f"{other} The password = {PLACEHOLDER} it is.", len(text))
