@@ -11,9 +11,9 @@ tiles of bounded size, where a task verifies pairs that are not yet connected an
    go that have too many shingles of their own to reach the threshold with anyone in it. That takes one
    count of shingles and clears out the pages that merely share a template or a passage.
 3. What is left is settled exactly, by a tile for each two blocks of a bucket that differ in component.
-   These blocks hold thousands of sets, since a task rules out most pairs by parity bitmaps alone (Sandes,
-   Teodoro and Melo 2020). Only a still larger crowd of texts that narrowly miss each other makes the copies
-   of a set grow with the input.
+   A crowd is spread over a few blocks, which may grow to thousands of sets, since a task rules out most pairs
+   by parity bitmaps alone (Sandes, Teodoro and Melo 2020). Only when tens of thousands of texts narrowly miss
+   each other do the blocks, and with them the copies of each set, become more.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ from shelfcast.sources.workspace import materialize
 
 # A document takes up one place of a block for each so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 300
-# The blocks of open buckets, which meet in pairs, are this many times larger than those around anchors.
-_OPEN_BLOCK_FACTOR = 16
+# Blocks of open buckets meet in pairs. Once a crowd has this many, they grow by up to this factor instead.
+_OPEN_BLOCKS, _OPEN_BLOCK_FACTOR = 6, 16
 # A parity bitmap has this many bits for each shingle of a tile's mean set.
 _BITS_PER_SHINGLE = 4
 # Verifying a text costs about as much as moving this many ordinary rows.
@@ -151,10 +151,15 @@ def _unpacked(rows: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(packed, np.uint64) for packed in rows["shingles"].to_pylist()]
 
 
-def _cut_into_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """``members`` with a ``block`` within their ``family``, and each family's ``n_blocks``."""
+def _cut_into_blocks(members: DataFrame, similarity: Similarity, growth: int = 1) -> tuple[DataFrame, DataFrame]:
+    """``members`` with a ``block`` within their ``family``, and each family's ``n_blocks``.
+
+    Args:
+        growth: By how much blocks may exceed the ``block_size`` before a family gets more than ``_OPEN_BLOCKS``.
+    """
     places = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_PLACE))) / _SHINGLES_PER_PLACE
-    n_blocks = F.ceil(places / block_size).alias("n_blocks")
+    needed = places / similarity.block_size
+    n_blocks = F.ceil(F.greatest(F.least(needed, F.lit(_OPEN_BLOCKS)), needed / growth)).alias("n_blocks")
     families = materialize(members.groupBy("family").agg(n_blocks, F.count("*").alias("size")))
     sized = attach(members, families, "family", "size", ["node"])
     block = _block(F.pmod(F.xxhash64("node"), F.col("n_blocks")))
@@ -169,7 +174,7 @@ def _link_around_anchors(
     candidates: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
     """The candidates with their ``block``, and the components after verifying each block with its anchor."""
-    blocks, families = _cut_into_blocks(candidates.withColumn("family", F.col("anchor")), similarity.block_size)
+    blocks, families = _cut_into_blocks(candidates.withColumn("family", F.col("anchor")), similarity)
     anchors = blocks.join(families, F.col("node") == F.col("family"))
     visits = anchors.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     visits = visits.withColumn("tile", _block(F.col("number"))).where(F.col("tile") != F.col("block"))
@@ -194,7 +199,7 @@ def _link_open_buckets(blocks: DataFrame, components: DataFrame, sets: DataFrame
         F.xxhash64(F.max("crowd")["main"], main == F.col("component")).alias("family"),
         F.collect_list(F.struct("bucket", "main")).alias("buckets"),
     )
-    reblocked, _ = _cut_into_blocks(materialize(pending), similarity.block_size * _OPEN_BLOCK_FACTOR)
+    reblocked, _ = _cut_into_blocks(materialize(pending), similarity, _OPEN_BLOCK_FACTOR)
     seats = materialize(_seats_across_blocks(reblocked.select("*", F.inline("buckets"))))
     links = _verify(seats, seats.count(), sets, similarity)
     return connected_components(links.unionByName(components.selectExpr("node AS a", "component AS b")))

@@ -62,19 +62,36 @@ def test_no_link_is_lost_between_small_blocks(spark, too_large_to_broadcast, mon
     assert sorted(found) == [(doc, len(sets[doc]), first, doc == first) for doc, first in sorted(least.items())]
 
 
-def test_filled_in_templates_are_grouped_exactly_and_sent_a_few_times_each(spark, monkeypatch):
-    template, values = words(random.Random(8), 300), np.random.default_rng(8).integers(0, 6, (1500, 12))
+def group_filled_in_templates(spark, monkeypatch, count):
+    """Check the groups of ``count`` pages of one template, and return the number of sets in each tile."""
+    template, values = words(random.Random(8), 300), np.random.default_rng(8).integers(0, 6, (count, 12))
     texts = [
         " ".join(f"{word}{own[at // 25]}" if at % 25 == 12 else word for at, word in enumerate(template))
         for own in values
     ]
     # A slot is part of five of the 296 shingles, so texts are linked if at most four slots differ.
     links = np.argwhere((values[:, None] != values).sum(axis=2) <= 4).tolist()
-    sent, verify = [], near_dedup._verify
-    monkeypatch.setattr(near_dedup, "_verify", lambda seats, *rest: sent.append(seats.count()) or verify(seats, *rest))
-    found = near_duplicates(documents(spark, texts), Similarity(threshold=0.85)).select("doc_id", "component_id")
-    assert dict(found.collect()) == least_reachable(range(len(texts)), links)
-    assert len(links) > len(texts) + 100 and sum(sent) < 4 * len(texts)
+    tiles, verify = Counter(), near_dedup._verify
+
+    def count_and_verify(seats, *rest):
+        tiles.update(seats.select("tile").collect())
+        return verify(seats, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(near_dedup, "_verify", count_and_verify)
+        found = near_duplicates(documents(spark, texts), Similarity(threshold=0.85)).select("doc_id", "component_id")
+    assert len(links) > count + 100 and dict(found.collect()) == least_reachable(range(count), links)
+    return list(tiles.values())
+
+
+def test_a_crowd_in_one_block_is_sent_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_OPEN_BLOCKS", 1)
+    assert sum(group_filled_in_templates(spark, monkeypatch, 1500)) < 4 * 1500
+
+
+def test_a_crowd_is_spread_over_tiles_and_its_copies_grow_in_proportion(spark, monkeypatch):
+    small, large = (group_filled_in_templates(spark, monkeypatch, count) for count in (1500, 3000))
+    assert sum(large) < 2.2 * sum(small) and max(large) < 0.4 * 3000
 
 
 def test_one_of_repeated_and_nameless_rows_stays(spark):
