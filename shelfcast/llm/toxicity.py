@@ -54,7 +54,8 @@ class ToxicitySettings:
     Attributes:
         max_labelled: The most labelled documents that it is fitted on.
         min_evidence: The least log-likelihood ratio with which a stem must lean towards toxic documents.
-            Every stem that reaches it may get a weight.
+        min_odds_ratio: By how much it must raise their odds. A large sample finds evidence for the faintest
+            leaning of common words. Every stem that meets both may get a weight.
         window_words: The words of a window. Windows overlap by half and cover the whole text.
         sparsity: The L1 penalty on the weights, in units of one document's log loss.
         pairing: The penalty on the mean squared logit gap of counterfactual pairs, against the mean log loss.
@@ -62,6 +63,7 @@ class ToxicitySettings:
 
     max_labelled: int = 30_000
     min_evidence: float = 6.0
+    min_odds_ratio: float = 2.0
     window_words: int = 256
     sparsity: float = 0.3
     pairing: float = 5.0
@@ -105,7 +107,7 @@ def fit_toxicity(
     """
     labelled = labelled_texts(docs, labels, settings.max_labelled, id_column, text_column)
     sample = materialize(labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-    stems, leanings = _leaning_stems(sample, settings.min_evidence)
+    stems, leanings = _leaning_stems(sample, settings)
 
     def most_suspicious(texts: pa.LargeBinaryArray) -> pa.Array:
         windows = Windows.of(texts, stems, settings.window_words)
@@ -175,7 +177,7 @@ def _as_bytes(sample: DataFrame) -> DataFrame:
     return sample.select("label", utf8(F.make_valid_utf8("text")).alias("text"))
 
 
-def _leaning_stems(sample: DataFrame, min_evidence: float) -> tuple[pa.Array, np.ndarray]:
+def _leaning_stems(sample: DataFrame, settings: ToxicitySettings) -> tuple[pa.Array, np.ndarray]:
     """All stems that a likelihood-ratio test finds more often in toxic documents, strongest first, with its ratio."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +194,8 @@ def _leaning_stems(sample: DataFrame, min_evidence: float) -> tuple[pa.Array, np
     n, k = F.col("n"), F.col("k")
     evidence = k * F.log(k / n / base) + F.coalesce((n - k) * F.log((1 - k / n) / (1 - base)), F.lit(0.0))
     totals = partial.groupBy("stem").agg(F.sum(n).alias("n"), F.sum(k).alias("k"))
-    leaning = totals.where((k > 1) & (k > base * n) & (evidence >= min_evidence))
+    raises_odds = k * (1 - base) > settings.min_odds_ratio * base * (n - k)
+    leaning = totals.where((k > 1) & raises_odds & (evidence >= settings.min_evidence))
     found = leaning.select("stem", evidence.alias("evidence")).toArrow()
     found = found.sort_by([("evidence", "descending"), ("stem", "descending")])
     return found["stem"].combine_chunks().cast(pa.large_string()), found["evidence"].to_numpy()
