@@ -210,7 +210,7 @@ def _entries(sections: DataFrame, section_tokens: int, budget: int, history: int
     """For each section in which a window opens, the ``entry``: the position of the first one's first new turn.
 
     A hop leads from a turn to the first window that opens after its section, given that one opens at this
-    turn. Each round follows the hops from all known entries and then doubles their length.
+    turn. Each step follows the hops from all known entries and then doubles their length.
     """
     turns = F.col("turns")
     stops = F.transform(turns, lambda turn, at: F.when(turn["own"], _reach(at, budget, history)["stop"]).otherwise(at))
