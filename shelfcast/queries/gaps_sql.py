@@ -106,6 +106,7 @@ SELECT *, (SELECT 1 + count(*) FROM pooled o WHERE o.family = p.family AND o.mae
 FROM pooled p
 """
 
+# Of tied methods the most elaborate wins, which is also the last in the alphabet.
 REPAIR_PANEL_GAPS = f"""
 WITH winners AS (SELECT family, max(method) AS winner FROM ({IMPUTATION_LEADERBOARD}) WHERE place = 1 GROUP BY family),
 {PANEL},
