@@ -39,7 +39,7 @@ class SeriesTable:
         spark, order = rows.sparkSession, [*spec.keys, spec.time]
         n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         writer = rows.repartition(n_buckets, *spec.keys).write.bucketBy(n_buckets, list(spec.keys)).sortBy(order)
-        with _catalog_entry(spark) as name:
+        with catalog_entry(spark) as name:
             writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path), **MARK_SUCCESS)
         layout = {"columns": rows.schema.toNullable().toDDL(), "n_buckets": n_buckets, "order": order}
         write_json(spark, f"{path}/{_LAYOUT}", layout)
@@ -52,7 +52,7 @@ class SeriesTable:
         if layout is None:
             return None
         order = [f"`{name}`" for name in layout["order"]]
-        with _catalog_entry(spark) as name:
+        with catalog_entry(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({layout['columns']}) USING parquet CLUSTERED BY ({', '.join(order[:-1])}) "
                 f"SORTED BY ({', '.join(order)}) INTO {layout['n_buckets']} BUCKETS LOCATION :path",
@@ -85,7 +85,7 @@ class SeriesTable:
 
 
 @contextmanager
-def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+def catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A fresh name for an external table. Dropping that afterwards leaves its files and plans as they are."""
     name = f"spark_catalog.default.shelfcast_{uuid.uuid4().hex}"
     try:
