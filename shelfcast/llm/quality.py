@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.row_blocks import RowBlocks
-from shelfcast.llm.tasks import map_texts, text_slices, utf8
+from shelfcast.llm.tasks import map_blocks, text_blocks, utf8
 from shelfcast.llm.text_statistics import N_STATISTICS, text_statistics
 from shelfcast.llm.training import collect_sample, labelled_texts, sigmoid
-from shelfcast.llm.vocabulary import N_SHARES, Vocabulary
+from shelfcast.llm.vocabulary import BLOCK_BYTES, N_SHARES, Vocabulary
+from shelfcast.llm.words import SplitTexts
 from shelfcast.sources.workspace import materialize
 
 N_FEATURES = N_STATISTICS + N_SHARES
@@ -67,19 +68,17 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, higher for a better whole text. A text that is null or has no words scores 0."""
+        return map_blocks(self._score_block, "double", text)
 
-        def score_text(content: str) -> float:
-            features = text_features(content, self.vocabulary)
-            logit = features @ self.weights[:-1] * _FEATURE_UNIT + self.weights[-1]
-            return float(sigmoid(logit)) if features.any() else 0.0
+    def _score_block(self, texts: pa.LargeBinaryArray) -> pa.Array:
+        features = text_features(texts, self.vocabulary)
+        return pa.array(sigmoid(_inputs(features) @ self.weights) * features.any(axis=1))
 
-        return map_texts(lambda: score_text, "double", text)
 
-
-def text_features(text: str, vocabulary: Vocabulary) -> np.ndarray:
-    """``N_FEATURES`` bytes, all 0 for a text without words. Square roots give small shares their due."""
-    statistics = text_statistics(text)
-    shares = np.append(statistics, vocabulary.shares(text) * statistics.any())
+def text_features(texts: pa.LargeBinaryArray, vocabulary: Vocabulary) -> np.ndarray:
+    """``N_FEATURES`` bytes per text, all 0 for one without words. Square roots give small shares their due."""
+    block = SplitTexts.of(texts)
+    shares = np.hstack([text_statistics(block), vocabulary.shares(block)])
     return np.rint(np.sqrt(shares) / _FEATURE_UNIT).astype(np.uint8)
 
 
@@ -99,16 +98,21 @@ def fit_quality(
     good = trusted.select(id_column, F.lit(1).alias("label"))
     sample = materialize(labelled_texts(docs, good, settings.max_trusted, id_column, text_column))
     vocabulary = Vocabulary.of(sample)
-    packed = map_texts(lambda: lambda text: text_features(text, vocabulary).tobytes(), "binary", F.col("text"))
-    positives, _ = collect_sample(sample.withColumn("features", packed), settings.max_trusted, np.uint8)
+
+    def packed(texts: pa.LargeBinaryArray) -> pa.Array:
+        return pa.array([features.tobytes() for features in text_features(texts, vocabulary)])
+
+    described = sample.withColumn("features", map_blocks(packed, "binary", F.col("text")))
+    positives, _ = collect_sample(described, settings.max_trusted, np.uint8)
     if not positives:
         return QualityModel(vocabulary, np.zeros(N_FEATURES + 1), 0.5)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for _, texts in text_slices(batches):
-            yield np.array([text_features(text.decode(errors="replace"), vocabulary) for text in texts])
+        for _, texts in text_blocks(batches, BLOCK_BYTES):
+            yield text_features(texts, vocabulary)
 
-    unlabelled = RowBlocks.save(docs.select(utf8(F.col(text_column)).alias("text")), describe, N_FEATURES, np.uint8)
+    contents = docs.select(utf8(F.make_valid_utf8(text_column)).alias("text"))
+    unlabelled = RowBlocks.save(contents, describe, N_FEATURES, np.uint8)
     return QualityModel(vocabulary, *fit_positive_unlabelled(np.array(positives), unlabelled.sum, settings))
 
 

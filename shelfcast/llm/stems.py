@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.words import by_text, cut_bytes, flat_bytes, split_words
+from shelfcast.llm.words import by_text, cut_bytes, distinct_pairs, flat_bytes, split_words
 
 # A word's stems are its beginnings of these lengths, and the whole word with a space after it.
 STEM_LENGTHS = range(3, 9)
@@ -72,7 +72,7 @@ def stems_by_text(texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray, np.
     stems = found.dictionary_encode()
     known = by_text(stems.indices, holders, len(words.dictionary))
     owners, held = _stems_by_group(owners, words.indices.to_numpy(), known)
-    return stems.dictionary, *_distinct_pairs(owners, held, len(stems.dictionary))
+    return stems.dictionary, *distinct_pairs(owners, held, len(stems.dictionary))
 
 
 def _words(texts: pa.LargeBinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -96,11 +96,6 @@ def _stems_of(words: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
 
 def _stems_by_group(groups: np.ndarray, words: np.ndarray, known: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """A group and a stem for each of the ``known`` stems of each distinct word in a group."""
-    groups, words = _distinct_pairs(groups, words, len(known))
+    groups, words = distinct_pairs(groups, words, len(known))
     stems = known.take(words)
     return groups[pc.list_parent_indices(stems).to_numpy()], stems.flatten().to_numpy()
-
-
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray, n_seconds: int) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(firsts * n_seconds + seconds, axis=None)
-    return np.divmod(keys[np.diff(keys, prepend=-1) > 0], n_seconds)

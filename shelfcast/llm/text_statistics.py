@@ -1,44 +1,73 @@
-"""Measures of a text's form that do not depend on its language."""
+"""Measures of a text's form that do not depend on its language, for a whole block of texts at once."""
 
 from __future__ import annotations
 
-import math
-import operator
 import string
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_PUNCTUATION = np.frombuffer(string.punctuation.encode(), np.uint8)
-_SENTENCE_MARKS = np.frombuffer(b".,", np.uint8)
+from shelfcast.llm.words import SplitTexts, distinct_pairs, flat_bytes
+
+# The kinds of byte that are counted: each punctuation mark, three classes of character, and last all others.
+_KINDS = (*string.punctuation, string.digits, string.ascii_uppercase, string.ascii_lowercase)
+_KIND_OF = np.array([[chr(octet) in kind for kind in _KINDS] + [True] for octet in range(256)]).argmax(axis=1)
+_N_MARKS = len(string.punctuation)
+_IS_SYMBOL = np.array([mark not in ".," for mark in string.punctuation])
+_SENTENCE_ENDS = np.frombuffer(b'.!?"', np.uint8)
 _LONGEST_WORD_CLASS = 16
-N_STATISTICS = len(_PUNCTUATION) + _LONGEST_WORD_CLASS + 11
-
-
-def text_statistics(text: str) -> np.ndarray:
-    """``N_STATISTICS`` numbers between 0 and about 1: symbols, word lengths, case, repetition and lines."""
-    words = text.split()
-    if not words:
-        return np.zeros(N_STATISTICS, np.float32)
-    n_words = len(words)
-    lines = list(filter(None, map(str.strip, text.splitlines())))
-    octets = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
-    digits, upper, lower = (int(octets[ord(first) : ord(last) + 1].sum()) for first, last in ("09", "AZ", "az"))
-    marks = octets[_PUNCTUATION]
-    n_symbols = int(marks.sum() - octets[_SENTENCE_MARKS].sum())
-    lengths = np.minimum(np.fromiter(map(len, words), np.int64, n_words), _LONGEST_WORD_CLASS)
+N_STATISTICS = _N_MARKS + _LONGEST_WORD_CLASS + 11
+
+
+def text_statistics(block: SplitTexts) -> np.ndarray:
+    """Per text, ``N_STATISTICS`` numbers between 0 and about 1: symbols, word lengths, case, repetition and lines.
+
+    All are 0 for a text without words.
+    """
+    bounds, content = flat_bytes(block.texts)
+    kinds = block.tally(np.repeat(np.arange(len(block.texts)), np.diff(bounds)), _KIND_OF[content], len(_KINDS) + 1)
+    marks, (digits, upper, lower, _) = kinds[:, :_N_MARKS], kinds[:, _N_MARKS:].T
+    n_symbols, n_chars = marks @ _IS_SYMBOL, pc.utf8_length(block.texts).to_numpy()
+
+    numbers, owners = block.words.indices.to_numpy(), block.owners
+    n_words, n_known = block.total(owners), len(block.words.dictionary)
+    lengths = np.minimum(pc.utf8_length(block.words.dictionary).to_numpy(), _LONGEST_WORD_CLASS)
+    n_doubled = block.total(owners[1:][(numbers[1:] == numbers[:-1]) & (owners[1:] == owners[:-1])])
+    n_distinct = block.total(distinct_pairs(owners, numbers, n_known)[0])
     overall = [
-        upper / max(upper + lower, 1),
-        digits / len(text),
-        n_symbols / len(text),
-        min(n_symbols / n_words, 1),
-        sum(map(operator.eq, words, words[1:])) / n_words,
+        _share(upper, upper + lower),
+        _share(digits, n_chars),
+        _share(n_symbols, n_chars),
+        _share(n_symbols, n_words),
+        _share(n_doubled, n_words),
         # The slope of Heaps' law, which unlike the share of distinct words hardly falls with length.
-        math.log1p(len(set(words))) / math.log1p(n_words),
-        1 - len(set(lines)) / len(lines),
-        1 - sum(map(len, set(lines))) / sum(map(len, lines)),
-        sum(line.endswith((".", "!", "?", '"')) for line in lines) / len(lines),
-        len(lines) / n_words,
-        math.log(n_words) / 10,
+        np.log1p(n_distinct) / np.log1p(np.maximum(n_words, 1)),
+        *_line_statistics(block, n_words),
+        np.log(np.maximum(n_words, 1)) / 10,
     ]
-    length_shares = np.bincount(lengths - 1, minlength=_LONGEST_WORD_CLASS) / n_words
-    return np.concatenate([np.minimum(marks / n_words, 1), length_shares, overall], dtype=np.float32)
+    by_length = block.tally(owners, lengths[numbers] - 1, _LONGEST_WORD_CLASS)
+    return np.column_stack([_share(marks, n_words[:, None]), _share(by_length, n_words[:, None]), *overall])
+
+
+def _line_statistics(block: SplitTexts, n_words: np.ndarray) -> list[np.ndarray]:
+    """Of the lines that are not blank: repeats by number and by length, those that end a sentence, lines per word."""
+    pieces = pc.split_pattern(block.texts, "\n")
+    trimmed = pc.ascii_trim_whitespace(pieces.flatten())
+    filled = pc.not_equal(trimmed, pa.scalar("", trimmed.type))
+    lines, owners = trimmed.filter(filled).dictionary_encode(), pc.list_parent_indices(pieces).filter(filled).to_numpy()
+    numbers, lengths = lines.indices.to_numpy(), pc.utf8_length(lines.dictionary).to_numpy()
+    bounds, content = flat_bytes(lines.dictionary)
+    ends_sentence = np.isin(content[bounds[1:] - 1], _SENTENCE_ENDS)
+    first_owners, firsts = distinct_pairs(owners, numbers, len(lines.dictionary))
+    n_lines, n_chars = block.total(owners), block.total(owners, lengths[numbers])
+    return [
+        _share(n_lines - block.total(first_owners), n_lines),
+        _share(n_chars - block.total(first_owners, lengths[firsts]), n_chars),
+        _share(block.total(owners, ends_sentence[numbers]), n_lines),
+        _share(n_lines, n_words),
+    ]
+
+
+def _share(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    return np.minimum(parts / np.maximum(wholes, 1), 1)

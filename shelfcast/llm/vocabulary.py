@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.tasks import text_slices, utf8
+from shelfcast.llm.tasks import text_blocks, utf8
+from shelfcast.llm.words import SplitTexts, by_text, distinct_pairs, flat_bytes
 
 # The shares of the trusted documents above which an n-gram belongs to the next band. The first holds unseen ones.
 BAND_EDGES = (0, 1 / 256, 1 / 64, 1 / 16, 1 / 4)
 N_BANDS = len(BAND_EDGES) + 1
 N_SHARES = 2 * N_BANDS
+# The counts of so much text stay within the processor's cache.
+BLOCK_BYTES = 1 << 18
 
 _HASH_BITS = 18
 # The two halves of the documents, words and trigrams, and the buckets of a hash.
@@ -25,6 +30,13 @@ _SHAPE = (2, 2, 1 << _HASH_BITS)
 _GOLDEN = np.uint32(2654435761)
 
 
+class Ngrams(NamedTuple):
+    """For each n-gram of some texts, the number of its text and the bucket of its hash."""
+
+    owners: np.ndarray
+    buckets: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``bands`` of all hashed n-grams, once for each half of the trusted documents.
@@ -40,34 +52,50 @@ class Vocabulary:
         """Count the n-grams of column ``text``. The result has a fixed size."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts, n_texts = np.zeros(_SHAPE, np.int32), np.zeros(2, np.int32)
-            for _, contents in text_slices(batches):
-                for half, kinds in map(hashed_ngrams, (content.decode(errors="replace") for content in contents)):
-                    n_texts[half] += 1
-                    for table, buckets in zip(counts[half], kinds):
-                        table[buckets] += 1
+            counts, n_texts = np.zeros(np.prod(_SHAPE), np.int32), np.zeros(2, np.int32)
+            for _, contents in text_blocks(batches, BLOCK_BYTES):
+                halves, kinds = hashed_ngrams(SplitTexts.of(contents))
+                np.add.at(n_texts, halves, 1)
+                for kind, ngrams in enumerate(kinds):
+                    owners, buckets = distinct_pairs(*ngrams, 1 << _HASH_BITS)
+                    np.add.at(counts, _table_starts(halves, kind)[owners] + buckets, np.int32(1))
             cells = np.append(counts, n_texts)
             yield pa.record_batch({"cell": np.flatnonzero(cells).astype(np.int32), "n": cells[cells > 0]})
 
-        partial = texts.select(utf8(F.col("text")).alias("text")).mapInArrow(count, "cell int, n int")
+        partial = texts.select(utf8(F.make_valid_utf8("text")).alias("text")).mapInArrow(count, "cell int, n int")
         totals = partial.groupBy("cell").agg(F.sum("n").cast("int").alias("n")).toArrow()
         cells = np.zeros(np.prod(_SHAPE) + 2, np.int32)
         cells[totals["cell"].to_numpy()] = totals["n"].to_numpy()
         shares = cells[:-2].reshape(_SHAPE) / np.maximum(cells[-2:], 1)[:, None, None]
         return cls(np.searchsorted(BAND_EDGES, shares).astype(np.uint8))
 
-    def shares(self, text: str) -> np.ndarray:
-        """The share of a text's words in each band, and then that of its trigrams."""
-        half, kinds = hashed_ngrams(text)
-        counts = [np.bincount(table[own], minlength=N_BANDS) for table, own in zip(self.bands[1 - half], kinds)]
-        return np.concatenate([own / max(own.sum(), 1) for own in counts])
+    def shares(self, block: SplitTexts) -> np.ndarray:
+        """Per text, the share of its words in each band, and then that of its trigrams."""
+        halves, kinds = hashed_ngrams(block)
+        counts = [
+            block.tally(owners, self.bands.take(_table_starts(1 - halves, kind)[owners] + buckets), N_BANDS)
+            for kind, (owners, buckets) in enumerate(kinds)
+        ]
+        return np.hstack([own / np.maximum(own.sum(axis=1, keepdims=True), 1) for own in counts])
+
+
+def hashed_ngrams(block: SplitTexts) -> tuple[np.ndarray, tuple[Ngrams, Ngrams]]:
+    """Each text's half, and all words and every three bytes of the texts, whatever their case and white space."""
+    lowered, numbers = pc.utf8_lower(block.words.dictionary).cast(pa.binary()), block.words.indices.to_numpy()
+    word_buckets = (hashes(lowered) >> (64 - _HASH_BITS)).astype(np.uint32)[numbers]
+    plain = pc.binary_join(by_text(lowered.take(numbers), block.owners, len(block.texts)), b" ")
+    bounds, content = flat_bytes(plain.cast(pa.large_binary()))
+    octets, owners = content.astype(np.uint32), np.repeat(np.arange(len(plain)), np.diff(bounds))
+    trigrams = (octets[:-2] << 16 | octets[1:-1] << 8 | octets[2:]) * _GOLDEN >> (32 - _HASH_BITS)
+    within = owners[:-2] == owners[2:]
+    halves = (hashes(plain) % 2).astype(int)
+    return halves, (Ngrams(block.owners, word_buckets), Ngrams(owners[2:][within], trigrams[within]))
 
 
-def hashed_ngrams(text: str) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
-    """A text's half, and the buckets of its words and of every three bytes, whatever its case and white space."""
-    words = text.lower().encode().split()
-    content = b" ".join(words)
-    octets = np.frombuffer(content, np.uint8).astype(np.uint32)
-    trigrams = (octets[:-2] << 16 | octets[1:-1] << 8 | octets[2:]) * _GOLDEN >> (32 - _HASH_BITS)
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    return xxh3_64_intdigest(content) % 2, (hashes >> (64 - _HASH_BITS), trigrams)
+def hashes(values: pa.Array) -> np.ndarray:
+    """64 bits for each binary value."""
+    return np.fromiter(map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+
+
+def _table_starts(halves: np.ndarray, kind: int) -> np.ndarray:
+    return np.ravel_multi_index((halves, kind, 0), _SHAPE)

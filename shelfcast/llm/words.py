@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,28 @@ class Remembered:
         return codes
 
 
+class SplitTexts(NamedTuple):
+    """A block of ``texts``, all their ``words`` in a row, and as ``owners`` the number of each word's text."""
+
+    texts: pa.LargeStringArray
+    words: pa.DictionaryArray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.LargeBinaryArray) -> SplitTexts:
+        """Split texts of valid UTF-8 at ASCII white space."""
+        words, owners = split_words(texts)
+        return cls(texts.view(pa.large_string()), words.view(pa.large_string()).dictionary_encode(), owners)
+
+    def total(self, owners: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+        """For each text, the number of the entries that it owns, or the sum of their ``amounts``."""
+        return np.bincount(owners, amounts, len(self.texts))
+
+    def tally(self, owners: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.ndarray:
+        """One row per text, with the number of its entries of each kind."""
+        return np.bincount(owners * n_kinds + kinds, minlength=len(self.texts) * n_kinds).reshape(-1, n_kinds)
+
+
 def split_words(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The words between ASCII white space of all texts in a row, and the number of each one's text."""
     pieces = pc.ascii_split_whitespace(texts.view(pa.large_string()))
@@ -70,6 +93,12 @@ def by_text(values: pa.Array, owners: np.ndarray, n_texts: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(owners.searchsorted(np.arange(n_texts + 1)).astype(np.int32), values)
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray, n_seconds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of numbers once, in ascending order. All ``seconds`` are below ``n_seconds``."""
+    keys = np.sort(firsts * n_seconds + seconds, axis=None)
+    return np.divmod(keys[np.diff(keys, prepend=-1) > 0], n_seconds)
+
+
 def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value starts and the last one ends, and the bytes of all values without a copy."""
     _, offsets, content = values.buffers()
