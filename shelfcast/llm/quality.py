@@ -8,13 +8,16 @@ estimated from the region in which the mixture looks most like the trusted docum
 A text is described by its form and by how familiar its words and character trigrams are. These features are
 saved once for every unlabelled document, and each step of Newton's method is one distributed sum over all of
 them. Features and scores are kept in fixed point, so that up to millions of rows no sum depends on their order.
+
+The risk can only teach the kinds of bad text that the mixture holds. So a few of its documents also enter it as
+decoys, with their letters exchanged: as well formed as before, but in words that no trusted document uses.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,8 @@ from shelfcast.llm.row_blocks import RowBlocks
 from shelfcast.llm.tasks import map_blocks, text_blocks, utf8
 from shelfcast.llm.text_statistics import N_STATISTICS, text_statistics
 from shelfcast.llm.training import collect_sample, labelled_texts, sigmoid
-from shelfcast.llm.vocabulary import BLOCK_BYTES, N_SHARES, Vocabulary
-from shelfcast.llm.words import SplitTexts
+from shelfcast.llm.vocabulary import BLOCK_BYTES, N_SHARES, Vocabulary, hashes
+from shelfcast.llm.words import SplitTexts, cut_bytes, flat_bytes
 from shelfcast.sources.workspace import materialize
 
 N_FEATURES = N_STATISTICS + N_SHARES
@@ -51,11 +54,14 @@ class QualitySettings:
         max_trusted: The most trusted documents that it is fitted on. All unlabelled ones take part.
         prior: The share of good documents among the unlabelled ones, if it is known.
         ridge: The L2 penalty on the weights, in units of one trusted document's loss.
+        decoy_share: The share of the unlabelled texts that also enter the mixture as ``decoys``. With 0, unfamiliar
+            words count against a text only if they mark bad documents of the corpus itself.
     """
 
     max_trusted: int = 15_000
     prior: float | None = None
     ridge: float = 0.02
+    decoy_share: float = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -82,6 +88,19 @@ def text_features(texts: pa.LargeBinaryArray, vocabulary: Vocabulary) -> np.ndar
     return np.rint(np.sqrt(shares) / _FEATURE_UNIT).astype(np.uint8)
 
 
+def decoys(texts: pa.LargeBinaryArray, share: float) -> pa.LargeBinaryArray:
+    """Gibberish in the form of a ``share`` of the texts, by moving their letters a to z along the alphabet.
+
+    A text's hash decides whether and how far, so the decoys do not depend on how a corpus is partitioned.
+    """
+    draws = hashes(texts)
+    chosen = draws / 2**64 < share
+    bounds, content = flat_bytes(texts.filter(chosen))
+    shifts = np.repeat((1 + draws[chosen] % 25).astype(np.uint8), np.diff(bounds))
+    places = content - ord("a")
+    return cut_bytes(np.where(places < 26, ord("a") + (places + shifts) % 26, content), bounds)
+
+
 def fit_quality(
     docs: DataFrame,
     trusted: DataFrame,
@@ -109,11 +128,12 @@ def fit_quality(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, texts in text_blocks(batches, BLOCK_BYTES):
-            yield text_features(texts, vocabulary)
+            yield text_features(pa.concat_arrays([texts, decoys(texts, settings.decoy_share)]), vocabulary)
 
     contents = docs.select(utf8(F.make_valid_utf8(text_column)).alias("text"))
     unlabelled = RowBlocks.save(contents, describe, N_FEATURES, np.uint8)
-    return QualityModel(vocabulary, *fit_positive_unlabelled(np.array(positives), unlabelled.sum, settings))
+    diluted = replace(settings, prior=settings.prior and settings.prior / (1 + settings.decoy_share))
+    return QualityModel(vocabulary, *fit_positive_unlabelled(np.array(positives), unlabelled.sum, diluted))
 
 
 def fit_positive_unlabelled(
