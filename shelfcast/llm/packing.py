@@ -9,7 +9,7 @@ by what they received and the next step begins.
 Sequences are opened only as far as a lower bound proves them necessary for the longer half of the
 waiting lengths, so the result stays close to sequential best-fit-decreasing. A gap that holds the longest
 waiting piece several times goes on the stack that often, which keeps the steps few: about ten, whatever
-the number of pieces.
+the number of pieces. Only lengths and places are shuffled; the pieces stay where they were made.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.llm.expressions import integer_table
+from shelfcast.llm.numbered_rows import NumberedRows
 from shelfcast.operators.scaling import task_count
 from shelfcast.sources.workspace import materialize
 
@@ -42,16 +43,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
         InputError: A length is null, below 1 or above ``capacity``.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    numbered = materialize(
-        pieces.select(
-            F.monotonically_increasing_id().alias("id"),
-            F.col(length_column).cast("int").alias("size"),
-            F.struct("*").alias("piece"),
-        )
+    numbered = NumberedRows.save(
+        pieces.select(F.col(length_column).cast("int").alias("size"), F.struct("*").alias("piece"))
     )
-    entries = numbered.select("id", "size", F.lit(_WAITING).alias("kind"))
+    entries = numbered.rows.select("id", "size", F.lit(_WAITING).alias("kind"))
     nowhere = F.lit(None).cast("bigint")
-    placements = [numbered.select("id", nowhere.alias("sequence_id"), nowhere.alias("offset")).limit(0)]
+    placements = [entries.select("id", nowhere.alias("sequence_id"), nowhere.alias("offset")).limit(0)]
     n_sequences = 0
     while (census := _Census.of(entries, capacity)).waiting.any():
         n_new = census.sequences_needed()
@@ -61,7 +58,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
         outcome = materialize(_step(entries, census.with_empty_sequences(n_new)))
         placements.append(outcome.where(F.col("kind") == _PLACED).select("id", "sequence_id", "offset"))
         entries = outcome.where(F.col("kind") != _PLACED).select("id", "size", "kind")
-    return numbered.join(reduce(DataFrame.unionByName, placements), "id").select("piece.*", "sequence_id", "offset")
+    return numbered.attach(reduce(DataFrame.unionByName, placements)).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
