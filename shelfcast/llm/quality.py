@@ -74,7 +74,7 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, higher for a better whole text. A text that is null or has no words scores 0."""
-        return map_blocks(self._score_block, "double", text)
+        return map_blocks(self._score_block, "double", text, BLOCK_BYTES)
 
     def _score_block(self, texts: pa.LargeBinaryArray) -> pa.Array:
         features = text_features(texts, self.vocabulary)
@@ -121,7 +121,7 @@ def fit_quality(
     def packed(texts: pa.LargeBinaryArray) -> pa.Array:
         return pa.array([features.tobytes() for features in text_features(texts, vocabulary)])
 
-    described = sample.withColumn("features", map_blocks(packed, "binary", F.col("text")))
+    described = sample.withColumn("features", map_blocks(packed, "binary", F.col("text"), BLOCK_BYTES))
     positives, _ = collect_sample(described, settings.max_trusted, np.uint8)
     if not positives:
         return QualityModel(vocabulary, np.zeros(N_FEATURES + 1), 0.5)

@@ -112,11 +112,13 @@ def map_texts(prepare: Callable[[], Callable[[str], Any]], result_type: str, tex
     return F.arrow_udf(map_batches, spark_type).asNondeterministic()(utf8(text))
 
 
-def map_blocks(function: Callable[[pa.LargeBinaryArray], pa.Array], result_type: str, text: Column) -> Column:
-    """``map_texts`` for a ``function`` that takes about a megabyte of texts at a time, as valid UTF-8."""
+def map_blocks(
+    function: Callable[[pa.LargeBinaryArray], pa.Array], result_type: str, text: Column, max_bytes: int = SLICE_BYTES
+) -> Column:
+    """``map_texts`` for a ``function`` that takes about ``max_bytes`` of texts at a time, as valid UTF-8."""
 
     def map_batch(texts: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": texts})], SLICE_BYTES)
+        blocks = text_blocks([pa.record_batch({"text": texts})], max_bytes)
         return pa.concat_arrays([function(block) for _, block in blocks])
 
     return F.arrow_udf(map_batch, result_type).asNondeterministic()(utf8(F.make_valid_utf8(text)))

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.words import SplitTexts, distinct_pairs, flat_bytes
+from shelfcast.llm.words import SplitTexts, count_between, distinct_pairs, flat_bytes
 
-# The kinds of byte that are counted: each punctuation mark, three classes of character, and last all others.
-_KINDS = (*string.punctuation, string.digits, string.ascii_uppercase, string.ascii_lowercase)
+# The kinds of byte that are counted: each punctuation mark, digits, capitals, and last all others.
+_KINDS = (*string.punctuation, string.digits, string.ascii_uppercase)
 _KIND_OF = np.array([[chr(octet) in kind for kind in _KINDS] + [True] for octet in range(256)]).argmax(axis=1)
 _N_MARKS = len(string.punctuation)
 _IS_SYMBOL = np.array([mark not in ".," for mark in string.punctuation])
@@ -25,9 +25,8 @@ def text_statistics(block: SplitTexts) -> np.ndarray:
 
     All are 0 for a text without words.
     """
-    bounds, content = flat_bytes(block.texts)
-    kinds = block.tally(np.repeat(np.arange(len(block.texts)), np.diff(bounds)), _KIND_OF[content], len(_KINDS) + 1)
-    marks, (digits, upper, lower, _) = kinds[:, :_N_MARKS], kinds[:, _N_MARKS:].T
+    kinds, lower = _byte_counts(block)
+    marks, (digits, upper, _) = kinds[:, :_N_MARKS], kinds[:, _N_MARKS:].T
     n_symbols, n_chars = marks @ _IS_SYMBOL, pc.utf8_length(block.texts).to_numpy()
 
     numbers, owners = block.words.indices.to_numpy(), block.owners
@@ -50,6 +49,15 @@ def text_statistics(block: SplitTexts) -> np.ndarray:
     return np.column_stack([_share(marks, n_words[:, None]), _share(by_length, n_words[:, None]), *overall])
 
 
+def _byte_counts(block: SplitTexts) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's bytes by kind, and apart from them its letters a to z, which are too many to look at singly."""
+    bounds, content = flat_bytes(block.texts)
+    others = np.flatnonzero((content < ord("a")) | (content > ord("z")))
+    n_others = count_between(others, bounds)
+    owners = np.repeat(np.arange(len(block.texts)), n_others)
+    return block.tally(owners, _KIND_OF.take(content.take(others)), len(_KINDS) + 1), np.diff(bounds) - n_others
+
+
 def _line_statistics(block: SplitTexts, n_words: np.ndarray) -> list[np.ndarray]:
     """Of the lines that are not blank: repeats by number and by length, those that end a sentence, lines per word."""
     pieces = pc.split_pattern(block.texts, "\n")

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfcast.llm.tasks import text_blocks, utf8
-from shelfcast.llm.words import SplitTexts, by_text, distinct_pairs, flat_bytes
+from shelfcast.llm.words import SplitTexts, by_text, count_between, distinct_pairs, flat_bytes
 
 # The shares of the trusted documents above which an n-gram belongs to the next band. The first holds unseen ones.
 BAND_EDGES = (0, 1 / 256, 1 / 64, 1 / 16, 1 / 4)
 N_BANDS = len(BAND_EDGES) + 1
 N_SHARES = 2 * N_BANDS
 # The counts of so much text stay within the processor's cache.
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 17
 
 _HASH_BITS = 18
 # The two halves of the documents, words and trigrams, and the buckets of a hash.
@@ -31,10 +31,14 @@ _GOLDEN = np.uint32(2654435761)
 
 
 class Ngrams(NamedTuple):
-    """For each n-gram of some texts, the number of its text and the bucket of its hash."""
+    """The hash ``buckets`` of all n-grams of some texts in a row, and the ``bounds`` between the texts' own."""
 
-    owners: np.ndarray
     buckets: np.ndarray
+    bounds: np.ndarray
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From one value per text to one per n-gram."""
+        return np.repeat(values, np.diff(self.bounds))
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class Vocabulary:
                 halves, kinds = hashed_ngrams(SplitTexts.of(contents))
                 np.add.at(n_texts, halves, 1)
                 for kind, ngrams in enumerate(kinds):
-                    owners, buckets = distinct_pairs(*ngrams, 1 << _HASH_BITS)
+                    owners, buckets = distinct_pairs(ngrams.spread(np.arange(len(halves))), ngrams.buckets, _SHAPE[-1])
                     np.add.at(counts, _table_starts(halves, kind)[owners] + buckets, np.int32(1))
             cells = np.append(counts, n_texts)
             yield pa.record_batch({"cell": np.flatnonzero(cells).astype(np.int32), "n": cells[cells > 0]})
@@ -72,24 +76,21 @@ class Vocabulary:
     def shares(self, block: SplitTexts) -> np.ndarray:
         """Per text, the share of its words in each band, and then that of its trigrams."""
         halves, kinds = hashed_ngrams(block)
-        counts = [
-            block.tally(owners, self.bands.take(_table_starts(1 - halves, kind)[owners] + buckets), N_BANDS)
-            for kind, (owners, buckets) in enumerate(kinds)
-        ]
-        return np.hstack([own / np.maximum(own.sum(axis=1, keepdims=True), 1) for own in counts])
+        shares = []
+        for kind, ngrams in enumerate(kinds):
+            bands = self.bands.take(ngrams.spread(_table_starts(1 - halves, kind)) + ngrams.buckets)
+            counts = [count_between(np.flatnonzero(bands == band), ngrams.bounds) for band in range(N_BANDS)]
+            shares.append(counts / np.maximum(np.diff(ngrams.bounds), 1))
+        return np.vstack(shares).T
 
 
 def hashed_ngrams(block: SplitTexts) -> tuple[np.ndarray, tuple[Ngrams, Ngrams]]:
     """Each text's half, and all words and every three bytes of the texts, whatever their case and white space."""
     lowered, numbers = pc.utf8_lower(block.words.dictionary).cast(pa.binary()), block.words.indices.to_numpy()
     word_buckets = (hashes(lowered) >> (64 - _HASH_BITS)).astype(np.uint32)[numbers]
-    plain = pc.binary_join(by_text(lowered.take(numbers), block.owners, len(block.texts)), b" ")
-    bounds, content = flat_bytes(plain.cast(pa.large_binary()))
-    octets, owners = content.astype(np.uint32), np.repeat(np.arange(len(plain)), np.diff(bounds))
-    trigrams = (octets[:-2] << 16 | octets[1:-1] << 8 | octets[2:]) * _GOLDEN >> (32 - _HASH_BITS)
-    within = owners[:-2] == owners[2:]
-    halves = (hashes(plain) % 2).astype(int)
-    return halves, (Ngrams(block.owners, word_buckets), Ngrams(owners[2:][within], trigrams[within]))
+    words = by_text(lowered.take(numbers), block.owners, len(block.texts))
+    plain = pc.binary_join(words, b" ").cast(pa.large_binary())
+    return (hashes(plain) % 2).astype(int), (Ngrams(word_buckets, words.offsets.to_numpy()), _trigrams(plain))
 
 
 def hashes(values: pa.Array) -> np.ndarray:
@@ -97,5 +98,18 @@ def hashes(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
 
 
+def _trigrams(texts: pa.LargeBinaryArray) -> Ngrams:
+    bounds, content = flat_bytes(texts)
+    codes = content[:-2].astype(np.uint32)
+    for following in (content[1:-1], content[2:]):
+        codes <<= 8
+        codes |= following
+    codes *= _GOLDEN
+    codes >>= 32 - _HASH_BITS
+    straddling = np.concatenate([bounds - 1, bounds - 2])
+    buckets = np.delete(codes, straddling[(straddling >= 0) & (straddling < len(codes))])
+    return Ngrams(buckets, np.cumsum(np.maximum(np.diff(bounds, prepend=0) - 2, 0)))
+
+
 def _table_starts(halves: np.ndarray, kind: int) -> np.ndarray:
-    return np.ravel_multi_index((halves, kind, 0), _SHAPE)
+    return np.ravel_multi_index((halves, kind, 0), _SHAPE).astype(np.uint32)

@@ -99,6 +99,11 @@ def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray, n_seconds: int) -> t
     return np.divmod(keys[np.diff(keys, prepend=-1) > 0], n_seconds)
 
 
+def count_between(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of the ascending ``places`` lie from each of ``bounds`` up to the next."""
+    return np.diff(places.searchsorted(bounds))
+
+
 def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value starts and the last one ends, and the bytes of all values without a copy."""
     _, offsets, content = values.buffers()
