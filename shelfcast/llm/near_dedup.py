@@ -34,7 +34,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.corpus import LOCATOR, Corpus, is_located_at, precedence
 from shelfcast.llm.joins import attach
 from shelfcast.llm.superminhash import shingle_set, sketch
-from shelfcast.llm.tasks import text_slices, utf8
+from shelfcast.llm.tasks import releasing, text_slices, utf8
 from shelfcast.operators.scaling import task_count
 from shelfcast.sources.workspace import materialize
 
@@ -235,7 +235,7 @@ def _without_hopeless(entries: DataFrame, sets: DataFrame, similarity: Similarit
     crowded = F.col("size") >= _CROWDED_BUCKET
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in releasing(batches):
             held = _unpacked(rows)
             shingles, first, holders = np.unique(np.concatenate(held), return_index=True, return_counts=True)
             nodes = np.repeat(rows["node"].to_numpy(), [len(own) for own in held])[first]
@@ -270,7 +270,7 @@ def _verify(seats: DataFrame, n_seats: int, sets: DataFrame, similarity: Similar
     """Links ``a``, ``b`` between the components of similar sets that have the same ``tile`` and differ in ``side``."""
 
     def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows in batches:
+        for rows in releasing(batches):
             yield from zip(*(column.to_numpy().tolist() for column in rows.columns[:-1]), _unpacked(rows))
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

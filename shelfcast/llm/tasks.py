@@ -52,6 +52,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
+def releasing(items: Iterable[Any]) -> Iterator[Any]:
+    """Each of ``items``, handing the memory that its use has freed back to the system.
+
+    Arrow and numpy have separate allocators, and each would keep its greatest extent for as long as the worker
+    lives, through later tasks and while it is idle.
+    """
+    for item in items:
+        yield item
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[[bytes], Any], content: bytes) -> Callable[[], Any]:
     """Broadcast a model file's ``content``. The returned function builds the model once per Python worker."""
     shipped = spark.sparkContext.broadcast({"content": content})
@@ -125,7 +137,7 @@ def map_blocks(
 
 
 def _slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing(batches):
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
         starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(batch)]):

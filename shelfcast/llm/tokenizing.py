@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.tasks import per_worker, text_blocks, utf8
+from shelfcast.llm.tasks import per_worker, releasing, text_blocks, utf8
 from shelfcast.llm.words import Remembered, cut_bytes, encode_by_word, flat_bytes
 
 ID_BYTES = 4
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES, _REMEMBERED_BYTES = 2 << 20, 16 << 20
 _IS_SPACE, _IS_LETTER = (
     np.isin(np.arange(256), list(members.encode())) for members in (string.whitespace, string.ascii_letters)
 )
@@ -51,7 +51,7 @@ def tokenize_pieces(
     encoder = per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_bytes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches, _BLOCK_BYTES):
+        for rows, texts in releasing(text_blocks(batches, _BLOCK_BYTES)):
             bounds, packed = flat_bytes(encoder().encode(texts))
             ids = np.insert(packed.view("<u4"), bounds[1:] // ID_BYTES, end_id)
             lengths = np.diff(bounds) // ID_BYTES + 1
@@ -93,7 +93,7 @@ class TextEncoder:
         self.by_word = bool(self._spellings)
         if self.by_word:
             self._plain_word = re.compile(rf"\s*+([{''.join(map(chr, self._spellings))}]+)", re.ASCII).fullmatch
-            self._words = Remembered(self._encode_words)
+            self._words = Remembered(self._encode_words, _REMEMBERED_BYTES)
             self.by_word = self.encode(pa.array([_PROBE], pa.large_binary()))[0].as_py() == self._encode_whole(_PROBE)
 
     def encode(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
