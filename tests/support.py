@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -102,3 +103,23 @@ def written_plans() -> Iterator[list[str]]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan of ``rows``, the names of the columns that it moves."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", moved)) for moved in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
+@contextmanager
+def written_shuffles() -> Iterator[list[set[str]]]:
+    """The ``shuffled_columns`` of every table that is written as Parquet inside the block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        shuffles.extend(shuffled_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield shuffles

@@ -7,7 +7,7 @@ from shelfcast import InputError
 from shelfcast.sources import keyed_table
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.sinks import read_saved
-from tests.support import day, frame
+from tests.support import day, frame, written_plans
 
 SCHEMA = "date DATE, name STRING, value INT"
 JANUARY, FEBRUARY, MARCH = day(0), day(40), day(70)
@@ -81,3 +81,21 @@ def test_a_stop_while_replacing_is_refused_by_readers_and_finished_by_the_writer
         read_saved(spark, table.path, made_by="the upsert")
     assert content(table) == [*START[1:], (JANUARY, "a", 9)]
     assert read_saved(spark, table.path, made_by="the upsert").count() == 3
+
+
+def test_saved_rows_stay_in_place_while_outdated_keys_come_in_steps(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "KEYS_PER_STEP", 2)
+    rows = [(JANUARY, None, 4), (day(30), "a", 5), (FEBRUARY, "a", 6)]
+    with written_plans() as plans:
+        table.upsert(frame(spark, rows, SCHEMA))
+    assert content(table) == [START[0], *rows]
+    assert ["hashpartitioning" in plan for plan in plans if "LeftAnti" in plan] == [False, False]
+
+
+def test_the_files_of_many_upserts_are_gathered(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_GATHERING", 2)
+    rows = [(day(1), "a", 4), (JANUARY, "a", 5)]
+    for row in rows:
+        table.upsert(frame(spark, [row], SCHEMA))
+    assert content(table) == [*START[1:], *rows]
+    assert len(list((tmp_path / "table" / "period=2024-01").glob("*.parquet"))) == 1
