@@ -99,3 +99,18 @@ def test_the_files_of_many_upserts_are_gathered(spark, table, tmp_path, monkeypa
         table.upsert(frame(spark, [row], SCHEMA))
     assert content(table) == [*START[1:], *rows]
     assert len(list((tmp_path / "table" / "period=2024-01").glob("*.parquet"))) == 1
+
+
+def test_opening_a_table_starts_no_task_per_partition(spark, table):
+    context, settings = spark.sparkContext, spark.conf.getAll
+    n_months = 40 + context.defaultParallelism
+    table.replace(frame(spark, [(day(31 * month), "a", month) for month in range(n_months)], SCHEMA))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        rows = table.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert rows.count() == n_months and spark.conf.getAll == settings
+    (stage,) = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
