@@ -114,3 +114,12 @@ def test_opening_a_table_starts_no_task_per_partition(spark, table):
     assert rows.count() == n_months and spark.conf.getAll == settings
     (stage,) = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def test_rows_are_found_by_key_without_a_shuffle(spark, table):
+    wanted = [(JANUARY, None, 0), (day(1), "a", 0), (FEBRUARY, "a", 0), (FEBRUARY, "a", 0), (None, "a", 0)]
+    with written_plans() as plans:
+        found = table.read_keys_of(frame(spark, wanted, SCHEMA))
+    assert sorted(found.collect()) == START[1:]
+    assert ["hashpartitioning" in plan for plan in plans if "LeftSemi" in plan] == [False]
+    assert table.read_keys_of(frame(spark, [], SCHEMA)).isEmpty()
