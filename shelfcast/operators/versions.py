@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import all_present, finite
+from shelfcast.operators.scaling import task_count
 from shelfcast.spec import SALES
 
 # Columns that order the versions of a row, oldest first.
@@ -16,6 +17,10 @@ FEED_VERSION = ("sent_at", "msg_id")
 # Export rows have no ``sent_at``, and nulls sort first, so any feed message beats them.
 COMBINED_VERSION = (*FEED_VERSION, *EXPORT_VERSION)
 
+# Rows are counted in this many hash slots to find keys that are restated very often.
+_SLOTS = 4096
+_LEAST_CROWD = 1_000
+
 
 def with_finite_values(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite numbers into nulls, the only form of missing that operators know."""
@@ -33,9 +38,25 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str], *also: C
     return rows.where(all_present(key)).groupBy(*key).agg(*winners, *also)
 
 
+def newest_of_many(rows: DataFrame, key: Sequence[str], version: Sequence[str], *also: Column) -> DataFrame:
+    """``newest`` for a large table in which most keys occur once. Its key columns are scanned first.
+
+    Reducing such rows where they lie saves nothing, and makes a task hold all that it reads. So they are
+    first dealt to as many tasks as their number calls for. Only those near a crowded key are reduced in place.
+    """
+    rows, slot = rows.where(all_present(key)), F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    n_rows = sum(sizes.values())
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    bearable = max(2 * n_rows / _SLOTS, n_rows / n_tasks / 10, _LEAST_CROWD)
+    crowded = [number for number, size in sizes.items() if size > bearable]
+    dealt = newest(rows.where(~slot.isin(crowded)).repartition(n_tasks, *key), key, version, *also)
+    return dealt.unionByName(newest(rows.where(slot.isin(crowded)), key, version, *also)) if crowded else dealt
+
+
 def current_facts(sales: DataFrame, *also: Column) -> DataFrame:
     """The export row that counts for each day, store and family."""
-    return newest(with_finite_values(sales), SALES.row_key, EXPORT_VERSION, *also)
+    return newest_of_many(with_finite_values(sales), SALES.row_key, EXPORT_VERSION, *also)
 
 
 def current_reports(feed: DataFrame, *also: Column) -> DataFrame:
