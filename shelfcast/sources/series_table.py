@@ -71,10 +71,14 @@ class SeriesTable:
         as one map, in which each row looks itself up. There must be at most one note per row.
         """
         values = [name for name in notes.columns if name not in (*self.keys, *on)]
-        entries = F.map_from_entries(F.collect_list(F.struct(F.struct(*on), F.struct(*values)))).alias("_notes")
+        key = F.struct(*on)
+        if list(on) == [SALES.time]:
+            # A map is searched key by key, and bare dates, which no row lacks, compare much faster than structs.
+            key, notes = F.col(SALES.time), notes.where(F.isnotnull(SALES.time))
+        entries = F.map_from_entries(F.collect_list(F.struct(key, F.struct(*values)))).alias("_notes")
         gathered = notes.repartition(self.n_buckets, *self.keys).groupBy(*self.keys).agg(entries)
         joined = rows.join(gathered.hint("shuffle_hash"), list(self.keys), "left")
-        return joined.withColumn("_notes", F.try_element_at("_notes", F.struct(*on))).select(*rows.columns, "_notes.*")
+        return joined.withColumn("_notes", F.try_element_at("_notes", key)).select(*rows.columns, "_notes.*")
 
     def lookup(self, rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int) -> DataFrame:
         """``scaling.lookup`` for ``rows`` of this table, which stay in their buckets however large ``table`` is."""
