@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import scaling
 from shelfcast.operators.versions import current_facts
-from tests.support import day, frame
+from shelfcast.queries.steps import parquet_sink
+from tests.support import day, frame, write_tables
 
 EXPORT = [(number, day(number % 50), number // 50, "A", float(number % 7), 0) for number in range(3_000)]
 
@@ -23,3 +24,9 @@ def test_facts_are_dealt_to_tasks_of_bounded_size(spark, n_restated):
     assert sorted(facts["id"]) == [*range(1, 3_000), restated[-1][0]]
     assert facts["n"].sum() == len(EXPORT) + n_restated and facts["sales"].isna().sum() == 1
     assert facts["task"].value_counts().max() < 1.5 * scaling.ROWS_PER_TASK
+
+
+def test_no_task_writes_more_than_its_share_of_facts(spark, tmp_path):
+    saved = parquet_sink(spark, write_tables(tmp_path, daily_sales=EXPORT * 2))
+    sizes = [n for _, n in saved.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
+    assert sum(sizes) == len(EXPORT) and max(sizes) <= scaling.ROWS_PER_TASK
