@@ -1,14 +1,18 @@
 """The newest row of each key is found by tasks whose size does not grow with the export."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import scaling
 from shelfcast.operators.versions import current_facts
+from shelfcast.queries.panel import validate_inputs
 from shelfcast.queries.steps import parquet_sink
-from tests.support import day, frame, write_tables
+from tests.support import day, frame, physical_plan, write_tables
 
 EXPORT = [(number, day(number % 50), number // 50, "A", float(number % 7), 0) for number in range(3_000)]
+DEALT_BY_KEY = re.compile(r"hashpartitioning\(date#\d+, store_nbr#\d+L, family#\d+, \d+\), REPARTITION_BY_NUM")
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +34,9 @@ def test_no_task_writes_more_than_its_share_of_facts(spark, tmp_path):
     saved = parquet_sink(spark, write_tables(tmp_path, daily_sales=EXPORT * 2))
     sizes = [n for _, n in saved.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
     assert sum(sizes) == len(EXPORT) and max(sizes) <= scaling.ROWS_PER_TASK
+
+
+def test_faults_are_counted_on_dealt_facts(spark, tmp_path):
+    faults = validate_inputs(spark, write_tables(tmp_path, daily_sales=EXPORT + EXPORT[:1] * 2_000))
+    assert DEALT_BY_KEY.search(physical_plan(faults))
+    assert {("repeated_key", 2_000), ("unlisted_store", 3_000)} <= set(map(tuple, faults.collect()))
