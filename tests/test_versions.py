@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import scaling
 from shelfcast.operators.versions import current_facts
+from shelfcast.queries.diagnostics import approx_outlier_fences
 from shelfcast.queries.panel import validate_inputs
 from shelfcast.queries.steps import parquet_sink
-from tests.support import day, frame, physical_plan, write_tables
+from tests.support import day, frame, physical_plan, write_tables, written_plans
 
 EXPORT = [(number, day(number % 50), number // 50, "A", float(number % 7), 0) for number in range(3_000)]
 DEALT_BY_KEY = re.compile(r"hashpartitioning\(date#\d+, store_nbr#\d+L, family#\d+, \d+\), REPARTITION_BY_NUM")
@@ -40,3 +41,10 @@ def test_faults_are_counted_on_dealt_facts(spark, tmp_path):
     faults = validate_inputs(spark, write_tables(tmp_path, daily_sales=EXPORT + EXPORT[:1] * 2_000))
     assert DEALT_BY_KEY.search(physical_plan(faults))
     assert {("repeated_key", 2_000), ("unlisted_store", 3_000)} <= set(map(tuple, faults.collect()))
+
+
+def test_fences_are_estimated_on_dealt_facts(spark, tmp_path):
+    with written_plans() as plans:
+        fences = approx_outlier_fences(spark, write_tables(tmp_path, daily_sales=EXPORT * 2))
+    assert DEALT_BY_KEY.search(plans[0])
+    assert fences.select("n", "q1", "q3").collect() == [(3_000, 1, 5)]
