@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
@@ -20,10 +20,13 @@ def as_known_on(panel: DataFrame, origin: dt.date) -> DataFrame:
 
     Calendar, holidays, store attributes and promotions are planned ahead and stay as they are.
     """
-    past, so_far = F.col("date") <= origin, SALES.timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    oil_price = F.last(F.when(past, F.col("oil_price")), ignorenulls=True).over(so_far)
+    past = F.col("date") <= origin
+    priced = panel.where(past & F.isnotnull("oil_price"))
+    last_prices = priced.groupBy(*SALES.keys).agg(F.max_by("oil_price", "date").alias("_last_price"))
+    rows = panel.join(last_prices.hint("shuffle_hash"), list(SALES.keys), "left")
+    oil_price = F.when(past, F.col("oil_price")).otherwise(F.col("_last_price"))
     hidden = {name: F.when(past, F.col(name)) for name in (SALES.target, SALES.log_target)}
-    return panel.withColumns({**hidden, "oil_price": oil_price})
+    return rows.withColumns({**hidden, "oil_price": oil_price}).select(*panel.columns)
 
 
 def compare_inputs(built: DataFrame, known: DataFrame, key: Sequence[str], inputs: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import PanelSpec
 from shelfcast.functions.dates import coerce_date, fourier_terms
@@ -13,10 +14,12 @@ from shelfcast.operators.history_features import (
     add_rolling_stats,
     history_columns,
     lags,
+    latest_history_features,
+    oil_lag,
     weighted_means,
 )
 from shelfcast.operators.panel import Span
-from tests.support import by_family, day, frame, panel_of
+from tests.support import assert_same_rows, by_family, day, frame, panel_of
 
 
 def test_values_on_a_ramp(spark):
@@ -48,6 +51,18 @@ def test_weighted_means_over_thirteen_years_with_missing_values(spark):
         np.testing.assert_allclose(means[f"sales_ewma_{span}"], values.shift(16).ewm(span=span).mean(), atol=1e-8)
 
 
+@pytest.mark.parametrize("n_wanted", [0, 1, 16, 340, 2_200])
+def test_the_latest_rows_get_the_features_of_the_whole_history(spark, n_wanted):
+    random, dates = np.random.default_rng(4), Span(day(0), day(2_599))
+    lengths = [2_600, 400, 372, 200, 61, 59, 20, 3]
+    values = {str(n): np.where(random.random(2_600) < 0.05, None, random.normal(100, 400, 2_600)) for n in lengths}
+    values |= {"900": [1e18] * 1_900 + [0] * 700, "300": [5] * 2_400 + [None] * 200}
+    started = panel_of(spark, values).where(F.datediff(F.lit(dates.last), "date") < F.col("family").cast("int"))
+    panel, wanted = started.withColumn("oil_price", F.unix_date("date") / 8), dates.tail(n_wanted)
+    expected = add_history_features(panel.withColumns(oil_lag()), dates).where(wanted.holds())
+    assert_same_rows(latest_history_features(panel, wanted), expected)
+
+
 @pytest.mark.parametrize("windows", [(7, 14, 28), (2, 3), (5,)])
 def test_rolling_stats_equal_a_direct_computation(spark, windows):
     values = 1e7 + np.random.default_rng(3).normal(0, 1, 70)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from shelfcast.operators.features import later_feature_rows
+from shelfcast.operators.leakage import as_known_on
+from shelfcast.operators.panel import Span
 from shelfcast.plans.audit import audit_leakage
 from shelfcast.plans.features import load_fitted, save_fitted
 from shelfcast.queries import features, features_sql
@@ -41,6 +44,19 @@ def test_inputs_are_audited_as_saved(spark, messy_built, tmp_path):
     assert [0 < row.n == row.n_changed for row in report.collect() if row.feature in spoiled] == [True, True]
 
 
+def test_days_beyond_the_reach_of_every_lag_are_not_rebuilt(spark, messy_built):
+    panel, fitted = messy_built.panel.rows, load_fitted(spark, messy_built.features.path)
+    span = Span.of(panel)
+    history = Span(span.first, span.tail(17).first)
+
+    def known(rows):
+        return later_feature_rows(as_known_on(rows, history.last), span, history, fitted)
+
+    is_beyond = F.datediff(F.lit(span.last), "date").between(62, 364)
+    guarded = F.when(is_beyond, F.raise_error("an old row was rebuilt")).otherwise(F.col("onpromotion"))
+    assert_same_rows(known(panel.withColumn("onpromotion", guarded)), known(panel))
+
+
 def test_no_rows_to_audit(spark, tmp_path):
     rows = features.audit_feature_leakage(spark, write_tables(tmp_path)).collect()
     assert len(rows) == 41 and {row[1:] for row in rows} == {(0, 0, None, None)}
