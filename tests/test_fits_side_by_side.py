@@ -5,7 +5,8 @@ import pytest
 
 from shelfcast.operators import boosting, scaling
 from shelfcast.operators.boosting import Boosting
-from shelfcast.plans.evaluate import evaluate_model
+from shelfcast.operators.validation import Layout
+from shelfcast.plans.evaluate import evaluate_model, forecast_blocks
 from shelfcast.sources.sinks import write_parquet
 from tests.support import assert_same_rows, day, frame
 
@@ -56,3 +57,11 @@ def test_evaluation_fits_as_many_models_at_once_as_memory_holds(spark, features_
     together, at_once = with_cache_of(100 * ROOM_FOR_ONE_FIT, evaluate)
     assert (len(at_once), max(at_once)) == (4, 4)
     assert_same_rows(in_pairs, together)
+
+
+def test_folds_take_turns_where_not_even_one_stays_in_memory(spark, features_path):
+    features = spark.read.parquet(features_path)
+    folds = dict.fromkeys(Layout.of_rows(features).folds, SMALL)
+    forecasts, at_once = with_cache_of(ROOM_FOR_ONE_FIT // 10, lambda: forecast_blocks(features, folds).rows)
+    assert at_once == [1, 1, 1]
+    assert_same_rows(forecasts, forecast_blocks(features, folds).rows)
